@@ -9,7 +9,7 @@ before it is parsed. A *token* is then a field's value as text: a marked string,
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyrisk.functions.numbers import finite_double
+from tallyrisk.functions.numbers import number_text, unless_infinite
 
 _MARK = "~"
 _STRING_AFTER_QUOTE = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
@@ -66,11 +66,13 @@ def token_string(token: Column) -> Column:
 
 def token_number(token: Column) -> Column:
     """A finite number, a string that holds one, or a boolean as 1 or 0; null for anything else."""
-    return (
-        F.when(token.isin("0", "false"), 0.0)
-        .when(token.isin("1", "true"), 1.0)
-        .otherwise(finite_double(F.coalesce(token_string(token), token)))
+    digits = (
+        F.when(token.startswith(_MARK), number_text(F.substr(token, F.lit(2))))
+        .when(token == "true", "1")
+        .when(token == "false", "0")
+        .otherwise(token)
     )
+    return unless_infinite(digits.try_cast("double"))
 
 
 def token_type(token: Column) -> Column:

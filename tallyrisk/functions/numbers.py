@@ -1,5 +1,7 @@
 """Strict number parsing, and arithmetic that Spark's defaults do differently."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,21 +10,25 @@ from pyspark.sql import functions as F
 DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
-def finite_double(text: Column) -> Column:
-    """The number in ``text``; null if it holds anything else or overflows a double."""
-    number = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+def number_text(text: Column) -> Column:
+    """``text`` if it is a ``DECIMAL_NUMBER``, otherwise null."""
+    return F.when(text.rlike(DECIMAL_NUMBER), text)
+
+
+def unless_infinite(number: Column) -> Column:
+    """Null for a double that has overflowed."""
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def whole_int(text: Column) -> Column:
     """The whole number in ``text``, however it is written; null for fractions and anything else."""
-    number = finite_double(text)
+    number = number_text(text).cast("double")
     return F.when(number == F.rint(number), number).try_cast("int")
 
 
 def zero_or_one(text: Column) -> Column:
     """0 or 1 if ``text`` is a decimal number exactly equal to that, such as ``1.0``; otherwise null."""
-    number = finite_double(text)
+    number = number_text(text).cast("double")
     # A double cannot tell 1e-400 from 0, or 1.00000000000000000001 from 1, but the digits can.
     significant_digits = F.regexp_replace(text, r"[eE].*|[^1-9]", "")
     return F.when((number == 0) & (significant_digits == ""), 0).when(

@@ -1,4 +1,4 @@
-"""Probabilities, decisions and the measures that judge them."""
+"""Probabilities, decisions and measures of their quality."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -3,23 +3,31 @@
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
+from string import ascii_lowercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space, as the inside of a regex character class. Java's \s covers only part of it.
-WHITE_SPACE = r"\x1c-\x20\t-\r\x85\p{Z}"
+WORD = "[a-z]+"
+
+# Unicode white space. Java's \s covers only part of it.
+WHITE_SPACE = (
+    "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009"
+    "\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+
+# Listed letters cost one table lookup per character; only what fails that is tested for white space.
+_NEITHER_LETTER_NOR_SPACE = rf"[^{ascii_lowercase} ](?<![{WHITE_SPACE}])\d*+"
 
 
 def letters_and_white_space(text: Column) -> Column:
     """Lower-case and delete everything but a-z and white space, so ``PAY-ROLL`` becomes ``payroll``."""
-    return F.regexp_replace(F.lower(text), f"[^a-z{WHITE_SPACE}]+", "")
+    return F.regexp_replace(F.lower(text), _NEITHER_LETTER_NOR_SPACE, "")
 
 
 def clean_deleted(text: Column) -> Column:
     """``letters_and_white_space`` with both ends stripped. Inner white space and nulls stay."""
-    space = f"[{WHITE_SPACE}]"
-    return F.regexp_replace(letters_and_white_space(text), rf"\A{space}++|(?<!{space}){space}++\z", "")
+    return F.btrim(letters_and_white_space(text), F.lit(WHITE_SPACE))
 
 
 def clean_spaced(text: Column) -> Column:
@@ -32,7 +40,7 @@ def clean_spaced(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The words of ``clean_spaced`` as an array; null for null."""
-    return F.regexp_extract_all(F.lower(text), F.lit("[a-z]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
 def padded(spaced_text: Column) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrisk.operators.amounts import PREVIEW_ROWS, preview_outliers
-from tallyrisk.operators.quality import ledger_and_labels, quality_report
-from tallyrisk.runtime import log_rows, run_together
+from tallyrisk.operators.quality import ledger_and_labels, outlier_metrics, quality_metrics
+from tallyrisk.runtime import checkpointed, log_rows, run_together
 from tallyrisk.sources.filesystem import child
 from tallyrisk.sources.readers import read_labels, read_ledger
 from tallyrisk.sources.writers import write_table
@@ -29,11 +29,14 @@ def audit_inputs(spark: SparkSession, ledger: str, labels: str, output: str) ->
 
 def write_audit(ledger: DataFrame, labels: DataFrame, output: str) -> DataFrame:
     """``audit_inputs`` for open tables. Findings are logged as warnings and never fail the job."""
-    report, examples = run_together(
+    tables = ledger_and_labels(ledger, labels)
+    metrics, examples = run_together(
         ledger.sparkSession,
-        lambda: write_table(quality_report(ledger_and_labels(ledger, labels)), child(output, "quality_report")),
+        lambda: checkpointed(quality_metrics(tables).coalesce(1)),
         lambda: write_table(preview_outliers(ledger), child(output, "outlier_preview")),
     )
+    report = metrics.unionByName(outlier_metrics(tables[0].name, examples))
+    report = write_table(report.coalesce(1), child(output, "quality_report"))
     findings = report.where(F.col("metric").isin(*_WARNINGS) & (F.col("whole_value") > 0))
     for table, column, metric, count, _ in sorted(findings.collect()):
         _LOG.warning("%s.%s: %d %s", table, column, count, _WARNINGS[metric])

@@ -1,46 +1,55 @@
-"""A default-risk model over all the words of a customer's descriptions."""
+"""A default-risk model over the words of a customer's descriptions."""
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrisk.runtime import cached, checkpointed
+from tallyrisk.functions.text import WORD
+from tallyrisk.operators.keywords import word_outcomes
+from tallyrisk.runtime import checkpointed
 from tallyrisk.schemas import CUSTOMER, LABEL
 
-WORD_BUCKETS = 2**20
-
-# Hashing the words bounds what is collected for one customer, however much text they have.
-_TEXT_PREPARATION = f"""
-    SELECT {CUSTOMER}, CAST(collect_set(bucket) AS ARRAY<STRING>) AS word_buckets
-    FROM (
-        SELECT DISTINCT {CUSTOMER}, CASE WHEN word IS NOT NULL THEN pmod(hash(word), {WORD_BUCKETS}) END AS bucket
-        FROM __THIS__
-        LATERAL VIEW OUTER explode(regexp_extract_all(lower(description), '[a-z]+', 0)) AS word
-        WHERE {CUSTOMER} IS NOT NULL
-    )
-    GROUP BY {CUSTOMER}
+# Only the model's own words are collected, which bounds a customer's set however much text they have.
+_TEXT_PREPARATION = """
+    SELECT customer_id, collect_set(word) AS words
+    FROM (SELECT DISTINCT customer_id, CASE WHEN word IN ({vocabulary}) THEN word END AS word
+          FROM __THIS__ LATERAL VIEW OUTER explode(regexp_extract_all(lower(description), '{word}', 0)) AS word
+          WHERE customer_id IS NOT NULL)
+    GROUP BY customer_id
 """
 
 
-def fit_description_model(ledger: DataFrame, outcomes: DataFrame, shrinkage: float = 1.0) -> PipelineModel:
+def fit_description_model(
+    ledger: DataFrame, outcomes: DataFrame, min_evidence: float = 3.0, penalty: float = 200.0
+) -> PipelineModel:
     """Learn from which words the customers in ``outcomes`` use. Those must hold both labels.
 
-    The result carries its text preparation: it takes ledger rows and gives one scored row per customer.
-    Most words say nothing about risk, so an L1 penalty drops those whose link to the label is within
-    sampling noise. That noise falls with the square root of the number of customers.
+    Every word is tested against the label, and a ridge logistic regression weighs those that pass. The
+    result carries its text preparation: it takes ledger rows and gives one scored row per customer.
     """
-    preparation = SQLTransformer(statement=_TEXT_PREPARATION)
-    examples = checkpointed(preparation.transform(ledger).join(outcomes.select(CUSTOMER, LABEL), CUSTOMER))
-    with cached(examples):
-        customers, defaults = examples.agg(F.count("*"), F.zeroifnull(F.sum(LABEL))).first()
-        if not 0 < defaults < customers:
-            raise ValueError("The training rows must hold both labels.")
-        vocabulary = CountVectorizer(
-            inputCol="word_buckets", outputCol="features", vocabSize=WORD_BUCKETS, binary=True
-        ).fit(examples)
-        classifier = LogisticRegression(
-            labelCol=LABEL, regParam=shrinkage / customers**0.5, elasticNetParam=0.9, maxIter=50, tol=1e-4
-        ).fit(vocabulary.transform(examples))
-    return PipelineModel([preparation, vocabulary, classifier])
+    customers, default_rate = outcomes.agg(F.count("*"), F.avg(LABEL)).first()
+    if not customers or default_rate in (0, 1):
+        raise ValueError("The training rows must hold both labels.")
+    # No text holds the empty word. It stands in when nothing passes, and leaves a model of the base rate.
+    vocabulary = _telling_words(word_outcomes(ledger, outcomes), customers, default_rate, min_evidence) or [""]
+
+    listed = ", ".join(f"'{word}'" for word in vocabulary)
+    preparation = SQLTransformer(statement=_TEXT_PREPARATION.format(vocabulary=listed, word=WORD))
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
+    examples = checkpointed(preparation.transform(ledger).join(outcomes, CUSTOMER))
+    regression = LogisticRegression(labelCol=LABEL, regParam=penalty / customers, tol=1e-3)
+    return PipelineModel([preparation, vectors, regression.fit(vectors.transform(examples))])
+
+
+def _telling_words(
+    words: DataFrame, customers: int, default_rate: float, min_evidence: float, model_size: int = 2**16
+) -> list[str]:
+    """The words whose users' defaults lie ``min_evidence`` standard errors from chance, strongest first."""
+    users = F.col("customers")
+    variance = users * (1 - users / customers) * default_rate * (1 - default_rate)
+    # The added 1 keeps a word with a handful of users from passing by luck.
+    evidence = F.abs(F.col("defaults") - users * default_rate) / F.sqrt(variance + 1)
+    telling = words.where(evidence >= min_evidence).orderBy(evidence.desc(), "word")
+    return [row["word"] for row in telling.take(model_size)]

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tallyrisk.functions.amounts import MONEY, amount_value, side_of, sum_pence, to_pence, to_pounds
 from tallyrisk.operators.quantiles import summarize
+from tallyrisk.operators.rows import computed_once
 from tallyrisk.schemas import ROW_ORDER
 
 OUTLIER_SIGMAS = 3.0
 PREVIEW_ROWS = 5
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+_PREVIEW_SHARDS = 1024
+
 
 def with_pence(ledger: DataFrame) -> DataFrame:
     """Add ``pence``: the row's ``amount``, as text or any number type, in whole pence; null if unreadable."""
@@ -72,7 +75,7 @@ def outlier_bounds(ledger: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFra
 
 def beyond_bounds(transactions: DataFrame, bounds: DataFrame) -> DataFrame:
     """The rows of a table or stream strictly beyond ``outlier_bounds``, which has four rows at most."""
-    compared = coerce_amounts(transactions).join(F.broadcast(bounds), "side")
+    compared = computed_once(coerce_amounts(transactions), "amount_value", "side").join(F.broadcast(bounds), "side")
     return compared.where(F.abs("amount_value") > F.abs("bound"))
 
 
@@ -84,12 +87,22 @@ def find_outliers(ledger: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFram
 def preview_outliers(
     ledger: DataFrame, sigmas: float = OUTLIER_SIGMAS, examples: int = PREVIEW_ROWS
 ) -> DataFrame:
-    """Each side's earliest outliers in full, with the number that the side has in all."""
-    outliers = find_outliers(ledger, sigmas)
-    per_side = outliers.groupBy("side").agg(F.count("*").alias("side_outliers"))
+    """Each side's earliest outliers in full, with the number that the side has in all.
+
+    A side is first cut into shards, each of which passes on only its size and its own earliest rows.
+    """
+    shard, side, example_no = Window.partitionBy("side", "shard"), Window.partitionBy("side"), F.col("example_no")
+    in_shard = {"example_no": F.row_number().over(shard.orderBy(ROW_ORDER)), "shard_size": F.count("*").over(shard)}
+    in_side = {
+        "example_no": F.row_number().over(side.orderBy(ROW_ORDER)),
+        "side_outliers": F.sum(F.when(example_no == 1, F.col("shard_size"))).over(side),
+    }
     return (
-        outliers.withColumn("example_no", F.row_number().over(Window.partitionBy("side").orderBy(ROW_ORDER)))
-        .where(F.col("example_no") <= examples)
-        .join(F.broadcast(per_side), "side")
+        find_outliers(ledger, sigmas)
+        .withColumn("shard", F.pmod(F.xxhash64(ROW_ORDER), F.lit(_PREVIEW_SHARDS)))
+        .withColumns(in_shard)
+        .where(example_no <= examples)
+        .withColumns(in_side)
+        .where(example_no <= examples)
         .select("side", "example_no", "side_outliers", *ledger.columns)
     )

@@ -11,6 +11,7 @@ from tallyrisk.functions.amounts import sum_credits, sum_debits, to_pounds
 from tallyrisk.functions.text import clean_spaced, padded
 from tallyrisk.operators.amounts import with_pence
 from tallyrisk.operators.features import customer_rows
+from tallyrisk.operators.skew import join_lookup
 from tallyrisk.runtime import checkpointed
 from tallyrisk.schemas import CUSTOMER
 
@@ -44,18 +45,14 @@ def text_categories(texts: DataFrame, rules: DataFrame) -> DataFrame:
 def category_spend(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     """Rows, debits and credits per customer and category. A row counts once in each category it matches."""
     pence = F.col("pence")
-    spend = (
-        with_pence(customer_rows(ledger))
-        .groupBy(CUSTOMER, clean_spaced(F.col("description")).alias("clean_text"))
-        .agg(F.count("*").alias("n_rows"), sum_debits(pence).alias("debit"), sum_credits(pence).alias("credit"))
-    )
+    cleaned = customer_rows(ledger).withColumn("clean_text", clean_spaced(F.col("description")))
     return (
-        spend.join(text_categories(spend, rules), "clean_text")
+        with_pence(join_lookup(cleaned, text_categories(cleaned, rules), "clean_text"))
         .groupBy(CUSTOMER, "category")
         .agg(
-            F.sum("n_rows").alias("n_rows"),
-            to_pounds(F.sum("debit")).alias("total_debit"),
-            to_pounds(F.sum("credit")).alias("total_credit"),
+            F.count("*").alias("n_rows"),
+            to_pounds(sum_debits(pence)).alias("total_debit"),
+            to_pounds(sum_credits(pence)).alias("total_credit"),
         )
     )
 

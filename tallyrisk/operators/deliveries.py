@@ -10,7 +10,7 @@ from tallyrisk.functions.amounts import amount_value
 from tallyrisk.functions.csv_fields import line_fault, null_if_missing, raw_fields, unquoted
 from tallyrisk.functions.numbers import zero_or_one
 from tallyrisk.functions.timestamps import iso_timestamp
-from tallyrisk.operators.rows import union_all, with_costly_column
+from tallyrisk.operators.rows import computed_once, union_all
 from tallyrisk.schemas import CUSTOMER, LABEL
 
 
@@ -40,7 +40,7 @@ class CsvFeed:
         Absent trailing fields, missing-value tokens and unreadable values are null and never drop a row.
         """
         well_formed = lines.where(~self._is_skipped() & self._fault().isNull())
-        split = with_costly_column(well_formed, "fields", raw_fields(F.col("csv_line")))
+        split = computed_once(well_formed.withColumn("fields", raw_fields(F.col("csv_line"))), "fields")
         texts = split.select(
             *keep, *(unquoted(F.get("fields", place)).alias(name) for place, name in enumerate(self.columns))
         )

@@ -83,14 +83,15 @@ def density(
         high=F.max(value),
         n=F.count(value),
         bandwidth=F.stddev_samp(value) * F.pow(F.count(value), -0.2),
-    ).where(F.col("low") < F.col("high"))
+    )
 
     bandwidth, grid_amount = F.col("bandwidth"), _grid(F.col("point_no") - 1, steps)
     first = F.greatest(F.floor(_steps_from_low(value - bandwidth * _KERNEL_REACH, steps)), F.lit(0))
     last = F.least(F.ceil(_steps_from_low(value + bandwidth * _KERNEL_REACH, steps)), F.lit(steps))
     distance = (grid_amount - value) / bandwidth
+    within_reach = F.when(F.col("low") < F.col("high"), F.sequence(first.cast("int") + 1, last.cast("int") + 1))
     reached = (
-        values.withColumn("point_no", F.explode(F.sequence(first.cast("int") + 1, last.cast("int") + 1)))
+        values.withColumn("point_no", F.explode(within_reach))
         .groupBy("low", "high", "n", "bandwidth", "point_no")
         .agg(F.sum(F.exp(distance * distance * -0.5)).alias("mass"))
     )

@@ -10,8 +10,9 @@ from tallyrisk.functions.timestamps import month_start, week_start
 from tallyrisk.operators.amounts import with_pence
 from tallyrisk.operators.features import TALLIES, cash_flow_columns, customer_rows, net_pence, tally
 from tallyrisk.operators.flags import MODEL_INPUT_FLAGS
-from tallyrisk.operators.rows import HOT_KEY_ROWS, hot_keys, union_all
+from tallyrisk.operators.rows import union_all
 from tallyrisk.operators.running import Running
+from tallyrisk.operators.skew import hot_key_test
 from tallyrisk.schemas import CUSTOMER, MODEL_FLAGS, ROW_ORDER
 
 _BOOKED = "txn_timestamp"
@@ -57,9 +58,7 @@ def weekly_sliding_totals(ledger: DataFrame, weeks: int = 4) -> DataFrame:
     return periods.select(CUSTOMER, "period_start", *cash_flow_columns())
 
 
-def inputs_as_of(
-    ledger: DataFrame, moments: DataFrame, key: str, time: str, hot_rows: int = HOT_KEY_ROWS
-) -> DataFrame:
+def inputs_as_of(ledger: DataFrame, moments: DataFrame, key: str, time: str) -> DataFrame:
     """The nine model inputs from a customer's transactions strictly before each moment.
 
     ``moments`` has a unique integer ``key``, a ``customer_id`` and a ``time``. Joining each moment to its
@@ -83,10 +82,9 @@ def inputs_as_of(
     order = [time, "is_booking", key]
     running = Running(sums={name: name for name in TALLIES}, maxima={name: name for name in MODEL_FLAGS})
 
-    busy_customers = hot_keys(timeline, CUSTOMER, hot_rows)
-    busy = F.col(CUSTOMER).isin(busy_customers)
-    histories = running.over_small_groups(timeline.where(~busy), [CUSTOMER], order)
-    if busy_customers:
+    busy = hot_key_test(timeline, CUSTOMER)
+    histories = running.over_small_groups(timeline if busy is None else timeline.where(~busy), [CUSTOMER], order)
+    if busy is not None:
         histories = histories.unionByName(running.over_ranges(timeline.where(busy), [CUSTOMER], order))
     flags = (F.zeroifnull(name).alias(name) for name in MODEL_FLAGS)
     return histories.where(~F.col("is_booking")).select(key, CUSTOMER, time, *cash_flow_columns(), *flags)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyrisk.functions.ids import id_number
 from tallyrisk.operators.rows import union_all
 from tallyrisk.operators.running import Running
+from tallyrisk.runtime import checkpointed
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ def contiguity(sequences: Sequence[IdSequence]) -> DataFrame:
 
 def missing_ranges(sequences: Sequence[IdSequence]) -> DataFrame:
     """One row per maximal run of absent numbers between a sequence's least and greatest."""
-    words = _tagged([_words(sequence) for sequence in sequences]).where(F.col("bits").isNotNull())
+    words = checkpointed(_tagged([_words(sequence) for sequence in sequences]).where(F.col("bits").isNotNull()))
     words = Running(maxima={"seen_before": "greatest"}).over_integers(words, ["sequence"], "word")
 
     # A gap ends just below a set bit whose lower neighbour is clear, and starts after the set bit before.

@@ -9,7 +9,7 @@ from tallyrisk.functions.text import clean_spaced, contains_any, letters_and_whi
 from tallyrisk.operators.features import customer_rows
 from tallyrisk.operators.flags import FEATURE_OF_MODEL_FLAG, SUBSTRING_FLAGS, WHOLE_WORD_FLAGS, KeywordFlags
 from tallyrisk.operators.labels import known_outcomes, outcome_counts
-from tallyrisk.operators.rows import union_all
+from tallyrisk.operators.rows import computed_once, union_all
 from tallyrisk.schemas import CUSTOMER, LABEL
 
 _SKETCH_MERGERS = 64
@@ -40,11 +40,13 @@ def trigger_words(ledger: DataFrame, flags: KeywordFlags = SUBSTRING_FLAGS) -> D
     """The words that set each substring flag, and for how many customers no other word does."""
     word = F.col("word")
     triggered = F.array(*(F.when(contains_any(word, needles), name) for name, needles in flags.keywords.items()))
-    row_words = F.array_distinct(words(letters_and_white_space(F.col("description"))))
+    keywords = [needle for needles in flags.keywords.values() for needle in needles]
+    texts = customer_rows(ledger).select(CUSTOMER, letters_and_white_space(F.col("description")).alias("text"))
     uses = (
-        customer_rows(ledger)
-        .select(CUSTOMER, F.explode(row_words).alias("word"))
-        .where(contains_any(word, (needle for needles in flags.keywords.values() for needle in needles)))
+        computed_once(texts, "text")
+        .where(contains_any(F.col("text"), keywords))
+        .select(CUSTOMER, F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
+        .where(contains_any(word, keywords))
         .withColumn("flag_name", F.explode(triggered))
         .where(F.col("flag_name").isNotNull())
         .groupBy("flag_name", "word", CUSTOMER)
@@ -67,22 +69,17 @@ def trigger_words(ledger: DataFrame, flags: KeywordFlags = SUBSTRING_FLAGS) -> D
     )
 
 
-def customer_words(ledger: DataFrame) -> DataFrame:
-    """One row per customer and distinct word of their descriptions."""
-    return customer_rows(ledger).select(CUSTOMER, F.explode(words(F.col("description"))).alias("word")).distinct()
+def word_outcomes(ledger: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per word, the ``outcome_counts`` of the customers in ``outcomes`` who use it at least once."""
+    uses = customer_rows(ledger).select(CUSTOMER, F.explode(words(F.col("description"))).alias("word"))
+    return uses.distinct().join(outcomes, CUSTOMER).groupBy("word").agg(*outcome_counts())
 
 
 def word_default_rates(ledger: DataFrame, labels: DataFrame) -> DataFrame:
     """The default rate among the labelled customers who use each word, and its lift over all of them."""
     outcomes = known_outcomes(labels)
     overall_rate = outcomes.join(ledger.select(CUSTOMER).distinct(), CUSTOMER).agg(F.avg(LABEL)).scalar()
-    return (
-        customer_words(ledger)
-        .join(outcomes, CUSTOMER)
-        .groupBy("word")
-        .agg(*outcome_counts())
-        .withColumn("lift", F.try_divide(F.col("default_rate"), overall_rate))
-    )
+    return word_outcomes(ledger, outcomes).withColumn("lift", F.try_divide(F.col("default_rate"), overall_rate))
 
 
 def frequent_descriptions(ledger: DataFrame, share: float = 0.005, tolerance: float = 0.001) -> DataFrame:
@@ -103,7 +100,8 @@ def frequent_descriptions(ledger: DataFrame, share: float = 0.005, tolerance: fl
         F.call_function("approx_top_k_accumulate", F.col("text"), F.lit(tracked)).alias("sketch"),
         F.count("text").alias("total_rows"),
     )
-    merged = partial.agg(
+    # Spark fails to combine no sketches at all. A grouping key keeps empty partitions from trying.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
         F.sum("total_rows").alias("total_rows"),
     )

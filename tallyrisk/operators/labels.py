@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrisk.operators.rows import union_all
+from tallyrisk.operators.skew import join_lookup
 from tallyrisk.schemas import CUSTOMER, LABEL, ROW_ORDER
 
 
@@ -46,8 +47,8 @@ def withheld_labels(labels: DataFrame) -> DataFrame:
         .when(~has_outcome(), "label_not_0_or_1")
     )
     unusable = labels.withColumn("reason", flaw).where(F.col("reason").isNotNull())
-    disputed = _verdicts(labels).where(~F.col("agreed"))
-    contradicting = usable_labels(labels).join(disputed, CUSTOMER, "left_semi")
+    disputed = _verdicts(labels).where(~F.col("agreed")).select(CUSTOMER)
+    contradicting = join_lookup(usable_labels(labels), disputed, CUSTOMER)
     return unusable.unionByName(contradicting.withColumn("reason", F.lit("contradicting_labels")))
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrisk.operators.amounts import describe_amounts, find_outliers
+from tallyrisk.operators.amounts import describe_amounts
 from tallyrisk.operators.duplicates import duplicate_counts, source_columns
 from tallyrisk.operators.id_sequences import IdSequence, contiguity
 from tallyrisk.operators.rows import union_all
@@ -51,8 +51,8 @@ def profile(tables: Sequence[AuditedTable]) -> DataFrame:
     return profiles.withColumn("null_rows", F.col("table_rows") - F.col("filled_rows"))
 
 
-def quality_report(tables: Sequence[AuditedTable]) -> DataFrame:
-    """Shape, nulls, duplicates, id gaps, amount statistics and outliers, as one row per metric.
+def quality_metrics(tables: Sequence[AuditedTable]) -> DataFrame:
+    """Shape, nulls, duplicates, id gaps and amount statistics, as one row per metric.
 
     Counts and ids go in ``whole_value`` and money in ``amount_value``. Checks of ids and amounts apply
     to the tables that have such columns.
@@ -64,6 +64,15 @@ def quality_report(tables: Sequence[AuditedTable]) -> DataFrame:
     return union_all(checks)
 
 
+def outlier_metrics(table_name: str, preview: DataFrame) -> DataFrame:
+    """The number of outliers on each side of a ``preview_outliers``, in the form of ``quality_metrics``."""
+    counts = [
+        _whole("amount", f"{side}_outliers", F.zeroifnull(F.max(F.when(F.col("side") == side, F.col("side_outliers")))))
+        for side in ("credit", "debit")
+    ]
+    return _as_rows(table_name, preview, counts)
+
+
 def _profile(table: AuditedTable) -> DataFrame:
     types = dict(table.rows.dtypes)
     columns = [
@@ -91,16 +100,11 @@ def _table_checks(table: AuditedTable) -> list[DataFrame]:
         _as_rows(table.name, table.rows, shape),
         _as_rows(table.name, duplicate_counts(table.rows, table.key), repeats),
     ]
-    return checks + _amount_checks(table) if "amount" in columns else checks
-
-
-def _amount_checks(table: AuditedTable) -> list[DataFrame]:
-    summary = describe_amounts(table.rows)
-    statistics = [(_whole if name == "count" else _money)("amount", name) for name in summary.columns]
-    outliers = [
-        _whole("amount", f"{side}_outliers", F.count_if(F.col("side") == side)) for side in ("credit", "debit")
-    ]
-    return [_as_rows(table.name, summary, statistics), _as_rows(table.name, find_outliers(table.rows), outliers)]
+    if "amount" in columns:
+        summary = describe_amounts(table.rows)
+        statistics = [(_whole if name == "count" else _money)("amount", name) for name in summary.columns]
+        checks.append(_as_rows(table.name, summary, statistics))
+    return checks
 
 
 def _as_rows(table_name: str, source: DataFrame, structs: Sequence[Column]) -> DataFrame:

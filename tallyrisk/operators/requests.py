@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyrisk.functions import json_fields
 from tallyrisk.functions.numbers import round_half_up
+from tallyrisk.operators.rows import computed_once
 from tallyrisk.schemas import CUSTOMER, MODEL_FLAGS, MODEL_INPUTS
 
 EXPECTED_FIELDS = (CUSTOMER, *MODEL_INPUTS)
@@ -111,25 +112,13 @@ def _validate(requests: DataFrame) -> DataFrame:
     parsed = requests.withColumn("_envelope", json_fields.parse_enveloped(F.col("payload"))).withColumns(
         {"_names": json_fields.names_last_first(fields), "_tokens": json_fields.tokens_last_first(fields)}
     )
+    sent = {name: json_fields.token_of(names, tokens, json_fields.marked(name)) for name in EXPECTED_FIELDS}
+    sent |= {name: F.coalesce(sent[name], F.when(names.isNotNull(), "0")) for name in MODEL_FLAGS}
+    values = {name: json_fields.token_number(F.col(name)) for name in MODEL_INPUTS}
+    values[CUSTOMER] = json_fields.token_string(F.col(CUSTOMER))
+    parsed = computed_once(parsed.withColumns(sent).withColumns(values), "_names", "_tokens", *EXPECTED_FIELDS)
 
-    def read_input(name: Column) -> Column:
-        token = json_fields.token_of(names, tokens, name)
-        is_flag = name.isin(*map(json_fields.marked, MODEL_FLAGS))
-        return F.coalesce(token, F.when(is_flag, "0"))
-
-    input_tokens = F.transform(F.array(*map(json_fields.marked, MODEL_INPUTS)), read_input)
-    values = F.struct(
-        names,
-        tokens,
-        json_fields.token_string(json_fields.token_of(names, tokens, json_fields.marked(CUSTOMER))).alias(CUSTOMER),
-        F.transform(input_tokens, json_fields.token_number).alias("_inputs"),
-    )
-    # Spark moves a filter below a projection by copying the projected expression into it, which would
-    # parse each payload many times. It moves none below a generator.
-    parsed = parsed.select(*requests.columns, F.inline(F.array(values)))
-
-    numbers = {name: F.get("_inputs", place) for place, name in enumerate(MODEL_INPUTS)}
-    numbers |= {name: F.when(numbers[name] == F.rint(numbers[name]), numbers[name]) for name in MODEL_FLAGS}
+    whole_flags = {name: F.when(F.col(name) == F.rint(name), F.col(name)) for name in MODEL_FLAGS}
     faulty = F.array(*(F.when(F.col(name).isNull(), name).otherwise("") for name in sorted(EXPECTED_FIELDS)))
     inputs_valid = ~reduce(or_, (F.col(name).isNull() for name in MODEL_INPUTS))
     verdict = {
@@ -137,4 +126,4 @@ def _validate(requests: DataFrame) -> DataFrame:
         "valid_unkeyed": inputs_valid,
         "bad_fields": F.when(names.isNull(), F.array(F.lit("payload"))).otherwise(F.array_remove(faulty, "")),
     }
-    return parsed.withColumns(numbers).withColumns(verdict).drop("_inputs")
+    return parsed.withColumns(whole_flags).withColumns(verdict).drop("_envelope")

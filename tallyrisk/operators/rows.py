@@ -6,9 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 10_000
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name. A column that one of them lacks is null there."""
@@ -20,13 +17,13 @@ def with_blank_row(rows: DataFrame) -> DataFrame:
     return union_all([rows, rows.sparkSession.range(1, numPartitions=1).select()])
 
 
-def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """``withColumn`` for an expression that must be evaluated only once per row.
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """The same rows, with the named columns evaluated only once however they are filtered later.
 
-    Spark moves a filter below a projection by copying the projected expression into every use. It moves
-    none below a generator.
+    Spark moves a filter below a projection by copying the projected expression into every use, which
+    would repeat costly parsing. It moves none below a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.select(*rows.drop(*names).columns, F.inline(F.array(F.struct(*names))))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -42,12 +39,3 @@ def as_long_form(rows: DataFrame, keep: Sequence[str], features: Sequence[str])
     """One row per input row and feature: the ``keep`` columns, ``feature`` and its ``value`` as a double."""
     doubles = rows.select(*keep, *(F.col(name).cast("double").alias(name) for name in features))
     return doubles.unpivot(list(keep), list(features), "feature", "value")
-
-
-def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
-    """The values of ``key`` with too many rows for one task: the largest ``MAX_HOT_KEYS`` at most.
-
-    Callers use the list to choose how a key is processed, never whether it is.
-    """
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") >= min_rows)
-    return [row[key] for row in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]

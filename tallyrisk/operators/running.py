@@ -75,9 +75,9 @@ class Running:
         kinds = (self.sums, self.maxima, self.totals)
         between_blocks = Running(*({carried(name): own(name) for name in kind} for kind in kinds))
         carry = between_blocks._over_blocks(rows.groupBy(*keys).agg(*summary), by, blocks[:-1], blocks[-1:])
-        return within_block.join(carry, keys).select(
-            *rows.columns,
-            *((F.col(name) + F.col(carried(name))).alias(name) for name in self.sums),
-            *(F.greatest(name, carried(name)).alias(name) for name in self.maxima),
-            *(F.col(carried(name)).alias(name) for name in self.totals),
+        combined = (
+            {name: F.col(name) + F.col(carried(name)) for name in self.sums}
+            | {name: F.greatest(name, carried(name)) for name in self.maxima}
+            | {name: F.col(carried(name)) for name in self.totals}
         )
+        return within_block.join(carry, keys).withColumns(combined).select(within_block.columns)

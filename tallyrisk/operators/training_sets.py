@@ -8,7 +8,7 @@ from tallyrisk.operators.duplicates import distinct_records
 from tallyrisk.operators.features import cash_flow_columns, customer_features, customer_rows, tally
 from tallyrisk.operators.flags import WHOLE_WORD_FLAGS
 from tallyrisk.operators.labels import agreed_labels, first_labels, has_outcome
-from tallyrisk.operators.rows import HOT_KEY_ROWS, hot_keys
+from tallyrisk.operators.skew import hot_key_test, join_lookup
 from tallyrisk.schemas import CUSTOMER, LABEL, MODEL_NUMBERS, ROW_ORDER
 
 _TEXT_PART_BITS = 20
@@ -38,7 +38,17 @@ def basic_training_set(ledger: DataFrame, labels: DataFrame, with_text: bool = T
     if with_text:
         texts = joined_descriptions(ledger)
         features = features.join(texts, CUSTOMER).select(CUSTOMER, *MODEL_NUMBERS, "all_desc", *flags)
-    return features.join(labels.select(CUSTOMER, LABEL), CUSTOMER, "left")
+    return with_every_label(features, labels)
+
+
+def with_every_label(features: DataFrame, labels: DataFrame, how: str = "left") -> DataFrame:
+    """Each customer's features once per label row. ``left`` keeps unlabelled customers, ``inner`` does not."""
+    labels = labels.select(CUSTOMER, LABEL)
+    much_labelled = hot_key_test(labels, CUSTOMER)
+    if much_labelled is None:
+        return features.join(labels, CUSTOMER, how)
+    ordinary = features.where(~much_labelled).join(labels.where(~much_labelled), CUSTOMER, how)
+    return ordinary.unionByName(join_lookup(labels.where(much_labelled), features.where(much_labelled), CUSTOMER))
 
 
 def model_examples(training: DataFrame) -> DataFrame:
@@ -59,16 +69,15 @@ def description_parts(ledger: DataFrame) -> DataFrame:
     )
 
 
-def joined_descriptions(ledger: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def joined_descriptions(ledger: DataFrame) -> DataFrame:
     """``all_desc``: each customer's cleaned descriptions in file order, with one space between.
 
     A busy customer's rows are sorted and joined in parts across many tasks, and one task only puts the
     finished parts together.
     """
-    busy_customers = hot_keys(ledger, CUSTOMER, hot_rows)
-    busy = F.col(CUSTOMER).isin(busy_customers)
-    pieces = _cleaned_descriptions(ledger.where(~busy))
-    if busy_customers:
+    busy = hot_key_test(ledger, CUSTOMER)
+    pieces = _cleaned_descriptions(ledger if busy is None else ledger.where(~busy))
+    if busy is not None:
         pieces = pieces.unionByName(description_parts(ledger.where(busy)))
     # Joining text makes it no smaller, so a partial aggregate before the shuffle would be wasted.
     return pieces.repartition(CUSTOMER).groupBy(CUSTOMER).agg(_join_in_file_order().alias("all_desc"))

@@ -17,10 +17,10 @@ from tallyrisk.operators import amounts, features, quality, requests
 from tallyrisk.operators.duplicates import duplicate_counts
 from tallyrisk.operators.flags import SUBSTRING_FLAGS, WHOLE_WORD_FLAGS
 from tallyrisk.operators.rows import first_per_key, union_all
-from tallyrisk.operators.training_sets import joined_descriptions
+from tallyrisk.operators.training_sets import joined_descriptions, with_every_label
 from tallyrisk.plans.data_folder import LABELS, LEDGER, MODELS, REQUESTS, audited_tables, training_rows
 from tallyrisk.runtime import scratch_folder
-from tallyrisk.schemas import CUSTOMER, LABEL, MODEL_INPUTS, ROW_ORDER
+from tallyrisk.schemas import CUSTOMER, MODEL_INPUTS, ROW_ORDER
 from tallyrisk.sources.writers import write_csv, write_json
 
 
@@ -156,13 +156,12 @@ def join_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_labels_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features once per label row, without unlabelled customers."""
-    return join_feature_sets(spark, data_dir).join(LABELS.read(spark, data_dir).select(CUSTOMER, LABEL), CUSTOMER)
+    return with_every_label(join_feature_sets(spark, data_dir), LABELS.read(spark, data_dir), "inner")
 
 
 def join_labels_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features once per label row, and once with a null label for unlabelled customers."""
-    labels = LABELS.read(spark, data_dir).select(CUSTOMER, LABEL)
-    return join_feature_sets(spark, data_dir).join(labels, CUSTOMER, "left")
+    return with_every_label(join_feature_sets(spark, data_dir), LABELS.read(spark, data_dir), "left")
 
 
 def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:

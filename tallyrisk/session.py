@@ -11,6 +11,9 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Parsing text costs far more than opening a file, so small inputs are worth splitting finely.
     "spark.sql.files.openCostInBytes": "512k",
+    # The jobs share many stages. These let Spark compile each once and keep it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

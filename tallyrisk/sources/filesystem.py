@@ -1,5 +1,7 @@
 """Looking at paths through Hadoop's file system API, so that any store Spark can read works."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 _FORMATS = {"csv": "csv", "json": "json", "jsonl": "json", "ndjson": "json", "parquet": "parquet"}
@@ -37,21 +39,30 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def detect_format(spark: SparkSession, pattern: str) -> str:
-    """``csv``, ``json`` or ``parquet``, by the name of the first data file at or below ``pattern``."""
+    """``csv``, ``json`` or ``parquet``, by the name of the first data file at or below ``pattern``.
+
+    A glob such as ``landing/*.csv`` says so itself, even before any file has arrived.
+    """
+    if "*" in pattern and (named := _format_of_name(pattern.rsplit("/", 1)[-1])):
+        return named
     require(spark, pattern)
     file_system, _ = _locate(spark, pattern)
-    for status in _statuses(spark, pattern):
-        files = file_system.listStatusIterator(status.getPath())
-        while files.hasNext():
-            entry = files.next()
-            name = entry.getPath().getName()
-            if name.startswith(("_", ".")):
-                continue
-            if entry.isDirectory():
-                return detect_format(spark, entry.getPath().toString())
-            suffixes = reversed(name.lower().split(".")[1:])
-            return next((_FORMATS[suffix] for suffix in suffixes if suffix in _FORMATS), "parquet")
-    return "parquet"
+    names = (name for status in _statuses(spark, pattern) for name in _data_file_names(file_system, status.getPath()))
+    return _format_of_name(next(names, "")) or "parquet"
+
+
+def _format_of_name(name: str) -> str | None:
+    suffixes = reversed(name.lower().split(".")[1:])
+    return next((_FORMATS[suffix] for suffix in suffixes if suffix in _FORMATS), None)
+
+
+def _data_file_names(file_system, location) -> Iterator[str]:
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        name = entry.getPath().getName()
+        if not name.startswith(("_", ".")):
+            yield from _data_file_names(file_system, entry.getPath()) if entry.isDirectory() else [name]
 
 
 def _statuses(spark: SparkSession, pattern: str):

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyrisk.operators.rows import first_per_key
 from tallyrisk.sources.filesystem import MissingInputError, child, matching_paths
@@ -24,6 +25,7 @@ class BatchFolders:
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = root
+        self._schema: StructType | None = None
 
     def path(self, number: int) -> str:
         """The folder of one batch."""
@@ -36,6 +38,7 @@ class BatchFolders:
 
     def write(self, number: int, rows: DataFrame) -> DataFrame:
         """Write or replace one batch, and return it as written."""
+        self._schema = rows.schema
         return write_table(rows, self.path(number))
 
     def paths(self, numbers: Sequence[int] | None = None) -> list[str]:
@@ -47,7 +50,11 @@ class BatchFolders:
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows in ``paths``, with their number in ``batch``."""
-        return self._spark.read.option("basePath", self._root).parquet(*self.paths(numbers))
+        reader = self._spark.read.option("basePath", self._root)
+        # Reading the schema from the files takes a Spark job, so it is done only once.
+        rows = (reader.schema(self._schema) if self._schema else reader).parquet(*self.paths(numbers))
+        self._schema = rows.schema
+        return rows
 
 
 class StoredTable:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrisk.operators.features import customer_features
+from tallyrisk.operators.skew import fits_broadcast
+from tallyrisk.runtime import checkpointed
 from tallyrisk.schemas import CUSTOMER
 from tallyrisk.sources.filesystem import child
 from tallyrisk.sources.stored_table import DELETED, StoredTable
@@ -40,6 +42,11 @@ class FeatureStore:
         if reflected is None:
             self.table.commit(current, customer_features(self.ledger.read()))
         elif reflected < current:
-            touched = self.ledger.customers_changed_after(reflected)
-            rebuilt = touched.join(customer_features(self.ledger.read(touched)), CUSTOMER, "left")
-            self.table.commit(current, rebuilt.withColumn(DELETED, F.col("num_transactions").isNull()))
+            self.table.commit(current, self._rebuilt(checkpointed(self.ledger.customers_changed_after(reflected))))
+
+    def _rebuilt(self, touched: DataFrame) -> DataFrame:
+        # Shuffling raw rows by customer would put a busy customer's on one task. When too many customers
+        # are touched to broadcast, it is cheaper to aggregate first and pick them out afterwards.
+        transactions = self.ledger.read(F.broadcast(touched) if fits_broadcast(touched) else None)
+        rebuilt = touched.join(customer_features(transactions), CUSTOMER, "left")
+        return rebuilt.withColumn(DELETED, F.col("num_transactions").isNull())

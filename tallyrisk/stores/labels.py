@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyrisk.operators.deliveries import LABEL_FEED
 from tallyrisk.operators.labels import usable_labels
+from tallyrisk.operators.skew import join_lookup
 from tallyrisk.runtime import cached
 from tallyrisk.schemas import CUSTOMER, LABEL, ROW_ORDER
 from tallyrisk.sources.filesystem import child
@@ -57,8 +58,9 @@ class LabelStore:
         )
         with cached(settled):
             disputed = settled.where((F.col("zeros") > 0) & (F.col("ones") > 0))
-            losing_side = disputed.select(CUSTOMER, (1 - F.col("claim")[LABEL]).alias(LABEL))
-            opposed = claims.select(CUSTOMER, "claim.*").join(losing_side, [CUSTOMER, LABEL], "left_semi")
+            winners = disputed.select(CUSTOMER, F.col("claim")[LABEL].alias("winner"))
+            judged = join_lookup(claims.select(CUSTOMER, "claim.*"), winners, CUSTOMER)
+            opposed = judged.where(F.col(LABEL) != F.col("winner"))
             self.journal.record(version, contradictions=opposed.select(CUSTOMER, LABEL, "file_name", "place.line_id"))
             self.table.commit(version, settled)
 

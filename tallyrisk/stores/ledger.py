@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyrisk.functions.amounts import amount_value
 from tallyrisk.operators.deliveries import LEDGER_FEED
 from tallyrisk.operators.rows import first_per_key
+from tallyrisk.operators.skew import fits_broadcast
 from tallyrisk.runtime import cached
 from tallyrisk.schemas import CUSTOMER, ROW_ORDER
 from tallyrisk.sources.filesystem import child
@@ -46,17 +47,15 @@ class LedgerStore:
         version, fresh = self.journal.next_version(), self.journal.unapplied(lines)
         if fresh.isEmpty():
             return
-        records = LEDGER_FEED.accepted(fresh, keep=fresh.columns)
-        without_id = records.where(F.col(_KEY).isNull()).select(
-            *fresh.columns, F.lit("no_transaction_id").alias("reason")
-        )
-        self.journal.record(version, fresh, quarantine=LEDGER_FEED.malformed(fresh).unionByName(without_id))
-
-        placed = records.where(F.col(_KEY).isNotNull()).select(
-            *LEDGER_FEED.columns, delivery_order(by_file_name).alias("delivered_as")
-        )
-        with cached(first_per_key(placed, [_KEY], [F.desc("delivered_as")])) as latest:
-            self.table.commit(version, self._changes(latest))
+        with cached(LEDGER_FEED.accepted(fresh, keep=fresh.columns)) as records:
+            without_id = records.where(F.col(_KEY).isNull()).select(
+                *fresh.columns, F.lit("no_transaction_id").alias("reason")
+            )
+            self.journal.record(version, fresh, quarantine=LEDGER_FEED.malformed(fresh).unionByName(without_id))
+            delivered = records.where(F.col(_KEY).isNotNull()).select(
+                *LEDGER_FEED.columns, delivery_order(by_file_name).alias("delivered_as")
+            )
+            self.table.commit(version, self._changes(delivered))
 
     def read(self, customers: DataFrame | None = None) -> DataFrame:
         """The current ledger, or the given customers' part of it, with each row's ``origin``.
@@ -72,11 +71,14 @@ class LedgerStore:
         return self.table.changes_after(version).select(involved).dropna().distinct()
 
     def _changes(self, delivered: DataFrame) -> DataFrame:
-        stored = self.table.read(delivered.select(_KEY))
+        """The delivered records that win. If their ids fit a broadcast, the stored ledger is not shuffled."""
+        ids = delivered.select(_KEY)
+        stored = self.table.read(F.broadcast(ids) if fits_broadcast(ids) else None)
         before = stored.select(_KEY, F.struct("origin", "delivered_as", CUSTOMER).alias("before"))
         superseded = F.col("before.delivered_as") >= F.col("delivered_as")
         return (
-            delivered.join(before, _KEY, "left")
+            first_per_key(delivered, [_KEY], [F.desc("delivered_as")])
+            .join(before, _KEY, "left")
             .where(~superseded | superseded.isNull())
             .select(
                 *LEDGER_FEED.columns,

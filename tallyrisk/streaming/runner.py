@@ -1,5 +1,6 @@
 """File sources, triggers and sinks that all streams share."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ from tallyrisk.sources.stored_table import StoredTable
 BatchHandler = Callable[[DataFrame, int], None]
 
 _LINES_PER_BATCH = 2**40
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, pace: Pace)
 def start(writer: DataStreamWriter, spark: SparkSession, progress: str, pace: Pace) -> StreamingQuery:
     """Start a query that keeps its offsets and state under ``progress``."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    with _state_defaults(spark):
+    with _STARTING, _state_defaults(spark):
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
@@ -70,7 +72,8 @@ def start_on_deliveries(
 ) -> StreamingQuery:
     """Pass each micro-batch of delivered CSV lines to ``handle``, from the files or from tables of lines."""
     if detect_format(spark, path) != "csv":
-        return start(read_stream(spark, path, DELIVERY_LINES, pace).writeStream.foreachBatch(handle), spark, progress, pace)
+        lines = read_stream(spark, path, DELIVERY_LINES, pace)
+        return start(lines.writeStream.foreachBatch(handle), spark, progress, pace)
 
     def number_and_handle(lines: DataFrame, batch: int) -> None:
         line_id = F.col("line_id") + batch * _LINES_PER_BATCH

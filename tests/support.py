@@ -3,13 +3,14 @@
 import importlib
 import importlib.util
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -65,11 +66,50 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
 def write_parquet(path: Path, schema: StructType, rows: Iterable[Sequence]) -> str:
     """Write rows as one Parquet file."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), path)
+    pq.write_table(_arrow_table(schema, rows), path)
     return str(path)
 
 
+def write_data_folder(folder: Path, **rows_by_table: Iterable[Sequence]) -> str:
+    """Write a data folder. The tables that are not given are empty."""
+    for table in TABLES:
+        write_parquet(Path(table.path(folder)), table.schema, rows_by_table.get(table.name, ()))
+    return str(folder)
+
+
+def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows as a DataFrame."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(_arrow_table(schema, rows), schema)
+
+
+def ledger_rows(*transactions: dict) -> list[tuple]:
+    """Ledger rows in the given order. Each dict sets the columns that matter to its test."""
+    plain = {"customer_id": "CUST_1", "txn_timestamp": None, "amount": None, "txn_type": None, "description": None}
+    return [
+        tuple(({"row_ord": place, "transaction_id": f"T{place}"} | plain | transaction).values())
+        for place, transaction in enumerate(transactions, start=1)
+    ]
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def _arrow_table(schema: StructType, rows: Iterable[Sequence]) -> pa.Table:
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
 def _sorted(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
