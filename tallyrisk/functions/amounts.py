@@ -4,8 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyrisk.functions.numbers import DECIMAL_NUMBER, whole_quotient
+from tallyrisk.schemas import MONEY
 
-MONEY = "decimal(16,2)"
 AMOUNT_LIMIT = 1e13
 
 _EVERYDAY_AMOUNT = r"\A-?[0-9]{1,13}+\.[0-9]{2}\z"

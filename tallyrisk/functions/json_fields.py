@@ -9,7 +9,9 @@ before it is parsed. A *token* is then a field's value as text: a marked string,
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyrisk.functions.numbers import number_text, unless_infinite
+from tallyrisk.functions.numbers import number_text
+
+ABSENT = ""
 
 _MARK = "~"
 _STRING_AFTER_QUOTE = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
@@ -44,8 +46,8 @@ def names_last_first(fields: Column) -> Column:
 
 
 def tokens_last_first(fields: Column) -> Column:
-    """The values that go with ``names_last_first``."""
-    return F.reverse(F.map_values(fields))
+    """The values that go with ``names_last_first``, after one for a search that finds nothing."""
+    return F.concat(F.array(F.lit(ABSENT)), F.reverse(F.map_values(fields)))
 
 
 def marked(name: str) -> Column:
@@ -54,9 +56,8 @@ def marked(name: str) -> Column:
 
 
 def token_of(names: Column, tokens: Column, marked_name: Column) -> Column:
-    """A field's token: null if the field is absent, and the text ``null`` for an explicit null."""
-    position = F.array_position(names, marked_name).cast("int")
-    return F.when(position > 0, F.coalesce(F.get(tokens, position - 1), F.lit("null")))
+    """A field's token, which may be ``ABSENT`` or the text ``null``."""
+    return F.coalesce(F.get(tokens, F.array_position(names, marked_name).cast("int")), F.lit("null"))
 
 
 def token_string(token: Column) -> Column:
@@ -64,21 +65,22 @@ def token_string(token: Column) -> Column:
     return F.when(token.startswith(_MARK), F.substr(token, F.lit(2)))
 
 
-def token_number(token: Column) -> Column:
-    """A finite number, a string that holds one, or a boolean as 1 or 0; null for anything else."""
+def token_number(token: Column, absent_is_zero: bool) -> Column:
+    """A number, a string that holds one, or a boolean as 1 or 0; null for anything else."""
+    # Only a number starts with a character from "-" to "9".
     digits = (
-        F.when(token.startswith(_MARK), number_text(F.substr(token, F.lit(2))))
+        F.when(token.between("-", ":"), token)
+        .when(token.startswith(_MARK), number_text(F.substr(token, F.lit(2))))
         .when(token == "true", "1")
-        .when(token == "false", "0")
-        .otherwise(token)
+        .when(token.isin("false", ABSENT) if absent_is_zero else token == "false", "0")
     )
-    return unless_infinite(digits.try_cast("double"))
+    return digits.cast("double")
 
 
 def token_type(token: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``array``, ``object`` or ``absent``."""
     return (
-        F.when(token.isNull(), "absent")
+        F.when(token == ABSENT, "absent")
         .when(token.startswith(_MARK), "string")
         .when(token == "null", "null")
         .when(token.isin("true", "false"), "boolean")

@@ -1,7 +1,5 @@
 """Strict number parsing, and arithmetic that Spark's defaults do differently."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,11 +13,6 @@ def number_text(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER), text)
 
 
-def unless_infinite(number: Column) -> Column:
-    """Null for a double that has overflowed."""
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
-
-
 def whole_int(text: Column) -> Column:
     """The whole number in ``text``, however it is written; null for fractions and anything else."""
     number = number_text(text).cast("double")

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyrisk.operators.features import customer_rows
 from tallyrisk.operators.history import first_kept_date, monthly_features, row_totals, split_at
+from tallyrisk.operators.rows import add_up
 from tallyrisk.runtime import run_together
 from tallyrisk.schemas import CUSTOMER
 from tallyrisk.sources.filesystem import child, detect_format
-from tallyrisk.sources.readers import read_delivery_lines, read_labels, read_ledger
+from tallyrisk.sources.readers import read_delivery_lines, read_labels, read_ledger, read_table
 from tallyrisk.sources.writers import write_table
 from tallyrisk.stores.features import FeatureStore
 from tallyrisk.stores.labels import LabelStore
@@ -39,22 +40,29 @@ def store_monthly_features(spark: SparkSession, ledger: str, output: str) -> Dat
     return write_table(monthly_features(read_ledger(spark, ledger)), child(output, "monthly_features"))
 
 
-def retain_recent_ledger(spark: SparkSession, ledger: str, output: str, days: int = 90) -> DataFrame:
+def retain_recent_ledger(
+    spark: SparkSession, ledger: str, output: str, days: int = 90, earlier_totals: str | None = None
+) -> DataFrame:
     """Keep the last ``days`` days in ``kept_transactions`` and roll older rows into ``archived_totals``.
 
-    Rows that name no customer go to ``rows_without_customer``. Returns both sets of totals per customer.
+    Rows that name no customer go to ``rows_without_customer``. If ``ledger`` has been trimmed before, pass
+    that run's archive as ``earlier_totals`` to carry it forward. Returns both sets of totals per customer.
     """
     transactions = read_ledger(spark, ledger)
     kept_from = first_kept_date(transactions, days)
     recent, old = split_at(customer_rows(transactions), kept_from)
+    archive = row_totals(old, "archived")
+    if earlier_totals:
+        archive = add_up(archive.unionByName(read_table(spark, earlier_totals, archive.schema)), [CUSTOMER])
     kept, archived, _ = run_together(
         spark,
         lambda: write_table(recent, child(output, "kept_transactions")),
-        lambda: write_table(row_totals(old, "archived"), child(output, "archived_totals")),
+        lambda: write_table(archive, child(output, "archived_totals")),
         lambda: write_table(transactions.where(F.col(CUSTOMER).isNull()), child(output, "rows_without_customer")),
     )
     totals = row_totals(kept, "kept").join(archived, CUSTOMER, "full").fillna(0)
-    return totals.select(CUSTOMER, F.lit(kept_from).cast("date").alias("kept_from"), *totals.columns[1:])
+    figures = (F.col(name).cast("long" if name.endswith("_rows") else "double") for name in totals.columns[1:])
+    return totals.select(CUSTOMER, F.lit(kept_from).cast("date").alias("kept_from"), *figures)
 
 
 def _merge(store: LedgerStore | LabelStore | FeatureStore, first_rows: DataFrame, deliveries: str) -> DataFrame:

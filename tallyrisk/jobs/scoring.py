@@ -1,17 +1,16 @@
 """Validating and scoring requests and customers in bulk."""
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrisk.models.estimators import load_estimator
+from tallyrisk.models.estimators import Scorer, load_estimator
 from tallyrisk.models.logistic import ModelUnavailableError, load_current_model
 from tallyrisk.models.scoring import is_scorable, with_keyed_answer, with_unkeyed_answer
 from tallyrisk.operators.features import customer_features, scoring_records
 from tallyrisk.operators.requests import accepted, distinct_requests, rejected, validate
-from tallyrisk.runtime import cached, run_together
+from tallyrisk.runtime import checkpointed, run_together
 from tallyrisk.schemas import CUSTOMER
 from tallyrisk.sources.filesystem import child
 from tallyrisk.sources.readers import read_ledger, read_requests
@@ -27,14 +26,14 @@ def validate_requests(spark: SparkSession, requests: str, output: str) -> DataFr
 
     A request is accepted if at least one of the two services can answer it.
     """
-    with cached(validate(distinct_requests(read_requests(spark, requests)))) as validated:
-        verdicts = validated.select("request_id", "valid_keyed", "valid_unkeyed", "bad_fields")
-        written, _, _ = run_together(
-            spark,
-            lambda: write_table(verdicts, child(output, "verdicts")),
-            lambda: write_table(accepted(validated, keyed=False), child(output, "accepted")),
-            lambda: write_table(rejected(validated, keyed=False), child(output, "quarantine")),
-        )
+    validated = checkpointed(validate(distinct_requests(read_requests(spark, requests))))
+    verdicts = validated.select("request_id", "valid_keyed", "valid_unkeyed", "bad_fields")
+    written, _, _ = run_together(
+        spark,
+        lambda: write_table(verdicts, child(output, "verdicts")),
+        lambda: write_table(accepted(validated, keyed=False), child(output, "accepted")),
+        lambda: write_table(rejected(validated, keyed=False), child(output, "quarantine")),
+    )
     return written
 
 
@@ -71,26 +70,26 @@ def score_with_estimator(
 def score_customers(spark: SparkSession, ledger: str, model: str, output: str) -> DataFrame:
     """Score every customer of the ledger into ``predictions``. Those with no readable amount are ``rejects``."""
     transactions, current = read_ledger(spark, ledger), load_current_model(spark, model)
-    with cached(scoring_records(customer_features(transactions))) as records:
-        predictions = with_keyed_answer(records.where(is_scorable()), current).select(
-            CUSTOMER, F.lit(current.model_id).cast("long").alias("model_id"), "probability", "prediction"
-        )
-        rejects = records.where(~is_scorable()).withColumn("reason", F.lit("no_readable_amount"))
-        written, _ = run_together(
-            spark,
-            lambda: write_table(predictions, child(output, "predictions")),
-            lambda: write_table(rejects, child(output, "rejects")),
-        )
+    records = checkpointed(scoring_records(customer_features(transactions)))
+    predictions = with_keyed_answer(records.where(is_scorable()), current).select(
+        CUSTOMER, F.lit(current.model_id).cast("long").alias("model_id"), "probability", "prediction"
+    )
+    rejects = records.where(~is_scorable()).withColumn("reason", F.lit("no_readable_amount"))
+    written, _ = run_together(
+        spark,
+        lambda: write_table(predictions, child(output, "predictions")),
+        lambda: write_table(rejects, child(output, "rejects")),
+    )
     return written
 
 
-def _answer(queue: DataFrame, score: Callable[[DataFrame], DataFrame], output: str, keyed: bool) -> DataFrame:
+def _answer(queue: DataFrame, score: Scorer, output: str, keyed: bool) -> DataFrame:
+    validated = checkpointed(validate(distinct_requests(queue)))
     echoed = ["request_id", CUSTOMER] if keyed else ["request_id"]
-    with cached(validate(distinct_requests(queue))) as validated:
-        answers = score(accepted(validated, keyed)).select(*echoed, "probability", "prediction")
-        written, _ = run_together(
-            queue.sparkSession,
-            lambda: write_json(answers, child(output, "answers")),
-            lambda: write_json(rejected(validated, keyed), child(output, "rejects")),
-        )
+    answers = score(accepted(validated, keyed)).select(*echoed, "probability", "prediction")
+    written, _ = run_together(
+        queue.sparkSession,
+        lambda: write_json(answers, child(output, "answers")),
+        lambda: write_json(rejected(validated, keyed), child(output, "rejects")),
+    )
     return written

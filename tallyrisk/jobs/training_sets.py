@@ -17,7 +17,7 @@ from tallyrisk.operators.training_sets import (
     description_parts,
     training_set,
 )
-from tallyrisk.runtime import cached, checkpointed, log_rows, run_together
+from tallyrisk.runtime import checkpointed, log_rows, run_together
 from tallyrisk.schemas import CUSTOMER, SCORING_RECORD
 from tallyrisk.sources.filesystem import child
 from tallyrisk.sources.readers import read_delivery_lines, read_labels, read_ledger
@@ -71,8 +71,8 @@ def build_basic_training_set(
     if text_in_parts:
         write_table(description_parts(transactions), child(output, "description_parts"))
     # Sorting reads its input twice, first for a sample, and joining the text is too costly to repeat.
-    with cached(basic_training_set(transactions, label_rows, with_text=not text_in_parts)) as training:
-        return _write_training_csv(training, output)
+    training = checkpointed(basic_training_set(transactions, label_rows, with_text=not text_in_parts))
+    return _write_training_csv(training, output)
 
 
 def build_cleansed_training_set(spark: SparkSession, ledger: str, labels: str, output: str) -> DataFrame:

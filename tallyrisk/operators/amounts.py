@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrisk.functions.amounts import MONEY, amount_value, side_of, sum_pence, to_pence, to_pounds
+from tallyrisk.functions.amounts import amount_value, side_of, sum_pence, to_pence, to_pounds
 from tallyrisk.operators.quantiles import summarize
 from tallyrisk.operators.rows import computed_once
-from tallyrisk.schemas import ROW_ORDER
+from tallyrisk.schemas import MONEY, ROW_ORDER
 
 OUTLIER_SIGMAS = 3.0
 PREVIEW_ROWS = 5
@@ -16,13 +16,19 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 _PREVIEW_SHARDS = 1024
 
+# One task merges a group's sketches, so their number must not grow with the number of input splits.
+_SKETCHES_PER_GROUP = 20_000
 
-def with_pence(ledger: DataFrame) -> DataFrame:
-    """Add ``pence``: the row's ``amount``, as text or any number type, in whole pence; null if unreadable."""
+
+def valued_amount(ledger: DataFrame) -> Column:
+    """The value of the ledger's ``amount``, whether that is stored as text or as a number."""
     amount = F.col("amount")
-    already_valued = ledger.schema["amount"].dataType.simpleString() == MONEY
-    value = amount if already_valued else amount_value(amount.cast("string"))
-    return ledger.withColumn("pence", to_pence(value))
+    return amount if ledger.schema["amount"].dataType == MONEY else amount_value(amount.cast("string"))
+
+
+def with_pence(ledger: DataFrame) -> DataFrame:
+    """Add ``pence``: the row's amount in whole pence, null if it is unreadable."""
+    return ledger.withColumn("pence", to_pence(valued_amount(ledger)))
 
 
 def coerce_amounts(ledger: DataFrame) -> DataFrame:
@@ -47,6 +53,7 @@ def estimate_percentiles(
     estimates = F.percentile_approx(pence, [percent / 100 for percent in percents], round(1 / rank_error))
     return (
         with_pence(ledger)
+        .coalesce(_SKETCHES_PER_GROUP)
         .select(pence, F.explode(groups).alias("side"))
         .groupBy("side")
         .agg(F.count("*").alias("n_amounts"), estimates.alias("estimates"))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrisk.functions.amounts import sum_credits, sum_debits, to_pounds
@@ -16,6 +16,7 @@ from tallyrisk.operators.skew import hot_key_test
 from tallyrisk.schemas import CUSTOMER, MODEL_FLAGS, ROW_ORDER
 
 _BOOKED = "txn_timestamp"
+_TOTAL = "decimal(38,2)"
 
 
 def dated_rows(ledger: DataFrame) -> DataFrame:
@@ -97,19 +98,19 @@ def first_kept_date(ledger: DataFrame, days: int) -> date | None:
 
 def split_at(ledger: DataFrame, first_kept: date | None) -> tuple[DataFrame, DataFrame]:
     """The rows to keep in detail, undated ones included, and those dated before ``first_kept``."""
-    too_old: Column = F.col(_BOOKED) < F.lit(first_kept).cast("date").cast("timestamp_ntz")
+    too_old = F.col(_BOOKED) < F.lit(first_kept).cast("date").cast("timestamp_ntz")
     return ledger.where(~too_old | too_old.isNull()), ledger.where(too_old)
 
 
 def row_totals(ledger: DataFrame, prefix: str) -> DataFrame:
-    """Per customer: ``<prefix>_rows``, ``<prefix>_debit`` and ``<prefix>_credit``."""
+    """Per customer: ``<prefix>_rows``, and ``<prefix>_debit`` and ``<prefix>_credit`` as exact decimals."""
     pence = F.col("pence")
     return (
         with_pence(customer_rows(ledger))
         .groupBy(CUSTOMER)
         .agg(
             F.count("*").alias(f"{prefix}_rows"),
-            to_pounds(sum_debits(pence)).alias(f"{prefix}_debit"),
-            to_pounds(sum_credits(pence)).alias(f"{prefix}_credit"),
+            (sum_debits(pence) / 100).cast(_TOTAL).alias(f"{prefix}_debit"),
+            (sum_credits(pence) / 100).cast(_TOTAL).alias(f"{prefix}_credit"),
         )
     )

@@ -4,6 +4,7 @@ There are two request schemas. The *keyed* one needs a ``customer_id`` and the n
 *unkeyed* one needs only the inputs. Flags may be left out and then count as 0.
 """
 
+import math
 from functools import reduce
 from operator import or_
 
@@ -106,6 +107,11 @@ def _meets_schema(keyed: bool) -> Column:
     return F.col("valid_keyed" if keyed else "valid_unkeyed")
 
 
+def _if_admissible(number: Column, must_be_whole: bool) -> Column:
+    """Null for a number that overflowed, or that has a fraction when it may not. Infinity modulo 1 is NaN."""
+    return F.when(number % 1 == 0 if must_be_whole else F.abs(number) < math.inf, number)
+
+
 def _validate(requests: DataFrame) -> DataFrame:
     names, tokens = F.col("_names"), F.col("_tokens")
     fields = json_fields.sole_object(F.col("_envelope"))
@@ -113,12 +119,11 @@ def _validate(requests: DataFrame) -> DataFrame:
         {"_names": json_fields.names_last_first(fields), "_tokens": json_fields.tokens_last_first(fields)}
     )
     sent = {name: json_fields.token_of(names, tokens, json_fields.marked(name)) for name in EXPECTED_FIELDS}
-    sent |= {name: F.coalesce(sent[name], F.when(names.isNotNull(), "0")) for name in MODEL_FLAGS}
-    values = {name: json_fields.token_number(F.col(name)) for name in MODEL_INPUTS}
+    values = {name: json_fields.token_number(F.col(name), name in MODEL_FLAGS) for name in MODEL_INPUTS}
     values[CUSTOMER] = json_fields.token_string(F.col(CUSTOMER))
     parsed = computed_once(parsed.withColumns(sent).withColumns(values), "_names", "_tokens", *EXPECTED_FIELDS)
 
-    whole_flags = {name: F.when(F.col(name) == F.rint(name), F.col(name)) for name in MODEL_FLAGS}
+    admissible = {name: _if_admissible(F.col(name), must_be_whole=name in MODEL_FLAGS) for name in MODEL_INPUTS}
     faulty = F.array(*(F.when(F.col(name).isNull(), name).otherwise("") for name in sorted(EXPECTED_FIELDS)))
     inputs_valid = ~reduce(or_, (F.col(name).isNull() for name in MODEL_INPUTS))
     verdict = {
@@ -126,4 +131,4 @@ def _validate(requests: DataFrame) -> DataFrame:
         "valid_unkeyed": inputs_valid,
         "bad_fields": F.when(names.isNull(), F.array(F.lit("payload"))).otherwise(F.array_remove(faulty, "")),
     }
-    return parsed.withColumns(whole_flags).withColumns(verdict).drop("_envelope")
+    return parsed.withColumns(admissible).withColumns(verdict).drop("_envelope")

@@ -12,6 +12,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
+def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, with every other column summed under its own name."""
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
+
+
 def with_blank_row(rows: DataFrame) -> DataFrame:
     """Add a row of nulls. Aggregates skip it, but a fixed set of groups then exists even for no input."""
     return union_all([rows, rows.sparkSession.range(1, numPartitions=1).select()])

@@ -13,6 +13,9 @@ INVALID_REQUEST_STATUS = 422
 FIRST_FAILURE_STATUS = 500
 LATENCY_TARGET_MS = 100
 
+REPLICA_HOUR = ["replica_name", "hour_start"]
+HEALTH_COLUMNS = ["call_id", "called_at", "replica_name", "route", "status_code", "latency_ms"]
+
 
 def distinct_calls(log: DataFrame, *columns: str) -> DataFrame:
     """``call_id`` and ``columns`` of each call once. The gateway logs exact copies of some calls."""
@@ -45,18 +48,26 @@ def hourly_latency(log: DataFrame, target_ms: int = LATENCY_TARGET_MS) -> DataFr
     )
 
 
-def replica_health(calls: DataFrame, target_ms: int = LATENCY_TARGET_MS) -> DataFrame:
-    """Health checks and scoring figures per replica and clock hour, from a table or stream without copies."""
+def health_tallies(calls: DataFrame, target_ms: int = LATENCY_TARGET_MS) -> DataFrame:
+    """Counts and sums per replica and clock hour of distinct calls. Those of several batches add up."""
     scoring = _is_scoring()
+    latency = F.when(scoring, _known_latency())
     return calls.groupBy("replica_name", hour_start(F.col("called_at")).alias("hour_start")).agg(
         F.count_if(F.col("route") == HEALTH_ROUTE).alias("health_checks"),
         F.count_if(scoring).alias("calls"),
         F.count_if(scoring & _has_failed()).alias("failed"),
-        F.count_if(scoring & (F.col("latency_ms") >= target_ms)).alias("slow_calls"),
-        F.avg(F.when(scoring, _known_latency())).alias("mean_latency_ms"),
+        F.count_if(latency >= target_ms).alias("slow_calls"),
+        F.count(latency).alias("timed_calls"),
+        F.sum(latency).alias("total_ms"),
     )
 
 
+def health_figures(tallies: DataFrame) -> DataFrame:
+    """``health_tallies`` with the mean latency in place of its sum and count."""
+    mean = F.try_divide("total_ms", "timed_calls")
+    return tallies.withColumn("mean_latency_ms", mean).drop("total_ms", "timed_calls")
+
+
 def outages(log: DataFrame) -> DataFrame:
     """Each replica's maximal runs of failed scoring calls, with the time of the success that ended them.
 

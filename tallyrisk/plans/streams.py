@@ -56,7 +56,7 @@ def stream_rescore_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live hourly health, throughput and latency per replica."""
     output = _drain(service.stream_service_health, spark, SERVICE_LOG.path(data_dir))
-    return service.health_table(spark, output).read()
+    return service.read_service_health(spark, output)
 
 
 def stream_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -19,6 +20,8 @@ LABEL = "defaulted_within_90d"
 ROW_ORDER = "row_ord"
 WEIGHT_PREFIX = "w_"
 
+MONEY = DecimalType(16, 2)
+
 NUMERIC_FEATURES = (
     "num_transactions",
     "avg_transaction_amount",
@@ -53,6 +56,18 @@ LEDGER = _schema(
 
 LABELS = _schema(row_ord=LongType(), customer_id=StringType(), defaulted_within_90d=IntegerType())
 
+INGESTED_LEDGER = _schema(
+    line_id=LongType(),
+    transaction_id=StringType(),
+    customer_id=StringType(),
+    txn_timestamp=TimestampNTZType(),
+    amount=MONEY,
+    txn_type=StringType(),
+    description=StringType(),
+)
+
+INGESTED_LABELS = _schema(line_id=LongType(), customer_id=StringType(), defaulted_within_90d=IntegerType())
+
 DELIVERY_LINES = _schema(line_id=LongType(), file_name=StringType(), csv_line=StringType())
 
 REQUESTS = _schema(

@@ -1,8 +1,9 @@
 """Looking at paths through Hadoop's file system API, so that any store Spark can read works."""
 
 from collections.abc import Iterator
+from urllib.parse import urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _FORMATS = {"csv": "csv", "json": "json", "jsonl": "json", "ndjson": "json", "parquet": "parquet"}
 
@@ -21,9 +22,14 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in _statuses(spark, pattern)]
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders a path or glob names."""
+    return len(_statuses(spark, pattern))
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path or glob names anything."""
-    return len(_statuses(spark, pattern)) > 0
+    return count_matches(spark, pattern) > 0
 
 
 def require(spark: SparkSession, pattern: str) -> None:
@@ -51,6 +57,14 @@ def detect_format(spark: SparkSession, pattern: str) -> str:
     return _format_of_name(next(names, "")) or "parquet"
 
 
+def reads_from(rows: DataFrame, folder: str) -> bool:
+    """Whether a plan reads any file below ``folder``."""
+    file_system, location = _locate(rows.sparkSession, folder)
+    below = urlsplit(file_system.makeQualified(location).toUri().toString() + "/")
+    files = map(urlsplit, rows.inputFiles())
+    return any(file.netloc == below.netloc and file.path.startswith(below.path) for file in files)
+
+
 def _format_of_name(name: str) -> str | None:
     suffixes = reversed(name.lower().split(".")[1:])
     return next((_FORMATS[suffix] for suffix in suffixes if suffix in _FORMATS), None)

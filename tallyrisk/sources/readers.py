@@ -1,7 +1,8 @@
 """Batch readers. Every input has a declared schema, and a missing one raises ``MissingInputError``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallyrisk import schemas
@@ -24,53 +25,75 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """The ledger, from a Parquet table or from CSV files with headers. Amounts stay text."""
+    """The ledger, from CSV files with headers, a Parquet table, or the typed table of an ingest job."""
     if detect_format(spark, path) == "csv":
-        texts = read_csv_text(spark, path, schemas.LEDGER)
-        return texts.withColumn("txn_timestamp", iso_timestamp(F.col("txn_timestamp")))
-    return read_table(spark, path, schemas.LEDGER)
+        return numbered(ledger_records(spark.read, spark, path), ROW_ORDER)
+    return _read_ordered_table(spark, path, schemas.LEDGER, schemas.INGESTED_LEDGER)
 
 
 def read_labels(spark: SparkSession, path: str) -> DataFrame:
-    """The default labels, from a Parquet table or from CSV files with headers."""
+    """The labels, from CSV files with headers, a Parquet table, or the typed table of an ingest job."""
     if detect_format(spark, path) == "csv":
-        return read_csv_text(spark, path, schemas.LABELS).withColumn(LABEL, whole_int(F.col(LABEL)))
-    return read_table(spark, path, schemas.LABELS)
+        texts = csv_records(spark.read, spark, path, schemas.LABELS)
+        return numbered(texts, ROW_ORDER).withColumn(LABEL, whole_int(F.col(LABEL)))
+    return _read_ordered_table(spark, path, schemas.LABELS, schemas.INGESTED_LABELS)
 
 
 def read_delivery_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw CSV deliveries, one row per line, from the files themselves or from a table of their lines."""
     if detect_format(spark, path) == "csv":
-        return numbered(text_lines(spark.read.text(path)), "line_id")
+        return numbered(delivery_lines(spark.read.text(path)), "line_id")
     return read_table(spark, path, schemas.DELIVERY_LINES)
 
 
-def text_lines(scan: DataFrame) -> DataFrame:
-    """A batch or streaming text scan as ``file_name`` and ``csv_line``, ready to be ``numbered``."""
+def read_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Scoring requests, from the queue's Parquet table or from files with one JSON payload per line."""
+    if detect_format(spark, path) == "json":
+        return numbered(request_lines(spark.read.text(path)), "request_id")
+    return read_table(spark, path, schemas.REQUESTS)
+
+
+def delivery_lines(text_scan: DataFrame) -> DataFrame:
+    """A batch or streaming scan of CSV files as delivered lines, ready to be ``numbered``."""
     named = {"file_name": F.col("_metadata.file_name"), "csv_line": F.col("value")}
-    return with_split(scan).withColumns(named).drop("value")
+    return with_split(text_scan).withColumns(named).drop("value")
 
 
-def read_requests(spark: SparkSession, path: str) -> DataFrame:
-    """Scoring requests, from the queue's Parquet table or from files with one JSON payload per line.
+def request_lines(text_scan: DataFrame) -> DataFrame:
+    """A batch or streaming scan of JSON lines as requests, ready to be ``numbered``.
 
-    In files, a request's id is its line number, its caller the file and its time the file's last change.
+    The file stands in for the caller, and its last change for the time of receipt.
     """
-    if detect_format(spark, path) != "json":
-        return read_table(spark, path, schemas.REQUESTS)
     named = {
         "received_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
         "caller_name": F.col("_metadata.file_name"),
         "payload": F.col("value"),
     }
-    return numbered(with_split(spark.read.text(path)).withColumns(named).drop("value"), "request_id")
+    return with_split(text_scan).withColumns(named).drop("value")
 
 
-def read_csv_text(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """CSV files with headers: ``row_ord``, then the other columns of ``schema`` as text or null."""
+def ledger_records(reader: DataFrameReader | DataStreamReader, spark: SparkSession, path: str) -> DataFrame:
+    """The ledger's ``csv_records`` with their timestamps parsed. Amounts stay text."""
+    texts = csv_records(reader, spark, path, schemas.LEDGER)
+    return texts.withColumn("txn_timestamp", iso_timestamp(F.col("txn_timestamp")))
+
+
+def csv_records(
+    reader: DataFrameReader | DataStreamReader, spark: SparkSession, path: str, schema: StructType
+) -> DataFrame:
+    """The records of CSV files with headers, every field as text or null, ready to be ``numbered``."""
     names = [name for name in schema.names if name != ROW_ORDER]
     # With enforceSchema off, a header that names other columns fails the read instead of being ignored.
-    scan = spark.read.schema(", ".join(f"{name} string" for name in names)).csv(
+    scan = reader.schema(", ".join(f"{name} string" for name in names)).csv(
         path, header=True, escape='"', enforceSchema=False, multiLine=spark.conf.get(MULTI_LINE_SETTING, "true")
     )
-    return numbered(with_split(scan), ROW_ORDER).withColumns({name: null_if_missing(F.col(name)) for name in names})
+    return with_split(scan).withColumns({name: null_if_missing(F.col(name)) for name in names})
+
+
+def _read_ordered_table(spark: SparkSession, path: str, stored: StructType, ingested: StructType) -> DataFrame:
+    """Read with whichever of the two schemas fits. Spark itself would fill a missing column with nulls."""
+    found = spark.read.parquet(path).columns
+    for schema in (stored, ingested):
+        if set(schema.names) <= set(found):
+            return read_table(spark, path, schema).select(schema.names).toDF(*stored.names)
+    raise ValueError(f"{path} has the columns {found}, not {stored.names}")

@@ -5,6 +5,8 @@ than the change itself. So each batch gets a folder of its own. Writing a batch
 folder, which makes a repeated step harmless.
 """
 
+import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,8 @@ from tallyrisk.sources.writers import write_table
 BATCH = "batch"
 DELETED = "is_deleted"
 
+_LOG = logging.getLogger(__name__)
+
 
 class BatchFolders:
     """The folders ``batch=N`` under one root. A batch counts once Spark has marked its write as complete."""
@@ -91,16 +95,20 @@ class StoredTable:
         self._changes.write(version, rows)
         if len(self._batches_after(self._snapshots.numbers()[-1])) >= self._compact_after:
             self._snapshots.write(version, self.read())
+            _LOG.info("Compacted. No longer read: %s", " ".join(self.superseded_folders()))
+
+    def read(self, matching: DataFrame | None = None, before: float = math.inf) -> DataFrame:
+        """The current rows, or the rows as they were ``before`` some version was committed.
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching`` in all its columns."""
+        With ``matching``, only those that agree with one of its rows in all its columns.
+        """
 
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
-        last_snapshot = self._snapshots.numbers()[-1:]
+        last_snapshot = [number for number in self._snapshots.numbers() if number < before][-1:]
         snapshot = self._snapshots.read(last_snapshot).drop(BATCH)
-        batches = self._batches_after(last_snapshot[0])
+        batches = [number for number in self._batches_after(last_snapshot[0]) if number < before]
         if not batches:
             return wanted(snapshot).select(snapshot.columns)
         changes = self._changes.read(batches)

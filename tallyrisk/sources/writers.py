@@ -1,8 +1,10 @@
 """Batch writers. Each replaces a folder of part files and returns a DataFrame that reads them back."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyrisk.sources.filesystem import child, count_matches, exists, is_file, reads_from
+
 # Spark would cut timestamps to milliseconds and leave out null fields.
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 
@@ -22,23 +24,36 @@ _CSV_NULL = "\ufffe\uffff"
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table."""
-    rows.write.mode("overwrite").parquet(path)
+    _replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write CSV with a header in each part. Sorted rows stay sorted when parts are read in name order."""
-    rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    _replacing(rows, path).options(**_CSV_OPTIONS).csv(path)
     reader = rows.sparkSession.read.schema(rows.schema).options(**_CSV_OPTIONS)
     return reader.csv(path, multiLine=True, nullValue=_CSV_NULL)
 
 
 def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Write one JSON object per line."""
-    rows.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
+    _replacing(rows, path).options(**JSON_OPTIONS).json(path)
     return read_json(rows.sparkSession, path, rows.schema)
 
 
 def read_json(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read what ``write_json`` wrote. A record that does not fit ``schema`` fails the read."""
     return spark.read.schema(schema).options(**JSON_OPTIONS).json(path, mode="FAILFAST")
+
+
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``, but never an input or anybody else's files."""
+    spark = rows.sparkSession
+    if not exists(spark, path):
+        return rows.write
+    written_by_spark = count_matches(spark, child(path, "{part-*,_*,.*}"))
+    if is_file(spark, path) or written_by_spark < count_matches(spark, child(path, "*")):
+        raise FileExistsError(f"{path} holds something other than an earlier output.")
+    if reads_from(rows, path):
+        raise FileExistsError(f"{path} is an input of this job. Choose another output folder.")
+    return rows.write.mode("overwrite")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyrisk.operators.deliveries import LABEL_FEED
 from tallyrisk.operators.labels import usable_labels
 from tallyrisk.operators.skew import join_lookup
-from tallyrisk.runtime import cached
+from tallyrisk.runtime import checkpointed
 from tallyrisk.schemas import CUSTOMER, LABEL, ROW_ORDER
 from tallyrisk.sources.filesystem import child
 from tallyrisk.sources.stored_table import StoredTable
@@ -39,8 +39,8 @@ class LabelStore:
         if fresh.isEmpty():
             return
         self.journal.record(version, fresh, quarantine=LABEL_FEED.malformed(fresh))
-        with cached(_claims(LABEL_FEED.accepted(fresh), delivered=True, by_file_name=by_file_name)) as claims:
-            self._commit(version, claims.unionByName(self.table.read(claims.select(CUSTOMER).distinct())))
+        claims = _claims(checkpointed(LABEL_FEED.accepted(fresh)), delivered=True, by_file_name=by_file_name)
+        self._commit(version, claims.unionByName(self.table.read(claims.select(CUSTOMER).distinct())))
 
     def read(self) -> DataFrame:
         """Each customer's label, whether it was ``stored`` or ``delivered``, and how many oppose it."""
@@ -53,16 +53,20 @@ class LabelStore:
         )
 
     def _commit(self, version: int, claims: DataFrame) -> None:
-        settled = claims.groupBy(CUSTOMER).agg(
-            F.min("claim").alias("claim"), F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")
+        settled = checkpointed(
+            claims.groupBy(CUSTOMER).agg(
+                F.min("claim").alias("claim"), F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")
+            )
         )
-        with cached(settled):
-            disputed = settled.where((F.col("zeros") > 0) & (F.col("ones") > 0))
-            winners = disputed.select(CUSTOMER, F.col("claim")[LABEL].alias("winner"))
-            judged = join_lookup(claims.select(CUSTOMER, "claim.*"), winners, CUSTOMER)
-            opposed = judged.where(F.col(LABEL) != F.col("winner"))
-            self.journal.record(version, contradictions=opposed.select(CUSTOMER, LABEL, "file_name", "place.line_id"))
-            self.table.commit(version, settled)
+        disputed = settled.where((F.col("zeros") > 0) & (F.col("ones") > 0))
+        winners = disputed.select(CUSTOMER, F.col("claim")[LABEL].alias("winner"))
+        opposed = (
+            join_lookup(claims.select(CUSTOMER, "claim.*"), winners, CUSTOMER)
+            .where(F.col(LABEL) != F.col("winner"))
+            .select(CUSTOMER, LABEL, "file_name", "place.line_id")
+        )
+        self.journal.record(version, contradictions=opposed)
+        self.table.commit(version, settled)
 
 
 def _claims(labels: DataFrame, delivered: bool, by_file_name: bool) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrisk.functions.amounts import amount_value
+from tallyrisk.operators.amounts import valued_amount
 from tallyrisk.operators.deliveries import LEDGER_FEED
 from tallyrisk.operators.rows import first_per_key
 from tallyrisk.operators.skew import fits_broadcast
-from tallyrisk.runtime import cached
+from tallyrisk.runtime import checkpointed
 from tallyrisk.schemas import CUSTOMER, ROW_ORDER
 from tallyrisk.sources.filesystem import child
 from tallyrisk.sources.stored_table import StoredTable
@@ -34,7 +34,7 @@ class LedgerStore:
         earliest = first_per_key(ledger.where(F.col(_KEY).isNotNull()), [_KEY], [ROW_ORDER])
         stored = earliest.select(*LEDGER_FEED.columns).withColumns(
             {
-                "amount": amount_value(F.col("amount")),
+                "amount": valued_amount(ledger),
                 "origin": F.lit("kept"),
                 "delivered_as": F.lit(None).cast("struct<series string, line_id bigint>"),
                 "previous_customer_id": F.lit(None).cast("string"),
@@ -47,15 +47,15 @@ class LedgerStore:
         version, fresh = self.journal.next_version(), self.journal.unapplied(lines)
         if fresh.isEmpty():
             return
-        with cached(LEDGER_FEED.accepted(fresh, keep=fresh.columns)) as records:
-            without_id = records.where(F.col(_KEY).isNull()).select(
-                *fresh.columns, F.lit("no_transaction_id").alias("reason")
-            )
-            self.journal.record(version, fresh, quarantine=LEDGER_FEED.malformed(fresh).unionByName(without_id))
-            delivered = records.where(F.col(_KEY).isNotNull()).select(
-                *LEDGER_FEED.columns, delivery_order(by_file_name).alias("delivered_as")
-            )
-            self.table.commit(version, self._changes(delivered))
+        records = checkpointed(LEDGER_FEED.accepted(fresh, keep=fresh.columns))
+        without_id = records.where(F.col(_KEY).isNull()).select(
+            *fresh.columns, F.lit("no_transaction_id").alias("reason")
+        )
+        self.journal.record(version, fresh, quarantine=LEDGER_FEED.malformed(fresh).unionByName(without_id))
+        delivered = records.where(F.col(_KEY).isNotNull()).select(
+            *LEDGER_FEED.columns, delivery_order(by_file_name).alias("delivered_as")
+        )
+        self.table.commit(version, self._changes(delivered))
 
     def read(self, customers: DataFrame | None = None) -> DataFrame:
         """The current ledger, or the given customers' part of it, with each row's ``origin``.

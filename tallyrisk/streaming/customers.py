@@ -8,10 +8,10 @@ from tallyrisk.models.logistic import load_current_model
 from tallyrisk.models.scoring import is_scorable, with_keyed_answer
 from tallyrisk.operators.features import customer_features, scoring_records
 from tallyrisk.operators.history import weekly_sliding_totals
-from tallyrisk.schemas import CUSTOMER, LEDGER
+from tallyrisk.schemas import CUSTOMER
 from tallyrisk.sources.filesystem import child
 from tallyrisk.sources.stored_table import StoredTable
-from tallyrisk.streaming.runner import DRAIN, Pace, read_stream, start_upserts
+from tallyrisk.streaming.runner import DRAIN, Pace, read_ledger_stream, start
 
 
 def feature_table(spark: SparkSession, output: str) -> StoredTable:
@@ -33,16 +33,16 @@ def stream_customer_features(
     spark: SparkSession, ledger: str, output: str, progress: str, pace: Pace = DRAIN
 ) -> StreamingQuery:
     """Keep every customer's twelve features current as transactions arrive."""
-    features = customer_features(read_stream(spark, ledger, LEDGER, pace))
-    return start_upserts(features, feature_table(spark, output), progress, pace)
+    features = customer_features(read_ledger_stream(spark, ledger, pace))
+    return start(features, feature_table(spark, output).commit, progress, pace)
 
 
 def stream_rolling_totals(
     spark: SparkSession, ledger: str, output: str, progress: str, pace: Pace = DRAIN
 ) -> StreamingQuery:
     """Keep four-week cash-flow totals per customer. A late row reopens the periods that it belongs to."""
-    totals = weekly_sliding_totals(read_stream(spark, ledger, LEDGER, pace))
-    return start_upserts(totals, rolling_table(spark, output), progress, pace)
+    totals = weekly_sliding_totals(read_ledger_stream(spark, ledger, pace))
+    return start(totals, rolling_table(spark, output).commit, progress, pace)
 
 
 def stream_customer_scores(
@@ -52,11 +52,10 @@ def stream_customer_scores(
 
     The state holds features, not scores, so a restart may bring a newer model.
     """
-    current = load_current_model(spark, model)
+    current, table = load_current_model(spark, model), score_table(spark, output)
 
-    def score(records: DataFrame) -> DataFrame:
-        scored = with_keyed_answer(records.where(is_scorable()), current)
-        return scored.select(CUSTOMER, F.col("txn_count").cast("long"), "probability", "prediction")
+    def score(batch: int, changed: DataFrame) -> None:
+        scored = with_keyed_answer(changed.where(is_scorable()), current)
+        table.commit(batch, scored.select(CUSTOMER, F.col("txn_count").cast("long"), "probability", "prediction"))
 
-    records = scoring_records(customer_features(read_stream(spark, ledger, LEDGER, pace)))
-    return start_upserts(records, score_table(spark, output), progress, pace, finish=score)
+    return start(scoring_records(customer_features(read_ledger_stream(spark, ledger, pace))), score, progress, pace)

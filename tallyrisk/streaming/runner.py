@@ -7,20 +7,31 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyrisk.schemas import DELIVERY_LINES
+from tallyrisk.runtime import is_single_machine
+from tallyrisk.schemas import LEDGER, ROW_ORDER
 from tallyrisk.sources.file_order import numbered
 from tallyrisk.sources.filesystem import detect_format, is_file, require
-from tallyrisk.sources.readers import text_lines
-from tallyrisk.sources.stored_table import StoredTable
+from tallyrisk.sources.readers import ledger_records
 
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[int, DataFrame], object]
 
 _LINES_PER_BATCH = 2**40
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 
+# Rows count however late they come, so no watermark ever clears the state. RocksDB keeps it on disk
+# instead of the heap, and uploads only what each micro-batch changed.
+_STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -32,7 +43,7 @@ class Pace:
 
     every: str | None = None
     max_files: int | None = None
-    max_bytes: int = 16 * 2**30
+    max_bytes: int = 256 * 2**30
 
 
 DRAIN = Pace()
@@ -40,47 +51,67 @@ DRAIN = Pace()
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
     """The Parquet files that arrive under ``path``."""
-    return _reader(spark, pace).schema(schema).parquet(_watchable(spark, path))
+    return _reader(spark, pace).schema(schema).parquet(_watchable(spark, path)).select(schema.names)
+
+
+def read_ledger_stream(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
+    """The transactions that arrive under ``path`` as Parquet or CSV files, without their place in the file."""
+    if detect_format(spark, path) == "csv":
+        records = ledger_records(_reader(spark, pace), spark, _watchable(spark, path))
+    else:
+        records = read_stream(spark, path, LEDGER, pace)
+    return records.select([name for name in LEDGER.names if name != ROW_ORDER])
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch that first brings it.
+
+    On a stream, ``dropDuplicates`` shuffles every copy of a row to one task. An aggregation collapses
+    copies before the shuffle. The clock stands still within a micro-batch, even a replayed one, so a row is
+    new exactly when its first and last sightings are at the same time.
+    """
+    return (
+        stream.withColumn("_seen", F.current_timestamp())
+        .groupBy(stream.columns)
+        .agg((F.min("_seen") == F.max("_seen")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
 
 
-def start(writer: DataStreamWriter, spark: SparkSession, progress: str, pace: Pace) -> StreamingQuery:
-    """Start a query that keeps its offsets and state under ``progress``."""
+def start(stream: DataFrame, handle: BatchHandler, progress: str, pace: Pace) -> StreamingQuery:
+    """Pass each micro-batch's number and its new or changed rows to ``handle``.
+
+    Offsets and state are kept under ``progress``. After a stop the last micro-batch may come again under
+    the same number, so ``handle`` must replace what it wrote for that number.
+    """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    with _STARTING, _state_defaults(spark):
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, batch: handle(batch, rows))
+    with _STARTING, _state_settings(stream.sparkSession):
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
-def start_upserts(
-    updates: DataFrame,
-    table: StoredTable,
+def start_on_lines(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    from_text: Callable[[DataFrame], DataFrame],
+    handle: BatchHandler,
     progress: str,
     pace: Pace,
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
-    """Commit the groups of a streaming aggregation that each micro-batch changes, after ``finish``.
+    """``start`` for input that is either Parquet with ``schema`` or text files, read by ``from_text``.
 
-    The micro-batch's number is the table's version, so one that is replayed replaces its own commit.
+    Text lines have no id, so the first column of ``schema`` numbers them in order of arrival.
     """
-    writer = updates.writeStream.outputMode("update").foreachBatch(
-        lambda changed, batch: table.commit(batch, finish(changed))
-    )
-    return start(writer, updates.sparkSession, progress, pace)
-
+    if detect_format(spark, path) == "parquet":
+        return start(read_stream(spark, path, schema, pace), handle, progress, pace)
+    line_id = schema.names[0]
 
-def start_on_deliveries(
-    spark: SparkSession, path: str, handle: BatchHandler, progress: str, pace: Pace
-) -> StreamingQuery:
-    """Pass each micro-batch of delivered CSV lines to ``handle``, from the files or from tables of lines."""
-    if detect_format(spark, path) != "csv":
-        lines = read_stream(spark, path, DELIVERY_LINES, pace)
-        return start(lines.writeStream.foreachBatch(handle), spark, progress, pace)
-
-    def number_and_handle(lines: DataFrame, batch: int) -> None:
-        line_id = F.col("line_id") + batch * _LINES_PER_BATCH
-        handle(numbered(lines, "line_id").withColumn("line_id", line_id), batch)
+    def number_and_handle(batch: int, lines: DataFrame) -> None:
+        handle(batch, numbered(lines, line_id).withColumn(line_id, F.col(line_id) + batch * _LINES_PER_BATCH))
 
-    lines = text_lines(_reader(spark, pace).text(_watchable(spark, path)))
-    return start(lines.writeStream.foreachBatch(number_and_handle), spark, progress, pace)
+    return start(from_text(_reader(spark, pace).text(_watchable(spark, path))), number_and_handle, progress, pace)
 
 
 def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
@@ -98,25 +129,20 @@ def _watchable(spark: SparkSession, path: str) -> str:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for a query being started, wherever the session has made no choice of its own.
-
-    Rows count however late they come, so no watermark ever clears the state. RocksDB keeps it on disk
-    instead of the heap, and uploads only what each micro-batch changed.
-    """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the state store's settings while a query starts, which is when it takes its copy of them."""
+    wanted = {key: value for key, value in _STATE_STORE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+    if is_single_machine(spark):
+        # Every partition has a store of its own, and Spark never merges them as it does small shuffles.
+        wanted[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism))
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -9,14 +9,15 @@ from tallyrisk.models.logistic import ModelUnavailableError, load_current_model
 from tallyrisk.models.scoring import with_keyed_answer
 from tallyrisk.operators.evaluation import latest_predictions, mark_correct
 from tallyrisk.operators.requests import accepted, rejected, validate
-from tallyrisk.operators.service import replica_health
+from tallyrisk.operators.rows import add_up
+from tallyrisk.operators.service import HEALTH_COLUMNS, REPLICA_HOUR, health_figures, health_tallies
 from tallyrisk.runtime import cached, run_together
 from tallyrisk.schemas import CUSTOMER, REQUESTS, SERVICE_LOG
 from tallyrisk.sources.filesystem import child
-from tallyrisk.sources.readers import read_labels
+from tallyrisk.sources.readers import read_labels, request_lines
 from tallyrisk.sources.stored_table import BatchFolders, StoredTable
 from tallyrisk.sources.writers import read_json, write_json
-from tallyrisk.streaming.runner import DRAIN, Pace, read_stream, start, start_upserts
+from tallyrisk.streaming.runner import DRAIN, Pace, first_arrivals, read_stream, start, start_on_lines
 
 ANSWER = "request_id bigint, received_at timestamp_ntz, customer_id string, probability double, prediction int"
 
@@ -38,7 +39,7 @@ def stream_answers(
         return None
     answers, rejects = (BatchFolders(spark, child(output, name)) for name in ("answers", "rejects"))
 
-    def answer(arrived: DataFrame, batch: int) -> None:
+    def answer(batch: int, arrived: DataFrame) -> None:
         with cached(validate(arrived)) as validated:
             scored = with_keyed_answer(accepted(validated, keyed=True), current).select(
                 "request_id", "received_at", CUSTOMER, "probability", "prediction"
@@ -49,8 +50,7 @@ def stream_answers(
                 lambda: write_json(rejected(validated, keyed=True), rejects.path(batch)),
             )
 
-    writer = read_stream(spark, requests, REQUESTS, pace).writeStream.foreachBatch(answer)
-    return start(writer, spark, progress, pace)
+    return start_on_lines(spark, requests, REQUESTS, request_lines, answer, progress, pace)
 
 
 def read_answers(spark: SparkSession, output: str) -> DataFrame:
@@ -59,28 +59,43 @@ def read_answers(spark: SparkSession, output: str) -> DataFrame:
     return read_json(spark, answers.paths(), ANSWER) if answers.numbers() else spark.createDataFrame([], ANSWER)
 
 
-def health_table(spark: SparkSession, output: str) -> StoredTable:
-    """The table that ``stream_service_health`` keeps."""
-    return StoredTable(spark, child(output, "service_health"), ["replica_name", "hour_start"])
+def stream_service_health(
+    spark: SparkSession, log: str, output: str, progress: str, pace: Pace = DRAIN
+) -> StreamingQuery:
+    """Keep hourly health, throughput and latency per replica. A call counts once, whenever it is logged.
 
+    The state knows the calls seen. Each micro-batch adds its new ones to the hours as they were stored
+    before it, so a replay does not add them twice.
+    """
+    table = _health_table(spark, output)
 
-def outcome_table(spark: SparkSession, output: str) -> StoredTable:
-    """The table that ``stream_prediction_outcomes`` keeps."""
-    return StoredTable(spark, child(output, "prediction_outcomes"), [CUSTOMER])
+    def add_calls(batch: int, calls: DataFrame) -> None:
+        with cached(health_tallies(calls)) as added:
+            parts = added.unionByName(table.read(added.select(REPLICA_HOUR), before=batch)) if batch else added
+            table.commit(batch, add_up(parts, REPLICA_HOUR))
 
+    calls = read_stream(spark, log, SERVICE_LOG, pace).select(HEALTH_COLUMNS)
+    return start(first_arrivals(calls), add_calls, progress, pace)
 
-def stream_service_health(
-    spark: SparkSession, log: str, output: str, progress: str, pace: Pace = DRAIN
-) -> StreamingQuery:
-    """Keep hourly health, throughput and latency per replica. A call counts once, whenever it is logged."""
-    calls = read_stream(spark, log, SERVICE_LOG, pace).dropDuplicates(["call_id"])
-    return start_upserts(replica_health(calls), health_table(spark, output), progress, pace)
+
+def read_service_health(spark: SparkSession, output: str) -> DataFrame:
+    """The figures that ``stream_service_health`` keeps."""
+    return health_figures(_health_table(spark, output).read())
 
 
 def stream_prediction_outcomes(
     spark: SparkSession, log: str, labels: str, output: str, progress: str, pace: Pace = DRAIN
 ) -> StreamingQuery:
     """Keep each customer's latest served prediction, marked right or wrong against the labels."""
-    label_rows, latest = read_labels(spark, labels), latest_predictions(read_stream(spark, log, SERVICE_LOG, pace))
-    table = outcome_table(spark, output)
-    return start_upserts(latest, table, progress, pace, finish=lambda changed: mark_correct(changed, label_rows))
+    label_rows, table = read_labels(spark, labels), outcome_table(spark, output)
+    latest = latest_predictions(read_stream(spark, log, SERVICE_LOG, pace))
+    return start(latest, lambda batch, changed: table.commit(batch, mark_correct(changed, label_rows)), progress, pace)
+
+
+def outcome_table(spark: SparkSession, output: str) -> StoredTable:
+    """The table that ``stream_prediction_outcomes`` keeps."""
+    return StoredTable(spark, child(output, "prediction_outcomes"), [CUSTOMER])
+
+
+def _health_table(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, child(output, "service_health"), REPLICA_HOUR)

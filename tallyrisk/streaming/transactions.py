@@ -6,13 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyrisk.operators.amounts import beyond_bounds, outlier_bounds
 from tallyrisk.operators.deliveries import LEDGER_FEED, file_account
+from tallyrisk.operators.rows import add_up
 from tallyrisk.runtime import cached, run_together
-from tallyrisk.schemas import CUSTOMER, LEDGER, ROW_ORDER
+from tallyrisk.schemas import CUSTOMER, DELIVERY_LINES
 from tallyrisk.sources.filesystem import child, exists
-from tallyrisk.sources.readers import read_ledger
+from tallyrisk.sources.readers import delivery_lines, read_ledger
 from tallyrisk.sources.stored_table import BATCH, BatchFolders
-from tallyrisk.sources.writers import JSON_OPTIONS, write_table
-from tallyrisk.streaming.runner import DRAIN, Pace, read_stream, start, start_on_deliveries
+from tallyrisk.sources.writers import write_table
+from tallyrisk.streaming.runner import DRAIN, Pace, first_arrivals, read_ledger_stream, start, start_on_lines
 
 
 def stream_ingest(
@@ -23,7 +24,7 @@ def stream_ingest(
         BatchFolders(spark, child(output, name)) for name in ("transactions", "quarantine", "account")
     )
 
-    def ingest(lines: DataFrame, batch: int) -> None:
+    def ingest(batch: int, lines: DataFrame) -> None:
         with cached(lines):
             accepted, quarantined = run_together(
                 spark,
@@ -41,32 +42,24 @@ def stream_ingest(
             )
             account.write(batch, per_file)
 
-    return start_on_deliveries(spark, deliveries, ingest, progress, pace)
+    return start_on_lines(spark, deliveries, DELIVERY_LINES, delivery_lines, ingest, progress, pace)
 
 
 def read_ingest_account(spark: SparkSession, output: str) -> DataFrame:
     """The account of ``stream_ingest`` with one row per file, even if it came in several micro-batches."""
-    parts = BatchFolders(spark, child(output, "account")).read()
-    figures = parts.drop("file_name", BATCH).columns
-    totals = parts.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in figures))
+    totals = add_up(BatchFolders(spark, child(output, "account")).read().drop(BATCH), ["file_name"])
     return totals.withColumn("net_amount", F.col("net_amount").cast("double"))
 
 
 def stream_dedupe(spark: SparkSession, ledger: str, output: str, progress: str, pace: Pace = DRAIN) -> StreamingQuery:
-    """Append each record to ``distinct_transactions`` once, however late a copy of it comes.
-
-    The state holds a SHA-256 digest per record, which is 32 bytes whatever the description's length.
-    """
-    records = read_stream(spark, ledger, LEDGER, pace).drop(ROW_ORDER)
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*records.columns), JSON_OPTIONS), 256))
-    first_copies = records.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
-    writer = first_copies.writeStream.format("parquet").option("path", child(output, "distinct_transactions"))
-    return start(writer, spark, progress, pace)
+    """Append each record to ``distinct_transactions`` once, however late a copy of it comes."""
+    table = BatchFolders(spark, child(output, "distinct_transactions"))
+    return start(first_arrivals(read_ledger_stream(spark, ledger, pace)), table.write, progress, pace)
 
 
 def read_distinct_transactions(spark: SparkSession, output: str) -> DataFrame:
     """Everything that ``stream_dedupe`` has appended."""
-    return spark.read.schema(LEDGER).parquet(child(output, "distinct_transactions")).drop(ROW_ORDER)
+    return BatchFolders(spark, child(output, "distinct_transactions")).read().drop(BATCH)
 
 
 def stream_outlier_alerts(
@@ -82,11 +75,11 @@ def stream_outlier_alerts(
     else:
         bounds = write_table(outlier_bounds(read_ledger(spark, ledger)), bounds_path)
 
-    def alert(lines: DataFrame, batch: int) -> None:
+    def alert(batch: int, lines: DataFrame) -> None:
         outliers = beyond_bounds(LEDGER_FEED.accepted(lines), bounds)
         alerts.write(batch, outliers.select("line_id", "transaction_id", CUSTOMER, "side", "amount_value", "bound"))
 
-    return start_on_deliveries(spark, deliveries, alert, progress, pace)
+    return start_on_lines(spark, deliveries, DELIVERY_LINES, delivery_lines, alert, progress, pace)
 
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:

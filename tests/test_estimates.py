@@ -22,7 +22,7 @@ def exact(data_dir: str, sql: str) -> list[tuple]:
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    periods = {"day": "strftime(txn_timestamp, '%Y-%m-%d')", "month": "strftime(txn_timestamp, '%Y-%m')", "all": "'all'"}
+    periods = {"day": "txn_timestamp::DATE::TEXT", "month": "strftime(txn_timestamp, '%Y-%m')", "all": "'all'"}
     truth = {
         (grain, period): counts
         for grain, name in periods.items()
@@ -79,7 +79,8 @@ def test_the_scatter_sample_resembles_each_label(spark, data_dir):
         assert all(row.label_customers == len(everyone) for row in drawn)
         for total in (1, 2):
             whole, part = (sorted(row[total] for row in rows) for rows in (everyone, drawn))
-            assert all(abs(bisect_right(whole, x) / len(whole) - bisect_right(part, x) / len(part)) <= 0.08 for x in whole)
+            gaps = (bisect_right(whole, x) / len(whole) - bisect_right(part, x) / len(part) for x in whole)
+            assert all(abs(gap) <= 0.08 for gap in gaps)
 
 
 def test_the_scatter_sample_ignores_physical_order(spark):

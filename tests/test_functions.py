@@ -33,9 +33,9 @@ def python_amount(amount: str | None) -> Decimal | None:
 
 def test_amounts_are_read_like_exact_decimals(spark):
     at_the_limits = [
-        "9999999999999.99", "9999999999999.995", "-9999999999999.99999999", "10000000000000.00", "0.99999999999999999e13",
-        "10000000000000.0000001", "0e99", "1e-999999999", "1e999999999", "0" * 60 + "1.5", "0.004" + "9" * 60,
-        "1" + "0" * 60 + "e-58",
+        "9999999999999.99", "9999999999999.995", "-9999999999999.99999999", "10000000000000.00",
+        "0.99999999999999999e13", "10000000000000.0000001", "0e99", "1e-999999999", "1e999999999",
+        "0" * 60 + "1.5", "0.004" + "9" * 60, "1" + "0" * 60 + "e-58",
     ]
     texts = [*odd_tables.ODD_AMOUNTS, *at_the_limits, *random_texts("0011559..-+eE ")]
     assert evaluate(spark, amounts.amount_value, texts) == list(map(python_amount, texts))
@@ -61,7 +61,8 @@ def test_white_space_is_all_of_unicodes():
 
 
 def test_both_cleanings_agree_with_python(spark):
-    texts = [*odd_tables.DESCRIPTIONS[1:], *random_texts([*"aZ9-é\u0130\u212a\u180e\u200b\U0001f600", *text.WHITE_SPACE])]
+    characters = "aZ9-éİK᠎​\U0001f600" * 3 + text.WHITE_SPACE
+    texts = [*odd_tables.DESCRIPTIONS[1:], *random_texts(characters)]
     deleted = [re.sub(r"[^a-z\s]", "", each.lower()).strip() for each in texts]
     spaced = [" ".join(re.findall("[a-z]+", each.lower())) for each in texts]
     assert evaluate(spark, text.clean_deleted, [None, *texts]) == [None, *deleted]

@@ -10,8 +10,8 @@ import pytest
 from tallyrisk.cli import COMMANDS, main
 from tallyrisk.jobs import cleansing, maintenance, scoring, training_sets
 from tallyrisk.models.logistic import ModelUnavailableError
-from tallyrisk.plans import amounts_sql, audit_sql, exploration_sql, steps_sql
-from tallyrisk.plans.data_folder import LABELS, LEDGER, LEDGER_LINES, MODELS, REQUESTS
+from tallyrisk.plans import amounts_sql, audit_sql, exploration_sql, steps_sql, training_sets_sql
+from tallyrisk.plans.data_folder import LABEL_LINES, LABELS, LEDGER, LEDGER_LINES, MODELS, REQUESTS
 from tallyrisk.schemas import FEATURES
 from tallyrisk.sources.filesystem import MissingInputError
 from tallyrisk.streaming import customers, service
@@ -48,7 +48,7 @@ def test_the_main_job_writes_sorted_csv_the_audit_and_the_plot_data(spark, odd_d
     }
     for name, sql in outputs.items():
         assert_matches_sql(spark.read.parquet(str(tmp_path / name)), sql, odd_dir)
-    for message in ("repeat a key", "numbers are missing", "unusually large", "First outliers", "Start of the training"):
+    for message in ("repeat a key", "numbers are missing", "unusually large", "First outliers", "Start of the"):
         assert message in caplog.text
 
 
@@ -83,7 +83,9 @@ def test_without_a_model_the_keyed_services_say_so_and_the_others_fail(spark, od
     assert not any(tmp_path.iterdir())
 
 
-@pytest.mark.parametrize("job", [scoring.score_keyed_requests, scoring.score_unkeyed_requests, scoring.score_with_estimator])
+@pytest.mark.parametrize(
+    "job", [scoring.score_keyed_requests, scoring.score_unkeyed_requests, scoring.score_with_estimator]
+)
 def test_every_request_is_answered_or_rejected_once(spark, odd_dir, tmp_path, job):
     job(spark, REQUESTS.path(odd_dir), MODELS.path(odd_dir), str(tmp_path))
     answers, rejects = json_records(tmp_path / "answers"), json_records(tmp_path / "rejects")
@@ -131,6 +133,24 @@ def test_retention_loses_no_row_and_can_be_repeated(spark, odd_dir, tmp_path):
     assert sum(row.kept_rows + row.archived_rows for row in first) + set_aside == LEDGER.read(spark, odd_dir).count()
 
 
+def test_trimming_in_two_runs_equals_trimming_once(spark, small_dir, tmp_path):
+    def retain(ledger, name, **options):
+        return maintenance.retain_recent_ledger(spark, str(ledger), str(tmp_path / name), **options)
+
+    retain(LEDGER.path(small_dir), "first", days=60)
+    earlier_totals = str(tmp_path / "first" / "archived_totals")
+    second = retain(tmp_path / "first" / "kept_transactions", "second", days=20, earlier_totals=earlier_totals)
+    assert_same_rows(second, retain(LEDGER.path(small_dir), "direct", days=20))
+
+
+def test_ingested_tables_feed_the_other_jobs(spark, odd_dir, tmp_path):
+    cleansing.ingest_ledger(spark, LEDGER_LINES.path(odd_dir), str(tmp_path / "ledger"))
+    cleansing.ingest_labels(spark, LABEL_LINES.path(odd_dir), str(tmp_path / "labels"))
+    ingested = str(tmp_path / "ledger" / "transactions"), str(tmp_path / "labels" / "labels")
+    training = training_sets.build_training_set(spark, *ingested, str(tmp_path / "output"))
+    assert_matches_sql(training, training_sets_sql.TRAINING_SET_FROM_CSV, odd_dir)
+
+
 def test_text_in_parts_joins_up_to_the_whole_text(spark, odd_dir, tmp_path):
     inputs = LEDGER.path(odd_dir), LABELS.path(odd_dir)
     assert "all_desc" not in training_sets.build_basic_training_set(spark, *inputs, str(tmp_path), True).columns
@@ -145,7 +165,7 @@ def test_text_in_parts_joins_up_to_the_whole_text(spark, odd_dir, tmp_path):
 def test_the_command_line_goes_from_csv_files_to_scores(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tallyrisk.cli.build_session", lambda: spark)
     ledger, labels, output = tmp_path / "transactions.csv", tmp_path / "labels.csv", tmp_path / "output"
-    ledger.write_text(f'{odd_tables.LEDGER_HEADER}\nT1,A,2025-02-01T10:05:00,9.50,credit,"BONUS"\nT2,B,,-3,debit,RENT\n')
+    ledger.write_text(f'{odd_tables.LEDGER_HEADER}\nT1,A,2025-02-01T10:05:00,9.5,credit,"BONUS"\nT2,B,,-3,debit,RENT\n')
     labels.write_text(f"{odd_tables.LABEL_HEADER}\nB,1\nA,0\nB,0\n")
     inputs, model = [f"--ledger={ledger}", f"--labels={labels}"], f"--model={tmp_path / 'models'}"
 

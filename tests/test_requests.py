@@ -72,8 +72,8 @@ def test_randomly_damaged_payloads(spark):
 
     def damaged(payload: str) -> str:
         for _ in range(pick.choice([0, 1, 1, 2])):
-            place = pick.randrange(len(payload) + 1)
-            payload = payload[:place] + pick.choice(["", *"\"\"\\,:{}[]' \n\t0.e-+\x00é"]) + payload[place + pick.randint(0, 1) :]
+            place, noise = pick.randrange(len(payload) + 1), pick.choice(["", *"\"\"\\,:{}[]' \n\t0.e-+\x00é"])
+            payload = payload[:place] + noise + payload[place + pick.randint(0, 1) :]
         return payload
 
     assert_agrees_with_python(spark, [damaged(odd_tables.payload(pick)) for _ in range(8000)])

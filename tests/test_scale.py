@@ -63,7 +63,8 @@ def test_branches_of_a_plan_share_one_scan(spark, small_dir, name):
 
 
 def test_a_filter_on_the_verdict_does_not_parse_the_payload_again(spark, small_dir):
-    assert final_plan(QUERIES["feature_vectors"](spark, small_dir)).count("JsonToStructs") == 1
+    plan = QUERIES["feature_vectors"](spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

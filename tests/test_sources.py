@@ -9,20 +9,39 @@ from tallyrisk.schemas import LEDGER
 from tallyrisk.sources import readers
 from tallyrisk.sources.filesystem import MissingInputError, detect_format
 from tallyrisk.sources.stored_table import StoredTable
-from tallyrisk.sources.writers import write_csv, write_json
+from tallyrisk.sources.writers import write_csv, write_json, write_table
 from tests import odd_tables
 from tests.support import assert_same_rows, frame, settings, write_parquet
 
 
 @pytest.mark.parametrize("write", [write_csv, write_json])
 def test_written_rows_read_back_exactly(spark, tmp_path, write):
-    texts = [*odd_tables.ODD_CUSTOMERS, *odd_tables.DESCRIPTIONS, "\r", "a\rb", "\n", '"', '""', "\\", "\x00", "\ufeffx"]
+    texts = [*odd_tables.ODD_CUSTOMERS, *odd_tables.DESCRIPTIONS, "a\rb", '""', "﻿x", *'\r\n"\\\x00']
     moment = datetime(2024, 3, 31, 1, 30, 0, 123456)
     rows = [(text, place, 0.1 + place * 1e17, moment) for place, text in enumerate(texts)] + [(None, -1, None, None)]
     written = write(frame(spark, "text string, place long, x double, at timestamp_ntz", rows), str(tmp_path / "out"))
     assert {tuple(row) for row in written.collect()} == set(rows)
 
 
+def test_a_writer_replaces_neither_its_input_nor_foreign_files(spark, tmp_path):
+    folder = tmp_path / "output, with spaces é"
+    earlier = write_table(spark.range(3), str(folder))
+    with pytest.raises(FileExistsError, match="input"):
+        write_table(earlier.where("id > 0"), str(folder))
+    assert write_table(spark.range(5), str(folder)).count() == 5
+
+    (folder / "notes.txt").write_text("keep")
+    for path in (folder, folder / "notes.txt"):
+        with pytest.raises(FileExistsError, match="other than"):
+            write_table(spark.range(1), str(path))
+    assert (folder / "notes.txt").read_text() == "keep"
+
+
+def test_a_table_with_other_columns_fails(spark, tmp_path):
+    with pytest.raises(ValueError, match="has the columns"):
+        readers.read_labels(spark, write_parquet(tmp_path / "ledger.parquet", LEDGER, []))
+
+
 def test_ledger_csv_with_quotes_line_breaks_and_missing_tokens(spark, tmp_path):
     path = tmp_path / "transactions.csv"
     path.write_text(

@@ -27,7 +27,7 @@ STREAMS = {
     "STREAM_CUSTOMER_FEATURES": (customers.stream_customer_features, LEDGER, [], rows_of(customers.feature_table)),
     "STREAM_ROLLING_FEATURES": (customers.stream_rolling_totals, LEDGER, [], rows_of(customers.rolling_table)),
     "STREAM_RESCORE_CUSTOMERS": (customers.stream_customer_scores, LEDGER, [MODELS], rows_of(customers.score_table)),
-    "STREAM_SERVICE_HEALTH": (service.stream_service_health, SERVICE_LOG, [], rows_of(service.health_table)),
+    "STREAM_SERVICE_HEALTH": (service.stream_service_health, SERVICE_LOG, [], service.read_service_health),
     "STREAM_PREDICTION_OUTCOMES": (
         service.stream_prediction_outcomes, SERVICE_LOG, [LABELS], rows_of(service.outcome_table),
     ),
@@ -100,6 +100,18 @@ def test_csv_files_are_ingested_while_the_stream_runs(spark, tmp_path):
     assert [row.transaction_id for row in typed.collect()] == ["T1", "T3", "T4"]
 
 
+def test_streams_take_csv_ledgers_and_json_requests(spark, odd_dir, tmp_path):
+    ledger, requests, output = tmp_path / "ledger.csv", tmp_path / "requests.jsonl", str(tmp_path / "output")
+    ledger.write_text(f'{odd_tables.LEDGER_HEADER}\nT1,A,,-4,,"two\nlines of RENT"\n')
+    numbers = '"txn_count": 1, "total_debit": 0, "total_credit": 0, "avg_amount": 0'
+    requests.write_text(f'{{}}\n{{"customer_id": "A", {numbers}}}\n')
+
+    customers.stream_customer_features(spark, str(ledger), output, str(tmp_path / "one")).awaitTermination()
+    service.stream_answers(spark, str(requests), MODELS.path(odd_dir), output, str(tmp_path / "two")).awaitTermination()
+    assert_same_rows(customers.feature_table(spark, output).read().select("total_debit", "has_rent"), [(-4.0, 1)])
+    assert_same_rows(service.read_answers(spark, output).select("request_id", "customer_id"), [(2, "A")])
+
+
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, odd_dir, tmp_path):
     before = spark.conf.getAll
     folders = str(tmp_path / "output"), str(tmp_path / "progress")
