@@ -55,10 +55,12 @@ def publish_logistic_weights(spark: SparkSession, ledger: str, labels: str, mode
     Returns one row per term. Weights that have not converged are not published.
     """
     examples = scoring_records(_examples(spark, ledger, labels), keep=[LABEL])
-    fit = _converged(fit_logistic(checkpointed(examples), MODEL_INPUTS))
-    published = publish_model(spark, model, fit.model)
-    _LOG.info("Published model %d to %s", published.model_id, model)
-    terms = {"intercept": published.intercept, **published.weights}
+    fit = _logged(fit_logistic(checkpointed(examples), MODEL_INPUTS))
+    if fit.converged:
+        _LOG.info("Published model %d to %s", publish_model(spark, model, fit.model).model_id, model)
+    else:
+        _LOG.error("Nothing was published to %s", model)
+    terms = {"intercept": fit.model.intercept, **fit.model.weights}
     return spark.range(1, numPartitions=1).select(
         F.explode(F.map_from_arrays(F.lit(list(terms)), F.lit(list(terms.values())))).alias("term", "weight"),
         F.lit(fit.examples).cast("long").alias("customers"),
@@ -73,14 +75,13 @@ def _examples(spark: SparkSession, ledger: str, labels: str) -> DataFrame:
 def _train_logistic(examples: DataFrame, inputs: Sequence[str], output: str) -> DataFrame:
     spark, model_path = examples.sparkSession, child(output, "model")
     examples = checkpointed(examples)
-    publish_model(spark, model_path, _converged(fit_logistic(examples.where(~is_held_out()), inputs)).model)
+    publish_model(spark, model_path, _logged(fit_logistic(examples.where(~is_held_out()), inputs)).model)
     return _report(with_unkeyed_answer(examples, load_current_model(spark, model_path, inputs=None)), output)
 
 
-def _converged(fit: Fit) -> Fit:
-    if not fit.converged:
-        raise ArithmeticError(f"The fit did not converge in {fit.passes} passes.")
-    _LOG.info("Converged on %d customers in %d passes; objective %.6f", fit.examples, fit.passes, fit.objective)
+def _logged(fit: Fit) -> Fit:
+    level, outcome = (logging.INFO, "converged") if fit.converged else (logging.WARNING, "did not converge")
+    _LOG.log(level, "Fit %s in %d passes: objective %.6f, %d rows", outcome, fit.passes, fit.objective, fit.examples)
     return fit
 
 

@@ -13,10 +13,9 @@ from tallyrisk.schemas import CUSTOMER, LABEL
 
 # Only the model's own words are collected, which bounds a customer's set however much text they have.
 _TEXT_PREPARATION = """
-    SELECT customer_id, collect_set(word) AS words
-    FROM (SELECT DISTINCT customer_id, CASE WHEN word IN ({vocabulary}) THEN word END AS word
-          FROM __THIS__ LATERAL VIEW OUTER explode(regexp_extract_all(lower(description), '{word}', 0)) AS word
-          WHERE customer_id IS NOT NULL)
+    SELECT customer_id, collect_set(word) FILTER (WHERE word IN ({vocabulary})) AS words
+    FROM __THIS__ LATERAL VIEW OUTER explode(regexp_extract_all(lower(description), '{word}', 0)) AS word
+    WHERE customer_id IS NOT NULL
     GROUP BY customer_id
 """
 

@@ -20,6 +20,7 @@ from tallyrisk.runtime import cached
 from tallyrisk.schemas import LABEL
 
 MAX_PASSES = 100
+MAX_FRUITLESS_PASSES = 12
 
 # Stop once the next step promises less than this share of the objective.
 _TOLERANCE = 1e-12
@@ -88,6 +89,7 @@ class _Search:
         self._step = np.zeros_like(self._weights)
         self._promised = math.inf
         self._passes = 0
+        self._fruitless_passes = 0
         self.trials = [self._weights]
 
     @property
@@ -96,7 +98,7 @@ class _Search:
 
     @property
     def finished(self) -> bool:
-        return self.converged or self._passes >= MAX_PASSES
+        return self.converged or self._passes >= MAX_PASSES or self._fruitless_passes >= MAX_FRUITLESS_PASSES
 
     def advance(self, sums: Sequence[np.ndarray]) -> None:
         """Move to the best of the ``trials`` and aim anew; if none was better, try shorter steps."""
@@ -105,8 +107,10 @@ class _Search:
         best = int(np.nanargmin(objectives))
         if objectives[best] < self._objective:
             self._weights, self._objective = self.trials[best], objectives[best]
+            self._fruitless_passes = 0
             self._aim(sums[best])
         else:
+            self._fruitless_passes += 1
             self._step = self._step / (2 * _STEP_LENGTHS[-1])
         self.trials = [self._weights + length * self._step for length in _STEP_LENGTHS]
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyrisk.functions.probabilities import class_at_threshold, confusion_counts, rounded_probability, sigmoid
 from tallyrisk.models.logistic import LogisticModel, weighted_sum
-from tallyrisk.operators.rows import union_all, with_blank_row
-from tallyrisk.schemas import LABEL, MODEL_INPUTS
+from tallyrisk.operators.rows import union_all, with_blank_row, with_summary
+from tallyrisk.schemas import CUSTOMER, LABEL, MODEL_INPUTS
 
 MODELS_PER_PASS = 1000
 
@@ -34,6 +34,21 @@ def is_scorable() -> Column:
     return F.col("avg_amount").isNotNull()
 
 
+def main_reasons(records: DataFrame, model: LogisticModel, top: int = 3) -> DataFrame:
+    """Per customer, the ``top`` inputs that raise their log-odds most above the average customer's."""
+    records = with_summary(records, **{f"mean_{name}": F.avg(name) for name in model.weights})
+    effects = (
+        F.struct(((F.col(name) - F.col(f"mean_{name}")) * weight).alias("added_log_odds"), F.lit(name).alias("input"))
+        for name, weight in model.weights.items()
+    )
+    strongest = F.slice(F.sort_array(F.array(*effects), asc=False), 1, top)
+    return (
+        records.select(CUSTOMER, F.posexplode(strongest).alias("place", "reason"))
+        .select(CUSTOMER, (F.col("place") + 1).alias("reason_no"), "reason.input", "reason.added_log_odds")
+        .where(F.col("added_log_odds") > 0)
+    )
+
+
 def compare_with_current(records: DataFrame, model_table: DataFrame) -> DataFrame:
     """Per saved model, how its answers for ``records`` differ from the current model's.
 

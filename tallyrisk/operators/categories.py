@@ -1,4 +1,4 @@
-"""Spending by category, from a table of keyword rules.
+"""What customers spend on: by a table of keyword rules, and by what recurs.
 
 Cleaned descriptions repeat a great deal, so rules are matched once per distinct text. Matching is an
 equi-join, not a test of every rule on every text, and so takes a rule table of any size.
@@ -7,10 +7,12 @@ equi-join, not a test of every rule on every text, and so takes a rule table of
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrisk.functions.amounts import sum_credits, sum_debits, to_pounds
+from tallyrisk.functions.amounts import mean_pounds, side_of, sum_credits, sum_debits, sum_pence, to_pounds
 from tallyrisk.functions.text import clean_spaced, padded
+from tallyrisk.functions.timestamps import month_start
 from tallyrisk.operators.amounts import with_pence
 from tallyrisk.operators.features import customer_rows
+from tallyrisk.operators.history import dated_rows
 from tallyrisk.operators.skew import join_lookup
 from tallyrisk.runtime import checkpointed
 from tallyrisk.schemas import CUSTOMER
@@ -81,3 +83,37 @@ def top_unmatched_spend(ledger: DataFrame, rules: DataFrame, top: int = 100) ->
             "customers",
         )
     )
+
+
+def recurring_payments(ledger: DataFrame, min_months: int = 3, spread_percent: int = 10) -> DataFrame:
+    """Standing income and commitments, such as wages and rent, found without any keyword.
+
+    They are a customer's credits or debits with one cleaned description that fall in ``min_months`` or more
+    calendar months with no gap, and whose largest monthly total is within ``spread_percent`` of the least.
+    """
+    pence, month, size = F.col("pence"), F.col("month"), F.abs("month_pence")
+    monthly = (
+        with_pence(customer_rows(dated_rows(ledger)))
+        .where(pence != 0)
+        .groupBy(
+            CUSTOMER,
+            clean_spaced(F.col("description")).alias("clean_text"),
+            side_of(pence).alias("side"),
+            month_start(F.col("txn_timestamp")).alias("month"),
+        )
+        .agg(sum_pence(pence).alias("month_pence"))
+    )
+    months = F.count("*")
+    no_gap = months == F.months_between(F.max(month), F.min(month)) + 1
+    steady = 100 * F.max(size) <= (100 + spread_percent) * F.min(size)
+    return (
+        monthly.groupBy(CUSTOMER, "clean_text", "side")
+        .agg(
+            F.min(month).alias("first_month"),
+            months.alias("months"),
+            mean_pounds(F.sum("month_pence"), months).alias("monthly_amount"),
+            ((months >= min_months) & no_gap & steady).alias("recurs"),
+        )
+        .where("recurs")
+        .drop("recurs")
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyrisk.functions.numbers import whole_quotient
 from tallyrisk.operators.labels import has_outcome, outcome_counts
+from tallyrisk.operators.rows import with_summary
 from tallyrisk.schemas import CUSTOMER, LABEL
 
 HISTOGRAM_BINS = 20
@@ -26,7 +27,7 @@ def count_histogram(rows: DataFrame, column: str) -> DataFrame:
     least, greatest = F.min("value"), F.max("value")
     # Measured in halves, so that the widened range is whole too.
     widen = (least == greatest).cast("int")
-    counts = _with_summary(
+    counts = with_summary(
         counts,
         low=2 * least - widen,
         span=2 * (greatest - least + widen),
@@ -54,7 +55,7 @@ def histogram(rows: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> DataF
     """
     values, value = _values(rows, column), F.col("value")
     widen = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
-    values = _with_summary(values, low=F.min(value) - widen, high=F.max(value) + widen)
+    values = with_summary(values, low=F.min(value) - widen, high=F.max(value) + widen)
     # Division can land one bin off for a value on an edge, so the reported edges have the last word.
     guess = F.floor(_steps_from_low(value, bins))
     place = guess + F.when(value < _grid(guess, bins), -1).when(value >= _grid(guess + 1, bins), 1).otherwise(0)
@@ -77,7 +78,7 @@ def density(
     different values give no rows.
     """
     value, steps = F.col("value"), points - 1
-    values = _with_summary(
+    values = with_summary(
         _values(rows, column),
         low=F.min(value),
         high=F.max(value),
@@ -112,7 +113,7 @@ def scatter_points(training: DataFrame) -> DataFrame:
 
 def scatter_grid(training: DataFrame, cell: int = 500) -> DataFrame:
     """Customers and default rates in the non-empty square cells of the debit and credit plane."""
-    debit_low, credit_low = (F.floor(F.col(total) / cell) * cell for total in ("total_debit", "total_credit"))
+    debit_low, credit_low = (F.floor(F.floor(total) / cell) * cell for total in ("total_debit", "total_credit"))
     cells = training.where(has_outcome()).groupBy(debit_low.alias("debit_low"), credit_low.alias("credit_low"))
     return cells.agg(*outcome_counts())
 
@@ -133,12 +134,6 @@ def _values(rows: DataFrame, column: str) -> DataFrame:
     return rows.select(F.col(column).cast("double").alias("value")).where(F.col("value").isNotNull())
 
 
-def _with_summary(rows: DataFrame, **aggregates: Column) -> DataFrame:
-    """Add aggregates over all of ``rows`` to each row, through one scalar subquery."""
-    summary = rows.agg(F.struct(*(aggregate.alias(name) for name, aggregate in aggregates.items())))
-    return rows.withColumn("_summary", summary.scalar()).select(*rows.columns, "_summary.*")
-
-
 def _with_all_numbers(rows: DataFrame, number: str, last: int, figure: str) -> DataFrame:
     """One row for each ``number`` from 1 to ``last``, its ``figure`` 0 where ``rows`` has none.
 

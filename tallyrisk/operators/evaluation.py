@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrisk.functions.probabilities import band_of, confusion_counts, count_where, is_probability
+from tallyrisk.functions.probabilities import DECISION_THRESHOLD, band_of, confusion_counts, count_where, is_probability
 from tallyrisk.functions.timestamps import week_start
 from tallyrisk.operators.labels import first_labels, has_outcome, known_outcomes
 from tallyrisk.operators.running import Running
@@ -25,6 +25,26 @@ def served_probabilities(log: DataFrame, *columns: str) -> DataFrame:
     return distinct_calls(answered, MODEL, "probability", *columns)
 
 
+def answer_faults(log: DataFrame) -> DataFrame:
+    """Per model and week, the logged answers that are unusable or contradict themselves.
+
+    Logged probabilities are rounded, so either class is consistent with exactly 0.5.
+    """
+    probability, prediction = F.col("probability"), F.col("prediction")
+    usable, decided = is_probability(probability), prediction.isin(0, 1)
+    implied = F.when(probability > DECISION_THRESHOLD, 1).when(probability < DECISION_THRESHOLD, 0)
+    return (
+        distinct_calls(log.where(F.col(MODEL).isNotNull()), MODEL, "called_at", "probability", "prediction")
+        .groupBy(MODEL, week_start(F.col("called_at")).alias("week_start"))
+        .agg(
+            F.count("*").alias("answers"),
+            (F.count("*") - F.count_if(usable)).alias("bad_probabilities"),
+            (F.count("*") - F.count_if(decided)).alias("bad_predictions"),
+            F.count_if(usable & decided & (prediction != implied)).alias("contradictions"),
+        )
+    )
+
+
 def ranking_quality(scored: DataFrame, by: Sequence[str], weight: Column | None = None) -> DataFrame:
     """Per group: ``cases``, ``defaults``, and the exact ``auc``, ``ks`` and ``brier`` of ``probability``.
 

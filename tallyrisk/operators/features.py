@@ -70,7 +70,7 @@ def customer_features(
 
     ``also_sum`` names further columns to total in the same pass.
     """
-    volatility = F.zeroifnull(F.stddev_samp("pence")).alias("std_pence")
+    volatility = F.when(F.min("pence") < F.max("pence"), F.stddev_samp("pence")).otherwise(0.0).alias("std_pence")
     tallies = tally(ledger, flags, extra=[volatility, *(F.sum(name).alias(name) for name in also_sum)])
     debit, credit = to_pounds(F.col("debit_pence")), to_pounds(F.col("credit_pence"))
     return tallies.select(

@@ -17,6 +17,12 @@ def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
+def with_summary(rows: DataFrame, **aggregates: Column) -> DataFrame:
+    """Add aggregates over all of ``rows`` to each row, through one scalar subquery."""
+    summary = rows.agg(F.struct(*(aggregate.alias(name) for name, aggregate in aggregates.items())))
+    return rows.withColumn("_summary", summary.scalar()).select(*rows.columns, "_summary.*")
+
+
 def with_blank_row(rows: DataFrame) -> DataFrame:
     """Add a row of nulls. Aggregates skip it, but a fixed set of groups then exists even for no input."""
     return union_all([rows, rows.sparkSession.range(1, numPartitions=1).select()])

@@ -18,6 +18,11 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.score_drift(SERVICE_LOG.read(spark, data_dir))
 
 
+def served_answer_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged answers that the accuracy reports cannot use, or whose class and probability disagree."""
+    return evaluation.answer_faults(SERVICE_LOG.read(spark, data_dir))
+
+
 def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How accurate the served predictions proved, per model and week."""
     return evaluation.weekly_accuracy(SERVICE_LOG.read(spark, data_dir), LABELS.read(spark, data_dir))

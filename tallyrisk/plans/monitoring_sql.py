@@ -42,6 +42,15 @@ FROM (SELECT *, first(bands) OVER (PARTITION BY model_name ORDER BY week_start)
             GROUP BY model_name, week_start))
 """
 
+SERVED_ANSWER_FAULTS = f"""
+SELECT model_name, date_trunc('week', called_at)::DATE AS week_start, count(*) AS answers,
+    count(*) FILTER (probability IS NULL OR probability NOT BETWEEN 0 AND 1) AS bad_probabilities,
+    count(*) FILTER (prediction IS NULL OR prediction NOT IN (0, 1)) AS bad_predictions,
+    count(*) FILTER (prediction = 1 AND probability >= 0 AND probability < 0.5
+                     OR prediction = 0 AND probability > 0.5 AND probability <= 1) AS contradictions
+FROM {sql.CALLS} WHERE model_name IS NOT NULL GROUP BY model_name, week_start
+"""
+
 PREDICTION_ACCURACY = f"""
 SELECT model_name, date_trunc('week', called_at)::DATE AS week_start, {sql.confusion('prediction')},
     (true_pos + true_neg) / count(*) AS accuracy, true_pos / nullif(true_pos + false_pos, 0) AS precision_rate,

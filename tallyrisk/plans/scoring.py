@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrisk.jobs import scoring as jobs
-from tallyrisk.models.scoring import backtest, compare_with_current
+from tallyrisk.models.logistic import load_current_model
+from tallyrisk.models.scoring import backtest, compare_with_current, is_scorable, main_reasons
 from tallyrisk.operators import requests
-from tallyrisk.operators.features import scoring_records
+from tallyrisk.operators.features import customer_features, scoring_records
 from tallyrisk.operators.training_sets import model_examples
 from tallyrisk.plans.data_folder import LEDGER, MODELS, REQUESTS, training_rows
 from tallyrisk.runtime import scratch_folder
@@ -41,6 +42,12 @@ def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.score_customers(spark, LEDGER.path(data_dir), MODELS.path(data_dir), scratch_folder(spark))
 
 
+def score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why a customer scores as they do: up to three inputs that put them above the average risk."""
+    records = scoring_records(customer_features(LEDGER.read(spark, data_dir))).where(is_scorable())
+    return main_reasons(records, load_current_model(spark, MODELS.path(data_dir)))
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each saved model's decisions on the valid requests would differ from the current one's."""
     valid = requests.valid_inputs(REQUESTS.read(spark, data_dir))

@@ -26,6 +26,16 @@ SCORE_CUSTOMERS = f"""
 SELECT customer_id, model_id, {sql.KEYED_ANSWER} FROM {sql.scored(sql.CUSTOMER_INPUTS)} WHERE avg_amount IS NOT NULL
 """
 
+SCORE_REASONS = f"""
+SELECT customer_id, (row_number() OVER (PARTITION BY customer_id ORDER BY effect DESC, input DESC))::INT AS reason_no,
+    input, effect AS added_log_odds
+FROM (SELECT *, (x - avg(x) OVER (PARTITION BY input)) * weight AS effect
+      FROM (SELECT customer_id, unnest({list(sql.INPUTS)}) AS input, unnest([{', '.join(sql.INPUTS)}]) AS x,
+                unnest([{', '.join(f'w_{name}' for name in sql.INPUTS)}]) AS weight
+            FROM {sql.scored(sql.CUSTOMER_INPUTS)} WHERE avg_amount IS NOT NULL))
+WHERE effect > 0 QUALIFY reason_no <= 3
+"""
+
 COMPARE_MODELS = f"""
 SELECT model_id, count(p) AS requests, avg(p) AS mean_probability, count(*) FILTER (p >= 0.5) AS flagged,
     count(*) FILTER (p >= 0.5 AND current_p < 0.5) AS newly_flagged,

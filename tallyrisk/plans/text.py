@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrisk.functions.text import clean_deleted, clean_spaced
-from tallyrisk.operators import categories, keywords
+from tallyrisk.operators import categories, keywords, training_sets
 from tallyrisk.plans.data_folder import KEYWORD_RULES, LABELS, LEDGER
 from tallyrisk.schemas import ROW_ORDER
 
@@ -45,3 +45,13 @@ def category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_spend_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred descriptions with the most spending that no keyword rule covers."""
     return categories.top_unmatched_spend(LEDGER.read(spark, data_dir), KEYWORD_RULES.read(spark, data_dir))
+
+
+def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's steady monthly income and commitments."""
+    return categories.recurring_payments(LEDGER.read(spark, data_dir))
+
+
+def description_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's joined descriptions in consecutive parts, so that no value grows without bound."""
+    return training_sets.description_parts(LEDGER.read(spark, data_dir))

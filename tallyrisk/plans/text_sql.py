@@ -66,3 +66,18 @@ SELECT (row_number() OVER (ORDER BY sum(value), clean_text))::INT AS spend_rank,
     {sql.DEBITS} AS total_debit, count(*) AS n_rows, count(DISTINCT customer_id) AS customers
 FROM cleaned ANTI JOIN matches USING (clean_text) WHERE value < 0 GROUP BY clean_text QUALIFY spend_rank <= 100
 """
+
+RECURRING_PAYMENTS = f"""
+SELECT customer_id, clean_text, side, min(month) AS first_month, count(*) AS months, avg(total) AS monthly_amount
+FROM (SELECT customer_id, {_SPACED} AS clean_text, {sql.SIDE} AS side,
+        date_trunc('month', txn_timestamp)::DATE AS month, sum(value) AS total
+      FROM {sql.LEDGER} WHERE customer_id IS NOT NULL AND txn_timestamp IS NOT NULL AND value <> 0 GROUP BY ALL)
+GROUP BY customer_id, clean_text, side
+HAVING months >= 3 AND date_diff('month', min(month), max(month)) = months - 1
+    AND max(abs(total)) <= 1.1 * min(abs(total))
+"""
+
+DESCRIPTION_PARTS = f"""
+SELECT customer_id, min(row_ord) AS row_ord, string_agg({_SPACED}, ' ' ORDER BY row_ord) AS text
+FROM bank_transactions WHERE customer_id IS NOT NULL GROUP BY customer_id, row_ord >> 20
+"""

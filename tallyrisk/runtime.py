@@ -15,8 +15,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    """Whether all tasks run in the session's own process."""
-    return spark.sparkContext.master.split("[")[0] == "local"
+    """Whether all tasks run on the machine that holds the session."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:

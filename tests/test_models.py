@@ -21,7 +21,7 @@ from tallyrisk.plans import modelling, scoring_sql, shared_sql, training_sets_sq
 from tallyrisk.plans.data_folder import LABELS, LEDGER, MODELS
 from tallyrisk.plans.scoring import backtest_saved_models
 from tallyrisk.schemas import FEATURES, LABEL, MODEL_FLAGS, MODEL_INPUTS
-from tests import odd_tables
+from tests import odd_tables, onnx_graph
 from tests.support import assert_matches_sql, assert_same_rows, connect, frame, ledger_rows, write_parquet
 
 ONLY_COUNT_MATTERS = dict.fromkeys(MODEL_INPUTS, 0.0) | {"txn_count": 1.0}
@@ -232,6 +232,15 @@ def test_a_pickled_classifier_gives_its_own_class(spark, tmp_path):
     assert_same_rows(answers_of(spark, tmp_path / "model.pkl", 1.0, 3.0), [(1.0, 0.1, 0), (3.0, 0.3, 1)])
 
 
+def test_an_onnx_classifier(spark, tmp_path):
+    pytest.importorskip("onnxruntime")
+    weights = np.c_[np.zeros(9), list(ONLY_COUNT_MATTERS.values())]
+    (tmp_path / "model.onnx").write_bytes(onnx_graph.softmax_classifier(weights))
+    low, high = answers_of(spark, tmp_path / "model.onnx", -2.0, 1.0).orderBy("txn_count").collect()
+    assert low[1:] == pytest.approx((1 / (1 + math.exp(2)), 0))
+    assert high[1:] == pytest.approx((1 / (1 + math.exp(-1)), 1))
+
+
 def test_a_saved_spark_pipeline(spark, tmp_path):
     stages = [VectorAssembler(inputCols=list(MODEL_INPUTS), outputCol="features"), DecisionTreeClassifier()]
     labelled = records(spark, 1.0, 2.0, 8.0, 9.0).withColumn("label", (F.col("txn_count") > 5).cast("int"))
