@@ -20,7 +20,7 @@ from tallyrisk.operators.training_sets import (
 from tallyrisk.runtime import checkpointed, log_rows, run_together
 from tallyrisk.schemas import CUSTOMER, SCORING_RECORD
 from tallyrisk.sources.filesystem import child
-from tallyrisk.sources.readers import read_delivery_lines, read_labels, read_ledger
+from tallyrisk.sources.readers import read_delivery_lines, read_for_many_passes, read_labels, read_ledger
 from tallyrisk.sources.writers import read_json, write_csv, write_json, write_table
 
 _LOG = logging.getLogger(__name__)
@@ -35,7 +35,7 @@ _PLOTS = {
 
 def build_training_set(spark: SparkSession, ledger: str, labels: str, output: str) -> DataFrame:
     """The main job: audit the inputs, then write ``training_set`` as CSV and the data for ``plots``."""
-    transactions, label_rows = read_ledger(spark, ledger), read_labels(spark, labels)
+    transactions, label_rows = read_for_many_passes(spark, ledger, labels)
     written, _ = run_together(
         spark,
         lambda: _write_with_plots(checkpointed(training_set(transactions, label_rows)), output),

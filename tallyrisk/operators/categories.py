@@ -13,7 +13,8 @@ from tallyrisk.functions.timestamps import month_start
 from tallyrisk.operators.amounts import with_pence
 from tallyrisk.operators.features import customer_rows
 from tallyrisk.operators.history import dated_rows
-from tallyrisk.operators.skew import join_lookup
+from tallyrisk.operators.rows import union_all
+from tallyrisk.operators.skew import broadcast_pieces, join_lookup
 from tallyrisk.runtime import checkpointed
 from tallyrisk.schemas import CUSTOMER
 
@@ -24,12 +25,13 @@ def text_categories(texts: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per distinct ``clean_text`` and ``category`` that has a matching rule.
 
     A rule's *anchor* is the first few characters of what it looks for. Every position of a text is joined
-    to the rules anchored there, and only those are compared in full. Cleaned text is ASCII, and is cut
-    as bytes because cutting a string costs time in proportion to the position.
+    to the rules anchored there, and only those are compared in full. The rules travel to the texts, so
+    positions are never shuffled. Cleaned text is ASCII, and is cut as bytes because cutting a string costs
+    time in proportion to the position.
     """
     keyword = clean_spaced(F.col("keyword"))
     needle = F.when(F.col("whole_word"), padded(keyword)).otherwise(keyword).cast("binary")
-    needles = rules.where(keyword != "").select("category", needle.alias("needle")).distinct()
+    needles = rules.where(keyword != "").select("category", needle.alias("needle"))
     width = needles.agg(F.least(F.min(F.length("needle")), F.lit(_ANCHOR_LENGTH))).first()[0]
 
     haystack, start = F.col("haystack"), F.col("start")
@@ -41,7 +43,8 @@ def text_categories(texts: DataFrame, rules: DataFrame) -> DataFrame:
     )
     anchored_here = F.substring(haystack, start, width) == F.substring("needle", 1, width)
     found_here = F.startswith(F.substring(haystack, start, F.length("needle")), F.col("needle"))
-    return positions.join(needles, anchored_here & found_here).select("clean_text", "category").distinct()
+    matches = union_all(positions.join(piece, anchored_here & found_here) for piece in broadcast_pieces(needles))
+    return matches.select("clean_text", "category").distinct()
 
 
 def category_spend(ledger: DataFrame, rules: DataFrame) -> DataFrame:

@@ -1,8 +1,4 @@
-"""How served predictions compare with the outcomes that followed.
-
-Calls are counted per customer before they meet the labels, so a much-scored customer brings a few rows
-to the join and not all of their calls.
-"""
+"""How served predictions compare with the outcomes that followed."""
 
 from collections.abc import Sequence
 
@@ -11,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyrisk.functions.probabilities import DECISION_THRESHOLD, band_of, confusion_counts, count_where, is_probability
 from tallyrisk.functions.timestamps import week_start
-from tallyrisk.operators.labels import first_labels, has_outcome, known_outcomes
+from tallyrisk.operators.labels import has_outcome, known_outcomes
 from tallyrisk.operators.running import Running
 from tallyrisk.operators.service import distinct_calls
+from tallyrisk.operators.skew import join_lookup
 from tallyrisk.schemas import CUSTOMER, LABEL
 
 MODEL = "model_name"
@@ -45,16 +42,15 @@ def answer_faults(log: DataFrame) -> DataFrame:
     )
 
 
-def ranking_quality(scored: DataFrame, by: Sequence[str], weight: Column | None = None) -> DataFrame:
+def ranking_quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: ``cases``, ``defaults``, and the exact ``auc``, ``ks`` and ``brier`` of ``probability``.
 
-    Each row is ``weight`` cases. Pairs are never formed: at each distinct probability, the defaulters
-    outrank the other customers below it and tie with those at it. ``auc`` and ``ks`` need both labels.
+    Pairs are never formed: at each distinct probability, the defaulters outrank the other customers below
+    it and tie with those at it. ``auc`` and ``ks`` are null unless both labels occur.
     """
-    weight = F.lit(1) if weight is None else weight
     probability, bad, good = F.col("probability"), F.col("bad"), F.col("good")
     levels = scored.groupBy(*by, probability).agg(
-        count_where(F.col(LABEL) == 1, weight).alias("bad"), count_where(F.col(LABEL) == 0, weight).alias("good")
+        F.count_if(F.col(LABEL) == 1).alias("bad"), F.count_if(F.col(LABEL) == 0).alias("good")
     )
     running = Running(sums={"bad_below": "bad", "good_below": "good"}, totals={"all_bad": "bad", "all_good": "good"})
 
@@ -77,8 +73,8 @@ def ranking_quality(scored: DataFrame, by: Sequence[str], weight: Column | None
 
 def served_ranking_quality(log: DataFrame, labels: DataFrame) -> DataFrame:
     """``ranking_quality`` of each served model, over its calls for customers with a known outcome."""
-    calls = _with_outcomes(served_probabilities(log, CUSTOMER), labels, [F.col("probability")])
-    return ranking_quality(calls, [MODEL], F.col("calls")).withColumnRenamed("cases", "calls")
+    calls = join_lookup(served_probabilities(log, CUSTOMER), known_outcomes(labels), CUSTOMER)
+    return ranking_quality(calls, [MODEL]).withColumnRenamed("cases", "calls")
 
 
 def weekly_accuracy(log: DataFrame, labels: DataFrame) -> DataFrame:
@@ -161,12 +157,13 @@ def latest_predictions(log: DataFrame) -> DataFrame:
     )
 
 
-def mark_correct(predictions: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add each customer's earliest label, and ``correct``, which is null unless that is 0 or 1."""
-    labelled = predictions.join(first_labels(labels), CUSTOMER, "left")
+def mark_correct(predictions: DataFrame, customer_labels: DataFrame) -> DataFrame:
+    """Add each customer's one label, and ``correct``, which is null unless that is 0 or 1."""
+    labelled = predictions.join(customer_labels, CUSTOMER, "left")
     return labelled.withColumn("correct", F.when(has_outcome(), F.col("prediction") == F.col(LABEL)))
 
 
 def _with_outcomes(calls: DataFrame, labels: DataFrame, by: Sequence[Column], *extra: Column) -> DataFrame:
+    """Count calls per customer, model and ``by`` first, so that a much-scored customer joins as a few rows."""
     per_customer = calls.groupBy(CUSTOMER, MODEL, *by).agg(F.count("*").alias("calls"), *extra)
     return per_customer.join(known_outcomes(labels), CUSTOMER)

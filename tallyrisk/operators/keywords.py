@@ -71,8 +71,9 @@ def trigger_words(ledger: DataFrame, flags: KeywordFlags = SUBSTRING_FLAGS) -> D
 
 def word_outcomes(ledger: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per word, the ``outcome_counts`` of the customers in ``outcomes`` who use it at least once."""
-    uses = customer_rows(ledger).select(CUSTOMER, F.explode(words(F.col("description"))).alias("word"))
-    return uses.distinct().join(outcomes, CUSTOMER).groupBy("word").agg(*outcome_counts())
+    labelled = join_lookup(ledger.select(CUSTOMER, "description"), outcomes, CUSTOMER)
+    uses = labelled.select(CUSTOMER, LABEL, F.explode(words(F.col("description"))).alias("word"))
+    return uses.distinct().groupBy("word").agg(*outcome_counts())
 
 
 def word_default_rates(ledger: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Finding hot keys, and joining without sending all of a hot key's rows to one task."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +29,14 @@ def hot_key_test(rows: DataFrame, key: str) -> Column | None:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` and tell whether every executor can hold a copy."""
-    row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + _BYTES_PER_HASHED_ROW
-    size = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
-    return size <= _setting(rows, BROADCAST_BYTES_SETTING, _DEFAULT_BROADCAST_BYTES)
+    return _size_in_broadcasts(rows) <= 1
+
+
+def broadcast_pieces(rows: DataFrame) -> list[DataFrame]:
+    """Measure ``rows`` and deal them into as many broadcasts as their size takes, which is usually one."""
+    pieces = max(math.ceil(_size_in_broadcasts(rows)), 1)
+    piece = F.pmod(F.xxhash64(*rows.columns), F.lit(pieces))
+    return [F.broadcast(rows.where(piece == number)) for number in range(pieces)]
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
@@ -46,5 +53,11 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return rows.where(hot).join(F.broadcast(lookup.where(hot)), key).unionByName(rows.where(~hot).join(lookup, key))
 
 
+def _size_in_broadcasts(rows: DataFrame) -> float:
+    row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + _BYTES_PER_HASHED_ROW
+    size = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+    return size / _setting(rows, BROADCAST_BYTES_SETTING, _DEFAULT_BROADCAST_BYTES)
+
+
 def _setting(rows: DataFrame, name: str, default: int) -> int:
     return int(rows.sparkSession.conf.get(name, str(default)))

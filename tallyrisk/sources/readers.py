@@ -9,9 +9,11 @@ from tallyrisk import schemas
 from tallyrisk.functions.csv_fields import null_if_missing
 from tallyrisk.functions.numbers import whole_int
 from tallyrisk.functions.timestamps import iso_timestamp
+from tallyrisk.runtime import scratch_folder
 from tallyrisk.schemas import LABEL, ROW_ORDER
 from tallyrisk.sources.file_order import numbered, with_split
 from tallyrisk.sources.filesystem import detect_format, require
+from tallyrisk.sources.writers import write_table
 
 # Spark cannot split a CSV file whose quoted fields may hold line breaks. For very large files that have
 # none, set this to false in the session.
@@ -39,6 +41,15 @@ def read_labels(spark: SparkSession, path: str) -> DataFrame:
     return _read_ordered_table(spark, path, schemas.LABELS, schemas.INGESTED_LABELS)
 
 
+def read_for_many_passes(spark: SparkSession, ledger: str, labels: str) -> list[DataFrame]:
+    """The ledger and the labels. CSV is first copied to Parquet, so that each pass reads only its columns."""
+    opened = [(ledger, read_ledger(spark, ledger)), (labels, read_labels(spark, labels))]
+    return [
+        write_table(rows, scratch_folder(spark)) if detect_format(spark, path) == "csv" else rows
+        for path, rows in opened
+    ]
+
+
 def read_delivery_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw CSV deliveries, one row per line, from the files themselves or from a table of their lines."""
     if detect_format(spark, path) == "csv":

@@ -1,5 +1,7 @@
 """Batch writers. Each replaces a folder of part files and returns a DataFrame that reads them back."""
 
+import logging
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,6 +23,8 @@ _CSV_OPTIONS = {
 # The reader puts this in place of an unquoted empty field. Were it empty too, "" would read as null.
 _CSV_NULL = "\ufffe\uffff"
 
+_LOG = logging.getLogger(__name__)
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table."""
@@ -48,6 +52,7 @@ def read_json(spark: SparkSession, path: str | list[str], schema: StructType | s
 
 def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier output at ``path``, but never an input or anybody else's files."""
+    _LOG.info("Writing %s", path)
     spark = rows.sparkSession
     if not exists(spark, path):
         return rows.write

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyrisk.operators.skew import broadcast_pieces
 from tallyrisk.runtime import run_together
 from tallyrisk.sources.filesystem import MissingInputError, child
 from tallyrisk.sources.stored_table import BatchFolders, StoredTable
@@ -39,7 +40,9 @@ class Journal:
         """The lines of the files that no committed run has applied. A file is known by its name."""
         if self.next_version() == 1:
             return lines
-        return lines.join(self.read("applied_files"), "file_name", "left_anti").select(lines.columns)
+        for applied in broadcast_pieces(self.read("applied_files").select("file_name")):
+            lines = lines.join(applied, "file_name", "left_anti").select(lines.columns)
+        return lines
 
     def record(self, version: int, lines: DataFrame | None = None, **set_aside: DataFrame) -> None:
         """Write the names of the files in ``lines`` and the rows set aside, ahead of committing ``version``."""

@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyrisk.models.logistic import ModelUnavailableError, load_current_model
 from tallyrisk.models.scoring import with_keyed_answer
 from tallyrisk.operators.evaluation import latest_predictions, mark_correct
+from tallyrisk.operators.labels import first_labels
 from tallyrisk.operators.requests import accepted, rejected, validate
 from tallyrisk.operators.rows import add_up
 from tallyrisk.operators.service import HEALTH_COLUMNS, REPLICA_HOUR, health_figures, health_tallies
-from tallyrisk.runtime import cached, run_together
+from tallyrisk.runtime import cached, checkpointed, run_together
 from tallyrisk.schemas import CUSTOMER, REQUESTS, SERVICE_LOG
 from tallyrisk.sources.filesystem import child
 from tallyrisk.sources.readers import read_labels, request_lines
@@ -87,9 +88,9 @@ def stream_prediction_outcomes(
     spark: SparkSession, log: str, labels: str, output: str, progress: str, pace: Pace = DRAIN
 ) -> StreamingQuery:
     """Keep each customer's latest served prediction, marked right or wrong against the labels."""
-    label_rows, table = read_labels(spark, labels), outcome_table(spark, output)
     latest = latest_predictions(read_stream(spark, log, SERVICE_LOG, pace))
-    return start(latest, lambda batch, changed: table.commit(batch, mark_correct(changed, label_rows)), progress, pace)
+    outcomes, table = checkpointed(first_labels(read_labels(spark, labels))), outcome_table(spark, output)
+    return start(latest, lambda batch, changed: table.commit(batch, mark_correct(changed, outcomes)), progress, pace)
 
 
 def outcome_table(spark: SparkSession, output: str) -> StoredTable:

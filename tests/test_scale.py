@@ -26,6 +26,7 @@ def final_plan(result) -> str:
         "training_set_basic",
         "join_labels_inner",
         "category_spend",
+        "word_default_rates",
         "refresh_feature_store",
         "merge_label_deliveries",
         "default_rate_by_decile",
