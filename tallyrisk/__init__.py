@@ -1,3 +1 @@
 """Ledger audits, customer features and credit-default scoring on Apache Spark."""
-
-__version__ = "0.1.0"

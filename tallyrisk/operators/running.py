@@ -7,10 +7,10 @@ gets a window of its own, and what the earlier blocks add up to is joined on aft
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrisk.runtime import checkpointed
+from tallyrisk.runtime import checkpointed, fixed_partitions
 
 
 @dataclass(frozen=True)
@@ -36,48 +36,54 @@ class Running:
         )
 
     def over_integers(self, rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-        """Order by an integer column that is unique within each group. No key may be null.
+        """Order by an integer column that is unique within each group. No ``by`` value may be null.
 
         The integer's high bits name its block, so nothing is sampled or stored. Whatever the data, a
         block has at most 2^16 rows and a window over blocks at most 2^24.
         """
-        position = F.coalesce(F.col(order).cast("long"), F.lit(0))
+        position = F.zeroifnull(F.col(order).cast("long"))
         blocks = {"_wide_block": F.shiftright(position, 40), "_block": F.shiftright(position, 16)}
-        return self._over_blocks(rows.withColumns(blocks), by, list(blocks), [order]).drop(*blocks)
+        return self._over_nested_blocks(rows.withColumns(blocks), by, list(blocks), order).drop(*blocks)
 
     def over_ranges(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-        """Order by any columns that together are unique within each group. No key may be null.
+        """Order by any columns that together are unique within each group. No ``by`` value may be null.
 
         The blocks are Spark's range partitions, which are even however the keys crowd together. Their
         bounds come from a sample, so they are checkpointed before being read twice.
         """
-        ranged = rows.repartitionByRange(*by, *order).withColumn("_block", F.spark_partition_id())
-        return self._over_blocks(checkpointed(ranged), by, ["_block"], order).drop("_block")
-
-    def _over_blocks(
-        self, rows: DataFrame, by: Sequence[str], blocks: Sequence[str], order: Sequence[str]
-    ) -> DataFrame:
+        blocks, keys = fixed_partitions(rows.sparkSession), [*by, "_block"]
+        rows = checkpointed(rows.repartitionByRange(blocks, *by, *order).withColumn("_block", F.spark_partition_id()))
+        within = self.over_small_groups(rows.repartitionById(blocks, "_block"), keys, order)
+        carry = self._of_summaries().over_small_groups(self._summaries(rows, keys), by, ["_block"])
+        # Only a group that crosses a border carries anything, so a block has two such rows at most.
+        crossing = carry.withColumn("_blocks", F.count("*").over(Window.partitionBy(*by))).where("_blocks > 1")
+        return self._with_carry(within, F.broadcast(crossing), keys, "left").drop("_block")
+
+    def _over_nested_blocks(self, rows: DataFrame, by: Sequence[str], blocks: Sequence[str], order: str) -> DataFrame:
         keys = [*by, *blocks]
-        within_block = self.over_small_groups(rows, keys, order)
+        within = self.over_small_groups(rows, keys, [order])
         if not blocks:
-            return within_block
-
-        def own(name: str) -> str:
-            return f"{blocks[-1]}_own_{name}"
+            return within
+        carry = self._of_summaries()._over_nested_blocks(self._summaries(rows, keys), by, blocks[:-1], blocks[-1])
+        return self._with_carry(within, carry, keys, "inner")
+
+    def _summaries(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One row per block, with what it contributes to each column under that column's name."""
+        return rows.groupBy(*keys).agg(
+            *(F.sum(source).alias(name) for name, source in {**self.sums, **self.totals}.items()),
+            *(F.max(source).alias(name) for name, source in self.maxima.items()),
+        )
 
-        def carried(name: str) -> str:
-            return f"{blocks[-1]}_carried_{name}"
+    def _of_summaries(self) -> "Running":
+        return Running(*({name: name for name in names} for names in (self.sums, self.maxima, self.totals)))
 
-        summary: list[Column] = [
-            *(F.sum(source).alias(own(name)) for name, source in {**self.sums, **self.totals}.items()),
-            *(F.max(source).alias(own(name)) for name, source in self.maxima.items()),
-        ]
-        kinds = (self.sums, self.maxima, self.totals)
-        between_blocks = Running(*({carried(name): own(name) for name in kind} for kind in kinds))
-        carry = between_blocks._over_blocks(rows.groupBy(*keys).agg(*summary), by, blocks[:-1], blocks[-1:])
+    def _with_carry(self, within: DataFrame, carry: DataFrame, keys: list[str], how: str) -> DataFrame:
+        """Combine the columns computed within a block with those carried into it from the other blocks."""
+        packed = carry.select(*keys, F.struct(*self.sums, *self.maxima, *self.totals).alias("_carried"))
+        carried = F.col("_carried")
         combined = (
-            {name: F.col(name) + F.col(carried(name)) for name in self.sums}
-            | {name: F.greatest(name, carried(name)) for name in self.maxima}
-            | {name: F.col(carried(name)) for name in self.totals}
+            {name: F.col(name) + F.zeroifnull(carried[name]) for name in self.sums}
+            | {name: F.greatest(name, carried[name]) for name in self.maxima}
+            | {name: F.coalesce(carried[name], name) for name in self.totals}
         )
-        return within_block.join(carry, keys).withColumns(combined).select(within_block.columns)
+        return within.join(packed, keys, how).withColumns(combined).select(within.columns)

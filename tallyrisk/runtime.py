@@ -12,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -19,6 +20,12 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """The partitions for a shuffle that Spark will not merge at run time: one per core at most on one machine."""
+    configured = int(spark.conf.get(PARTITIONS_SETTING))
+    return min(configured, spark.sparkContext.defaultParallelism) if is_single_machine(spark) else configured
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

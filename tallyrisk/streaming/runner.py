@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyrisk.runtime import is_single_machine
+from tallyrisk.runtime import PARTITIONS_SETTING, fixed_partitions
 from tallyrisk.schemas import LEDGER, ROW_ORDER
 from tallyrisk.sources.file_order import numbered
 from tallyrisk.sources.filesystem import detect_format, is_file, require
@@ -19,7 +19,6 @@ from tallyrisk.sources.readers import ledger_records
 BatchHandler = Callable[[int, DataFrame], object]
 
 _LINES_PER_BATCH = 2**40
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 
 # Rows count however late they come, so no watermark ever clears the state. RocksDB keeps it on disk
@@ -132,9 +131,7 @@ def _watchable(spark: SparkSession, path: str) -> str:
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the state store's settings while a query starts, which is when it takes its copy of them."""
     wanted = {key: value for key, value in _STATE_STORE_DEFAULTS.items() if spark.conf.get(key, None) is None}
-    if is_single_machine(spark):
-        # Every partition has a store of its own, and Spark never merges them as it does small shuffles.
-        wanted[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism))
+    wanted[PARTITIONS_SETTING] = str(fixed_partitions(spark))
     before = {key: spark.conf.get(key, None) for key in wanted}
     for key, value in wanted.items():
         spark.conf.set(key, value)
