@@ -9,7 +9,7 @@ from tallyrisk.operators.amounts import PREVIEW_ROWS, preview_outliers
 from tallyrisk.operators.quality import ledger_and_labels, outlier_metrics, quality_metrics
 from tallyrisk.runtime import checkpointed, log_rows, run_together
 from tallyrisk.sources.filesystem import child
-from tallyrisk.sources.readers import read_for_many_passes
+from tallyrisk.sources.readers import read_ledger_and_labels
 from tallyrisk.sources.writers import write_table
 
 _LOG = logging.getLogger(__name__)
@@ -24,7 +24,7 @@ _WARNINGS = {
 
 def audit_inputs(spark: SparkSession, ledger: str, labels: str, output: str) -> DataFrame:
     """Audit ledger and labels, writing ``quality_report`` and ``outlier_preview``."""
-    return write_audit(*read_for_many_passes(spark, ledger, labels), output)
+    return write_audit(*read_ledger_and_labels(spark, ledger, labels, many_passes=True), output)
 
 
 def write_audit(ledger: DataFrame, labels: DataFrame, output: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Keeping stored tables current.
 
-The merge jobs create their store on the first run and skip files that an earlier run applied, so they can
-be pointed at the same landing folder every day.
+The merge jobs create their store from ``ledger`` or ``labels`` on the first run. They never open a file that
+an earlier run applied, so they can be pointed at the same landing folder every day.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,14 @@ from tallyrisk.operators.rows import add_up
 from tallyrisk.runtime import run_together
 from tallyrisk.schemas import CUSTOMER
 from tallyrisk.sources.filesystem import child, detect_format
-from tallyrisk.sources.readers import read_delivery_lines, read_labels, read_ledger, read_table
+from tallyrisk.sources.readers import (
+    list_files,
+    read_delivered_files,
+    read_delivery_lines,
+    read_labels,
+    read_ledger,
+    read_table,
+)
 from tallyrisk.sources.writers import write_table
 from tallyrisk.stores.features import FeatureStore
 from tallyrisk.stores.labels import LabelStore
@@ -22,17 +31,17 @@ from tallyrisk.stores.ledger import LedgerStore
 
 def merge_ledger_deliveries(spark: SparkSession, ledger: str, deliveries: str, store: str) -> DataFrame:
     """Insert new transactions into the stored ledger and replace resent or corrected ones."""
-    return _merge(LedgerStore(spark, store), read_ledger(spark, ledger), deliveries)
+    return _merge(spark, LedgerStore(spark, store), lambda: read_ledger(spark, ledger), deliveries)
 
 
 def merge_label_deliveries(spark: SparkSession, labels: str, deliveries: str, store: str) -> DataFrame:
     """Add newly delivered outcomes to the stored labels without overwriting a known one."""
-    return _merge(LabelStore(spark, store), read_labels(spark, labels), deliveries)
+    return _merge(spark, LabelStore(spark, store), lambda: read_labels(spark, labels), deliveries)
 
 
 def refresh_feature_store(spark: SparkSession, ledger: str, deliveries: str, store: str) -> DataFrame:
     """Merge deliveries into the stored ledger and recompute the features of the customers they touch."""
-    return _merge(FeatureStore(spark, store), read_ledger(spark, ledger), deliveries)
+    return _merge(spark, FeatureStore(spark, store), lambda: read_ledger(spark, ledger), deliveries)
 
 
 def store_monthly_features(spark: SparkSession, ledger: str, output: str) -> DataFrame:
@@ -65,9 +74,17 @@ def retain_recent_ledger(
     return totals.select(CUSTOMER, F.lit(kept_from).cast("date").alias("kept_from"), *figures)
 
 
-def _merge(store: LedgerStore | LabelStore | FeatureStore, first_rows: DataFrame, deliveries: str) -> DataFrame:
-    spark = first_rows.sparkSession
-    lines = read_delivery_lines(spark, deliveries)
-    store.create(first_rows)
-    store.merge(lines, by_file_name=detect_format(spark, deliveries) == "csv")
+def _merge(
+    spark: SparkSession,
+    store: LedgerStore | LabelStore | FeatureStore,
+    read_first_load: Callable[[], DataFrame],
+    deliveries: str,
+) -> DataFrame:
+    from_files = detect_format(spark, deliveries) == "csv"
+    if store.table.version() is None:
+        store.create(read_first_load())
+    if not from_files:
+        store.merge(read_delivery_lines(spark, deliveries))
+    elif new_files := store.journal.unapplied_paths(list_files(spark, deliveries)):
+        store.merge(read_delivered_files(spark, new_files), by_file_name=True)
     return store.read()

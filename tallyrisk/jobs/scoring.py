@@ -1,6 +1,7 @@
 """Validating and scoring requests and customers in bulk."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,13 +43,12 @@ def score_keyed_requests(spark: SparkSession, requests: str, model: str, output:
 
     Writes JSON ``answers`` and ``rejects``. Without a usable model it logs an error and scores nothing.
     """
-    queue = read_requests(spark, requests)
     try:
         current = load_current_model(spark, model)
     except ModelUnavailableError as error:
         _LOG.error("No request was scored. %s", error)
         return spark.createDataFrame([], KEYED_ANSWER)
-    return _answer(queue, lambda valid: with_keyed_answer(valid, current), output, keyed=True)
+    return _answer(spark, requests, partial(with_keyed_answer, model=current), output, keyed=True)
 
 
 def score_unkeyed_requests(spark: SparkSession, requests: str, model: str, output: str) -> DataFrame:
@@ -56,21 +56,21 @@ def score_unkeyed_requests(spark: SparkSession, requests: str, model: str, outpu
 
     Writes JSON ``answers`` and ``rejects``. Without a usable model it fails at the start.
     """
-    queue, current = read_requests(spark, requests), load_current_model(spark, model)
-    return _answer(queue, lambda valid: with_unkeyed_answer(valid, current), output, keyed=False)
+    current = load_current_model(spark, model)
+    return _answer(spark, requests, partial(with_unkeyed_answer, model=current), output, keyed=False)
 
 
 def score_with_estimator(
     spark: SparkSession, requests: str, model: str, output: str, keyed: bool = False
 ) -> DataFrame:
     """Answer requests with your own saved classifier: Spark ML, ONNX, pickle, joblib or logistic weights."""
-    return _answer(read_requests(spark, requests), load_estimator(spark, model), output, keyed)
+    return _answer(spark, requests, load_estimator(spark, model), output, keyed)
 
 
 def score_customers(spark: SparkSession, ledger: str, model: str, output: str) -> DataFrame:
     """Score every customer of the ledger into ``predictions``. Those with no readable amount are ``rejects``."""
-    transactions, current = read_ledger(spark, ledger), load_current_model(spark, model)
-    records = checkpointed(scoring_records(customer_features(transactions)))
+    current = load_current_model(spark, model)
+    records = checkpointed(scoring_records(customer_features(read_ledger(spark, ledger))))
     predictions = with_keyed_answer(records.where(is_scorable()), current).select(
         CUSTOMER, F.lit(current.model_id).cast("long").alias("model_id"), "probability", "prediction"
     )
@@ -83,12 +83,12 @@ def score_customers(spark: SparkSession, ledger: str, model: str, output: str) -
     return written
 
 
-def _answer(queue: DataFrame, score: Scorer, output: str, keyed: bool) -> DataFrame:
-    validated = checkpointed(validate(distinct_requests(queue)))
+def _answer(spark: SparkSession, requests: str, score: Scorer, output: str, keyed: bool) -> DataFrame:
+    validated = checkpointed(validate(distinct_requests(read_requests(spark, requests))))
     echoed = ["request_id", CUSTOMER] if keyed else ["request_id"]
     answers = score(accepted(validated, keyed)).select(*echoed, "probability", "prediction")
     written, _ = run_together(
-        queue.sparkSession,
+        spark,
         lambda: write_json(answers, child(output, "answers")),
         lambda: write_json(rejected(validated, keyed), child(output, "rejects")),
     )

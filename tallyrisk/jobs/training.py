@@ -23,7 +23,7 @@ from tallyrisk.operators.training_sets import model_examples, training_set
 from tallyrisk.runtime import checkpointed, log_rows
 from tallyrisk.schemas import CUSTOMER, FEATURES, LABEL, MODEL_INPUTS
 from tallyrisk.sources.filesystem import child
-from tallyrisk.sources.readers import read_labels, read_ledger
+from tallyrisk.sources.readers import read_ledger_and_labels
 from tallyrisk.sources.writers import write_table
 
 _LOG = logging.getLogger(__name__)
@@ -42,8 +42,9 @@ def train_rich_model(spark: SparkSession, ledger: str, labels: str, output: str)
 
 def train_description_model(spark: SparkSession, ledger: str, labels: str, output: str) -> DataFrame:
     """Train and test a model on all the words of the descriptions, in place of hand-picked keywords."""
-    transactions, model_path = read_ledger(spark, ledger), child(output, "model")
-    outcomes = checkpointed(_examples(spark, ledger, labels).select(CUSTOMER, LABEL))
+    transactions, label_rows = read_ledger_and_labels(spark, ledger, labels, many_passes=True)
+    outcomes = checkpointed(model_examples(training_set(transactions, label_rows)).select(CUSTOMER, LABEL))
+    model_path = child(output, "model")
     fit_description_model(transactions, outcomes.where(~is_held_out())).write().overwrite().save(model_path)
     scored = apply_pipeline(PipelineModel.load(model_path), transactions).join(outcomes, CUSTOMER)
     return _report(scored.withColumn("prediction", class_at_threshold(F.col("probability"))), output)
@@ -69,7 +70,7 @@ def publish_logistic_weights(spark: SparkSession, ledger: str, labels: str, mode
 
 
 def _examples(spark: SparkSession, ledger: str, labels: str) -> DataFrame:
-    return model_examples(training_set(read_ledger(spark, ledger), read_labels(spark, labels)))
+    return model_examples(training_set(*read_ledger_and_labels(spark, ledger, labels)))
 
 
 def _train_logistic(examples: DataFrame, inputs: Sequence[str], output: str) -> DataFrame:

@@ -19,8 +19,8 @@ from tallyrisk.operators.training_sets import (
 )
 from tallyrisk.runtime import checkpointed, log_rows, run_together
 from tallyrisk.schemas import CUSTOMER, SCORING_RECORD
-from tallyrisk.sources.filesystem import child
-from tallyrisk.sources.readers import read_delivery_lines, read_for_many_passes, read_labels, read_ledger
+from tallyrisk.sources.filesystem import child, require
+from tallyrisk.sources.readers import read_delivery_lines, read_ledger_and_labels
 from tallyrisk.sources.writers import read_json, write_csv, write_json, write_table
 
 _LOG = logging.getLogger(__name__)
@@ -35,7 +35,7 @@ _PLOTS = {
 
 def build_training_set(spark: SparkSession, ledger: str, labels: str, output: str) -> DataFrame:
     """The main job: audit the inputs, then write ``training_set`` as CSV and the data for ``plots``."""
-    transactions, label_rows = read_for_many_passes(spark, ledger, labels)
+    transactions, label_rows = read_ledger_and_labels(spark, ledger, labels, many_passes=True)
     written, _ = run_together(
         spark,
         lambda: _write_with_plots(checkpointed(training_set(transactions, label_rows)), output),
@@ -48,6 +48,7 @@ def build_training_set_from_deliveries(
     spark: SparkSession, ledger_deliveries: str, label_deliveries: str, output: str
 ) -> DataFrame:
     """Write ``training_set`` from raw CSV deliveries, with their malformed lines under ``quarantine``."""
+    require(spark, ledger_deliveries, label_deliveries)
     ledger_lines = read_delivery_lines(spark, ledger_deliveries)
     label_lines = read_delivery_lines(spark, label_deliveries)
     training = training_set(LEDGER_FEED.accepted(ledger_lines), LABEL_FEED.accepted(label_lines), "line_id")
@@ -67,7 +68,7 @@ def build_basic_training_set(
 
     With ``text_in_parts`` the text goes to ``description_parts`` instead, where no value is unbounded.
     """
-    transactions, label_rows = read_ledger(spark, ledger), read_labels(spark, labels)
+    transactions, label_rows = read_ledger_and_labels(spark, ledger, labels)
     if text_in_parts:
         write_table(description_parts(transactions), child(output, "description_parts"))
     # Sorting reads its input twice, first for a sample, and joining the text is too costly to repeat.
@@ -77,7 +78,7 @@ def build_basic_training_set(
 
 def build_cleansed_training_set(spark: SparkSession, ledger: str, labels: str, output: str) -> DataFrame:
     """Write ``training_set`` without duplicate transactions, and doubtful labels to ``quarantine``."""
-    transactions, label_rows = read_ledger(spark, ledger), read_labels(spark, labels)
+    transactions, label_rows = read_ledger_and_labels(spark, ledger, labels)
     written, _ = run_together(
         spark,
         lambda: _write_training_csv(cleansed_training_set(transactions, label_rows), output),
@@ -89,7 +90,7 @@ def build_cleansed_training_set(spark: SparkSession, ledger: str, labels: str, o
 def export_scoring_records(spark: SparkSession, ledger: str, labels: str, output: str) -> DataFrame:
     """Write each training customer to ``scoring_records`` as JSON, under the names the model expects."""
     path = child(output, "scoring_records")
-    write_json(scoring_records(training_set(read_ledger(spark, ledger), read_labels(spark, labels))), path)
+    write_json(scoring_records(training_set(*read_ledger_and_labels(spark, ledger, labels))), path)
     return read_json(spark, path, SCORING_RECORD)
 
 

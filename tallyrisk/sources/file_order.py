@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrisk.operators.running import Running
-
-MAX_BROADCAST_FILES = 100_000
+from tallyrisk.operators.skew import fits_broadcast
+from tallyrisk.runtime import checkpointed
 
 _SPLIT = ["_file_path", "_split_start"]
 
@@ -24,13 +24,12 @@ def with_split(scan: DataFrame) -> DataFrame:
 def numbered(records: DataFrame, name: str) -> DataFrame:
     """Number the records of ``with_split`` from 1, by file path and then by place in the file.
 
-    A first pass counts each split's records. That gives one row per split, which is all that the window
-    sees. Spark drops the pass from plans that do not use the number.
+    The records are checkpointed, because Spark may split the files differently in a second scan once
+    executors have come or gone. The window then sees just one row per split.
     """
-    placed = records.withColumn("_place", F.monotonically_increasing_id())
-    splits = placed.groupBy(*_SPLIT).agg(F.count("*").alias("_records"), F.min("_place").alias("_first"))
-    splits = Running(sums={"_before": "_records"}).over_small_groups(splits, [], _SPLIT)
-    if 0 < len(records.inputFiles()) <= MAX_BROADCAST_FILES:
-        splits = F.broadcast(splits)
+    placed = checkpointed(records.withColumn("_place", F.monotonically_increasing_id()))
+    sizes = placed.groupBy(*_SPLIT).agg(F.count("*").alias("_records"), F.min("_place").alias("_first"))
+    splits = checkpointed(Running(sums={"_before": "_records"}).over_small_groups(sizes, [], _SPLIT))
     number = F.col("_before") + (F.col("_place") - F.col("_first")) + 1
-    return placed.join(splits, _SPLIT, "left").select(number.alias(name), *records.drop(*_SPLIT).columns)
+    located = placed.join(F.broadcast(splits) if fits_broadcast(splits) else splits, _SPLIT)
+    return located.select(number.alias(name), *records.drop(*_SPLIT).columns)

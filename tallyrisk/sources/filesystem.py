@@ -1,5 +1,6 @@
 """Looking at paths through Hadoop's file system API, so that any store Spark can read works."""
 
+import re
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
@@ -32,10 +33,16 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return count_matches(spark, pattern) > 0
 
 
-def require(spark: SparkSession, pattern: str) -> None:
-    """Raise ``MissingInputError`` unless a path or glob names something."""
-    if not exists(spark, pattern):
-        raise MissingInputError(f"Input not found: {pattern}")
+def require(spark: SparkSession, *patterns: str) -> None:
+    """Raise ``MissingInputError`` unless each path or glob names something."""
+    for pattern in patterns:
+        if not exists(spark, pattern):
+            raise MissingInputError(f"Input not found: {pattern}")
+
+
+def glob_for(path: str) -> str:
+    """A pattern that matches only ``path``. Spark reads every path it is given as a glob."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -45,18 +52,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def detect_format(spark: SparkSession, pattern: str) -> str:
-    """``csv``, ``json`` or ``parquet``, by the name of the first data file at or below ``pattern``.
-
-    A glob such as ``landing/*.csv`` says so itself, even before any file has arrived.
-    """
-    if "*" in pattern and (named := _format_of_name(pattern.rsplit("/", 1)[-1])):
-        return named
+    """``csv``, ``json`` or ``parquet``, by the name of the first data file at or below ``pattern``."""
     require(spark, pattern)
     file_system, _ = _locate(spark, pattern)
     names = (name for status in _statuses(spark, pattern) for name in _data_file_names(file_system, status.getPath()))
     return _format_of_name(next(names, "")) or "parquet"
 
 
+def expected_format(spark: SparkSession, pattern: str) -> str:
+    """``detect_format`` for files that are yet to come: a glob such as ``landing/*.csv`` says so itself."""
+    last_part = pattern.rsplit("/", 1)[-1]
+    return ("*" in last_part and _format_of_name(last_part)) or detect_format(spark, pattern)
+
+
 def reads_from(rows: DataFrame, folder: str) -> bool:
     """Whether a plan reads any file below ``folder``."""
     file_system, location = _locate(rows.sparkSession, folder)

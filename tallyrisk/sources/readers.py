@@ -41,22 +41,37 @@ def read_labels(spark: SparkSession, path: str) -> DataFrame:
     return _read_ordered_table(spark, path, schemas.LABELS, schemas.INGESTED_LABELS)
 
 
-def read_for_many_passes(spark: SparkSession, ledger: str, labels: str) -> list[DataFrame]:
-    """The ledger and the labels. CSV is first copied to Parquet, so that each pass reads only its columns."""
-    opened = [(ledger, read_ledger(spark, ledger)), (labels, read_labels(spark, labels))]
-    return [
-        write_table(rows, scratch_folder(spark)) if detect_format(spark, path) == "csv" else rows
-        for path, rows in opened
-    ]
+def read_ledger_and_labels(
+    spark: SparkSession, ledger: str, labels: str, many_passes: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Both inputs of a training set. Neither is touched unless both exist.
+
+    With ``many_passes``, a CSV ledger is copied to Parquet first, so that each pass reads only its columns.
+    """
+    require(spark, ledger, labels)
+    transactions = read_ledger(spark, ledger)
+    if many_passes and detect_format(spark, ledger) == "csv":
+        transactions = write_table(transactions, scratch_folder(spark))
+    return transactions, read_labels(spark, labels)
 
 
 def read_delivery_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw CSV deliveries, one row per line, from the files themselves or from a table of their lines."""
     if detect_format(spark, path) == "csv":
-        return numbered(delivery_lines(spark.read.text(path)), "line_id")
+        return read_delivered_files(spark, [path])
     return read_table(spark, path, schemas.DELIVERY_LINES)
 
 
+def read_delivered_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of the given CSV files, folders or globs."""
+    return numbered(delivery_lines(spark.read.text(paths)), "line_id")
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` and ``file_name`` of each data file in a folder or glob. No file is opened."""
+    return spark.read.format("binaryFile").load(path).select("path", "_metadata.file_name")
+
+
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """Scoring requests, from the queue's Parquet table or from files with one JSON payload per line."""
     if detect_format(spark, path) == "json":

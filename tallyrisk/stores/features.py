@@ -21,6 +21,7 @@ class FeatureStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.ledger = LedgerStore(spark, root)
+        self.journal = self.ledger.journal
         self.table = StoredTable(spark, child(root, "features"), [CUSTOMER])
 
     def create(self, ledger: DataFrame) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyrisk.operators.skew import broadcast_pieces
 from tallyrisk.runtime import run_together
-from tallyrisk.sources.filesystem import MissingInputError, child
+from tallyrisk.sources.filesystem import MissingInputError, child, glob_for
 from tallyrisk.sources.stored_table import BatchFolders, StoredTable
 
 
@@ -44,6 +44,12 @@ class Journal:
             lines = lines.join(applied, "file_name", "left_anti").select(lines.columns)
         return lines
 
+    def unapplied_paths(self, listing: DataFrame) -> list[str]:
+        """The paths of the ``unapplied`` files in a listing, whose names must be unique to tell them apart."""
+        if clash := listing.groupBy("file_name").count().where("count > 1").first():
+            raise ValueError(f"Several delivered files are named {clash['file_name']}.")
+        return [glob_for(row["path"]) for row in self.unapplied(listing).collect()]
+
     def record(self, version: int, lines: DataFrame | None = None, **set_aside: DataFrame) -> None:
         """Write the names of the files in ``lines`` and the rows set aside, ahead of committing ``version``."""
         outputs = set_aside if lines is None else {"applied_files": lines.select("file_name").distinct(), **set_aside}

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tallyrisk.runtime import PARTITIONS_SETTING, fixed_partitions
 from tallyrisk.schemas import LEDGER, ROW_ORDER
 from tallyrisk.sources.file_order import numbered
-from tallyrisk.sources.filesystem import detect_format, is_file, require
+from tallyrisk.sources.filesystem import expected_format, is_file, require
 from tallyrisk.sources.readers import ledger_records
 
 BatchHandler = Callable[[int, DataFrame], object]
@@ -55,7 +55,7 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, pace: Pace)
 
 def read_ledger_stream(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     """The transactions that arrive under ``path`` as Parquet or CSV files, without their place in the file."""
-    if detect_format(spark, path) == "csv":
+    if expected_format(spark, path) == "csv":
         records = ledger_records(_reader(spark, pace), spark, _watchable(spark, path))
     else:
         records = read_stream(spark, path, LEDGER, pace)
@@ -103,7 +103,7 @@ def start_on_lines(
 
     Text lines have no id, so the first column of ``schema`` numbers them in order of arrival.
     """
-    if detect_format(spark, path) == "parquet":
+    if expected_format(spark, path) == "parquet":
         return start(read_stream(spark, path, schema, pace), handle, progress, pace)
     line_id = schema.names[0]
 

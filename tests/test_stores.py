@@ -100,6 +100,19 @@ def test_a_landing_folder_can_be_merged_as_its_files_arrive(spark, odd_dir, tmp_
     assert_matches_sql(ledger, deliveries_sql.UPSERT_LEDGER_DELIVERIES, odd_dir)
 
 
+def test_file_names_may_be_odd_but_not_repeated(spark, tmp_path):
+    labels = write_parquet(tmp_path / "labels.parquet", LABELS.schema, [])
+
+    def deliver_and_merge(folder: str):
+        (tmp_path / "landing" / folder).mkdir(parents=True)
+        (tmp_path / "landing" / folder / "week [1] 100%.csv").write_text("A,1")
+        return maintenance.merge_label_deliveries(spark, labels, f"{tmp_path}/landing/*", str(tmp_path / "store"))
+
+    assert_same_rows(deliver_and_merge("north"), [("A", 1, "delivered", 0)])
+    with pytest.raises(ValueError, match="Several delivered files"):
+        deliver_and_merge("south")
+
+
 def test_the_first_load_happens_only_once(spark, tmp_path):
     deliveries = write_parquet(tmp_path / "lines.parquet", LEDGER_LINES.schema, [])
     for amount in ("1", "2"):
