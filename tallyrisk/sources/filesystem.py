@@ -1,4 +1,4 @@
-"""Looking at paths through Hadoop's file system API, so that any store Spark can read works."""
+"""Paths, through Hadoop's file system API, so that any store Spark can read works."""
 
 import re
 from collections.abc import Iterator
@@ -45,6 +45,18 @@ def glob_for(path: str) -> str:
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is the literal name of a file."""
     file_system, location = _locate(spark, path)

@@ -14,12 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyrisk.operators.rows import first_per_key
+from tallyrisk.runtime import PARTITIONS_SETTING, is_single_machine
+from tallyrisk.sources.bucketed import with_known_buckets, write_bucketed
 from tallyrisk.sources.filesystem import MissingInputError, child, matching_paths
 from tallyrisk.sources.writers import write_table
 
 BATCH = "batch"
 DELETED = "is_deleted"
 
+# Into how many buckets new snapshots are written: by default one per shuffle partition on a cluster, and
+# none on a single machine.
+BUCKETS_SETTING = "spark.tallyrisk.snapshotBuckets"
+
 _LOG = logging.getLogger(__name__)
 
 
@@ -66,10 +72,15 @@ class StoredTable:
 
     It is a snapshot plus the batches of changes made since. After ``compact_after`` batches a new
     snapshot is written, so a read never has more than that many versions of a key to choose from.
+    Snapshots are bucketed by key unless the table is ``small``, so that a read shuffles only the changes.
     There must be only one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], compact_after: int = 16):
+    def __init__(
+        self, spark: SparkSession, root: str, keys: Sequence[str], compact_after: int = 16, small: bool = False
+    ):
+        usual_buckets = "0" if is_single_machine(spark) else spark.conf.get(PARTITIONS_SETTING)
+        self._buckets = 0 if small else int(spark.conf.get(BUCKETS_SETTING, usual_buckets))
         self._keys = list(keys)
         self._compact_after = compact_after
         self._snapshots = BatchFolders(spark, child(root, "snapshots"))
@@ -90,11 +101,11 @@ class StoredTable:
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         if not any(number < version for number in self._snapshots.numbers()):
-            self._snapshots.write(version, _without_deleted(rows))
+            self._write_snapshot(version, _without_deleted(rows))
             return
         self._changes.write(version, rows)
         if len(self._batches_after(self._snapshots.numbers()[-1])) >= self._compact_after:
-            self._snapshots.write(version, self.read())
+            self._write_snapshot(version, self.read())
             _LOG.info("Compacted. No longer read: %s", " ".join(self.superseded_folders()))
 
     def read(self, matching: DataFrame | None = None, before: float = math.inf) -> DataFrame:
@@ -108,6 +119,7 @@ class StoredTable:
 
         last_snapshot = [number for number in self._snapshots.numbers() if number < before][-1:]
         snapshot = self._snapshots.read(last_snapshot).drop(BATCH)
+        snapshot = with_known_buckets(snapshot, self._snapshots.path(last_snapshot[0]), self._keys)
         batches = [number for number in self._batches_after(last_snapshot[0]) if number < before]
         if not batches:
             return wanted(snapshot).select(snapshot.columns)
@@ -126,6 +138,12 @@ class StoredTable:
         folded_in = [number for number in self._changes.numbers() if number <= last]
         return [*map(self._snapshots.path, older), *map(self._changes.path, folded_in)]
 
+    def _write_snapshot(self, version: int, rows: DataFrame) -> None:
+        if self._buckets:
+            write_bucketed(rows, self._snapshots.path(version), self._keys, self._buckets)
+        else:
+            self._snapshots.write(version, rows)
+
     def _batches_after(self, version: int) -> list[int]:
         return [number for number in self._changes.numbers() if number > version]
 

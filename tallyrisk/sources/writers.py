@@ -28,20 +28,20 @@ _LOG = logging.getLogger(__name__)
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table."""
-    _replacing(rows, path).parquet(path)
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write CSV with a header in each part. Sorted rows stay sorted when parts are read in name order."""
-    _replacing(rows, path).options(**_CSV_OPTIONS).csv(path)
+    replacing(rows, path).options(**_CSV_OPTIONS).csv(path)
     reader = rows.sparkSession.read.schema(rows.schema).options(**_CSV_OPTIONS)
     return reader.csv(path, multiLine=True, nullValue=_CSV_NULL)
 
 
 def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Write one JSON object per line."""
-    _replacing(rows, path).options(**JSON_OPTIONS).json(path)
+    replacing(rows, path).options(**JSON_OPTIONS).json(path)
     return read_json(rows.sparkSession, path, rows.schema)
 
 
@@ -50,7 +50,7 @@ def read_json(spark: SparkSession, path: str | list[str], schema: StructType | s
     return spark.read.schema(schema).options(**JSON_OPTIONS).json(path, mode="FAILFAST")
 
 
-def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier output at ``path``, but never an input or anybody else's files."""
     _LOG.info("Writing %s", path)
     spark = rows.sparkSession

@@ -99,4 +99,4 @@ def outcome_table(spark: SparkSession, output: str) -> StoredTable:
 
 
 def _health_table(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, child(output, "service_health"), REPLICA_HOUR)
+    return StoredTable(spark, child(output, "service_health"), REPLICA_HOUR, small=True)

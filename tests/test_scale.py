@@ -9,9 +9,11 @@ from tallyrisk.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTI
 from tallyrisk.plans.catalog import named_queries
 from tallyrisk.plans.data_folder import training_rows
 from tallyrisk.runtime import shared_folder
+from tallyrisk.sources.stored_table import BUCKETS_SETTING, StoredTable
 from tests.support import assert_matches_sql, definition_of, settings
 
 QUERIES = named_queries()
+AUTO_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
 
 
 def final_plan(result) -> str:
@@ -38,13 +40,30 @@ def final_plan(result) -> str:
     ],
 )
 def test_results_are_the_same_when_keys_are_hot_and_little_fits_a_broadcast(spark, odd_dir, many_partitions, name):
-    as_if_large = {HOT_KEY_ROWS_SETTING: 40, BROADCAST_BYTES_SETTING: 700, "spark.sql.autoBroadcastJoinThreshold": -1}
+    as_if_large = {HOT_KEY_ROWS_SETTING: 40, BROADCAST_BYTES_SETTING: 700, AUTO_BROADCAST: -1}
     with settings(spark, as_if_large):
         assert_matches_sql(QUERIES[name](spark, odd_dir), definition_of(QUERIES[name]), odd_dir)
 
 
+@pytest.mark.parametrize("name", ["upsert_ledger_deliveries", "stream_rolling_features"])
+def test_bucketed_snapshots_give_the_same_results_and_leave_no_table_behind(spark, odd_dir, name):
+    with settings(spark, {BUCKETS_SETTING: 5, BROADCAST_BYTES_SETTING: 700, AUTO_BROADCAST: -1}):
+        assert_matches_sql(QUERIES[name](spark, odd_dir), definition_of(QUERIES[name]), odd_dir)
+    assert spark.catalog.listTables() == []
+
+
+def test_only_the_changes_to_a_bucketed_snapshot_are_shuffled(spark, tmp_path):
+    with settings(spark, {BUCKETS_SETTING: 5, AUTO_BROADCAST: -1}):
+        table = StoredTable(spark, str(tmp_path / "it's a table"), ["id"])
+        table.commit(0, spark.range(100))
+        table.commit(1, spark.range(90, 110))
+        current = table.read()
+        assert final_plan(current).count("Exchange") == 1
+    assert sorted(row.id for row in current.collect()) == list(range(110))
+
+
 def test_the_training_set_reads_and_shuffles_each_table_once(spark, small_dir):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, {AUTO_BROADCAST: -1}):
         plan = final_plan(training_rows(spark, small_dir))
     assert plan.count("FileScan") == plan.count("Exchange hashpartitioning") == 2
     assert not re.search("SortAggregate|ObjectHashAggregate|Python|txn_timestamp", plan)
