@@ -71,9 +71,8 @@ def build_basic_training_set(
     transactions, label_rows = read_ledger_and_labels(spark, ledger, labels)
     if text_in_parts:
         write_table(description_parts(transactions), child(output, "description_parts"))
-    # Sorting reads its input twice, first for a sample, and joining the text is too costly to repeat.
-    training = checkpointed(basic_training_set(transactions, label_rows, with_text=not text_in_parts))
-    return _write_training_csv(training, output)
+    training = basic_training_set(transactions, label_rows, with_text=not text_in_parts)
+    return write_csv(training, child(output, "training_set"))
 
 
 def build_cleansed_training_set(spark: SparkSession, ledger: str, labels: str, output: str) -> DataFrame:

@@ -59,7 +59,8 @@ def histogram(rows: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> DataF
     # Division can land one bin off for a value on an edge, so the reported edges have the last word.
     guess = F.floor(_steps_from_low(value, bins))
     place = guess + F.when(value < _grid(guess, bins), -1).when(value >= _grid(guess + 1, bins), 1).otherwise(0)
-    filled = values.groupBy("low", "high", F.least(place + 1, F.lit(bins)).cast("int").alias("bin_no")).count()
+    within_range = F.greatest(F.least(place + 1, F.lit(bins)), F.lit(1))
+    filled = values.groupBy("low", "high", within_range.cast("int").alias("bin_no")).count()
     bin_no = F.col("bin_no")
     return _with_all_numbers(filled, "bin_no", bins, "count").select(
         bin_no,

@@ -9,6 +9,7 @@ from tallyrisk.functions.numbers import round_half_up, whole_quotient
 from tallyrisk.operators.labels import has_outcome
 from tallyrisk.operators.quantiles import summarize, with_ranks
 from tallyrisk.operators.rows import as_long_form, with_blank_row
+from tallyrisk.runtime import checkpointed
 from tallyrisk.schemas import FEATURES, LABEL
 
 # Feature values that agree to this many decimals count as equal.
@@ -17,8 +18,7 @@ COMPARED_DECIMALS = 6
 
 def summary_by_label(training: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Count, mean, deviation, extremes and exact median of each feature, per label."""
-    values = as_long_form(training.where(has_outcome()), [LABEL], features)
-    summary = summarize(values, ["feature", LABEL], {"median": 0.5})
+    summary = summarize(_feature_values(training, features), ["feature", LABEL], {"median": 0.5})
     names = {name: f"{name}_value" for name in ("mean", "std", "min", "median", "max")}
     return summary.withColumnsRenamed({"count": "n_values", **names})
 
@@ -56,7 +56,7 @@ def correlations(training: DataFrame, features: Sequence[str] = FEATURES) -> Dat
 def default_rate_by_decile(training: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The default rate in each tenth of each feature's values. Tied customers share a decile."""
     exact = F.col("value")
-    values = as_long_form(training.where(has_outcome()), [LABEL], features).where(exact.isNotNull())
+    values = _feature_values(training, features).where(exact.isNotNull())
     ties = values.groupBy("feature", round_half_up(exact, COMPARED_DECIMALS).alias("value")).agg(
         F.count("*").alias("n"),
         F.sum(LABEL).alias("defaults"),
@@ -75,3 +75,11 @@ def default_rate_by_decile(training: DataFrame, features: Sequence[str] = FEATUR
             (F.sum("defaults") / F.sum("n")).alias("default_rate"),
         )
     )
+
+
+def _feature_values(training: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The values in long form, fixed by a checkpoint because they become shuffle keys.
+
+    A deviation that is computed again after a lost executor can differ in its last digit.
+    """
+    return as_long_form(checkpointed(training.where(has_outcome()).select(LABEL, *features)), [LABEL], features)

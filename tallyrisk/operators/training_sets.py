@@ -9,6 +9,7 @@ from tallyrisk.operators.features import cash_flow_columns, customer_features, c
 from tallyrisk.operators.flags import WHOLE_WORD_FLAGS
 from tallyrisk.operators.labels import agreed_labels, first_labels, has_outcome
 from tallyrisk.operators.skew import hot_key_test, join_lookup
+from tallyrisk.runtime import checkpointed
 from tallyrisk.schemas import CUSTOMER, LABEL, MODEL_NUMBERS, ROW_ORDER
 
 _TEXT_PART_BITS = 20
@@ -30,8 +31,8 @@ def cleansed_training_set(ledger: DataFrame, labels: DataFrame) -> DataFrame:
 def basic_training_set(ledger: DataFrame, labels: DataFrame, with_text: bool = True) -> DataFrame:
     """Totals, joined text and whole-word flags of every customer, once per label row or with a null label.
 
-    One text value cannot exceed 2 GB. For a ledger in which a customer has more, pass
-    ``with_text=False`` and take the text from ``description_parts``.
+    Rows are in customer order. One text value cannot exceed 2 GB; for a ledger in which a customer has
+    more, pass ``with_text=False`` and take the text from ``description_parts``.
     """
     flags = WHOLE_WORD_FLAGS.names
     features = tally(ledger, WHOLE_WORD_FLAGS).select(CUSTOMER, *cash_flow_columns(), *flags)
@@ -42,13 +43,19 @@ def basic_training_set(ledger: DataFrame, labels: DataFrame, with_text: bool = T
 
 
 def with_every_label(features: DataFrame, labels: DataFrame, how: str = "left") -> DataFrame:
-    """Each customer's features once per label row. ``left`` keeps unlabelled customers, ``inner`` does not."""
-    labels = labels.select(CUSTOMER, LABEL)
-    much_labelled = hot_key_test(labels, CUSTOMER)
-    if much_labelled is None:
-        return features.join(labels, CUSTOMER, how)
-    ordinary = features.where(~much_labelled).join(labels.where(~much_labelled), CUSTOMER, how)
-    return ordinary.unionByName(join_lookup(labels.where(much_labelled), features.where(much_labelled), CUSTOMER))
+    """Each customer's features once per label row, in order of customer and then of the label file.
+
+    ``left`` keeps unlabelled customers, and ``inner`` does not.
+    """
+    # Sorting reads its input twice, first for a sample, and the features are too costly to repeat.
+    features = checkpointed(features)
+    hot = hot_key_test(labels, CUSTOMER)
+    if hot is None:
+        labelled = features.join(labels, CUSTOMER, how)
+    else:
+        ordinary = features.where(~hot).join(labels.where(~hot), CUSTOMER, how)
+        labelled = ordinary.unionByName(join_lookup(labels.where(hot), features.where(hot), CUSTOMER))
+    return labelled.orderBy(CUSTOMER, ROW_ORDER).select(*features.columns, LABEL)
 
 
 def model_examples(training: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     folder = shared_folder(rows.sparkSession)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    # Without column ids of its own, a checkpoint cannot always be joined to the rows that it came from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 @contextmanager

@@ -11,7 +11,7 @@ from tallyrisk.operators.running import Running
 from tallyrisk.operators.skew import fits_broadcast
 from tallyrisk.runtime import checkpointed
 
-_SPLIT = ["_file_path", "_split_start"]
+SPLIT_COLUMNS = ["_file_path", "_split_start"]
 
 
 def with_split(scan: DataFrame) -> DataFrame:
@@ -28,8 +28,8 @@ def numbered(records: DataFrame, name: str) -> DataFrame:
     executors have come or gone. The window then sees just one row per split.
     """
     placed = checkpointed(records.withColumn("_place", F.monotonically_increasing_id()))
-    sizes = placed.groupBy(*_SPLIT).agg(F.count("*").alias("_records"), F.min("_place").alias("_first"))
-    splits = checkpointed(Running(sums={"_before": "_records"}).over_small_groups(sizes, [], _SPLIT))
+    sizes = placed.groupBy(*SPLIT_COLUMNS).agg(F.count("*").alias("_records"), F.min("_place").alias("_first"))
+    splits = checkpointed(Running(sums={"_before": "_records"}).over_small_groups(sizes, [], SPLIT_COLUMNS))
     number = F.col("_before") + (F.col("_place") - F.col("_first")) + 1
-    located = placed.join(F.broadcast(splits) if fits_broadcast(splits) else splits, _SPLIT)
-    return located.select(number.alias(name), *records.drop(*_SPLIT).columns)
+    located = placed.join(F.broadcast(splits) if fits_broadcast(splits) else splits, SPLIT_COLUMNS)
+    return located.select(number.alias(name), *records.drop(*SPLIT_COLUMNS).columns)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyrisk import schemas
 from tallyrisk.functions.csv_fields import null_if_missing
@@ -11,8 +11,8 @@ from tallyrisk.functions.numbers import whole_int
 from tallyrisk.functions.timestamps import iso_timestamp
 from tallyrisk.runtime import scratch_folder
 from tallyrisk.schemas import LABEL, ROW_ORDER
-from tallyrisk.sources.file_order import numbered, with_split
-from tallyrisk.sources.filesystem import detect_format, require
+from tallyrisk.sources.file_order import SPLIT_COLUMNS, numbered, with_split
+from tallyrisk.sources.filesystem import detect_format, exists, require
 from tallyrisk.sources.writers import write_table
 
 # Spark cannot split a CSV file whose quoted fields may hold line breaks. For very large files that have
@@ -107,13 +107,19 @@ def ledger_records(reader: DataFrameReader | DataStreamReader, spark: SparkSessi
 def csv_records(
     reader: DataFrameReader | DataStreamReader, spark: SparkSession, path: str, schema: StructType
 ) -> DataFrame:
-    """The records of CSV files with headers, every field as text or null, ready to be ``numbered``."""
+    """The records of CSV files with headers, every field as text or null, ready to be ``numbered``.
+
+    Columns are found by name, and others are ignored. All files must have the same header.
+    """
     names = [name for name in schema.names if name != ROW_ORDER]
-    # With enforceSchema off, a header that names other columns fails the read instead of being ignored.
-    scan = reader.schema(", ".join(f"{name} string" for name in names)).csv(
-        path, header=True, escape='"', enforceSchema=False, multiLine=spark.conf.get(MULTI_LINE_SETTING, "true")
-    )
-    return with_split(scan).withColumns({name: null_if_missing(F.col(name)) for name in names})
+    options = {"header": True, "escape": '"', "multiLine": spark.conf.get(MULTI_LINE_SETTING, "true")}
+    header = spark.read.csv(path, **options).columns if exists(spark, path) else names
+    if lacking := [name for name in names if name not in header]:
+        raise ValueError(f"The header of {path} lacks {lacking}")
+    # With enforceSchema off, a file with another header fails the read instead of being taken by position.
+    as_text = StructType([StructField(name, StringType()) for name in header])
+    scan = with_split(reader.schema(as_text).csv(path, enforceSchema=False, **options))
+    return scan.select(*(null_if_missing(F.col(name)).alias(name) for name in names), *SPLIT_COLUMNS)
 
 
 def _read_ordered_table(spark: SparkSession, path: str, stored: StructType, ingested: StructType) -> DataFrame:

@@ -7,7 +7,7 @@ folder, which makes a repeated step harmless.
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,10 +46,14 @@ class BatchFolders:
         markers = matching_paths(self._spark, child(self._root, f"{BATCH}=*", "_SUCCESS"))
         return sorted(int(marker.split("/")[-2].removeprefix(f"{BATCH}=")) for marker in markers)
 
-    def write(self, number: int, rows: DataFrame) -> DataFrame:
-        """Write or replace one batch, and return it as written."""
+    def write(
+        self, number: int, rows: DataFrame, writer: Callable[[DataFrame, str], DataFrame] = write_table
+    ) -> DataFrame:
+        """Write a new batch or replace the last one, and return it as written."""
+        if number < max(self.numbers(), default=0):
+            raise ValueError(f"{self._root} has later batches than {number}. Was it written with other progress?")
         self._schema = rows.schema
-        return write_table(rows, self.path(number))
+        return writer(rows, self.path(number))
 
     def paths(self, numbers: Sequence[int] | None = None) -> list[str]:
         """The folders of the given batches, or of all complete ones. There must be at least one."""

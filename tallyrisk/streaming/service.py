@@ -47,8 +47,8 @@ def stream_answers(
             )
             run_together(
                 spark,
-                lambda: write_json(scored, answers.path(batch)),
-                lambda: write_json(rejected(validated, keyed=True), rejects.path(batch)),
+                lambda: answers.write(batch, scored, write_json),
+                lambda: rejects.write(batch, rejected(validated, keyed=True), write_json),
             )
 
     return start_on_lines(spark, requests, REQUESTS, request_lines, answer, progress, pace)

@@ -62,6 +62,29 @@ def test_only_the_changes_to_a_bucketed_snapshot_are_shuffled(spark, tmp_path):
     assert sorted(row.id for row in current.collect()) == list(range(110))
 
 
+def test_a_checkpoint_joins_back_to_its_source_without_adaptive_execution(spark, odd_dir):
+    query = QUERIES["cleanse_labels"]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_matches_sql(query(spark, odd_dir), definition_of(query), odd_dir)
+
+
+def lose_executors(spark) -> None:
+    """Make Spark forget all shuffle output and cached blocks, as it does when executors are lost."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cache_id in list(context.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cache_id, True)
+
+
+@pytest.mark.parametrize("name", ["service_outages", "category_spend", "default_rate_by_decile"])
+def test_results_behind_a_lineage_cut_survive_the_loss_of_all_executors(spark, odd_dir, name):
+    result = QUERIES[name](spark, odd_dir)
+    result.collect()
+    lose_executors(spark)
+    assert_matches_sql(result, definition_of(QUERIES[name]), odd_dir)
+
+
 def test_the_training_set_reads_and_shuffles_each_table_once(spark, small_dir):
     with settings(spark, {AUTO_BROADCAST: -1}):
         plan = final_plan(training_rows(spark, small_dir))

@@ -60,8 +60,14 @@ def test_ledger_csv_with_quotes_line_breaks_and_missing_tokens(spark, tmp_path):
     )
 
 
-def test_a_csv_file_with_other_columns_fails(spark, tmp_path):
-    (tmp_path / "labels.csv").write_text("defaulted_within_90d,customer_id\n1,CUST_1\n")
+def test_csv_columns_are_found_by_name_and_all_headers_must_agree(spark, tmp_path):
+    spreadsheet_export = "\ufeffdefaulted_within_90d,note.1,customer_id\r\n1.0,checked,CUST_1\r\n"
+    (tmp_path / "a.csv").write_bytes(spreadsheet_export.encode())
+    assert_same_rows(readers.read_labels(spark, str(tmp_path)), [(1, "CUST_1", 1)])
+    with pytest.raises(ValueError, match="lacks"):
+        readers.read_ledger(spark, str(tmp_path))
+
+    (tmp_path / "b.csv").write_text("customer_id,note.1,defaulted_within_90d\nCUST_2,,0\n")
     with pytest.raises(Py4JJavaError, match="header"):
         readers.read_labels(spark, str(tmp_path)).collect()
 

@@ -112,6 +112,15 @@ def test_streams_take_csv_ledgers_and_json_requests(spark, odd_dir, tmp_path):
     assert_same_rows(service.read_answers(spark, output).select("request_id", "customer_id"), [(2, "A")])
 
 
+def test_lost_progress_cannot_overwrite_what_was_appended(spark, tmp_path):
+    appended = BatchFolders(spark, str(tmp_path))
+    for batch in (0, 1):
+        appended.write(batch, spark.range(2))
+    with pytest.raises(ValueError, match="later batches"):
+        appended.write(0, spark.range(0))
+    assert appended.read().count() == 4
+
+
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, odd_dir, tmp_path):
     before = spark.conf.getAll
     folders = str(tmp_path / "output"), str(tmp_path / "progress")
