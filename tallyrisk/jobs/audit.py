@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyrisk.operators.amounts import PREVIEW_ROWS, preview_outliers
 from tallyrisk.operators.quality import ledger_and_labels, outlier_metrics, quality_metrics
@@ -14,6 +13,7 @@ from tallyrisk.sources.writers import write_table
 
 _LOG = logging.getLogger(__name__)
 
+_MAX_REPORT_ROWS = 100
 _WARNINGS = {
     "duplicate_keys": "rows repeat a key that should be unique",
     "missing_ids": "numbers are missing from the sequence",
@@ -37,8 +37,9 @@ def write_audit(ledger: DataFrame, labels: DataFrame, output: str) -> DataFrame:
     )
     report = metrics.unionByName(outlier_metrics(tables[0].name, examples))
     report = write_table(report.coalesce(1), child(output, "quality_report"))
-    findings = report.where(F.col("metric").isin(*_WARNINGS) & (F.col("whole_value") > 0))
-    for table, column, metric, count, _ in sorted(findings.collect()):
-        _LOG.warning("%s.%s: %d %s", table, column, count, _WARNINGS[metric])
+    in_order = report.orderBy("table_name", "column_name", "metric")
+    for table, column, metric, count, _ in log_rows(_LOG, "Quality report", in_order, _MAX_REPORT_ROWS):
+        if count and metric in _WARNINGS:
+            _LOG.warning("%s.%s: %d %s", table, column, count, _WARNINGS[metric])
     log_rows(_LOG, "First outliers of each side", examples.orderBy("side", "example_no"), 2 * PREVIEW_ROWS)
     return report

@@ -13,6 +13,7 @@ from tallyrisk.operators.flags import MODEL_INPUT_FLAGS
 from tallyrisk.operators.rows import union_all
 from tallyrisk.operators.running import Running
 from tallyrisk.operators.skew import hot_key_test
+from tallyrisk.runtime import checkpointed
 from tallyrisk.schemas import CUSTOMER, MODEL_FLAGS, ROW_ORDER
 
 _BOOKED = "txn_timestamp"
@@ -78,7 +79,8 @@ def inputs_as_of(ledger: DataFrame, moments: DataFrame, key: str, time: str) ->
         F.when(pence > 0, pence).cast("decimal(18,0)").alias("credit_pence"),
         *MODEL_FLAGS,
     )
-    timeline = union_all([bookings, moments.select(CUSTOMER, time, F.lit(False).alias("is_booking"), key)])
+    readings = checkpointed(moments.select(CUSTOMER, time, F.lit(False).alias("is_booking"), key))
+    timeline = union_all([bookings, readings])
     # A moment sorts ahead of bookings at the same instant, which keeps those out of its history.
     order = [time, "is_booking", key]
     running = Running(sums={name: name for name in TALLIES}, maxima={name: name for name in MODEL_FLAGS})

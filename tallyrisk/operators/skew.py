@@ -5,13 +5,14 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrisk.runtime import checkpointed
+from tallyrisk.runtime import checkpointed, fixed_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.tallyrisk.hotKeyRows"
 BROADCAST_BYTES_SETTING = "spark.tallyrisk.broadcastBytes"
 
-_DEFAULT_HOT_KEY_ROWS = 100_000
+_DEFAULT_HOT_KEY_ROWS = 1_000_000
 _DEFAULT_BROADCAST_BYTES = 128 * 2**20
+_FEWEST_ROWS_WORTH_SPLITTING = 5_000
 _MAX_HOT_KEYS = 10_000
 _BYTES_PER_HASHED_ROW = 48
 
@@ -19,12 +20,18 @@ _BYTES_PER_HASHED_ROW = 48
 def hot_key_test(rows: DataFrame, key: str) -> Column | None:
     """A condition for the values of ``key`` with too many rows for one task; None if there are none.
 
-    It names the largest 10,000 at most. Callers use it to choose how a key is processed, never whether.
+    That is more than one task's share of the rows, or more than the setting allows. The condition names
+    the largest 10,000 at most. Callers use it to choose how a key is processed, never whether.
     """
-    min_rows = _setting(rows, HOT_KEY_ROWS_SETTING, _DEFAULT_HOT_KEY_ROWS)
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") >= min_rows)
-    keys = [row[key] for row in counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
-    return F.col(key).isin(keys) if keys else None
+    always_hot = _setting(rows, HOT_KEY_ROWS_SETTING, _DEFAULT_HOT_KEY_ROWS)
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
+    sizeable = counts.where(F.col("count") >= min(always_hot, _FEWEST_ROWS_WORTH_SPLITTING))
+    largest = sizeable.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    if not largest:
+        return None
+    limit = min(always_hot, rows.count() / fixed_partitions(rows.sparkSession))
+    hot = [value for value, count in largest if count >= limit]
+    return F.col(key).isin(hot) if hot else None
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -16,6 +16,7 @@ from tallyrisk.models.scoring import is_scorable, with_keyed_answer, with_unkeye
 from tallyrisk.operators import amounts, features, quality, requests
 from tallyrisk.operators.duplicates import duplicate_counts
 from tallyrisk.operators.flags import SUBSTRING_FLAGS, WHOLE_WORD_FLAGS
+from tallyrisk.operators.id_sequences import IdSequence, missing_ranges
 from tallyrisk.operators.rows import first_per_key, union_all
 from tallyrisk.operators.training_sets import joined_descriptions, with_every_label
 from tallyrisk.plans.data_folder import LABELS, LEDGER, MODELS, REQUESTS, audited_tables, training_rows
@@ -46,6 +47,13 @@ def extract_numeric_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return LEDGER.read(spark, data_dir).select(ROW_ORDER, *numbers)
 
 
+def missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction numbers that never arrived, as ranges."""
+    ledger, _ = audited_tables(spark, data_dir)
+    sequence = IdSequence(ledger.name, ledger.rows, ledger.key, quality.ID_PREFIXES[ledger.key])
+    return missing_ranges([sequence]).select("gap_start", "gap_end", "gap_length")
+
+
 def credit_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unusually large credits, as stored."""
     return _outliers_of_side(LEDGER.read(spark, data_dir), "credit")

@@ -19,6 +19,10 @@ SELECT row_ord,
 FROM bank_transactions
 """
 
+MISSING_IDS = f"""
+SELECT gap_start, gap_end, gap_length FROM ({audit_sql.MISSING_ID_RANGES}) WHERE column_name = 'transaction_id'
+"""
+
 CREDIT_OUTLIERS = f"SELECT row_ord, {sql.SOURCE_COLUMNS} FROM {sql.OUTLIERS} WHERE value > 0"
 
 DEBIT_OUTLIERS = f"SELECT row_ord, {sql.SOURCE_COLUMNS} FROM {sql.OUTLIERS} WHERE value < 0"

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -76,9 +76,11 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [step.result() for step in running]
 
 
-def log_rows(logger: logging.Logger, title: str, rows: DataFrame, limit: int) -> None:
-    """Log the first ``limit`` rows as a small table."""
-    cells = [rows.columns, *([str(value) for value in row] for row in rows.take(limit))]
+def log_rows(logger: logging.Logger, title: str, rows: DataFrame, limit: int) -> list[Row]:
+    """Log the first ``limit`` rows as a small table, and return them."""
+    first_rows = rows.take(limit)
+    cells = [rows.columns, *([str(value) for value in row] for row in first_rows)]
     widths = [max(map(len, column)) for column in zip(*cells)]
     lines = ["  ".join(map(str.ljust, row, widths)).rstrip() for row in cells]
     logger.info("%s\n%s", title, "\n".join(lines))
+    return first_rows

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallyrisk.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
+from tallyrisk.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, hot_key_test
 from tallyrisk.plans.catalog import named_queries
 from tallyrisk.plans.data_folder import training_rows
 from tallyrisk.runtime import shared_folder
@@ -62,6 +62,16 @@ def test_only_the_changes_to_a_bucketed_snapshot_are_shuffled(spark, tmp_path):
     assert sorted(row.id for row in current.collect()) == list(range(110))
 
 
+def test_a_key_is_hot_by_its_share_of_the_rows(spark):
+    def hot_keys(one_row_in: int) -> list[int]:
+        rows = spark.range(600_000).selectExpr(f"if(id % {one_row_in} = 0, -1, id) AS key")
+        hot = hot_key_test(rows, "key")
+        return [] if hot is None else [row.key for row in rows.where(hot).distinct().collect()]
+
+    assert hot_keys(one_row_in=2) == [-1]
+    assert hot_keys(one_row_in=100) == []
+
+
 def test_a_checkpoint_joins_back_to_its_source_without_adaptive_execution(spark, odd_dir):
     query = QUERIES["cleanse_labels"]
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
