@@ -34,6 +34,11 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def shifted_left(pattern: int, places: Column) -> Column:
+    """A 64-bit ``pattern`` shifted by a number of places that varies by row."""
+    return F.call_function("shiftleft", F.lit(pattern).cast("long"), places.cast("int"))
+
+
 def round_half_even(number: Column, places: int) -> Column:
     """Scale, round to a whole number with ties to even, and scale back, as NumPy does."""
     scale = 10.0**places

@@ -83,8 +83,9 @@ def _merge(
     from_files = detect_format(spark, deliveries) == "csv"
     if store.table.version() is None:
         store.create(read_first_load())
-    if not from_files:
-        store.merge(read_delivery_lines(spark, deliveries))
-    elif new_files := store.journal.unapplied_paths(list_files(spark, deliveries)):
-        store.merge(read_delivered_files(spark, new_files), by_file_name=True)
+    if from_files:
+        lines = read_delivered_files(spark, store.journal.unapplied_paths(list_files(spark, deliveries)))
+    else:
+        lines = read_delivery_lines(spark, deliveries)
+    store.merge(lines, by_file_name=from_files)
     return store.read()

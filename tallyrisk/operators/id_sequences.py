@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrisk.functions.ids import id_number
+from tallyrisk.functions.numbers import shifted_left
 from tallyrisk.operators.rows import union_all
 from tallyrisk.operators.running import Running
 from tallyrisk.runtime import checkpointed
@@ -58,7 +59,7 @@ def missing_ranges(sequences: Sequence[IdSequence]) -> DataFrame:
     # A gap ends just below a set bit whose lower neighbour is clear, and starts after the set bit before.
     bits, bit, base = F.col("bits"), F.col("bit"), F.shiftleft("word", 6)
     run_starts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
-    lower_bits = bits.bitwiseAND(F.bitwise_not(_shifted(-1, bit)))
+    lower_bits = bits.bitwiseAND(F.bitwise_not(shifted_left(-1, bit)))
     previous = F.when(lower_bits != 0, base + F.length(F.bin(lower_bits)) - 1).otherwise(F.col("seen_before"))
     return (
         words.withColumn("bit", F.explode(F.sequence(F.col("least") - base, F.col("greatest") - base)))
@@ -94,7 +95,7 @@ def _words(sequence: IdSequence) -> DataFrame:
         sequence.rows.select(sequence.number().alias("number"))
         .groupBy(F.shiftright(number, 6).alias("word"))
         .agg(
-            F.bit_or(_shifted(1, number % 64)).alias("bits"),
+            F.bit_or(shifted_left(1, number % 64)).alias("bits"),
             F.min(number).alias("least"),
             F.max(number).alias("greatest"),
             F.count_if(number.isNull()).alias("ignored"),
@@ -102,10 +103,6 @@ def _words(sequence: IdSequence) -> DataFrame:
     )
 
 
-def _shifted(pattern: int, places: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(pattern).cast("long"), places.cast("int"))
-
-
 def _tagged(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack one frame per sequence. A small number is cheaper to shuffle and sort than two names."""
     return union_all(frame.withColumn("sequence", F.lit(place)) for place, frame in enumerate(frames))

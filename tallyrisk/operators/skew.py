@@ -1,10 +1,11 @@
-"""Finding hot keys, and joining without sending all of a hot key's rows to one task."""
+"""Joins that neither send all of a hot key's rows to one task nor broadcast anything of unknown size."""
 
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyrisk.functions.numbers import shifted_left
 from tallyrisk.runtime import checkpointed, fixed_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.tallyrisk.hotKeyRows"
@@ -15,6 +16,7 @@ _DEFAULT_BROADCAST_BYTES = 128 * 2**20
 _FEWEST_ROWS_WORTH_SPLITTING = 5_000
 _MAX_HOT_KEYS = 10_000
 _BYTES_PER_HASHED_ROW = 48
+_BITMAP_WORDS = 2**21
 
 
 def hot_key_test(rows: DataFrame, key: str) -> Column | None:
@@ -60,6 +62,19 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return rows.where(hot).join(F.broadcast(lookup.where(hot)), key).unionByName(rows.where(~hot).join(lookup, key))
 
 
+def possibly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All ``rows`` that agree with a row of ``keys`` in its columns, and some others, without a shuffle.
+
+    The keys are hashed into a bitmap of at most 2^21 words, so the broadcast is bounded however many they
+    are. A million keys let 1% of the other rows through.
+    """
+    slot = F.pmod(F.xxhash64(*keys.columns), F.lit(64 * _BITMAP_WORDS))
+    word, bit = F.shiftright(slot, 6), shifted_left(1, slot % 64)
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def _size_in_broadcasts(rows: DataFrame) -> float:
     row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + _BYTES_PER_HASHED_ROW
     size = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]

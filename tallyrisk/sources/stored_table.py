@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyrisk.operators.rows import first_per_key
+from tallyrisk.operators.skew import possibly_among
 from tallyrisk.runtime import PARTITIONS_SETTING, is_single_machine
 from tallyrisk.sources.bucketed import with_known_buckets, write_bucketed
 from tallyrisk.sources.filesystem import MissingInputError, child, matching_paths
@@ -112,21 +113,21 @@ class StoredTable:
             self._write_snapshot(version, self.read())
             _LOG.info("Compacted. No longer read: %s", " ".join(self.superseded_folders()))
 
-    def read(self, matching: DataFrame | None = None, before: float = math.inf) -> DataFrame:
+    def read(self, at_least: DataFrame | None = None, before: float = math.inf) -> DataFrame:
         """The current rows, or the rows as they were ``before`` some version was committed.
 
-        With ``matching``, only those that agree with one of its rows in all its columns.
+        ``at_least`` narrows the read to the rows that are ``possibly_among`` it, before anything is shuffled.
         """
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+            return rows if at_least is None else possibly_among(rows, at_least)
 
         last_snapshot = [number for number in self._snapshots.numbers() if number < before][-1:]
         snapshot = self._snapshots.read(last_snapshot).drop(BATCH)
         snapshot = with_known_buckets(snapshot, self._snapshots.path(last_snapshot[0]), self._keys)
         batches = [number for number in self._batches_after(last_snapshot[0]) if number < before]
         if not batches:
-            return wanted(snapshot).select(snapshot.columns)
+            return wanted(snapshot)
         changes = self._changes.read(batches)
         latest = changes if len(batches) == 1 else first_per_key(changes, self._keys, [F.desc(BATCH)])
         untouched = wanted(snapshot).join(changes.select(self._keys), self._keys, "left_anti")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrisk.operators.features import customer_features
-from tallyrisk.operators.skew import fits_broadcast
 from tallyrisk.runtime import checkpointed
 from tallyrisk.schemas import CUSTOMER
 from tallyrisk.sources.filesystem import child
@@ -15,7 +14,7 @@ from tallyrisk.stores.ledger import LedgerStore
 class FeatureStore:
     """A correction can clear a flag or move a transaction to another customer, which no running total undoes.
 
-    So the customers that a delivery touches are recomputed from their own rows, and nobody else is. The
+    So the customers that a delivery touches are recomputed from their rows, and only they are written. The
     feature table takes the version of the ledger it reflects, and so knows what a stopped run left undone.
     """
 
@@ -46,8 +45,5 @@ class FeatureStore:
             self.table.commit(current, self._rebuilt(checkpointed(self.ledger.customers_changed_after(reflected))))
 
     def _rebuilt(self, touched: DataFrame) -> DataFrame:
-        # Shuffling raw rows by customer would put a busy customer's on one task. When too many customers
-        # are touched to broadcast, it is cheaper to aggregate first and pick them out afterwards.
-        transactions = self.ledger.read(F.broadcast(touched) if fits_broadcast(touched) else None)
-        rebuilt = touched.join(customer_features(transactions), CUSTOMER, "left")
+        rebuilt = touched.join(customer_features(self.ledger.read(at_least=touched)), CUSTOMER, "left")
         return rebuilt.withColumn(DELETED, F.col("num_transactions").isNull())

@@ -40,7 +40,7 @@ class LabelStore:
             return
         self.journal.record(version, fresh, quarantine=LABEL_FEED.malformed(fresh))
         claims = _claims(checkpointed(LABEL_FEED.accepted(fresh)), delivered=True, by_file_name=by_file_name)
-        self._commit(version, claims.unionByName(self.table.read(claims.select(CUSTOMER).distinct())))
+        self._commit(version, claims.unionByName(self.table.read(at_least=claims.select(CUSTOMER))))
 
     def read(self) -> DataFrame:
         """Each customer's label, whether it was ``stored`` or ``delivered``, and how many oppose it."""

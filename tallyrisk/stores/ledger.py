@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallyrisk.operators.amounts import valued_amount
 from tallyrisk.operators.deliveries import LEDGER_FEED
 from tallyrisk.operators.rows import first_per_key
-from tallyrisk.operators.skew import fits_broadcast
 from tallyrisk.runtime import checkpointed
 from tallyrisk.schemas import CUSTOMER, ROW_ORDER
 from tallyrisk.sources.filesystem import child
@@ -57,13 +56,13 @@ class LedgerStore:
         )
         self.table.commit(version, self._changes(delivered))
 
-    def read(self, customers: DataFrame | None = None) -> DataFrame:
-        """The current ledger, or the given customers' part of it, with each row's ``origin``.
+    def read(self, at_least: DataFrame | None = None) -> DataFrame:
+        """The current ledger, or a part that holds ``at_least`` the given customers, with each row's ``origin``.
 
         That is ``kept`` if its id was never delivered, ``inserted`` if the id came only in deliveries,
         and ``replaced`` if it was in the first ledger and delivered too.
         """
-        return self.table.read(customers).select(*LEDGER_FEED.columns, "origin")
+        return self.table.read(at_least).select(*LEDGER_FEED.columns, "origin")
 
     def customers_changed_after(self, version: int) -> DataFrame:
         """The customers who have gained, lost or had a correction to a transaction since ``version``."""
@@ -71,9 +70,8 @@ class LedgerStore:
         return self.table.changes_after(version).select(involved).dropna().distinct()
 
     def _changes(self, delivered: DataFrame) -> DataFrame:
-        """The delivered records that win. If their ids fit a broadcast, the stored ledger is not shuffled."""
-        ids = delivered.select(_KEY)
-        stored = self.table.read(F.broadcast(ids) if fits_broadcast(ids) else None)
+        """The delivered records that win, each with what it replaces."""
+        stored = self.table.read(at_least=delivered.select(_KEY))
         before = stored.select(_KEY, F.struct("origin", "delivered_as", CUSTOMER).alias("before"))
         superseded = F.col("before.delivered_as") >= F.col("delivered_as")
         return (

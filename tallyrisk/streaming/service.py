@@ -72,7 +72,7 @@ def stream_service_health(
 
     def add_calls(batch: int, calls: DataFrame) -> None:
         with cached(health_tallies(calls)) as added:
-            parts = added.unionByName(table.read(added.select(REPLICA_HOUR), before=batch)) if batch else added
+            parts = added.unionByName(table.read(at_least=added.select(REPLICA_HOUR), before=batch)) if batch else added
             table.commit(batch, add_up(parts, REPLICA_HOUR))
 
     calls = read_stream(spark, log, SERVICE_LOG, pace).select(HEALTH_COLUMNS)

@@ -29,7 +29,6 @@ def final_plan(result) -> str:
         "join_labels_inner",
         "category_spend",
         "word_default_rates",
-        "refresh_feature_store",
         "merge_label_deliveries",
         "default_rate_by_decile",
         "feature_summary_by_label",
@@ -62,6 +61,12 @@ def test_only_the_changes_to_a_bucketed_snapshot_are_shuffled(spark, tmp_path):
     assert sorted(row.id for row in current.collect()) == list(range(110))
 
 
+@pytest.mark.parametrize("name", ["refresh_feature_store", "merge_label_deliveries"])
+def test_stores_stay_right_when_their_bitmap_lets_most_rows_through(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr("tallyrisk.operators.skew._BITMAP_WORDS", 1)
+    assert_matches_sql(QUERIES[name](spark, odd_dir), definition_of(QUERIES[name]), odd_dir)
+
+
 def test_a_key_is_hot_by_its_share_of_the_rows(spark):
     def hot_keys(one_row_in: int) -> list[int]:
         rows = spark.range(600_000).selectExpr(f"if(id % {one_row_in} = 0, -1, id) AS key")

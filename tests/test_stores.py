@@ -11,6 +11,7 @@ from tallyrisk.plans.data_folder import LABEL_LINES, LABELS, LEDGER, LEDGER_LINE
 from tallyrisk.sources.stored_table import StoredTable
 from tallyrisk.stores.features import FeatureStore
 from tallyrisk.stores.labels import LabelStore
+from tallyrisk.stores.ledger import LedgerStore
 from tests import odd_tables
 from tests.support import assert_matches_sql, assert_same_rows, frame, ledger_rows, write_parquet
 
@@ -100,6 +101,16 @@ def test_a_landing_folder_can_be_merged_as_its_files_arrive(spark, odd_dir, tmp_
     assert_matches_sql(ledger, deliveries_sql.UPSERT_LEDGER_DELIVERIES, odd_dir)
 
 
+def test_a_stopped_refresh_is_finished_even_if_no_new_file_arrives(spark, tmp_path, monkeypatch):
+    ledger = write_parquet(tmp_path / "ledger.parquet", LEDGER.schema, ledger_rows({"amount": "1"}))
+    (tmp_path / "day.csv").write_text("T1,CUST_1,,2")
+    arguments = spark, ledger, str(tmp_path / "day.csv"), str(tmp_path / "store")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(LedgerStore, "customers_changed_after", stop)
+        maintenance.refresh_feature_store(*arguments)
+    assert maintenance.refresh_feature_store(*arguments).first().total_credit == 2.0
+
+
 def test_file_names_may_be_odd_but_not_repeated(spark, tmp_path):
     labels = write_parquet(tmp_path / "labels.parquet", LABELS.schema, [])
 
