@@ -1,9 +1,9 @@
 """Fitting ridge logistic regressions with few inputs, by Newton's method over Spark aggregates.
 
 The objective is the sum over examples of ``ln(1 + e^z) - y * z``, plus half the sum of the squared weights.
-Inputs stay on their own scale, and one customer's totals can be a million times the median. First-order
-solvers then need hundreds of passes over the data or stop early; Newton's method needs about ten. Several
-models, such as the folds of a cross-validation, share every pass.
+Inputs stay on their own scale, and one customer's totals can dwarf everyone else's. That slows down solvers
+that see only gradients, while Newton's method usually needs about ten passes over the data. Several models,
+such as the folds of a cross-validation, share every pass.
 """
 
 import math
