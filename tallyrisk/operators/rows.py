@@ -50,3 +50,12 @@ def as_long_form(rows: DataFrame, keep: Sequence[str], features: Sequence[str])
     """One row per input row and feature: the ``keep`` columns, ``feature`` and its ``value`` as a double."""
     doubles = rows.select(*keep, *(F.col(name).cast("double").alias(name) for name in features))
     return doubles.unpivot(list(keep), list(features), "feature", "value")
+
+
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of ``tables`` has."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name

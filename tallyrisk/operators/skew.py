@@ -6,34 +6,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrisk.functions.numbers import shifted_left
+from tallyrisk.operators.rows import unused_name
 from tallyrisk.runtime import checkpointed, fixed_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.tallyrisk.hotKeyRows"
 BROADCAST_BYTES_SETTING = "spark.tallyrisk.broadcastBytes"
 
 _DEFAULT_HOT_KEY_ROWS = 1_000_000
-_DEFAULT_BROADCAST_BYTES = 128 * 2**20
+_DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _FEWEST_ROWS_WORTH_SPLITTING = 5_000
-_MAX_HOT_KEYS = 10_000
+_USUAL_HOT_KEYS = 10_000
 _BYTES_PER_HASHED_ROW = 48
 _BITMAP_WORDS = 2**21
 
 
-def hot_key_test(rows: DataFrame, key: str) -> Column | None:
-    """A condition for the values of ``key`` with too many rows for one task; None if there are none.
+def hot_keys(counts: DataFrame) -> dict:
+    """The keys with too many rows for one task, each with the number of tasks that it should get.
 
-    That is more than one task's share of the rows, or more than the setting allows. The condition names
-    the largest 10,000 at most. Callers use it to choose how a key is processed, never whether.
+    ``counts`` holds each key and its number of rows. Too many is more than one task's share, or more than
+    the setting allows. Only the largest keys are fetched, but at least one per task, so that every key
+    with more than a task's share is among them.
     """
-    always_hot = _setting(rows, HOT_KEY_ROWS_SETTING, _DEFAULT_HOT_KEY_ROWS)
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    sizeable = counts.where(F.col("count") >= min(always_hot, _FEWEST_ROWS_WORTH_SPLITTING))
-    largest = sizeable.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    key, count = counts.columns
+    tasks = fixed_partitions(counts.sparkSession)
+    always_hot = _setting(counts, HOT_KEY_ROWS_SETTING, _DEFAULT_HOT_KEY_ROWS)
+    is_sizeable = F.col(count) >= min(always_hot, _FEWEST_ROWS_WORTH_SPLITTING)
+    # The small keys fold into one row, and the roll-up adds the total, so one pass gives all that is needed.
+    folded = counts.select(F.when(is_sizeable, F.col(key)).alias("key"), F.col(count).alias("rows"))
+    summary = folded.rollup("key").agg(F.sum("rows").alias("rows"))
+    largest = summary.orderBy(F.desc("rows")).take(max(tasks, _USUAL_HOT_KEYS) + 2)
     if not largest:
-        return None
-    limit = min(always_hot, rows.count() / fixed_partitions(rows.sparkSession))
-    hot = [value for value, count in largest if count >= limit]
-    return F.col(key).isin(hot) if hot else None
+        return {}
+    limit = min(always_hot, largest[0].rows / tasks)
+    return {value: math.ceil(rows / limit) for value, rows in largest if value is not None and rows >= limit}
+
+
+def hot_key_test(rows: DataFrame, key: str) -> Column | None:
+    """A condition for the ``hot_keys`` of ``rows``; None if there are none.
+
+    Callers use it to choose how a key is processed, never whether.
+    """
+    hot = hot_keys(_key_counts(rows, key))
+    return F.col(key).isin(list(hot)) if hot else None
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -42,24 +56,38 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def broadcast_pieces(rows: DataFrame) -> list[DataFrame]:
-    """Measure ``rows`` and deal them into as many broadcasts as their size takes, which is usually one."""
+    """Measure ``rows`` and deal them into pieces that can each be broadcast, which is usually one.
+
+    Give each piece a job of its own. A plan that uses them all would hold them all at once.
+    """
     pieces = max(math.ceil(_size_in_broadcasts(rows)), 1)
     piece = F.pmod(F.xxhash64(*rows.columns), F.lit(pieces))
     return [F.broadcast(rows.where(piece == number)) for number in range(pieces)]
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Inner-join ``rows``, however skewed, to a ``lookup`` that has few rows per key.
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, however skewed, to a ``lookup`` that has few rows per key. ``how`` is inner or a left join.
 
-    A lookup that fits is broadcast. Otherwise only its rows for the hot keys are, and the rest is shuffled.
+    A lookup that fits is broadcast. Otherwise both sides are shuffled, and the hot keys are salted.
     """
     lookup = checkpointed(lookup)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key)
-    hot = hot_key_test(rows, key)
-    if hot is None or not fits_broadcast(lookup.where(hot)):
-        return rows.join(lookup, key)
-    return rows.where(hot).join(F.broadcast(lookup.where(hot)), key).unionByName(rows.where(~hot).join(lookup, key))
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, hot_keys(_key_counts(rows, key)), how)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: dict, how: str = "inner") -> DataFrame:
+    """A shuffled join that spreads the rows of the given ``hot_keys`` and repeats only their lookup rows."""
+    if not hot:
+        return rows.join(lookup, key, how)
+    salt = unused_name("salt", rows, lookup)
+    key_type = rows.schema[key].dataType.simpleString()
+    spread = F.broadcast(rows.sparkSession.createDataFrame(list(hot.items()), f"`{key}` {key_type}, {salt} int"))
+    tasks = F.coalesce(F.col(salt), F.lit(1))
+    # A hot key fills many input partitions, even if its rows are all equal, and a retried task keeps its number.
+    salted = rows.join(spread, key, "left").withColumn(salt, F.spark_partition_id() % tasks)
+    repeated = lookup.join(spread, key, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), tasks - 1)))
+    return salted.join(repeated, [key, salt], how).drop(salt)
 
 
 def possibly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -75,8 +103,13 @@ def possibly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
+def _key_counts(rows: DataFrame, key: str) -> DataFrame:
+    return rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).count()
+
+
 def _size_in_broadcasts(rows: DataFrame) -> float:
-    row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + _BYTES_PER_HASHED_ROW
+    as_text = (F.col(name).cast("string") for name in rows.columns)
+    row_bytes = F.octet_length(F.concat_ws("", *as_text)) + _BYTES_PER_HASHED_ROW
     size = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
     return size / _setting(rows, BROADCAST_BYTES_SETTING, _DEFAULT_BROADCAST_BYTES)
 

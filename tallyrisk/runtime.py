@@ -16,8 +16,8 @@ PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    """Whether all tasks run on the machine that holds the session."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in the process that holds the session."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def fixed_partitions(spark: SparkSession) -> int:
@@ -56,6 +56,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def materialized(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as compressed Parquet: for rows that are large, or read a few columns at a time."""
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lineage stays, so lost partitions are recomputed."""

@@ -4,13 +4,14 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyrisk.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, hot_key_test
+from tallyrisk.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, hot_key_test, join_lookup
 from tallyrisk.plans.catalog import named_queries
 from tallyrisk.plans.data_folder import training_rows
 from tallyrisk.runtime import shared_folder
 from tallyrisk.sources.stored_table import BUCKETS_SETTING, StoredTable
-from tests.support import assert_matches_sql, definition_of, settings
+from tests.support import assert_matches_sql, assert_same_rows, definition_of, settings
 
 QUERIES = named_queries()
 AUTO_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
@@ -77,6 +78,16 @@ def test_a_key_is_hot_by_its_share_of_the_rows(spark):
     assert hot_keys(one_row_in=100) == []
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_too_large_to_broadcast_is_joined_with_the_hot_key_salted(spark, many_partitions, how):
+    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 > 0, -1, nullif(id, 0)) AS key", "1 AS _salt")
+    lookup = spark.range(-1, 1000).selectExpr("id AS key", "id * 2 AS value")
+    with settings(spark, {BROADCAST_BYTES_SETTING: 1, AUTO_BROADCAST: -1}):
+        joined = join_lookup(rows, lookup, "key", how)
+        assert_same_rows(*(result.groupBy(joined.columns).count() for result in (joined, rows.join(lookup, "key", how))))
+        assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 60_000
+
+
 def test_a_checkpoint_joins_back_to_its_source_without_adaptive_execution(spark, odd_dir):
     query = QUERIES["cleanse_labels"]
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
