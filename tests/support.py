@@ -3,6 +3,7 @@
 import importlib
 import importlib.util
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyrisk.plans.data_folder import TABLES
+from tallyrisk.plans.data_folder import TABLES, Table
 
 _SPARK_TYPE = {
     "VARCHAR": "string",
@@ -37,19 +38,19 @@ def definition_of(query: Callable) -> str | None:
     return getattr(importlib.import_module(module), query.__name__.upper(), None)
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+def connect(data_dir: str, tables: Sequence[Table] = TABLES) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
     database = duckdb.connect()
-    for table in TABLES:
+    for table in tables:
         path = table.path(data_dir)
         files = f"{path}/*.parquet" if Path(path).is_dir() else path
         database.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}')")
     return database
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, tables: Sequence[Table] = TABLES) -> None:
     """Same column names, types and rows, in any order."""
-    with connect(data_dir) as database:
+    with connect(data_dir, tables) as database:
         expected = database.sql(sql)
         assert result.dtypes == [(n, _SPARK_TYPE.get(str(t), t)) for n, t in zip(expected.columns, expected.types)]
         assert_same_rows(result.collect(), expected.fetchall())
@@ -105,6 +106,30 @@ def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[Non
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def records_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that an action reads from files and checkpoints, by Spark's task metrics."""
+    context = spark.sparkContext
+    group = uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
+def lose_executors(spark: SparkSession) -> None:
+    """Make Spark forget all shuffle output and cached blocks, as it does when executors are lost."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cache_id in list(context.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cache_id, True)
+
+
 def _arrow_table(schema: StructType, rows: Iterable[Sequence]) -> pa.Table:
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
