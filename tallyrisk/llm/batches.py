@@ -35,4 +35,5 @@ def cut_bytes(data: np.ndarray, borders: np.ndarray) -> pa.Array:
 
 def places_within(sizes: np.ndarray) -> np.ndarray:
     """0, 1, 2, ... for the members of each group in turn, given the sizes of the groups."""
-    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    starts = (sizes.cumsum() - sizes).repeat(sizes)
+    return np.arange(len(starts)) - starts

@@ -9,6 +9,7 @@ between them. Common-prefix lengths travel with the suffixes through the sweeps
 
 import numpy as np
 
+from tallyrisk.llm.batches import places_within
 from tallyrisk.llm.suffix_queue import Arrivals, RecentMinima, SuffixQueue, Workspace
 
 
@@ -32,22 +33,29 @@ def _sorted(symbols: np.ndarray, alphabet: int, space: Workspace) -> tuple[np.nd
 class _Level:
     """One text of the recursion. Its codes are twice the symbol, plus 1 where the suffix rises.
 
-    Suffixes sort by their first code, so the codes serve as priorities.
+    A suffix's priority is its code, then the length of the run of one symbol that it starts with. So the suffix
+    after a run can push the whole run at once, and repetitive text needs no more steps than any other.
     """
 
     def __init__(self, symbols: np.ndarray, alphabet: int, space: Workspace):
         self._codes, self._space = symbols, space
-        self._mark_rising()
-        self._sizes, self._upward_sizes = self._zeros(2 * alphabet), self._zeros(2 * alphabet)
-        valleys, found = self._zeros(len(symbols) // 2), 0
+        self._runs = self._mark_rising_and_measure_runs()
+        self._priorities, n_priorities = self._number_priorities(2 * alphabet)
+        self._sizes, self._upward_sizes = self._zeros(n_priorities), self._zeros(n_priorities)
+        # The length of the run that ends before each suffix, negative if it rises. The text's end precedes its start.
+        self._runs_before = self._zeros(len(symbols))
+        valleys, found, one = self._zeros(len(symbols) // 2), 0, symbols.dtype.type(1)
         for block in space.blocks(len(symbols)):
-            own = self._valleys_among(np.arange(block.start, block.stop))
+            places, codes = np.arange(block.start, block.stop), self._codes[block]
+            heads = places[codes != self._codes[places - 1]]
+            lengths, rises = self._runs[heads], self._codes[heads] & 1 == 1
+            self._runs_before[(heads + lengths) % len(symbols)] = np.where(rises, -lengths, lengths)
+            own = self._valleys_among(heads[rises])
             valleys[found : found + len(own)] = own
             found += len(own)
-            np.add.at(self._sizes, self._codes[block], symbols.dtype.type(1))
-            np.add.at(self._upward_sizes, self._codes[own], symbols.dtype.type(1))
+            np.add.at(self._sizes, self._priorities[block], one)
+            np.add.at(self._upward_sizes, self._priorities[np.append(own, places[codes & 1 == 0])], one)
         self._valleys = valleys[:found]
-        self._upward_sizes[::2] = self._sizes[::2]
 
     def sorted_valleys(self) -> tuple[np.ndarray, np.ndarray]:
         """The valleys in order, with their common prefixes."""
@@ -75,43 +83,51 @@ class _Level:
         return self._reversed(downward, with_prefixes)
 
     def _sweep(self, seeds: np.ndarray, seed_prefixes: np.ndarray | None, downward: bool) -> SuffixQueue:
-        """Pop suffixes in order, and push the one before each in the text if this sweep sorts its kind."""
-        codes, with_prefixes, top = self._codes, seed_prefixes is not None, len(self._sizes) - 1
+        """Pop suffixes in order, and push the run before each in the text if this sweep sorts its kind."""
+
+        def arriving(suffixes: np.ndarray) -> Arrivals:
+            priorities = self._priorities.take(suffixes)
+            return Arrivals(len(self._sizes) - 1 - priorities if downward else priorities)
+
+        with_prefixes = seed_prefixes is not None
         queue = SuffixQueue(self._sizes[::-1] if downward else self._upward_sizes, self._space)
         for block in self._space.blocks(len(seeds)):
-            own = codes[seeds[block]]
-            given = ((own & 1) != downward).nonzero()[0]
-            arrivals = Arrivals(top - own[given] if downward else own[given])
-            places = block.start + given[arrivals.order]
+            places = block.start + (self._codes.take(seeds[block]) & 1 != downward).nonzero()[0]
+            arrivals = arriving(seeds[places])
+            places = places[arrivals.order]
             queue.push(arrivals, seeds[places], seed_prefixes[places] if with_prefixes else None)
 
-        minima, last_inducers = RecentMinima(codes.dtype), self._zeros(len(self._sizes))
+        minima, last_inducers = RecentMinima(self._codes.dtype), self._zeros(len(self._sizes))
         for popped in queue.drain():
-            earlier = queue.suffixes[popped].astype(np.int64) - 1
-            earlier[earlier < 0] = len(codes) - 1
-            own = codes[earlier]
-            inducing = ((own & 1) == downward).nonzero()[0]
-            arrivals = Arrivals(top - own[inducing] if downward else own[inducing])
-            inducing, prefixes = inducing[arrivals.order], None
+            suffixes = queue.suffixes[popped]
+            runs = self._runs_before.take(suffixes)
+            inducing = (runs < 0 if downward else runs > 0).nonzero()[0]
+            runs = np.abs(runs[inducing], dtype=np.int64)
+            inducing, steps = inducing.repeat(runs), places_within(runs) + 1
+            earlier = suffixes[inducing] - steps
+            earlier[earlier < 0] = len(self._codes) - 1
+            arrivals, prefixes = arriving(earlier), None
             if with_prefixes:
                 self._compare_across_priorities(queue, popped)
                 minima.extend(popped, queue.prefixes[popped])
-                # Neighbours of one priority share a symbol, and then what the suffixes that pushed them share.
-                inducers = popped.start + inducing
+                # Neighbours of one priority share their run, and then what the suffixes that pushed them share.
+                inducers = popped.start + inducing[arrivals.order]
                 previous = np.concatenate([inducers[:1], inducers[:-1]])
                 previous[arrivals.starts] = last_inducers[arrivals.priorities]
                 last_inducers[arrivals.priorities] = inducers[arrivals.starts + arrivals.sizes - 1]
-                prefixes = 1 + minima.between(np.minimum(previous + 1, inducers), inducers)
-            queue.push(arrivals, earlier[inducing], prefixes)
+                prefixes = steps[arrivals.order] + minima.between(np.minimum(previous + 1, inducers), inducers)
+            queue.push(arrivals, earlier[arrivals.order], prefixes)
         return queue
 
     def _compare_across_priorities(self, queue: SuffixQueue, popped: slice) -> None:
-        """Give the first suffix of each priority its common prefix, which is at most a run of one symbol."""
+        """Give the first suffix of each priority its common prefix, which is at most the shorter run."""
         start = max(popped.start - 1, 0)
-        suffixes = queue.suffixes[start : popped.stop]
-        codes = self._codes[suffixes]
-        lasts = (codes[:-1] != codes[1:]).nonzero()[0]
-        queue.prefixes[start + 1 + lasts] = self._common_prefixes(suffixes[lasts], suffixes[lasts + 1])
+        suffixes = queue.suffixes[start : popped.stop].astype(np.int64)
+        priorities = self._priorities[suffixes]
+        lasts = (priorities[:-1] != priorities[1:]).nonzero()[0]
+        left, right = suffixes[lasts], suffixes[lasts + 1]
+        same_symbol = (self._codes[left] ^ self._codes[right]) < 2
+        queue.prefixes[start + 1 + lasts] = np.minimum(self._runs[left], self._runs[right]) * same_symbol
 
     def _reversed(self, queue: SuffixQueue, with_prefixes: bool) -> tuple[np.ndarray, np.ndarray | None]:
         """A drained queue read backwards. Each common prefix passes to the other suffix of its pair."""
@@ -157,18 +173,35 @@ class _Level:
                 undecided = undecided[lengths[undecided] < enough[undecided]]
         return lengths
 
-    def _mark_rising(self) -> None:
+    def _mark_rising_and_measure_runs(self) -> np.ndarray:
         """Turn symbols into codes, from the end. A run of one symbol rises if the symbol after it is larger."""
-        codes = self._codes
-        codes[-1] = 1
+        codes, runs = self._codes, self._zeros(len(self._codes))
+        codes[-1] = runs[-1] = 1
         for block in reversed(self._space.blocks(len(codes) - 1)):
-            following = codes[block.stop]
+            following, size = codes[block.stop], block.stop - block.start
             steps = np.append(np.diff(codes[block], append=following >> 1), 1 if following & 1 else -1)
-            changes = steps.nonzero()[0]
-            codes[block] = 2 * codes[block] + (steps[changes] > 0).repeat(np.diff(changes, prepend=-1))[:-1]
+            run_ends = steps.nonzero()[0]
+            lengths = np.diff(run_ends, prepend=-1)
+            codes[block] = 2 * codes[block] + (steps[run_ends] > 0).repeat(lengths)[:size]
+            run_ends[-1] += runs[block.stop] - 1
+            runs[block] = run_ends.repeat(lengths)[:size] + 1 - np.arange(size)
+        return runs
+
+    def _number_priorities(self, n_codes: int) -> tuple[np.ndarray, int]:
+        """Within a code, a longer run comes later if it falls and earlier if it rises."""
+        borders, priorities = self._zeros(n_codes + 1), self._zeros(len(self._codes))
+        longest = self._zeros(n_codes)
+        for block in self._space.blocks(len(priorities)):
+            np.maximum.at(longest, self._codes[block], self._runs[block])
+        np.cumsum(longest, out=borders[1:], dtype=borders.dtype)
+        for block in self._space.blocks(len(priorities)):
+            codes, runs = self._codes[block], self._runs[block]
+            rises = codes & 1
+            priorities[block] = borders.take(codes + rises) + np.where(rises, -runs, runs - 1)
+        return priorities, int(borders[-1])
 
     def _valleys_among(self, suffixes: np.ndarray) -> np.ndarray:
-        return suffixes[self._codes[suffixes] & 1 > self._codes[suffixes - 1] & 1]
+        return suffixes[self._codes.take(suffixes) & 1 > self._codes.take(suffixes - 1) & 1]
 
     def _zeros(self, size: int) -> np.ndarray:
         return self._space.zeros(size, self._codes.dtype)

@@ -7,8 +7,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tallyrisk.llm.batches import places_within
-
 
 @dataclass(frozen=True)
 class Workspace:
@@ -19,7 +17,7 @@ class Workspace:
     """
 
     folder: str | None = None
-    block: int = 2**16
+    block: int = 2**14
 
     def zeros(self, size: int, dtype: type) -> np.ndarray:
         """A new array."""
@@ -64,7 +62,7 @@ class SuffixQueue:
 
     def push(self, arrivals: Arrivals, suffixes: np.ndarray, prefixes: np.ndarray | None) -> None:
         """Add tuples, which stand in the ``order`` of their arrivals."""
-        slots = self._tails[arrivals.priorities].repeat(arrivals.sizes) + places_within(arrivals.sizes)
+        slots = (self._tails[arrivals.priorities] - arrivals.starts).repeat(arrivals.sizes) + np.arange(len(suffixes))
         self._tails[arrivals.priorities] += arrivals.sizes
         self.suffixes[slots] = suffixes
         if prefixes is not None:
