@@ -3,14 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrisk.llm.expressions import let, sorted_contains, text_of
+from tallyrisk.llm.expressions import WHITE_SPACE, let, sorted_contains, text_of
 from tallyrisk.llm.frames import with_costly, with_lookup
 from tallyrisk.operators.rows import unused_name
 from tallyrisk.operators.skew import join_lookup
 from tallyrisk.runtime import materialized
 
-_LINE_PADDING = " \t\x0b\x0c\r"
-
 
 def url_host(url: Column) -> Column:
     """A URL's host in lower case, to serve as the site of a web page; null if it has none."""
@@ -71,5 +69,5 @@ def remove_boilerplate(
 
 
 def _line_hash(line: Column) -> Column:
-    content = F.btrim(line, F.lit(_LINE_PADDING))
+    content = F.btrim(line, F.lit(WHITE_SPACE))
     return let(content, lambda trimmed: F.when(trimmed != "", F.xxhash64(trimmed)))

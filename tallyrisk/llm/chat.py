@@ -12,7 +12,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrisk.llm.expressions import let, text_of
+from tallyrisk.llm.expressions import let, literal, text_of
 from tallyrisk.llm.frames import with_lookup
 
 START = "start"
@@ -63,13 +63,13 @@ class ChatTemplate:
 
     def escaped(self, text: Column) -> Column:
         """``text`` with every control string broken up."""
-        breaks = (f"{_literal(c[0])}(?={_literal(c[1:])}|{_literal(self.escape)})" for c in self._controls)
+        breaks = (f"{literal(c[0])}(?={literal(c[1:])}|{literal(self.escape)})" for c in self._controls)
         return F.regexp_replace(text, "|".join(breaks), f"$0\\{self.escape}")
 
     def unescaped(self, text: Column) -> Column:
         """The reverse of ``escaped``."""
-        openers = _literal("".join(control[0] for control in self._controls))
-        return F.regexp_replace(text, f"([{openers}]){_literal(self.escape)}", "$1")
+        openers = literal("".join(control[0] for control in self._controls))
+        return F.regexp_replace(text, f"([{openers}]){literal(self.escape)}", "$1")
 
     def segments(self, role: Column, text: Column) -> Column:
         """What one turn emits: an array of ``text`` and ``loss``."""
@@ -88,11 +88,11 @@ class ChatTemplate:
         def turn(piece: Column) -> Column:
             after_start = F.substr(piece, F.lit(len(self.turn_start) + 1))
             return let(
-                F.split(after_start, _literal(self.role_end), 2),
+                F.split(after_start, literal(self.role_end), 2),
                 lambda halves: F.struct(F.url_decode(halves[0]).alias("role"), self.unescaped(halves[1]).alias("text")),
             )
 
-        return F.transform(F.array_remove(F.split(formatted, _literal(self.turn_end + self.separator)), ""), turn)
+        return F.transform(F.array_remove(F.split(formatted, literal(self.turn_end + self.separator)), ""), turn)
 
     def learned_text(self, segments: Column) -> Column:
         """All text under the loss mask, unescaped, with nothing between."""
@@ -183,8 +183,3 @@ def _map(entries: Mapping) -> Column:
 def _key() -> Column:
     """``conv_id`` in a form that joins even where it is null."""
     return F.to_json(F.array("conv_id"))
-
-
-def _literal(text: str) -> str:
-    """A Java pattern that matches exactly ``text``, also inside a character class."""
-    return "".join(f"\\x{{{ord(character):x}}}" for character in text)

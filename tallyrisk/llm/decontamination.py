@@ -14,6 +14,7 @@ from tallyrisk.llm.expressions import (
     covered_length,
     gaps_between,
     let,
+    literal,
     merged_spans,
     no_spans,
     span,
@@ -27,8 +28,9 @@ from tallyrisk.operators.skew import broadcast_pieces
 from tallyrisk.runtime import materialized
 
 # All of ASCII but its letters and digits separates words.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATORS}]+"
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+_BETWEEN_WORDS = f"[{literal(_SEPARATORS)}]*"
+_WORD = f"[^{literal(_SEPARATORS)}]+"
 
 
 @dataclass(frozen=True)
@@ -97,8 +99,8 @@ def remove_benchmark_passages(documents: DataFrame, benchmark: Benchmark, text:
         )
         return F.transform(F.flatten(places), lambda place: words[place])
 
-    opening = F.regexp_extract(text, f"\\A[{_SEPARATORS}]*", 0)
-    rest = let(words_of(F.col(text), f"{_WORD}[{_SEPARATORS}]*"), unhit)
+    opening = F.regexp_extract(text, f"\\A{_BETWEEN_WORDS}", 0)
+    rest = let(F.regexp_extract_all(text, F.lit(_WORD + _BETWEEN_WORDS), 0), unhit)
     cleaned = F.when(F.col(hits).isNull(), F.col(text)).otherwise(F.concat_ws("", opening, rest))
     return _with_hits(documents, hits, benchmark, text).withColumn(text, cleaned).drop(hits)
 
@@ -138,8 +140,8 @@ def _matches(texts: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def _normalised(text: Column) -> Column:
-    return words_of(ascii_lower(text), _WORD)
+    return words_of(ascii_lower(text), _SEPARATORS)
 
 
 def _word_count(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(_WORD)).cast("long")
+    return F.size(words_of(text, _SEPARATORS)).cast("long")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyrisk.functions.numbers import shifted_left
 
-WORD = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = " \t\n\v\f\r"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -32,9 +32,18 @@ def ascii_lower(text: Column) -> Column:
     return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
 
 
-def words_of(text: Column, pattern: str = WORD) -> Column:
-    """All matches of ``pattern``, in order."""
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
+def literal(text: str) -> str:
+    """A Java pattern that matches exactly ``text``, also inside a character class."""
+    return "".join(f"\\x{{{ord(character):x}}}" for character in text)
+
+
+def words_of(text: Column, separators: str = WHITE_SPACE) -> Column:
+    """The runs of characters that are neither spaces nor ``separators``.
+
+    Splitting at one plain character is several times faster than matching each word with a pattern.
+    """
+    spaced = F.regexp_replace(text, f"[{literal(separators.replace(' ', ''))}]+", " ")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def shingles(words: Column, width: int) -> Column:

@@ -1,15 +1,13 @@
 """The likelihood ratio of two bag-of-n-grams models: one of target text, one of the raw corpus."""
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrisk.llm.expressions import let, text_of, words_of
-
-# Runs of ASCII punctuation are tokens of their own, and case is kept, since both tell prose from junk.
-TOKEN = r"[^\x00-/:-@\[-`{-\x7F]+|[!-/:-@\[-`{-~]+"
+from tallyrisk.llm.expressions import let, literal, text_of, words_of
 
 
 @dataclass(frozen=True, eq=False)
@@ -38,34 +36,37 @@ class NgramRatio:
         """A struct of a whole text's ``n_grams`` and ``log_ratio``, the sum over them. It needs no join."""
         # Spark folds this to one array constant. A literal list would be sent element by element.
         table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
-        return let(
-            ngram_buckets(text, len(self.log_ratios)),
-            lambda found: F.struct(
-                F.size(found).cast("long").alias("n_grams"),
-                F.aggregate(found, F.lit(0.0), lambda total, bucket: total + table[bucket]).alias("log_ratio"),
-            ),
-        )
 
+        def weighed(hashes: Column) -> Column:
+            def weight(token: Column, place: Column) -> Column:
+                unigram, bigram = _buckets(F.get(hashes, place - 1), token, len(self.log_ratios))
+                return table[unigram] + F.coalesce(table[bigram], F.lit(0.0))
+
+            total = F.aggregate(F.transform(hashes, weight), F.lit(0.0), lambda so_far, more: so_far + more)
+            n_grams = F.greatest(2 * F.size(hashes).cast("long") - 1, F.lit(0))
+            return F.struct(n_grams.alias("n_grams"), total.alias("log_ratio"))
+
+        return let(F.transform(_tokens(text), lambda token: F.xxhash64(token)), weighed)
 
-def ngram_buckets(text: Column, buckets: int) -> Column:
-    """The bucket of every token, then of every two neighbouring tokens."""
 
-    def bucket(*tokens: Column) -> Column:
-        return F.pmod(F.hash(*tokens), F.lit(buckets))
+def _tokens(text: Column) -> Column:
+    """Runs of ASCII punctuation are tokens of their own, and case is kept, since both tell prose from junk."""
+    return words_of(F.regexp_replace(text, f"[{literal(string.punctuation)}]+", " $0 "))
 
-    def of_tokens(tokens: Column) -> Column:
-        later = F.slice(tokens, 2, F.size(tokens))
-        return F.concat(
-            F.transform(tokens, lambda token: bucket(token)),
-            F.transform(later, lambda token, place: bucket(tokens[place], token)),
-        )
 
-    return let(words_of(text, TOKEN), of_tokens)
+def _buckets(previous: Column, token: Column, buckets: int) -> list[Column]:
+    """From the hashes of two tokens, the buckets of the second and of the pair. That is null without a first."""
+    pair = F.shiftrightunsigned(previous, 20).bitwiseXOR(token)
+    return [F.pmod(value, F.lit(buckets)).cast("int") for value in (token, pair)]
 
 
 def _bucket_counts(rows: DataFrame, text: str, buckets: int) -> np.ndarray:
-    found = rows.select(F.explode(ngram_buckets(text_of(text), buckets)).alias("bucket"))
+    # These steps compile to one loop. The outer generator keeps Spark from splitting every text twice.
+    split = rows.select(_tokens(text_of(text)).alias("tokens"))
+    tokens = split.select("tokens", F.posexplode_outer("tokens").alias("place", "token")).where("token IS NOT NULL")
+    previous = F.when(F.col("place") > 0, F.xxhash64(F.get("tokens", F.col("place") - 1)))
+    found = tokens.select(F.explode(F.array(*_buckets(previous, F.xxhash64("token"), buckets))).alias("bucket"))
     counts = np.zeros(buckets)
-    for bucket, count in found.groupBy("bucket").count().collect():
+    for bucket, count in found.dropna().groupBy("bucket").count().collect():
         counts[bucket] = count
     return counts

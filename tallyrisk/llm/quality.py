@@ -3,12 +3,14 @@
 Every document is judged by a column expression, so judging needs no shuffle and no Python worker.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrisk.llm.expressions import WORD, let, shingles, text_of, words_of
+from tallyrisk.llm.expressions import WHITE_SPACE, let, text_of, words_of
 from tallyrisk.llm.frames import with_costly, with_fields
 from tallyrisk.llm.ngram_model import NgramRatio
 from tallyrisk.operators.rows import unused_name
@@ -61,7 +63,7 @@ def text_statistics(text: Column) -> Column:
     """
 
     def counts(words: Column) -> Column:
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+        lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
         fields = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
@@ -75,20 +77,36 @@ def text_statistics(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows together, so that each is compared with its two neighbours only."""
+    """Windows are matched by a hash first, packed into one number with their start, and then by their words."""
 
-    def count(ordered: Column) -> Column:
-        def has_twin(window: Column, rank: Column) -> Column:
-            return window["words"].isin(F.get(ordered, rank - 1)["words"], F.get(ordered, rank + 1)["words"])
+    def packed_windows(hashes: Column) -> Column:
+        def packed(first: Column, start: Column) -> Column:
+            later = (F.shiftleft(hashes[start + step], step) for step in range(1, REPEAT_WINDOW))
+            return F.shiftleft(reduce(lambda mixed, more: mixed.bitwiseXOR(more), later, first), 32).bitwiseOR(start)
 
-        starts = F.filter(ordered, has_twin)["start"]
-        covered = F.transform(starts, lambda start: F.array(*(start + step for step in range(REPEAT_WINDOW))))
-        return F.size(F.array_distinct(F.flatten(covered)))
+        return F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - REPEAT_WINDOW + 1, F.lit(0))), packed)
 
-    windows = F.transform(
-        shingles(words, REPEAT_WINDOW), lambda window, start: F.struct(window.alias("words"), start.alias("start"))
-    )
-    return let(F.sort_array(windows), count)
+    def spelt_out(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.array_join(F.slice(words, start + 1, REPEAT_WINDOW), " ").alias("words"), start.alias("start"))
+
+    hashed = let(F.transform(words, lambda word: F.xxhash64(word)), packed_windows)
+    suspects = F.transform(_with_twins(hashed, lambda packed: F.shiftright(packed, 32)), spelt_out)
+    starts = _with_twins(suspects, lambda window: window["words"])["start"]
+    covered = F.transform(starts, lambda start: F.array(*(start + step for step in range(REPEAT_WINDOW))))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key`` with another. It must lead their sort order, which makes those neighbours."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, rank: Column) -> Column:
+            return (key(item) == key(F.get(ordered, rank - 1))) | (key(item) == key(F.get(ordered, rank + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), among)
 
 
 def _verdict(text: Column, model: NgramRatio, rules: QualityRules) -> Column:
