@@ -136,7 +136,7 @@ def _matches(texts: DataFrame, windows: DataFrame) -> DataFrame:
     # Written as an equality, the check would become part of the join's key and be built for every place.
     is_verified = F.array_contains(F.array("window"), here)
     matched = opened.join(windows, (F.xxhash64(here) == F.col("window_hash")) & is_verified)
-    return matched.select("text_key", span(F.col("start"), F.col("start") + F.col("width")).alias("span"), "item_ids")
+    return matched.select("text_key", span(F.col("start"), F.col("start") + F.size("window")).alias("span"), "item_ids")
 
 
 def _normalised(text: Column) -> Column:
