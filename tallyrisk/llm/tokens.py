@@ -8,6 +8,7 @@ kept. Tasks look pre-tokens up in that table, and run the merges only on the res
 import json
 import os
 import re
+import string
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,7 +26,10 @@ from tallyrisk.llm.expressions import text_of
 ID_BYTES = 4
 
 _REMEMBERED_WORDS = 400_000
-_BYTE_LEVEL_SPACE = "\N{LATIN CAPITAL LETTER G WITH DOT ABOVE}"
+# These are letters in every version of Unicode, so a run of them is one pre-token.
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x220))))
+_LATIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
+_IS_ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # Every character that any version of Unicode calls white space.
 _WHITE_SPACE = [chr(code) for code in range(0x3001) if chr(code).isspace()]
 _WHITE_SPACE += ["\N{MONGOLIAN VOWEL SEPARATOR}", "\N{ZERO WIDTH SPACE}"]
@@ -84,12 +88,15 @@ class Encoder:
         self._special_ids = {token.content: id_ for id_, token in tokenizer.get_added_tokens_decoder().items()}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._around_specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        marks = set(string.punctuation) - set("".join(self._special_ids))
+        self._is_mark = np.isin(np.arange(256), list(map(ord, marks)))
+        self._byte_level = {ord(letter): self._pre_tokenize(letter)[0][0] for letter in f" {_LATIN_LETTERS}"}
         self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as little-endian unsigned 32-bit numbers in one binary value."""
         data, text_borders = flat_bytes(texts)
-        word_borders = _word_borders(data, text_borders)
+        word_borders = self._word_borders(data, text_borders)
         words = cut_bytes(data, word_borders).dictionary_encode()
         known = self._remembered.get
         distinct = [known(word) or self._encode_word(word) for word in words.dictionary.to_numpy(zero_copy_only=False)]
@@ -113,18 +120,18 @@ class Encoder:
         return encoded
 
     def _pre_tokens(self, part: str) -> list[str]:
-        if part.isascii() and part.removeprefix(" ").isalpha():
-            return [part.replace(" ", _BYTE_LEVEL_SPACE)]
+        if _LATIN_WORD.fullmatch(part):
+            return [part.translate(self._byte_level)]
         return [pre_token for pre_token, _ in self._pre_tokenize(part)]
 
-
-def _word_borders(data: np.ndarray, text_borders: np.ndarray) -> np.ndarray:
-    """Places that no pre-token crosses: the ends of texts, and each space after something other than white space."""
-    is_border = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data == ord(" "))
-    is_border[spaces] = ~_MAY_END_WHITE_SPACE[data[spaces - 1]]
-    is_border[text_borders] = True
-    return np.flatnonzero(is_border)
+    def _word_borders(self, data: np.ndarray, text_borders: np.ndarray) -> np.ndarray:
+        """Places that no pre-token crosses: before a space after other than white space, or a mark after a letter."""
+        is_border = np.zeros(len(data) + 1, bool)
+        spaces, marks = np.flatnonzero(data == ord(" ")), np.flatnonzero(self._is_mark[data])
+        is_border[spaces] = ~_MAY_END_WHITE_SPACE[data[spaces - 1]]
+        is_border[marks] = _IS_ASCII_LETTER[data[marks - 1]]
+        is_border[text_borders] = True
+        return np.flatnonzero(is_border)
 
 
 def _require_byte_level_bpe(definition: dict) -> None:
