@@ -100,7 +100,7 @@ class ChatTemplate:
         return F.concat_ws("", F.transform(learned, lambda segment: self.unescaped(segment["text"])))
 
     def run(self, roles: Column, state: Column) -> Column:
-        """Feed roles to the machine. Gives its last ``state``, null if it refused a turn, and the turns ``accepted``."""
+        """The machine's last ``state`` after these roles, null if it refused one, and the turns ``accepted``."""
         table = _map({source: _map(targets) for source, targets in self.transitions.items()})
 
         def step(so_far: Column, role: Column) -> Column:
@@ -130,9 +130,8 @@ def format_conversations(
     """
     number = F.col("turn").cast("long")
     part = F.coalesce(F.floor(number / turns_per_part), F.lit(_LAST_PART))
-    rows = turns.select(
-        "conv_id", part.alias("part"), number.alias("turn"), text_of("role").alias("role"), text_of("text").alias("text")
-    )
+    said = (text_of(name).alias(name) for name in ("role", "text"))
+    rows = turns.select("conv_id", part.alias("part"), number.alias("turn"), *said)
     parts = with_lookup(_parts(rows, "role", "text"), "whole", _key(), _runs_across_parts(rows, template))
     emitted = F.transform("turns", lambda turn: template.segments(turn["role"], turn["text"]))
     formatted = parts.select(

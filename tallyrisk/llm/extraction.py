@@ -4,7 +4,8 @@ After Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011)
 characters per tag, lowered by its share of links. The element whose children's densities have the largest sum
 is the core of the article, and the lowest density on the path from there to the body is the threshold for
 everything else. Density cannot tell a reader's comment or a wordy notice from an article, so whatever the page
-itself marks as such furniture counts as link text, and is never selected.
+itself marks as such furniture counts as link text, and is never selected. Likewise, where the page marks a
+titled article, the core is sought inside it.
 """
 
 import math
@@ -29,7 +30,8 @@ _FURNITURE_NAMES = frozenset(
     "subscribe toolbar topbar widget".split()
 )
 _ARTICLE_NAMES = frozenset("article content entry post story".split())
-_LANDMARKS = frozenset("article h1 main".split())
+_MARKS = frozenset({"article", "main"})
+_LANDMARKS = _MARKS | {"h1"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -93,7 +95,9 @@ class _Page:
         for element in content[1:]:
             self._density_sum[element.parent.place] += self._density[element.place]
 
-        candidates = (element for element in content if element.tag in CONTAINERS)
+        titled = (element for element in content if element.tag in _MARKS and self._has_title(element))
+        scope = next(titled, elements[0])
+        candidates = (element for element in content if element.tag in CONTAINERS and self._holds(scope, element))
         self._path = [max(candidates, key=lambda element: (self._density_sum[element.place], element.place))]
         while self._path[-1].parent:
             self._path.append(self._path[-1].parent)
@@ -101,7 +105,7 @@ class _Page:
 
     def article_parts(self) -> list[Element]:
         """The marked article around the core or, on a page without one, the core and what continues it."""
-        if marked := next((element for element in self._path if element.tag in ("article", "main")), None):
+        if marked := next((element for element in self._path if element.tag in _MARKS), None):
             return [marked]
         parts = [self._path[0]]
         for inner, outer in pairwise(self._path):
@@ -132,7 +136,7 @@ class _Page:
         page_chars = sum(own_chars)
         in_article = [False] * len(elements)
         for element in elements[1:]:
-            in_article[element.place] = element.tag in ("article", "main") or in_article[element.parent.place]
+            in_article[element.place] = element.tag in _MARKS or in_article[element.parent.place]
         for element in reversed(elements):
             counts = self._counts[element.place]
             counts.chars += own_chars[element.place]
@@ -153,19 +157,26 @@ class _Page:
 
     def _continues(self, sibling: Element, inner: Element) -> bool:
         """Whether an element beside the body path is the article's title, or more of its text."""
-        if sibling.place < inner.place and "h1" in self._counts[sibling.place].landmarks:
-            return "h1" not in self._counts[inner.place].landmarks
         is_alike = (sibling.tag, sibling.names) == (inner.tag, inner.names) and (inner.names or inner.tag == "section")
+        is_dense = self._density[sibling.place] >= self._threshold
+        if self._has_title(inner):
+            return bool(is_alike and is_dense and sibling.place > inner.place)
+        is_title = sibling.place < inner.place and self._has_title(sibling)
         is_loose_text = sibling.tag in PARAGRAPHS - {"tr"} and inner.parent.tag != "body"
         is_rival = 2 * self._density_sum[sibling.place] >= self._density_sum[self._path[0].place]
-        is_dense = self._density[sibling.place] >= self._threshold
-        return bool(is_alike or is_loose_text or (is_dense and is_rival))
+        return bool(is_title or is_alike or is_loose_text or (is_dense and is_rival))
+
+    def _has_title(self, element: Element) -> bool:
+        return "h1" in self._counts[element.place].landmarks
+
+    def _holds(self, outer: Element, inner: Element) -> bool:
+        return outer.place <= inner.place <= outer.place + self._counts[outer.place].tags
 
     def _is_link_list(self, element: Element) -> bool:
         counts = self._counts[element.place]
         if counts.link_tags < 2 or element.tag not in BLOCKS or element.tag == "p" or element.tag in HEADINGS:
             return False
-        if element.place <= self._path[0].place <= element.place + counts.tags:
+        if self._holds(element, self._path[0]):
             return counts.link_chars == counts.chars
         is_sparse = self._density[element.place] < self._threshold
         return "h1" not in counts.landmarks and is_sparse and 2 * counts.link_chars > counts.chars
@@ -176,10 +187,12 @@ def _is_furniture(element: Element, in_article: bool, counts: Counts, page_chars
         return True
     if element.tag == "h1" or not (element.names or element.tag in ("form", "header")):
         return False
+    # In highlighted source code, a class such as "comment" names a part of the text.
+    if element.parent.tag in ("code", "pre"):
+        return False
     words = {word.lower() for word in _NAME_WORD.findall(element.names)}
     is_page_header = (element.tag == "header" or "header" in words) and not (in_article or words & _ARTICLE_NAMES)
     # A form or a class such as "has-sidebar" may also wrap the whole page.
-    holds_article = "main" in counts.landmarks or (
-        "h1" in counts.landmarks and ("article" in counts.landmarks or 2 * (counts.chars - counts.link_chars) > page_chars)
-    )
+    holds_body = "article" in counts.landmarks or 2 * (counts.chars - counts.link_chars) > page_chars
+    holds_article = "main" in counts.landmarks or ("h1" in counts.landmarks and holds_body)
     return bool(is_page_header or element.tag == "form" or words & _FURNITURE_NAMES) and not holds_article

@@ -88,7 +88,8 @@ def _repeated_words(words: Column) -> Column:
 
     def spelt_out(packed: Column) -> Column:
         start = packed.bitwiseAND(2**32 - 1).cast("int")
-        return F.struct(F.array_join(F.slice(words, start + 1, REPEAT_WINDOW), " ").alias("words"), start.alias("start"))
+        window = F.array_join(F.slice(words, start + 1, REPEAT_WINDOW), " ")
+        return F.struct(window.alias("words"), start.alias("start"))
 
     hashed = let(F.transform(words, lambda word: F.xxhash64(word)), packed_windows)
     suspects = F.transform(_with_twins(hashed, lambda packed: F.shiftright(packed, 32)), spelt_out)

@@ -5,8 +5,16 @@ from pyspark.sql import functions as F
 
 from tallyrisk.llm.boilerplate import remove_boilerplate
 from tallyrisk.llm.chat import ChatTemplate, format_conversations
-from tallyrisk.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, PAGES, SEQUENCE_TOKENS, TOKENIZER_FILE
-from tallyrisk.llm.corpus import training_pieces, trust_model
+from tallyrisk.llm.corpus import (
+    BENCHMARK,
+    DOCUMENTS,
+    LABELS,
+    PAGES,
+    SEQUENCE_TOKENS,
+    TOKENIZER_FILE,
+    training_pieces,
+    trust_model,
+)
 from tallyrisk.llm.decontamination import Benchmark, find_contamination
 from tallyrisk.llm.extraction import extract_main_text
 from tallyrisk.llm.packing import pack_pieces

@@ -100,7 +100,8 @@ def _repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
 def _candidate_excerpts(texts: DataFrame, window: int, choices: int) -> DataFrame:
     """The bytes of each stretch whose anchor is seen more than once, a row for each row of ``texts`` with it."""
     anchored = materialized(texts.select("text_key", F.inline(stretches(F.col("data"), window, choices))))
-    wanted = _with_recurring_anchor(anchored).groupBy("text_key").agg(F.collect_set(F.struct("anchor", "start", "size")))
+    recurring = _with_recurring_anchor(anchored)
+    wanted = recurring.groupBy("text_key").agg(F.collect_set(F.struct("anchor", "start", "size")))
     placed = with_lookup(texts, "wanted", F.col("text_key"), wanted).select("text_key", "data", F.inline("wanted"))
     return _occurrences(placed, F.col("start"), F.substring("data", F.col("start") + 1, F.col("size")))
 

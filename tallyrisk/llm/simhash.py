@@ -81,7 +81,7 @@ def drop_near_duplicates(
 
 
 def _fingerprints(documents: DataFrame, simhash: SimHash, id_: str, text: str) -> DataFrame:
-    rows = documents.select(F.col(id_).alias("doc_id"), _row_key(id_, text).alias("row_key"), text_of(text).alias("text"))
+    rows = documents.select(id_, _row_key(id_, text), text_of(text)).toDF("doc_id", "row_key", "text")
     hashed = with_costly(rows, "hashes", simhash.shingle_hashes(F.col("text")))
     fingerprint = F.arrow_udf(_majority_bits, "long")("hashes")
     return materialized(hashed.select("doc_id", "row_key", fingerprint.alias("fingerprint")))

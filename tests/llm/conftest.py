@@ -19,7 +19,7 @@ def library_ids(vocabulary):
 
 @pytest.fixture(scope="session")
 def awkward_corpus(tmp_path_factory) -> str:
-    """Nulls in every column, repeated rows and repeated ids."""
+    """Made-up tables with nulls in every column, repeated rows and repeated ids."""
     documents = [document(doc_id, text) for doc_id, text in enumerate(AWKWARD_TEXTS)]
     documents += [document(100 + seed, f"{prose(60, seed)}\n  Sign up today\r\n") for seed in range(10, 16)]
     documents += [documents[10], document(10, prose(70, 3), None), document(None, prose(70, 4)), (None,) * 5]

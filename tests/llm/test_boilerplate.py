@@ -1,4 +1,4 @@
-"""Lines are judged by their share of their own site's pages."""
+"""Lines are judged by their share of their own site's pages. All pages and addresses here are made up."""
 
 import pytest
 from pyspark.sql import functions as F

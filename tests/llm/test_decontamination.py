@@ -29,7 +29,8 @@ def test_hits_equal_a_plain_search(spark, items, plan):
     texts += ["école ÉCOLE", f"{question(0, 14)} gap {question(6, 20)}", " ".join([question(0, 20)] * 2000)]
     with settings(spark, plan):
         rows = find_contamination(with_clashing_columns(texts_frame(spark, texts)), items).sort("doc_id").collect()
-    assert [(row.n_words, row.hit_spans, row.item_ids) for row in rows] == [plain.benchmark_hits(t, ITEMS) for t in texts]
+    expected = [plain.benchmark_hits(text, ITEMS) for text in texts]
+    assert [(row.n_words, row.hit_spans, row.item_ids) for row in rows] == expected
     assert all(row.n_hit == sum(end - start for start, end in row.hit_spans) for row in rows)
     assert_clashing_columns_survive(rows)
 
@@ -55,6 +56,7 @@ def test_a_hash_collision_is_not_a_hit(spark, items, monkeypatch):
 
 
 def test_removing_passages_leaves_the_rest_as_it_was(spark, items):
-    cleaned = {f" Before: {question(2, 17)}, after.\nQ8-q9 End!": " Before: after.\nEnd!", "q8 q9": "", "q9,  q8": "q9,  q8"}
+    cleaned = {f" Before: {question(2, 17)}, after.\nQ8-q9 End!": " Before: after.\nEnd!"}
+    cleaned |= {"q8 q9": "", "q9,  q8": "q9,  q8"}
     result = remove_benchmark_passages(texts_frame(spark, [*cleaned, None]), items)
     assert [row.text for row in result.sort("doc_id").collect()] == [*cleaned.values(), None]

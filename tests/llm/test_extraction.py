@@ -21,6 +21,8 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{LINKS}<tr><td>Imprint</table>",
     "bare": STORY,
     "long comments": f'<div>{STORY}</div><div id="userComments">{f"<article><p>{OTHER}</article>" * 5}</div>',
+    "unmarked comments": f"<article>{STORY}</article><div>{f'<div>{OTHER}</div>' * 5}</div>",
+    "unmarked sidebar": f"<div><div>{STORY}</div><div><p>{B}<p>{C}</div><p>All rights reserved</div>",
     "furniture inside": f'<article>{STORY}<div class="ad">{OTHER}</div><form>Name <input></form>{LINKS}</article>',
     "wrapped in a form": f'<form><div class="has-sidebar"><div>{STORY}</div><aside>More</aside></div></form>',
     "sections": f"<article><header><h1>Title</h1></header><section><p>{A}<p>Yes.</section><section><p>{B}<p>{C}",
@@ -48,6 +50,7 @@ def test_the_article_and_nothing_else(layout):
         ("<p>un<b>bro</b>ken<br>line <a>with</a> <a>links</a></p>", "unbroken line with links"),
         ("</div></b>stray <![odd[ x ]]>ends</p>1 < 2 &amp", "stray ends\n\n1 < 2 &"),
         ('<p>cut off<a href="/x', "cut off"),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
         ("plain text", "plain text"),
         (f"<nav>{LINKS}</nav>", ""),
         (LINKS, ""),

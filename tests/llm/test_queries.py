@@ -8,7 +8,14 @@ import pytest
 import corpus_pipeline
 from tallyrisk.llm import corpus, queries
 from tallyrisk.runtime import materialized
-from tests.llm.samples import TABLES, assert_clashing_columns_survive, document, prose, with_clashing_columns, write_corpus
+from tests.llm.samples import (
+    TABLES,
+    assert_clashing_columns_survive,
+    document,
+    prose,
+    with_clashing_columns,
+    write_corpus,
+)
 from tests.support import assert_matches_sql, assert_same_rows, definition_of, lose_executors
 
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tallyrisk.llm.tokens import Encoder, Vocabulary, count_tokens
 from tests.llm.samples import AWKWARD_TEXTS, assert_clashing_columns_survive, texts_frame, with_clashing_columns
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\x85", "\xa0", "\u3000", "\x1c", "'s", "'", "the", "É", "р", "7", ",", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\x85\xa0\u3000\x1c'Éªр7,&|", "  ", "'s", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
