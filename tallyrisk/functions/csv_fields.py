@@ -15,17 +15,29 @@ MISSING_TOKENS = (
 
 # A field is quoted, with inner quotes doubled, or it does not start with a quote.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_FIELD_OF_RECORD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\n]*+)'
 
 
 def line_fault(line: Column, width: int) -> Column:
     """``too_many_fields`` or ``bad_quote``; null for a well-formed line of at most ``width`` fields."""
-    fault = F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), "too_many_fields").otherwise("bad_quote")
-    return F.when(~line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{width - 1}}}+\z"), fault)
+    return _fault(line, width, _FIELD)
+
+
+def record_fault(record: Column, width: int) -> Column:
+    """``line_fault`` for a record of several lines, whose line breaks must all be inside quotes."""
+    return _fault(record, width, _FIELD_OF_RECORD)
+
+
+def records_of(text: Column) -> Column:
+    """A whole file's text cut at the line ends outside quoted fields. A badly closed quote ends with its line."""
+    record = rf"\G\x{{feff}}?((?:{_FIELD_OF_RECORD},)*+{_FIELD_OF_RECORD}?+[^\n]*+)\n?"
+    return F.transform(F.regexp_extract_all(text, F.lit(record), 1), lambda found: F.regexp_replace(found, r"\r\z", ""))
 
 
 def raw_fields(line: Column) -> Column:
-    """The fields of a well-formed line, quotes still on."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    """The fields of a well-formed line or record, quotes still on."""
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
 def unquoted(field: Column) -> Column:
@@ -37,3 +49,8 @@ def unquoted(field: Column) -> Column:
 def null_if_missing(text: Column) -> Column:
     """Null for a missing-value token; any other text is unchanged."""
     return F.when(~text.isin(*MISSING_TOKENS), text)
+
+
+def _fault(text: Column, width: int, field: str) -> Column:
+    fault = F.when(text.rlike(rf"\A{field}(?:,{field})*+\z"), "too_many_fields").otherwise("bad_quote")
+    return F.when(~text.rlike(rf"\A{field}(?:,{field}){{0,{width - 1}}}+\z"), fault)

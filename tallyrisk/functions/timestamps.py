@@ -12,6 +12,10 @@ from tallyrisk.functions.numbers import whole_quotient
 MICROS_PER_HOUR = 3_600_000_000
 
 _ISO_TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?)?\z"
+_ANY_ISO_FORM = (
+    r"\A(?!0000)(\d{4})-?(\d\d)-?(\d\d)"
+    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d{1,6})\d*)?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+)
 
 
 def iso_timestamp(text: Column) -> Column:
@@ -19,6 +23,18 @@ def iso_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_ISO_TIMESTAMP), text.try_cast("timestamp_ntz"))
 
 
+def any_iso_timestamp(text: Column) -> Column:
+    """``iso_timestamp`` that also reads the compact form, times without seconds, and zones.
+
+    A time with ``Z`` or an offset is given in UTC, and digits beyond the microsecond are dropped.
+    """
+    spelt_out = F.regexp_replace(F.regexp_substr(text, F.lit(_ANY_ISO_FORM)), _ANY_ISO_FORM, "$1-$2-$3 $4:$5:$6.$7~$8")
+    filled = F.regexp_replace(spelt_out, r"(?<=[ :.])(?=[:.~])", "00")
+    instant = F.replace(F.regexp_replace(filled, r"~\z", "Z"), F.lit("~")).try_cast("timestamp")
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    return F.coalesce(iso_timestamp(text), in_utc)
+
+
 def epoch_micros(timestamp: Column) -> Column:
     """Microseconds since 1970-01-01 on the same wall clock."""
     return whole_quotient(timestamp - F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.expr("INTERVAL 1 MICROSECOND"))

@@ -1,7 +1,7 @@
 """Keeping stored tables current.
 
-The merge jobs create their store from ``ledger`` or ``labels`` on the first run. They never open a file that
-an earlier run applied, so they can be pointed at the same landing folder every day.
+The merge jobs create their store from ``ledger`` or ``labels`` on the first run. They open a file again only
+if its length or age has changed, so they can be pointed at the same landing folder every day.
 """
 
 from collections.abc import Callable
@@ -84,8 +84,8 @@ def _merge(
     if store.table.version() is None:
         store.create(read_first_load())
     if from_files:
-        lines = read_delivered_files(spark, store.journal.unapplied_paths(list_files(spark, deliveries)))
+        listing = store.journal.unopened(list_files(spark, deliveries))
+        store.merge(read_delivered_files(listing), listing)
     else:
-        lines = read_delivery_lines(spark, deliveries)
-    store.merge(lines, by_file_name=from_files)
+        store.merge(read_delivery_lines(spark, deliveries))
     return store.read()

@@ -11,7 +11,7 @@ from tallyrisk.functions.csv_fields import line_fault, null_if_missing, raw_fiel
 from tallyrisk.functions.numbers import zero_or_one
 from tallyrisk.functions.timestamps import iso_timestamp
 from tallyrisk.operators.rows import computed_once, union_all
-from tallyrisk.schemas import CUSTOMER, LABEL
+from tallyrisk.schemas import CUSTOMER, LABEL, LEDGER_FIELDS
 
 
 @dataclass(frozen=True)
@@ -55,10 +55,7 @@ class CsvFeed:
         return line_fault(F.col("csv_line"), len(self.columns))
 
 
-LEDGER_FEED = CsvFeed(
-    ("transaction_id", CUSTOMER, "txn_timestamp", "amount", "txn_type", "description"),
-    {"txn_timestamp": iso_timestamp, "amount": amount_value},
-)
+LEDGER_FEED = CsvFeed(LEDGER_FIELDS, {"txn_timestamp": iso_timestamp, "amount": amount_value})
 LABEL_FEED = CsvFeed((CUSTOMER, LABEL), {LABEL: zero_or_one})
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 CUSTOMER = "customer_id"
@@ -54,6 +55,9 @@ LEDGER = _schema(
     description=StringType(),
 )
 
+# The ledger's columns that its sender supplies.
+LEDGER_FIELDS = tuple(name for name in LEDGER.names if name != ROW_ORDER)
+
 LABELS = _schema(row_ord=LongType(), customer_id=StringType(), defaulted_within_90d=IntegerType())
 
 INGESTED_LEDGER = _schema(
@@ -68,6 +72,8 @@ INGESTED_LEDGER = _schema(
 
 INGESTED_LABELS = _schema(line_id=LongType(), customer_id=StringType(), defaulted_within_90d=IntegerType())
 
+FILE_LISTING = _schema(path=StringType(), file_name=StringType(), length=LongType(), modified_at=TimestampType())
+
 DELIVERY_LINES = _schema(line_id=LongType(), file_name=StringType(), csv_line=StringType())
 
 REQUESTS = _schema(

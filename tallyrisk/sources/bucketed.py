@@ -10,18 +10,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyrisk.sources.filesystem import child, create_marker, matching_paths, qualified
+from tallyrisk.sources.filesystem import child, matching_paths, qualified, write_file
 from tallyrisk.sources.writers import replacing
 
 _MARKER = "_buckets-"
 
 
-def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
-    """Write one file per bucket. The folder can still be read as plain Parquet."""
+def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Write one sorted file per bucket, and return the folder read as plain Parquet."""
     writer = replacing(rows.repartition(buckets, *keys), path).bucketBy(buckets, *keys).sortBy(*keys)
     with _table_name(rows.sparkSession) as name:
         writer.saveAsTable(name, format="parquet", path=qualified(rows.sparkSession, path))
-    create_marker(rows.sparkSession, child(path, f"{_MARKER}{buckets}"))
+    write_file(rows.sparkSession, child(path, f"{_MARKER}{buckets}"))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def with_known_buckets(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:

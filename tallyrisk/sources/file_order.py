@@ -4,32 +4,48 @@
 cuts files into splits and reads them in any order. Only the order inside one split is dependable.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrisk.operators.running import Running
 from tallyrisk.operators.skew import fits_broadcast
 from tallyrisk.runtime import checkpointed
 
-SPLIT_COLUMNS = ["_file_path", "_split_start"]
+FILE_PATH = "_file_path"
+SPLIT_COLUMNS = [FILE_PATH, "_split_start"]
 
 
 def with_split(scan: DataFrame) -> DataFrame:
     """Note the split that each record of a batch or streaming file scan came from."""
     return scan.withColumns(
-        {"_file_path": F.col("_metadata.file_path"), "_split_start": F.col("_metadata.file_block_start")}
+        {FILE_PATH: F.col("_metadata.file_path"), "_split_start": F.col("_metadata.file_block_start")}
     )
 
 
-def numbered(records: DataFrame, name: str) -> DataFrame:
+def numbered(records: DataFrame, name: str, per_file: bool = False, keep_path: bool = False) -> DataFrame:
     """Number the records of ``with_split`` from 1, by file path and then by place in the file.
 
+    ``per_file`` starts again at 1 in each file, and ``keep_path`` keeps the column ``FILE_PATH``.
+
     The records are checkpointed, because Spark may split the files differently in a second scan once
     executors have come or gone. The window then sees just one row per split.
     """
     placed = checkpointed(records.withColumn("_place", F.monotonically_increasing_id()))
     sizes = placed.groupBy(*SPLIT_COLUMNS).agg(F.count("*").alias("_records"), F.min("_place").alias("_first"))
-    splits = checkpointed(Running(sums={"_before": "_records"}).over_small_groups(sizes, [], SPLIT_COLUMNS))
+    series = [FILE_PATH] if per_file else []
+    splits = checkpointed(Running(sums={"_before": "_records"}).over_small_groups(sizes, series, SPLIT_COLUMNS))
     number = F.col("_before") + (F.col("_place") - F.col("_first")) + 1
     located = placed.join(F.broadcast(splits) if fits_broadcast(splits) else splits, SPLIT_COLUMNS)
-    return located.select(number.alias(name), *records.drop(*SPLIT_COLUMNS).columns)
+    kept = records.drop("_split_start") if keep_path else records.drop(*SPLIT_COLUMNS)
+    return located.select(number.alias(name), *kept.columns)
+
+
+def rejoined(pieces: DataFrame, record: Column, order: str, separator: str, *extra: Column) -> DataFrame:
+    """Join each ``value`` to the others of its ``record``, which is the ``order`` of its first piece.
+
+    Blocks of consecutive records take the place of splits, so the result can be ``numbered``.
+    """
+    blocks = pieces.withColumns({"record": record, "_split_start": F.shiftright(record, 16)})
+    text = F.array_join(F.sort_array(F.collect_list(F.struct(order, "value")))["value"], separator)
+    records = blocks.repartition(*SPLIT_COLUMNS).groupBy(*SPLIT_COLUMNS, "record").agg(text.alias("value"), *extra)
+    return records.sortWithinPartitions(*SPLIT_COLUMNS, "record")

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from contextlib import closing
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,10 @@ class MissingInputError(FileNotFoundError):
     """An input path names nothing."""
 
 
+class MalformedFileError(ValueError):
+    """A file cannot be cut into records without guessing."""
+
+
 def child(folder: str, *names: str) -> str:
     """A path below ``folder``."""
     return "/".join([str(folder).rstrip("/"), *names])
@@ -51,10 +56,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file."""
+def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file that does not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files at or below ``path``."""
     file_system, location = _locate(spark, path)
-    file_system.createNewFile(location)
+    return file_system.getContentSummary(location).getLength()
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

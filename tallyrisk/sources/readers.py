@@ -1,23 +1,18 @@
 """Batch readers. Every input has a declared schema, and a missing one raises ``MissingInputError``."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tallyrisk import schemas
-from tallyrisk.functions.csv_fields import null_if_missing
 from tallyrisk.functions.numbers import whole_int
-from tallyrisk.functions.timestamps import iso_timestamp
-from tallyrisk.runtime import scratch_folder
-from tallyrisk.schemas import LABEL, ROW_ORDER
-from tallyrisk.sources.file_order import SPLIT_COLUMNS, numbered, with_split
-from tallyrisk.sources.filesystem import detect_format, exists, require
-from tallyrisk.sources.writers import write_table
-
-# Spark cannot split a CSV file whose quoted fields may hold line breaks. For very large files that have
-# none, set this to false in the session.
-MULTI_LINE_SETTING = "spark.tallyrisk.csv.multiLine"
+from tallyrisk.functions.timestamps import any_iso_timestamp
+from tallyrisk.runtime import materialized
+from tallyrisk.schemas import CUSTOMER, LABEL, LEDGER_FIELDS, ROW_ORDER
+from tallyrisk.sources.csv_files import read_csv
+from tallyrisk.sources.file_order import numbered, with_split
+from tallyrisk.sources.filesystem import detect_format, glob_for, require
+from tallyrisk.sources.json_files import read_json_objects, spans_lines
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -29,15 +24,14 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The ledger, from CSV files with headers, a Parquet table, or the typed table of an ingest job."""
     if detect_format(spark, path) == "csv":
-        return numbered(ledger_records(spark.read, spark, path), ROW_ORDER)
+        return with_booking_time(read_csv(spark, path, LEDGER_FIELDS, ROW_ORDER))
     return _read_ordered_table(spark, path, schemas.LEDGER, schemas.INGESTED_LEDGER)
 
 
 def read_labels(spark: SparkSession, path: str) -> DataFrame:
     """The labels, from CSV files with headers, a Parquet table, or the typed table of an ingest job."""
     if detect_format(spark, path) == "csv":
-        texts = csv_records(spark.read, spark, path, schemas.LABELS)
-        return numbered(texts, ROW_ORDER).withColumn(LABEL, whole_int(F.col(LABEL)))
+        return read_csv(spark, path, [CUSTOMER, LABEL], ROW_ORDER).withColumn(LABEL, whole_int(F.col(LABEL)))
     return _read_ordered_table(spark, path, schemas.LABELS, schemas.INGESTED_LABELS)
 
 
@@ -51,32 +45,37 @@ def read_ledger_and_labels(
     require(spark, ledger, labels)
     transactions = read_ledger(spark, ledger)
     if many_passes and detect_format(spark, ledger) == "csv":
-        transactions = write_table(transactions, scratch_folder(spark))
+        transactions = materialized(transactions)
     return transactions, read_labels(spark, labels)
 
 
 def read_delivery_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw CSV deliveries, one row per line, from the files themselves or from a table of their lines."""
     if detect_format(spark, path) == "csv":
-        return read_delivered_files(spark, [path])
+        return numbered(delivery_lines(spark.read.text(path)), "line_id")
     return read_table(spark, path, schemas.DELIVERY_LINES)
 
 
-def read_delivered_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The lines of the given CSV files, folders or globs."""
-    return numbered(delivery_lines(spark.read.text(paths)), "line_id")
+def read_delivered_files(listing: DataFrame) -> DataFrame:
+    """The lines of the files in a listing, numbered within each file."""
+    paths = [glob_for(row["path"]) for row in listing.select("path").collect()]
+    return numbered(delivery_lines(listing.sparkSession.read.text(paths)), "line_id", per_file=True)
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path`` and ``file_name`` of each data file in a folder or glob. No file is opened."""
-    return spark.read.format("binaryFile").load(path).select("path", "_metadata.file_name")
+    """The ``FILE_LISTING`` of the data files in a folder or glob. No file is opened."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.select("path", "_metadata.file_name", "length", F.col("modificationTime").alias("modified_at"))
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
-    """Scoring requests, from the queue's Parquet table or from files with one JSON payload per line."""
-    if detect_format(spark, path) == "json":
+    """Scoring requests, from the queue's Parquet table, from JSON lines, or from files that list JSON objects."""
+    if detect_format(spark, path) != "json":
+        return read_table(spark, path, schemas.REQUESTS)
+    if not spans_lines(spark, path):
         return numbered(request_lines(spark.read.text(path)), "request_id")
-    return read_table(spark, path, schemas.REQUESTS)
+    sender = {"received_at": F.lit(None).cast("timestamp_ntz"), "caller_name": F.substring_index("file_path", "/", -1)}
+    return read_json_objects(spark, path).withColumns(sender).select(schemas.REQUESTS.names)
 
 
 def delivery_lines(text_scan: DataFrame) -> DataFrame:
@@ -98,28 +97,9 @@ def request_lines(text_scan: DataFrame) -> DataFrame:
     return with_split(text_scan).withColumns(named).drop("value")
 
 
-def ledger_records(reader: DataFrameReader | DataStreamReader, spark: SparkSession, path: str) -> DataFrame:
-    """The ledger's ``csv_records`` with their timestamps parsed. Amounts stay text."""
-    texts = csv_records(reader, spark, path, schemas.LEDGER)
-    return texts.withColumn("txn_timestamp", iso_timestamp(F.col("txn_timestamp")))
-
-
-def csv_records(
-    reader: DataFrameReader | DataStreamReader, spark: SparkSession, path: str, schema: StructType
-) -> DataFrame:
-    """The records of CSV files with headers, every field as text or null, ready to be ``numbered``.
-
-    Columns are found by name, and others are ignored. All files must have the same header.
-    """
-    names = [name for name in schema.names if name != ROW_ORDER]
-    options = {"header": True, "escape": '"', "multiLine": spark.conf.get(MULTI_LINE_SETTING, "true")}
-    header = spark.read.csv(path, **options).columns if exists(spark, path) else names
-    if lacking := [name for name in names if name not in header]:
-        raise ValueError(f"The header of {path} lacks {lacking}")
-    # With enforceSchema off, a file with another header fails the read instead of being taken by position.
-    as_text = StructType([StructField(name, StringType()) for name in header])
-    scan = with_split(reader.schema(as_text).csv(path, enforceSchema=False, **options))
-    return scan.select(*(null_if_missing(F.col(name)).alias(name) for name in names), *SPLIT_COLUMNS)
+def with_booking_time(texts: DataFrame) -> DataFrame:
+    """The ledger's CSV fields with their timestamps parsed. Amounts stay text."""
+    return texts.withColumn("txn_timestamp", any_iso_timestamp(F.col("txn_timestamp")))
 
 
 def _read_ordered_table(spark: SparkSession, path: str, stored: StructType, ingested: StructType) -> DataFrame:

@@ -5,9 +5,11 @@ than the change itself. So each batch gets a folder of its own. Writing a batch
 folder, which makes a repeated step harmless.
 """
 
+import bisect
 import logging
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,8 @@ from tallyrisk.operators.rows import first_per_key
 from tallyrisk.operators.skew import possibly_among
 from tallyrisk.runtime import PARTITIONS_SETTING, is_single_machine
 from tallyrisk.sources.bucketed import with_known_buckets, write_bucketed
-from tallyrisk.sources.filesystem import MissingInputError, child, matching_paths
+from tallyrisk.sources.filesystem import MissingInputError, child, matching_paths, size_in_bytes
+from tallyrisk.sources.key_ranges import ranges_around, write_fences
 from tallyrisk.sources.writers import write_table
 
 BATCH = "batch"
@@ -31,12 +34,17 @@ _LOG = logging.getLogger(__name__)
 
 
 class BatchFolders:
-    """The folders ``batch=N`` under one root. A batch counts once Spark has marked its write as complete."""
+    """The folders ``batch=N`` under one root. A batch counts once Spark has marked its write as complete.
+
+    There is one writer at a time, so it lists the folders at its first write and keeps count from then on.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = root
         self._schema: StructType | None = None
+        self._written: list[int] | None = None
+        self._sizes: dict[int, int] = {}
 
     def path(self, number: int) -> str:
         """The folder of one batch."""
@@ -44,6 +52,8 @@ class BatchFolders:
 
     def numbers(self) -> list[int]:
         """The complete batches, in ascending order."""
+        if self._written is not None:
+            return self._written
         markers = matching_paths(self._spark, child(self._root, f"{BATCH}=*", "_SUCCESS"))
         return sorted(int(marker.split("/")[-2].removeprefix(f"{BATCH}=")) for marker in markers)
 
@@ -51,10 +61,24 @@ class BatchFolders:
         self, number: int, rows: DataFrame, writer: Callable[[DataFrame, str], DataFrame] = write_table
     ) -> DataFrame:
         """Write a new batch or replace the last one, and return it as written."""
-        if number < max(self.numbers(), default=0):
+        numbers, self._written = self.numbers(), None
+        if numbers and number < numbers[-1]:
             raise ValueError(f"{self._root} has later batches than {number}. Was it written with other progress?")
         self._schema = rows.schema
-        return writer(rows, self.path(number))
+        self._sizes.pop(number, None)
+        written = writer(rows, self.path(number))
+        self._written = numbers if numbers[-1:] == [number] else [*numbers, number]
+        return written
+
+    def size(self, number: int) -> int:
+        """The bytes of one batch."""
+        if number not in self._sizes:
+            self._sizes[number] = size_in_bytes(self._spark, self.path(number))
+        return self._sizes[number]
+
+    def keep_count(self) -> None:
+        """Stop listing the folders, as after a write."""
+        self._written = self.numbers()
 
     def paths(self, numbers: Sequence[int] | None = None) -> list[str]:
         """The folders of the given batches, or of all complete ones. There must be at least one."""
@@ -75,31 +99,41 @@ class BatchFolders:
 class StoredTable:
     """A table with one row per key that takes upserts and deletes. Keys must not be null.
 
-    It is a snapshot plus the batches of changes made since. After ``compact_after`` batches a new
-    snapshot is written, so a read never has more than that many versions of a key to choose from.
-    Snapshots are bucketed by key unless the table is ``small``, so that a read shuffles only the changes.
-    There must be only one writer at a time.
+    It is a snapshot plus the batches of changes made since. A new snapshot is written once those are half its
+    size, and at least ``compact_after`` in number, so rewriting costs a bounded multiple of what has changed.
+    Snapshots are bucketed by key unless the table is ``small``, so that a read shuffles only the changes. Those
+    of a table that is ``looked_up`` by key let a read skip other keys. There must be only one writer at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, keys: Sequence[str], compact_after: int = 16, small: bool = False
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        compact_after: int = 16,
+        small: bool = False,
+        looked_up: bool = False,
     ):
         usual_buckets = "0" if is_single_machine(spark) else spark.conf.get(PARTITIONS_SETTING)
         self._buckets = 0 if small else int(spark.conf.get(BUCKETS_SETTING, usual_buckets))
         self._keys = list(keys)
         self._compact_after = compact_after
+        self._looked_up = looked_up
+        self._fences = BatchFolders(spark, child(root, "fences")).path
         self._snapshots = BatchFolders(spark, child(root, "snapshots"))
         self._changes = BatchFolders(spark, child(root, "changes"))
 
     def version(self) -> int | None:
         """The number of the last commit; None for a table that has never been written."""
-        return max(self._snapshots.numbers() + self._changes.numbers(), default=None)
+        return max(self._snapshots.numbers()[-1:] + self._changes.numbers()[-1:], default=None)
 
     def commit(self, version: int, rows: DataFrame) -> None:
         """Upsert ``rows``, at most one per key. A row whose ``is_deleted`` is true deletes its key.
 
         The last commit may be repeated, as a restarted stream does; an earlier one may not.
         """
+        self._snapshots.keep_count()
+        self._changes.keep_count()
         current = self.version()
         if current is not None and version < current:
             raise ValueError(f"Cannot commit version {version} to a table at version {current}.")
@@ -109,7 +143,7 @@ class StoredTable:
             self._write_snapshot(version, _without_deleted(rows))
             return
         self._changes.write(version, rows)
-        if len(self._batches_after(self._snapshots.numbers()[-1])) >= self._compact_after:
+        if self._is_due_for_compaction():
             self._write_snapshot(version, self.read())
             _LOG.info("Compacted. No longer read: %s", " ".join(self.superseded_folders()))
 
@@ -125,6 +159,8 @@ class StoredTable:
         last_snapshot = [number for number in self._snapshots.numbers() if number < before][-1:]
         snapshot = self._snapshots.read(last_snapshot).drop(BATCH)
         snapshot = with_known_buckets(snapshot, self._snapshots.path(last_snapshot[0]), self._keys)
+        if self._looked_up and at_least is not None and self._keys[0] in at_least.columns:
+            snapshot = snapshot.where(ranges_around(at_least, self._keys[0], self._fences(last_snapshot[0])))
         batches = [number for number in self._batches_after(last_snapshot[0]) if number < before]
         if not batches:
             return wanted(snapshot)
@@ -143,14 +179,25 @@ class StoredTable:
         folded_in = [number for number in self._changes.numbers() if number <= last]
         return [*map(self._snapshots.path, older), *map(self._changes.path, folded_in)]
 
+    def _is_due_for_compaction(self) -> bool:
+        snapshot = self._snapshots.numbers()[-1]
+        batches = self._batches_after(snapshot)
+        if len(batches) < self._compact_after:
+            return False
+        return 2 * sum(map(self._changes.size, batches)) >= self._snapshots.size(snapshot)
+
     def _write_snapshot(self, version: int, rows: DataFrame) -> None:
         if self._buckets:
-            write_bucketed(rows, self._snapshots.path(version), self._keys, self._buckets)
+            in_buckets = partial(write_bucketed, keys=self._keys, buckets=self._buckets)
+            written = self._snapshots.write(version, rows, in_buckets)
         else:
-            self._snapshots.write(version, rows)
+            written = self._snapshots.write(version, rows.sortWithinPartitions(self._keys) if self._looked_up else rows)
+        if self._looked_up:
+            write_fences(written, self._keys[0], self._fences(version))
 
     def _batches_after(self, version: int) -> list[int]:
-        return [number for number in self._changes.numbers() if number > version]
+        numbers = self._changes.numbers()
+        return numbers[bisect.bisect_right(numbers, version) :]
 
 
 def _without_deleted(rows: DataFrame) -> DataFrame:

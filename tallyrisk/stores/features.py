@@ -28,9 +28,9 @@ class FeatureStore:
         self.ledger.create(ledger)
         self._catch_up()
 
-    def merge(self, lines: DataFrame, by_file_name: bool = False) -> None:
+    def merge(self, lines: DataFrame, listing: DataFrame | None = None) -> None:
         """Merge deliveries into the ledger, then upsert or delete the customers they affect."""
-        self.ledger.merge(lines, by_file_name)
+        self.ledger.merge(lines, listing)
         self._catch_up()
 
     def read(self) -> DataFrame:

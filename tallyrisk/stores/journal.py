@@ -1,26 +1,53 @@
-"""The record of which delivered files a store has applied, and of what it set aside."""
+"""The record of which delivered lines a store has applied, and of what it set aside."""
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrisk.operators.skew import broadcast_pieces
-from tallyrisk.runtime import run_together
-from tallyrisk.sources.filesystem import MissingInputError, child, glob_for
-from tallyrisk.sources.stored_table import BatchFolders, StoredTable
+from tallyrisk.operators.rows import first_per_key
+from tallyrisk.operators.skew import join_lookup
+from tallyrisk.runtime import checkpointed, run_together
+from tallyrisk.schemas import DELIVERY_LINES, FILE_LISTING
+from tallyrisk.sources.filesystem import MissingInputError, child
+from tallyrisk.sources.stored_table import BATCH, BatchFolders, StoredTable
+
+LINE_PLACE = ["file_name", "line_id"]
+
+
+class RewrittenFileError(ValueError):
+    """A file no longer says something that the store has taken from it and cannot undo."""
+
+    def __init__(self, file_name: str):
+        super().__init__(f"{file_name} takes back records that were applied. Send corrections under a new name.")
 
 
 def delivery_order(by_file_name: bool) -> Column:
     """A line's place among all deliveries, comparable from run to run.
 
-    A table of lines has that in ``line_id``. Lines read from files are numbered anew in every run, so
+    A table of lines has that in ``line_id``. Lines read from files are numbered within their file, so
     there the file's name, which carries its date, comes first.
     """
     series = F.col("file_name") if by_file_name else F.lit("")
     return F.struct(series.alias("series"), "line_id")
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """The files that a run finds new or changed.
+
+    ``offered`` are all their lines, and ``fresh`` those not yet applied. ``withdrawn`` are the applied lines
+    whose places now hold something else; None if there are none.
+    """
+
+    contents: DataFrame
+    offered: DataFrame
+    fresh: DataFrame
+    withdrawn: DataFrame | None
+    listing: DataFrame | None
+
+
 class Journal:
     """Side outputs of the runs that feed ``table``, one batch per version of it."""
 
@@ -36,23 +63,43 @@ class Journal:
             raise MissingInputError(f"No store has been created at {self._root}")
         return current + 1
 
-    def unapplied(self, lines: DataFrame) -> DataFrame:
-        """The lines of the files that no committed run has applied. A file is known by its name."""
-        if self.next_version() == 1:
-            return lines
-        for applied in broadcast_pieces(self.read("applied_files").select("file_name")):
-            lines = lines.join(applied, "file_name", "left_anti").select(lines.columns)
-        return lines
-
-    def unapplied_paths(self, listing: DataFrame) -> list[str]:
-        """The paths of the ``unapplied`` files in a listing, whose names must be unique to tell them apart."""
+    def unopened(self, listing: DataFrame) -> DataFrame:
+        """The listed files that no committed run has read at this length and age. Names must be unique."""
         if clash := listing.groupBy("file_name").count().where("count > 1").first():
             raise ValueError(f"Several delivered files are named {clash['file_name']}.")
-        return [glob_for(row["path"]) for row in self.unapplied(listing).collect()]
+        return checkpointed(self._unrecorded(listing, "opened_files", ["file_name", "length", "modified_at"]))
+
+    def compare(self, lines: DataFrame, listing: DataFrame | None) -> Delivery | None:
+        """What is new in ``lines``; None if nothing is. With a ``listing``, they are the whole of its files.
+
+        In a table of lines, a checksum sets aside the files that were applied as they are. Only a known file
+        that may have changed is compared line by line.
+        """
+        checksum = F.bit_xor(F.xxhash64("line_id", "csv_line")).alias("checksum")
+        contents = lines.groupBy("file_name").agg(F.count("*").alias("lines"), checksum)
+        if listing is None:
+            contents = self._unrecorded(contents, "applied_files", contents.columns)
+        contents = checkpointed(contents)
+        if contents.isEmpty():
+            return None
+        names = contents.select("file_name")
+        offered = join_lookup(lines, names, "file_name", "left_semi").select(DELIVERY_LINES.names)
+        applied = self._applied_lines(names)
+        if applied is None:
+            return Delivery(contents, offered, offered, None, listing)
 
-    def record(self, version: int, lines: DataFrame | None = None, **set_aside: DataFrame) -> None:
-        """Write the names of the files in ``lines`` and the rows set aside, ahead of committing ``version``."""
-        outputs = set_aside if lines is None else {"applied_files": lines.select("file_name").distinct(), **set_aside}
+        # A line that a whole file has lost counts as having become blank.
+        paired = offered.join(applied, LINE_PLACE, "left" if listing is None else "full").fillna("", "csv_line")
+        changed = checkpointed(paired.where(~F.col("csv_line").eqNullSafe(F.col("applied_line"))))
+        withdrawn = changed.withColumn("csv_line", F.col("applied_line")).select(DELIVERY_LINES.names).dropna()
+        fresh = changed.select(DELIVERY_LINES.names)
+        return Delivery(contents, offered, fresh, None if withdrawn.isEmpty() else withdrawn, listing)
+
+    def record(self, version: int, delivery: Delivery | None = None, **outputs: DataFrame) -> None:
+        """Write what is applied of a delivery, and the rows set aside, ahead of committing ``version``."""
+        if delivery:
+            opened = delivery.listing or self._spark.createDataFrame([], FILE_LISTING)
+            outputs |= {"applied_files": delivery.contents, "applied_lines": delivery.fresh, "opened_files": opened}
         run_together(
             self._spark, *(partial(self._folders(name).write, version, rows) for name, rows in outputs.items())
         )
@@ -62,5 +109,19 @@ class Journal:
         folders, uncommitted = self._folders(name), self.next_version()
         return folders.read([number for number in folders.numbers() if number < uncommitted])
 
+    def _unrecorded(self, rows: DataFrame, name: str, keys: list[str]) -> DataFrame:
+        return rows if self.next_version() == 1 else rows.join(self.read(name), keys, "left_anti").select(rows.columns)
+
+    def _applied_lines(self, names: DataFrame) -> DataFrame | None:
+        """The latest ``applied_line`` at each place of the named files, read from only the runs that had them."""
+        if self.next_version() == 1:
+            return None
+        runs = self.read("applied_files").join(names, "file_name", "left_semi").select(BATCH).distinct().collect()
+        if not runs:
+            return None
+        lines = self._folders("applied_lines").read([run[BATCH] for run in runs])
+        latest = first_per_key(join_lookup(lines, names, "file_name", "left_semi"), LINE_PLACE, [F.desc(BATCH)])
+        return latest.select(*LINE_PLACE, F.col("csv_line").alias("applied_line"))
+
     def _folders(self, name: str) -> BatchFolders:
         return BatchFolders(self._spark, child(self._root, name))

@@ -10,7 +10,7 @@ from tallyrisk.runtime import checkpointed
 from tallyrisk.schemas import CUSTOMER, LABEL, ROW_ORDER
 from tallyrisk.sources.filesystem import child
 from tallyrisk.sources.stored_table import StoredTable
-from tallyrisk.stores.journal import Journal, delivery_order
+from tallyrisk.stores.journal import LINE_PLACE, Journal, RewrittenFileError, delivery_order
 
 
 class LabelStore:
@@ -21,7 +21,7 @@ class LabelStore:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = StoredTable(spark, child(root, "labels"), [CUSTOMER])
+        self.table = StoredTable(spark, child(root, "labels"), [CUSTOMER], looked_up=True)
         self.journal = Journal(spark, root, self.table)
 
     def create(self, labels: DataFrame) -> None:
@@ -30,16 +30,23 @@ class LabelStore:
             placed = labels.withColumns({"line_id": F.col(ROW_ORDER), "file_name": F.lit("")})
             self._commit(0, _claims(placed, delivered=False, by_file_name=False))
 
-    def merge(self, lines: DataFrame, by_file_name: bool = False) -> None:
-        """Apply the files among ``lines`` that are new.
+    def merge(self, lines: DataFrame, listing: DataFrame | None = None) -> None:
+        """Apply the lines that are new. Pass the ``listing`` of the files if the lines were read from them.
 
-        Malformed lines go to ``quarantine``, and labels that oppose the winner to ``contradictions``.
+        Malformed lines go to ``quarantine``, and labels that oppose the winner to ``contradictions``. A known
+        file may have grown. If it has changed or moved an applied label, nothing is applied and the merge fails.
         """
-        version, fresh = self.journal.next_version(), self.journal.unapplied(lines)
-        if fresh.isEmpty():
+        version, delivery = self.journal.next_version(), self.journal.compare(lines, listing)
+        if delivery is None:
             return
-        self.journal.record(version, fresh, quarantine=LABEL_FEED.malformed(fresh))
-        claims = _claims(checkpointed(LABEL_FEED.accepted(fresh)), delivered=True, by_file_name=by_file_name)
+        labels = checkpointed(LABEL_FEED.accepted(delivery.fresh))
+        if delivery.withdrawn:
+            counted, same_claim = usable_labels(LABEL_FEED.accepted(delivery.withdrawn)), [*LINE_PLACE, CUSTOMER, LABEL]
+            if lost := counted.join(labels, same_claim, "left_anti").first():
+                raise RewrittenFileError(lost["file_name"])
+            labels = labels.join(counted, same_claim, "left_anti")
+        self.journal.record(version, delivery, quarantine=LABEL_FEED.malformed(delivery.fresh))
+        claims = _claims(labels, delivered=True, by_file_name=listing is not None)
         self._commit(version, claims.unionByName(self.table.read(at_least=claims.select(CUSTOMER))))
 
     def read(self) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyrisk.runtime import checkpointed
 from tallyrisk.schemas import CUSTOMER, ROW_ORDER
 from tallyrisk.sources.filesystem import child
 from tallyrisk.sources.stored_table import StoredTable
-from tallyrisk.stores.journal import Journal, delivery_order
+from tallyrisk.stores.journal import Journal, RewrittenFileError, delivery_order
 
 _KEY = "transaction_id"
 
@@ -22,7 +22,7 @@ class LedgerStore:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = StoredTable(spark, child(root, "ledger"), [_KEY])
+        self.table = StoredTable(spark, child(root, "ledger"), [_KEY], looked_up=True)
         self.journal = Journal(spark, root, self.table)
 
     def create(self, ledger: DataFrame) -> None:
@@ -41,20 +41,30 @@ class LedgerStore:
         )
         self.table.commit(0, stored)
 
-    def merge(self, lines: DataFrame, by_file_name: bool = False) -> None:
-        """Apply the files among ``lines`` that are new. Malformed and id-less lines go to ``quarantine``."""
-        version, fresh = self.journal.next_version(), self.journal.unapplied(lines)
-        if fresh.isEmpty():
+    def merge(self, lines: DataFrame, listing: DataFrame | None = None) -> None:
+        """Apply the lines that are new. Malformed and id-less ones go to ``quarantine``.
+
+        Pass the ``listing`` of the files if the lines were read from them. A known file may have grown or been
+        corrected. If it no longer names a transaction that it did, nothing is applied and the merge fails.
+        """
+        version, delivery = self.journal.next_version(), self.journal.compare(lines, listing)
+        if delivery is None:
             return
+        fresh, from_files = delivery.fresh, listing is not None
         records = checkpointed(LEDGER_FEED.accepted(fresh, keep=fresh.columns))
         without_id = records.where(F.col(_KEY).isNull()).select(
             *fresh.columns, F.lit("no_transaction_id").alias("reason")
         )
-        self.journal.record(version, fresh, quarantine=LEDGER_FEED.malformed(fresh).unionByName(without_id))
+        if delivery.withdrawn:
+            records = checkpointed(LEDGER_FEED.accepted(delivery.offered))
+            withdrawn = LEDGER_FEED.accepted(delivery.withdrawn).dropna(subset=_KEY)
+            if lost := withdrawn.join(records, [_KEY, "file_name" if from_files else "line_id"], "left_anti").first():
+                raise RewrittenFileError(lost["file_name"])
+        self.journal.record(version, delivery, quarantine=LEDGER_FEED.malformed(fresh).unionByName(without_id))
         delivered = records.where(F.col(_KEY).isNotNull()).select(
-            *LEDGER_FEED.columns, delivery_order(by_file_name).alias("delivered_as")
+            *LEDGER_FEED.columns, delivery_order(from_files).alias("delivered_as")
         )
-        self.table.commit(version, self._changes(delivered))
+        self.table.commit(version, self._changes(delivered, from_files))
 
     def read(self, at_least: DataFrame | None = None) -> DataFrame:
         """The current ledger, or a part that holds ``at_least`` the given customers, with each row's ``origin``.
@@ -69,11 +79,12 @@ class LedgerStore:
         involved = F.explode(F.array(CUSTOMER, "previous_customer_id")).alias(CUSTOMER)
         return self.table.changes_after(version).select(involved).dropna().distinct()
 
-    def _changes(self, delivered: DataFrame) -> DataFrame:
-        """The delivered records that win, each with what it replaces."""
+    def _changes(self, delivered: DataFrame, from_files: bool) -> DataFrame:
+        """The delivered records that win, each with what it replaces. A file's new reading beats its old one."""
         stored = self.table.read(at_least=delivered.select(_KEY))
         before = stored.select(_KEY, F.struct("origin", "delivered_as", CUSTOMER).alias("before"))
-        superseded = F.col("before.delivered_as") >= F.col("delivered_as")
+        rank = "delivered_as.series" if from_files else "delivered_as"
+        superseded = F.col(f"before.{rank}") > F.col(rank)
         return (
             first_per_key(delivered, [_KEY], [F.desc("delivered_as")])
             .join(before, _KEY, "left")

@@ -11,10 +11,11 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyrisk.runtime import PARTITIONS_SETTING, fixed_partitions
-from tallyrisk.schemas import LEDGER, ROW_ORDER
+from tallyrisk.schemas import LEDGER, LEDGER_FIELDS
+from tallyrisk.sources.csv_files import read_csv_stream
 from tallyrisk.sources.file_order import numbered
 from tallyrisk.sources.filesystem import expected_format, is_file, require
-from tallyrisk.sources.readers import ledger_records
+from tallyrisk.sources.readers import with_booking_time
 
 BatchHandler = Callable[[int, DataFrame], object]
 
@@ -56,10 +57,8 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, pace: Pace)
 def read_ledger_stream(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     """The transactions that arrive under ``path`` as Parquet or CSV files, without their place in the file."""
     if expected_format(spark, path) == "csv":
-        records = ledger_records(_reader(spark, pace), spark, _watchable(spark, path))
-    else:
-        records = read_stream(spark, path, LEDGER, pace)
-    return records.select([name for name in LEDGER.names if name != ROW_ORDER])
+        return with_booking_time(read_csv_stream(_reader(spark, pace), spark, _watchable(spark, path), LEDGER_FIELDS))
+    return read_stream(spark, path, LEDGER, pace).select(*LEDGER_FIELDS)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

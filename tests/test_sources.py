@@ -80,7 +80,7 @@ def test_file_order_survives_splits_and_filters(spark, tmp_path):
         customers += own
     numbered = [(place, customer, 1) for place, customer in enumerate(customers, start=1)]
 
-    with settings(spark, {readers.MULTI_LINE_SETTING: "false", "spark.sql.files.maxPartitionBytes": 700}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
         labels = readers.read_labels(spark, str(tmp_path))
         assert_same_rows(labels, numbered)
         assert_same_rows(labels.where("customer_id LIKE '%7'"), [row for row in numbered if row[1].endswith("7")])

@@ -10,6 +10,7 @@ from tallyrisk.plans import deliveries_sql
 from tallyrisk.plans.data_folder import LABEL_LINES, LABELS, LEDGER, LEDGER_LINES
 from tallyrisk.sources.stored_table import StoredTable
 from tallyrisk.stores.features import FeatureStore
+from tallyrisk.stores.journal import RewrittenFileError
 from tallyrisk.stores.labels import LabelStore
 from tallyrisk.stores.ledger import LedgerStore
 from tests import odd_tables
@@ -130,3 +131,50 @@ def test_the_first_load_happens_only_once(spark, tmp_path):
         ledger = write_parquet(tmp_path / f"{amount}.parquet", LEDGER.schema, ledger_rows({"amount": amount}))
         features = maintenance.refresh_feature_store(spark, ledger, deliveries, str(tmp_path / "store"))
         assert features.first().total_credit == 1.0
+
+
+@pytest.mark.parametrize(
+    "kind, first_load, texts",
+    [
+        (LedgerStore, LEDGER, ["T1,A,,5", "T1,A,,7", "T9,B,,1"]),
+        (FeatureStore, LEDGER, ["T1,A,,5", "T1,A,,7", "T9,B,,1"]),
+        (LabelStore, LABELS, ["A,1", "A,0", "B,0"]),
+    ],
+)
+def test_part_of_a_file_and_then_the_whole_equal_one_merge(spark, tmp_path, kind, first_load, texts):
+    lines = frame(spark, LEDGER_LINES.schema, [(number, "f", text) for number, text in enumerate(texts)])
+    at_once, in_steps = (kind(spark, str(tmp_path / name)) for name in ("at_once", "in_steps"))
+    for store, runs in ((at_once, [lines]), (in_steps, [lines.where("line_id = 1"), lines, lines])):
+        store.create(frame(spark, first_load.schema, []))
+        for run in runs:
+            store.merge(run)
+    assert_same_rows(in_steps.read(), at_once.read())
+    assert in_steps.read().count() == in_steps.table.version() == 2
+
+
+def redeliver(spark, tmp_path, job, first_load, text: str):
+    (tmp_path / "day.csv").write_text(text)
+    stored = write_parquet(tmp_path / "first.parquet", first_load.schema, [])
+    return job(spark, stored, str(tmp_path / "day.csv"), str(tmp_path / "store"))
+
+
+def test_a_ledger_file_may_grow_or_be_corrected_but_not_lose_a_transaction(spark, tmp_path):
+    def amounts(text: str) -> dict:
+        ledger = redeliver(spark, tmp_path, maintenance.merge_ledger_deliveries, LEDGER, text)
+        return dict(ledger.select("transaction_id", "amount").collect())
+
+    assert amounts("T1,A,,5\nT9,A,,1") == {"T1": 5, "T9": 1}
+    assert amounts("T1,A,,5\nT9,A,,12\nT1,A,,7") == {"T1": 7, "T9": 12}
+    assert amounts("T1,A,,5\nT9,A,,3\n") == {"T1": 5, "T9": 3}
+    with pytest.raises(RewrittenFileError, match="day.csv"):
+        amounts("T1,A,,5")
+
+
+def test_a_label_file_may_grow_but_not_change_a_label(spark, tmp_path):
+    def labels(text: str):
+        return redeliver(spark, tmp_path, maintenance.merge_label_deliveries, LABELS, text).drop("origin")
+
+    assert_same_rows(labels("A,1\nA,0\nB,"), [("A", 1, 1)])
+    assert_same_rows(labels("A,1\nA,0.0\nB,0\nC,1"), [("A", 1, 1), ("B", 0, 0), ("C", 1, 0)])
+    with pytest.raises(RewrittenFileError, match="day.csv"):
+        labels("A,0\nA,0.0\nB,0\nC,1\n")
