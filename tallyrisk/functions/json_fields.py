@@ -6,6 +6,8 @@ before it is parsed. A *token* is then a field's value as text: a marked string,
 ``3``, ``true`` or ``[1]``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,7 +22,12 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
 }
+# No shorter text can reach the two limits of the parser that no option lifts.
+_SHORTEST_OVERSIZED = 2000
+_NULL_OUTSIDE_STRINGS = r'(?s)\G((?:[^"n]++|"(?:[^"\\]++|\\.)*+")*+)null'
+_LONG_NAME = rf'"{_MARK}(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{{XDigit}}{{4}}){{1000,}}+"(?=\s*:)'
 
 
 def parse_enveloped(text: Column) -> Column:
@@ -29,8 +36,7 @@ def parse_enveloped(text: Column) -> Column:
     No input can spell that name, so finding it in second place proves that nothing trails the first.
     Select the result as a column of its own and pass that to ``sole_object``.
     """
-    marked = F.regexp_replace(text, _STRING_AFTER_QUOTE, f'"{_MARK}$1')
-    return F.from_json(F.concat(F.lit('{"items":['), marked, F.lit(',{"end":0}]}')), _ENVELOPE, _STRICT)
+    return F.from_json(_enveloped(text), _ENVELOPE, _STRICT)
 
 
 def sole_object(envelope: Column) -> Column:
@@ -40,6 +46,26 @@ def sole_object(envelope: Column) -> Column:
     return F.when(intact, F.get(items, 0))
 
 
+def oversized_object(text: Column, names: Sequence[str]) -> Column:
+    """``sole_object`` with only the given fields, for a long text that ``parse_enveloped`` has refused.
+
+    The parser neither reads a name of 50,000 characters nor gives back a value nested 1,000 deep. Here other
+    fields are checked and skipped, and long names are shortened. A null becomes text, or it would seem absent.
+    """
+    prepared = F.regexp_replace(_enveloped(text), _NULL_OUTSIDE_STRINGS, '$1"null"')
+    item = ", ".join(f"`{_MARK}{name}` string" for name in names)
+    envelope = F.from_json(
+        F.regexp_replace(prepared, _LONG_NAME, '""'), f"items array<struct<{item}, end int>>, corrupt string", _STRICT
+    )
+
+    def fields(parsed: Column) -> Column:
+        tokens = (F.coalesce(F.get(parsed["items"], 0)[_MARK + name], F.lit(ABSENT)) for name in names)
+        intact = parsed["corrupt"].isNull() & F.get(parsed["items"], 1)["end"].isNotNull()
+        return F.when(intact, F.map_from_arrays(F.array(*map(marked, names)), F.array(*tokens)))
+
+    return F.when(F.octet_length(text) >= _SHORTEST_OVERSIZED, F.transform(F.array(envelope), fields)[0])
+
+
 def names_last_first(fields: Column) -> Column:
     """The marked field names, reversed so that a search finds the last of a repeated name."""
     return F.reverse(F.map_keys(fields))
@@ -88,3 +114,8 @@ def token_type(token: Column) -> Column:
         .when(token.startswith("{"), "object")
         .otherwise("number")
     )
+
+
+def _enveloped(text: Column) -> Column:
+    with_marks = F.regexp_replace(text, _STRING_AFTER_QUOTE, f'"{_MARK}$1')
+    return F.concat(F.lit('{"items":['), with_marks, F.lit(',{"end":0}]}'))

@@ -114,7 +114,9 @@ def _if_admissible(number: Column, must_be_whole: bool) -> Column:
 
 def _validate(requests: DataFrame) -> DataFrame:
     names, tokens = F.col("_names"), F.col("_tokens")
-    fields = json_fields.sole_object(F.col("_envelope"))
+    fields = F.coalesce(
+        json_fields.sole_object(F.col("_envelope")), json_fields.oversized_object(F.col("payload"), EXPECTED_FIELDS)
+    )
     parsed = requests.withColumn("_envelope", json_fields.parse_enveloped(F.col("payload"))).withColumns(
         {"_names": json_fields.names_last_first(fields), "_tokens": json_fields.tokens_last_first(fields)}
     )

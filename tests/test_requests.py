@@ -87,3 +87,15 @@ def test_each_schema_rejects_only_for_its_own_fields(spark):
 
     assert faults(keyed=True) == {0: ["customer_id"], 1: ["customer_id", "kw_rent"]}
     assert faults(keyed=False) == {1: ["kw_rent"]}
+
+
+def test_unknown_fields_are_ignored_however_extreme(spark):
+    # These payloads are made up to exceed the limits of a JSON parser.
+    known = '"customer_id": "null", "txn_count": 1, "total_debit": "-2", "total_credit": 3, "avg_amount": 1'
+    extremes = ['"x": ' + '[{"y":' * 600 + "null" + "}]" * 600, '"x": ' + "7" * 1200, '"' + "n" * 60_000 + '": 1']
+    endings = {"}": [], ', "kw_rent": null}': ["kw_rent"], ', "txn_count": []}': ["txn_count"], "} {}": ["payload"]}
+    expected = {f"{{{extreme}, {known}{end}": faults for extreme in extremes for end, faults in endings.items()}
+    expected[f"{{{extremes[0].replace('null', 'nul')}, {known}}}"] = ["payload"]
+    verdicts = validate(frame(spark, "payload string", zip(expected))).collect()
+    assert [row.bad_fields for row in verdicts] == list(expected.values())
+    assert {(row.customer_id, row.total_debit, row.kw_rent) for row in verdicts if row.valid_keyed} == {("null", -2, 0)}
