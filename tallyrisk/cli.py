@@ -8,12 +8,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyrisk.jobs import audit, cleansing, maintenance, scoring, training, training_sets
+from tallyrisk.jobs import audit, cleansing, imports, maintenance, scoring, training, training_sets
+from tallyrisk.models.fitting import NotConvergedError
 from tallyrisk.models.logistic import ModelUnavailableError
 from tallyrisk.plans.catalog import named_queries
 from tallyrisk.session import build_session
-from tallyrisk.sources.filesystem import MissingInputError, child
+from tallyrisk.sources.filesystem import MalformedFileError, MissingInputError, child
 from tallyrisk.sources.writers import write_table
+from tallyrisk.stores.journal import RewrittenFileError
 from tallyrisk.streaming import customers, service, transactions
 from tallyrisk.streaming.runner import Pace
 
@@ -24,6 +26,8 @@ COMMANDS = (
     training_sets.build_cleansed_training_set,
     training_sets.export_scoring_records,
     audit.audit_inputs,
+    imports.import_ledger_export,
+    imports.ingest_json_records,
     cleansing.ingest_ledger,
     cleansing.ingest_labels,
     cleansing.dedupe_ledger,
@@ -37,10 +41,13 @@ COMMANDS = (
     training.train_rich_model,
     training.train_description_model,
     training.publish_logistic_weights,
+    training.retrain_and_promote,
     scoring.validate_requests,
     scoring.score_keyed_requests,
     scoring.score_unkeyed_requests,
+    scoring.serve_requests,
     scoring.score_with_estimator,
+    scoring.reconcile_requests,
     scoring.score_customers,
     transactions.stream_ingest,
     transactions.stream_dedupe,
@@ -53,25 +60,47 @@ COMMANDS = (
     service.stream_prediction_outcomes,
 )
 
+_EXPECTED_FAILURES = (
+    MissingInputError,
+    MalformedFileError,
+    RewrittenFileError,
+    ModelUnavailableError,
+    NotConvergedError,
+)
+
 _LOG = logging.getLogger("tallyrisk")
 
 
+class _ErrorCount(logging.Handler):
+    """Some jobs log an error and return without having done their work. The exit status must show that."""
+
+    def __init__(self):
+        super().__init__(logging.ERROR)
+        self.errors = 0
+
+    def emit(self, record: logging.LogRecord) -> None:
+        self.errors += 1
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if an input or the model is missing."""
+    """Run one command. The exit status is 1 if it fails or logs an error, as it does without a model."""
     options = vars(_parser().parse_args(arguments))
     command = options.pop("command")
     if "every" in options:
         options["pace"] = Pace(every=options.pop("every"), max_files=options.pop("max_files"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     _LOG.setLevel(logging.INFO)
+    logged = _ErrorCount()
+    _LOG.addHandler(logged)
     try:
         result = command(build_session(), **options)
-    except (MissingInputError, ModelUnavailableError) as error:
+        if isinstance(result, StreamingQuery):
+            result.awaitTermination()
+    except _EXPECTED_FAILURES as error:
         _LOG.error("%s", error)
-        return 1
-    if isinstance(result, StreamingQuery):
-        result.awaitTermination()
-    return 0
+    finally:
+        _LOG.removeHandler(logged)
+    return 1 if logged.errors else 0
 
 
 def _run_query(spark: SparkSession, name: str, data: str, output: str | None) -> None:

@@ -1,16 +1,19 @@
-"""Validating and scoring requests and customers in bulk."""
+"""Validating and scoring requests and customers in bulk.
+
+A ``model`` is any saved classifier that ``load_estimator`` knows: logistic weights, Spark ML, ONNX, pickle or joblib.
+"""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrisk.models.estimators import Scorer, load_estimator
-from tallyrisk.models.logistic import ModelUnavailableError, load_current_model
-from tallyrisk.models.scoring import is_scorable, with_keyed_answer, with_unkeyed_answer
+from tallyrisk.models.estimators import load_estimator
+from tallyrisk.models.logistic import LogisticModel, ModelUnavailableError
+from tallyrisk.models.scoring import Scorer, is_scorable, reconcile, with_keyed_answer, with_unkeyed_answer
 from tallyrisk.operators.features import customer_features, scoring_records
 from tallyrisk.operators.requests import accepted, distinct_requests, rejected, validate
+from tallyrisk.operators.rows import union_all
 from tallyrisk.runtime import checkpointed, run_together
 from tallyrisk.schemas import CUSTOMER
 from tallyrisk.sources.filesystem import child
@@ -44,11 +47,11 @@ def score_keyed_requests(spark: SparkSession, requests: str, model: str, output:
     Writes JSON ``answers`` and ``rejects``. Without a usable model it logs an error and scores nothing.
     """
     try:
-        current = load_current_model(spark, model)
+        current = load_estimator(spark, model)
     except ModelUnavailableError as error:
         _LOG.error("No request was scored. %s", error)
         return spark.createDataFrame([], KEYED_ANSWER)
-    return _answer(spark, requests, partial(with_keyed_answer, model=current), output, keyed=True)
+    return _serve(_validated(spark, requests), current, output, keyed=True)
 
 
 def score_unkeyed_requests(spark: SparkSession, requests: str, model: str, output: str) -> DataFrame:
@@ -56,23 +59,56 @@ def score_unkeyed_requests(spark: SparkSession, requests: str, model: str, outpu
 
     Writes JSON ``answers`` and ``rejects``. Without a usable model it fails at the start.
     """
-    current = load_current_model(spark, model)
-    return _answer(spark, requests, partial(with_unkeyed_answer, model=current), output, keyed=False)
+    current = load_estimator(spark, model)
+    return _serve(_validated(spark, requests), current, output, keyed=False)
+
+
+def serve_requests(spark: SparkSession, requests: str, model: str, output: str) -> DataFrame:
+    """Give both services' answers, under ``keyed`` and ``unkeyed``, from one reading of requests and model.
+
+    Without a usable model the keyed service logs that it answers nothing, and the unkeyed one fails the job.
+    """
+    try:
+        current = load_estimator(spark, model)
+    except ModelUnavailableError:
+        _LOG.error("No keyed request was scored.")
+        raise
+    validated = _validated(spark, requests)
+    keyed, unkeyed = run_together(
+        spark,
+        lambda: _serve(validated, current, child(output, "keyed"), keyed=True),
+        lambda: _serve(validated, current, child(output, "unkeyed"), keyed=False),
+    )
+    both = union_all([keyed.withColumn("service", F.lit("keyed")), unkeyed.withColumn("service", F.lit("unkeyed"))])
+    return both.select("request_id", "service", CUSTOMER, "probability", "prediction")
 
 
 def score_with_estimator(
     spark: SparkSession, requests: str, model: str, output: str, keyed: bool = False
 ) -> DataFrame:
-    """Answer requests with your own saved classifier: Spark ML, ONNX, pickle, joblib or logistic weights."""
-    return _answer(spark, requests, load_estimator(spark, model), output, keyed)
+    """Answer requests with a classifier's own probability and class. Only keyed answers are rounded."""
+    current = load_estimator(spark, model)
+    validated = _validated(spark, requests)
+    if keyed:
+        return _serve(validated, current, output, keyed=True)
+    return _write_answers(validated, current(accepted(validated, keyed=False)), output, keyed=False)
+
+
+def reconcile_requests(spark: SparkSession, requests: str, ledger: str, model: str, output: str) -> DataFrame:
+    """Write ``reconciliation``: where a caller's figures differ from the ledger's, and if the decision does."""
+    current = load_estimator(spark, model)
+    stated = accepted(validate(distinct_requests(read_requests(spark, requests))), keyed=True)
+    records = scoring_records(customer_features(read_ledger(spark, ledger))).where(is_scorable())
+    return write_table(reconcile(stated, records, current), child(output, "reconciliation"))
 
 
 def score_customers(spark: SparkSession, ledger: str, model: str, output: str) -> DataFrame:
     """Score every customer of the ledger into ``predictions``. Those with no readable amount are ``rejects``."""
-    current = load_current_model(spark, model)
+    current = load_estimator(spark, model)
+    model_id = current.model_id if isinstance(current, LogisticModel) else None
     records = checkpointed(scoring_records(customer_features(read_ledger(spark, ledger))))
     predictions = with_keyed_answer(records.where(is_scorable()), current).select(
-        CUSTOMER, F.lit(current.model_id).cast("long").alias("model_id"), "probability", "prediction"
+        CUSTOMER, F.lit(model_id).cast("long").alias("model_id"), "probability", "prediction"
     )
     rejects = records.where(~is_scorable()).withColumn("reason", F.lit("no_readable_amount"))
     written, _ = run_together(
@@ -83,10 +119,21 @@ def score_customers(spark: SparkSession, ledger: str, model: str, output: str) -
     return written
 
 
-def _answer(spark: SparkSession, requests: str, score: Scorer, output: str, keyed: bool) -> DataFrame:
-    validated = checkpointed(validate(distinct_requests(read_requests(spark, requests))))
+def _validated(spark: SparkSession, requests: str) -> DataFrame:
+    """The distinct requests with their verdicts. Only those that a service may reject keep their payload."""
+    validated = validate(distinct_requests(read_requests(spark, requests)))
+    return checkpointed(validated.withColumn("payload", F.when(~F.col("valid_keyed"), F.col("payload"))))
+
+
+def _serve(validated: DataFrame, model: Scorer, output: str, keyed: bool) -> DataFrame:
+    with_answer = with_keyed_answer if keyed else with_unkeyed_answer
+    return _write_answers(validated, with_answer(accepted(validated, keyed), model), output, keyed)
+
+
+def _write_answers(validated: DataFrame, scored: DataFrame, output: str, keyed: bool) -> DataFrame:
+    spark = validated.sparkSession
     echoed = ["request_id", CUSTOMER] if keyed else ["request_id"]
-    answers = score(accepted(validated, keyed)).select(*echoed, "probability", "prediction")
+    answers = scored.select(*echoed, "probability", "prediction")
     written, _ = run_together(
         spark,
         lambda: write_json(answers, child(output, "answers")),

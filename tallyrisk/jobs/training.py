@@ -15,17 +15,24 @@ from tallyrisk.functions.probabilities import class_at_threshold
 from tallyrisk.models.descriptions import fit_description_model
 from tallyrisk.models.estimators import apply_pipeline
 from tallyrisk.models.fitting import Fit, fit_logistic
-from tallyrisk.models.logistic import load_current_model, publish_model
+from tallyrisk.models.logistic import ModelUnavailableError, load_current_model, publish_model
 from tallyrisk.models.scoring import with_unkeyed_answer
-from tallyrisk.models.validation import held_out_metrics, is_held_out
+from tallyrisk.models.validation import held_out_briers, held_out_metrics, is_held_out
+from tallyrisk.operators.deliveries import LABEL_FEED
 from tallyrisk.operators.features import scoring_records
+from tallyrisk.operators.labels import stored_then_delivered
 from tallyrisk.operators.training_sets import model_examples, training_set
 from tallyrisk.runtime import checkpointed, log_rows
 from tallyrisk.schemas import CUSTOMER, FEATURES, LABEL, MODEL_INPUTS
 from tallyrisk.sources.filesystem import child
-from tallyrisk.sources.readers import read_ledger_and_labels
+from tallyrisk.sources.readers import read_delivery_lines, read_ledger_and_labels
 from tallyrisk.sources.writers import write_table
 
+_COMPARISON = (
+    "model_role string, train_customers bigint, test_customers bigint, weights array<double>, brier double, "
+    "chosen boolean"
+)
+
 _LOG = logging.getLogger(__name__)
 
 
@@ -69,6 +76,38 @@ def publish_logistic_weights(spark: SparkSession, ledger: str, labels: str, mode
     )
 
 
+def retrain_and_promote(
+    spark: SparkSession, ledger: str, labels: str, deliveries: str, model: str, output: str
+) -> DataFrame:
+    """Fit a challenger on stored and newly delivered labels, and publish it only if it beats the current model.
+
+    It must have a strictly lower Brier score on the held-out customers, unless there is no sound current model.
+    It then joins the earlier versions in ``models`` below ``output``, which may be the ``model`` table itself.
+    The ``comparison`` is written either way.
+    """
+    transactions, stored = read_ledger_and_labels(spark, ledger, labels)
+    outcomes = stored_then_delivered(stored, LABEL_FEED.accepted(read_delivery_lines(spark, deliveries)))
+    examples = checkpointed(scoring_records(model_examples(training_set(transactions, outcomes)), keep=[LABEL]))
+    fit = _logged(fit_logistic(examples.where(~is_held_out()), MODEL_INPUTS))
+    rivals = {"challenger": fit.finished_model()}
+    try:
+        rivals["current"] = load_current_model(spark, model)
+    except ModelUnavailableError as error:
+        _LOG.warning("The challenger stands alone. %s", error)
+
+    tested, (own_brier, *other_briers) = held_out_briers(examples, list(rivals.values()))
+    promoted = all(tested > 0 and own_brier < brier for brier in other_briers)
+    rows = [
+        (role, fit.examples, tested, [rival.intercept, *rival.weights.values()], brier, chosen)
+        for (role, rival), brier, chosen in zip(rivals.items(), [own_brier, *other_briers], [promoted, not promoted])
+    ]
+    comparison = write_table(spark.createDataFrame(rows, _COMPARISON).coalesce(1), child(output, "comparison"))
+    if promoted:
+        published = publish_model(spark, child(output, "models"), rivals["challenger"], history=model)
+        _LOG.info("Published model %d to %s", published.model_id, child(output, "models"))
+    return comparison
+
+
 def _examples(spark: SparkSession, ledger: str, labels: str) -> DataFrame:
     return model_examples(training_set(*read_ledger_and_labels(spark, ledger, labels)))
 
@@ -76,7 +115,7 @@ def _examples(spark: SparkSession, ledger: str, labels: str) -> DataFrame:
 def _train_logistic(examples: DataFrame, inputs: Sequence[str], output: str) -> DataFrame:
     spark, model_path = examples.sparkSession, child(output, "model")
     examples = checkpointed(examples)
-    publish_model(spark, model_path, _logged(fit_logistic(examples.where(~is_held_out()), inputs)).model)
+    publish_model(spark, model_path, _logged(fit_logistic(examples.where(~is_held_out()), inputs)).finished_model())
     return _report(with_unkeyed_answer(examples, load_current_model(spark, model_path, inputs=None)), output)
 
 

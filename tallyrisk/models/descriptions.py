@@ -2,18 +2,20 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrisk.functions.text import WORD
-from tallyrisk.operators.keywords import word_outcomes
+from tallyrisk.models.fitting import NotConvergedError
 from tallyrisk.runtime import checkpointed
 from tallyrisk.schemas import CUSTOMER, LABEL
 
-# Only the model's own words are collected, which bounds a customer's set however much text they have.
+MAX_ITERATIONS = 1000
+
+# Words are hashed before they are collected, which bounds a customer's set however much text they have.
 _TEXT_PREPARATION = """
-    SELECT customer_id, collect_set(word) FILTER (WHERE word IN ({vocabulary})) AS words
+    SELECT customer_id, collect_set(pmod(xxhash64(word), {slots})) FILTER (WHERE word IS NOT NULL) AS words
     FROM __THIS__ LATERAL VIEW OUTER explode(regexp_extract_all(lower(description), '{word}', 0)) AS word
     WHERE customer_id IS NOT NULL
     GROUP BY customer_id
@@ -21,34 +23,28 @@ _TEXT_PREPARATION = """
 
 
 def fit_description_model(
-    ledger: DataFrame, outcomes: DataFrame, min_evidence: float = 3.0, penalty: float = 200.0
+    ledger: DataFrame, outcomes: DataFrame, features: int = 2**18, penalty: float = 40.0
 ) -> PipelineModel:
     """Learn from which words the customers in ``outcomes`` use. Those must hold both labels.
 
-    Every word is tested against the label, and a ridge logistic regression weighs those that pass. The
-    result carries its text preparation: it takes ledger rows and gives one scored row per customer.
+    Every word is hashed to one of ``features`` inputs of a logistic regression, whose elastic-net penalty
+    decides how much each counts. The result carries its text preparation: it takes ledger rows and gives one
+    scored row per customer.
     """
     customers, default_rate = outcomes.agg(F.count("*"), F.avg(LABEL)).first()
     if not customers or default_rate in (0, 1):
         raise ValueError("The training rows must hold both labels.")
-    # No text holds the empty word. It stands in when nothing passes, and leaves a model of the base rate.
-    vocabulary = _telling_words(word_outcomes(ledger, outcomes), customers, default_rate, min_evidence) or [""]
-
-    listed = ", ".join(f"'{word}'" for word in vocabulary)
-    preparation = SQLTransformer(statement=_TEXT_PREPARATION.format(vocabulary=listed, word=WORD))
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
+    preparation = SQLTransformer(statement=_TEXT_PREPARATION.format(slots=4 * features, word=WORD))
+    vectors = HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True)
     examples = checkpointed(preparation.transform(ledger).join(outcomes, CUSTOMER))
-    regression = LogisticRegression(labelCol=LABEL, regParam=penalty / customers, tol=1e-3)
-    return PipelineModel([preparation, vectors, regression.fit(vectors.transform(examples))])
-
-
-def _telling_words(
-    words: DataFrame, customers: int, default_rate: float, min_evidence: float, model_size: int = 2**16
-) -> list[str]:
-    """The words whose users' defaults lie ``min_evidence`` standard errors from chance, strongest first."""
-    users = F.col("customers")
-    variance = users * (1 - users / customers) * default_rate * (1 - default_rate)
-    # The added 1 keeps a word with a handful of users from passing by luck.
-    evidence = F.abs(F.col("defaults") - users * default_rate) / F.sqrt(variance + 1)
-    telling = words.where(evidence >= min_evidence).orderBy(evidence.desc(), "word")
-    return [row["word"] for row in telling.take(model_size)]
+    regression = LogisticRegression(
+        labelCol=LABEL,
+        regParam=penalty / customers,
+        elasticNetParam=0.25,
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=1e-4,
+    ).fit(vectors.transform(examples))
+    if regression.summary.totalIterations >= MAX_ITERATIONS:
+        raise NotConvergedError(f"The fit did not converge in {MAX_ITERATIONS} iterations.")
+    return PipelineModel([preparation, vectors, regression])

@@ -2,7 +2,7 @@
 
 | Saved as | Recognised by | Runs in |
 | --- | --- | --- |
-| Spark ML ``PipelineModel`` | its ``metadata`` folder | the JVM |
+| Spark ML classifier, pipeline or tuned model | its ``metadata`` folder | the JVM |
 | Table of logistic weights | being Parquet | the JVM |
 | ONNX graph with class and probability outputs | ``.onnx`` | Python workers, in Arrow batches |
 | Object with ``predict_proba`` and ``predict`` | ``.pkl``, ``.pickle``, ``.joblib`` | the same |
@@ -12,26 +12,25 @@ Unpickling runs code, so load such files only from a source that you trust.
 
 import io
 import pickle
-from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import predict_batch_udf, vector_to_array
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyrisk.functions.probabilities import sigmoid
-from tallyrisk.models.logistic import LogisticModel, ModelUnavailableError, load_current_model
+from tallyrisk.models.logistic import ModelUnavailableError, load_current_model
+from tallyrisk.models.scoring import Scorer
 from tallyrisk.schemas import MODEL_INPUTS
 from tallyrisk.sources.filesystem import child, exists
 
 MAX_MODEL_BYTES = 2**30
 
-Scorer = Callable[[DataFrame], DataFrame]
-
 
 def load_estimator(spark: SparkSession, path: str) -> Scorer:
     """Load a classifier once. The result adds its ``probability`` of class 1 and its own ``prediction``."""
@@ -41,22 +40,46 @@ def load_estimator(spark: SparkSession, path: str) -> Scorer:
     if suffix in ("onnx", "pkl", "pickle", "joblib"):
         return _python_scorer(spark, path, suffix)
     if exists(spark, child(path, "metadata")):
-        return partial(apply_pipeline, PipelineModel.load(path))
-    return partial(_apply_weights, load_current_model(spark, path))
+        return _spark_ml_scorer(spark, path)
+    return load_current_model(spark, path)
 
 
-def apply_pipeline(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Run a Spark ML pipeline, reducing ``probability`` to that of class 1 and ``prediction`` to an int."""
+def apply_pipeline(model: Transformer, rows: DataFrame) -> DataFrame:
+    """Run a Spark ML model, giving ``probability`` as that of class 1 and ``prediction`` as an int."""
+    classifiers = [stage for stage in _stages(model) if stage.hasParam("probabilityCol")]
+    if not classifiers:
+        raise ModelUnavailableError("The model gives no probability.")
     # A tree that never saw a default has no second class.
-    probability = F.zeroifnull(F.get(vector_to_array(F.col("probability")), 1))
-    return model.transform(rows).withColumns(
-        {"probability": probability, "prediction": F.col("prediction").cast("int")}
-    )
+    probability = F.zeroifnull(F.get(vector_to_array(F.col(classifiers[-1].getProbabilityCol())), 1))
+    prediction = F.col(classifiers[-1].getPredictionCol()).cast("int")
+    return model.transform(rows).withColumns({"probability": probability, "prediction": prediction})
+
+
+def _stages(model: Transformer) -> list[Transformer]:
+    model = getattr(model, "bestModel", model)
+    if isinstance(model, PipelineModel):
+        return [stage for part in model.stages for stage in _stages(part)]
+    return [model]
+
 
+def _with_assembled_inputs(model: Transformer) -> PipelineModel:
+    """A model whose first stage reads one vector is given the nine inputs as that vector."""
+    stages = _stages(model)
+    for parameter in ("featuresCol", "inputCol"):
+        if stages[0].hasParam(parameter) and stages[0].isDefined(parameter):
+            if (vector := stages[0].getOrDefault(parameter)) not in MODEL_INPUTS:
+                return PipelineModel([VectorAssembler(inputCols=list(MODEL_INPUTS), outputCol=vector), *stages])
+    return PipelineModel(stages)
 
-def _apply_weights(model: LogisticModel, rows: DataFrame) -> DataFrame:
-    log_odds = model.log_odds()
-    return rows.withColumns({"probability": sigmoid(log_odds), "prediction": (log_odds > 0).cast("int")})
+
+def _spark_ml_scorer(spark: SparkSession, path: str) -> Scorer:
+    zeros = spark.range(1, numPartitions=1).select(*(F.lit(0.0).alias(name) for name in MODEL_INPUTS))
+    try:
+        score = partial(apply_pipeline, _with_assembled_inputs(DefaultParamsReader.loadParamsInstance(path, spark)))
+        score(zeros).select("probability", "prediction").collect()
+    except Exception as error:
+        raise ModelUnavailableError(f"{path} is not a usable classifier: {error}") from error
+    return score
 
 
 def _python_scorer(spark: SparkSession, path: str, suffix: str) -> Scorer:

@@ -30,6 +30,10 @@ _TOLERANCE = 1e-12
 _STEP_LENGTHS = np.array([1.0, 3.0, 12.0])
 
 
+class NotConvergedError(RuntimeError):
+    """A fit stopped short of its optimum."""
+
+
 @dataclass(frozen=True)
 class FitTask:
     """One model to fit: its input columns, and which examples it may learn from."""
@@ -48,6 +52,12 @@ class Fit:
     converged: bool
     passes: int
 
+    def finished_model(self) -> LogisticModel:
+        """The model, provided that the fit converged."""
+        if not self.converged:
+            raise NotConvergedError(f"The fit did not converge in {self.passes} passes.")
+        return self.model
+
 
 def fit_logistic(examples: DataFrame, inputs: Sequence[str]) -> Fit:
     """Fit one model on all ``examples``, which must hold both labels."""

@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallyrisk.functions.probabilities import sigmoid
 from tallyrisk.schemas import MODEL_INPUTS, WEIGHT_PREFIX, model_table
 from tallyrisk.sources.filesystem import exists
 
@@ -49,6 +50,12 @@ class LogisticModel:
         terms = ((F.col(name), F.lit(weight)) for name, weight in self.weights.items())
         return weighted_sum(F.lit(self.intercept), terms)
 
+    def __call__(self, records: DataFrame) -> DataFrame:
+        """Add the ``probability`` of default and the model's own class, ``prediction``."""
+        log_odds = F.col("_log_odds")
+        answer = {"probability": sigmoid(log_odds), "prediction": (log_odds > 0).cast("int")}
+        return records.withColumn("_log_odds", self.log_odds()).withColumns(answer).drop("_log_odds")
+
 
 def weighted_sum(intercept: Column, terms: Iterable[tuple[Column, Column]]) -> Column:
     """``intercept`` plus each value times its weight."""
@@ -75,17 +82,24 @@ def load_current_model(
     return model
 
 
-def publish_model(spark: SparkSession, path: str, model: LogisticModel) -> LogisticModel:
-    """Add ``model`` to a model table as its new current version, creating the table if need be."""
+def publish_model(spark: SparkSession, path: str, model: LogisticModel, history: str | None = None) -> LogisticModel:
+    """Add ``model`` to a model table as its new current version, creating the table if need be.
+
+    The versions of the table at ``history`` that it lacks are added in the same write.
+    """
     terms = {"intercept": model.intercept} | {WEIGHT_PREFIX + name: w for name, w in model.weights.items()}
-    newest_id = 0
-    if exists(spark, path):
-        published = read_model_table(spark, path, inputs=None)
-        if published.columns != ["model_id", *terms]:
-            raise ValueError(f"The models at {path} take other inputs than {list(model.weights)}")
-        newest_id = published.agg(F.zeroifnull(F.max("model_id"))).first()[0]
-    spark.range(1, numPartitions=1).select(
-        F.lit(newest_id + 1).cast("long").alias("model_id"),
-        *(F.lit(float(number)).alias(name) for name, number in terms.items()),
-    ).write.mode("append").parquet(path)
-    return replace(model, model_id=newest_id + 1)
+    row = spark.range(1, numPartitions=1).select(
+        F.col("id").alias("model_id"), *(F.lit(float(number)).alias(name) for name, number in terms.items())
+    )
+
+    def versions(table: str | None) -> DataFrame:
+        found = read_model_table(spark, table, inputs=None) if table and exists(spark, table) else row.limit(0)
+        if found.columns != row.columns:
+            raise ValueError(f"The models at {table} take other inputs than {list(model.weights)}")
+        return found
+
+    published = versions(path)
+    carried = versions(history).join(published, "model_id", "left_anti")
+    model_id = published.union(carried).agg(F.zeroifnull(F.max("model_id"))).first()[0] + 1
+    carried.union(row.withColumn("model_id", F.lit(model_id))).coalesce(1).write.mode("append").parquet(path)
+    return replace(model, model_id=model_id)

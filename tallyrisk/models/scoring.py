@@ -1,32 +1,37 @@
-"""Applying logistic models. Weights become literals of the plan, so scoring needs no join or shuffle."""
+"""Applying models. Logistic weights become literals of the plan, so scoring needs no join or shuffle."""
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyrisk.functions.numbers import round_half_up
 from tallyrisk.functions.probabilities import class_at_threshold, confusion_counts, rounded_probability, sigmoid
 from tallyrisk.models.logistic import LogisticModel, weighted_sum
 from tallyrisk.operators.rows import union_all, with_blank_row, with_summary
+from tallyrisk.operators.skew import join_lookup
+from tallyrisk.runtime import checkpointed
 from tallyrisk.schemas import CUSTOMER, LABEL, MODEL_INPUTS
 
 MODELS_PER_PASS = 1000
+INPUT_TOLERANCE = 0.01
+
+# Any classifier: it adds its ``probability`` of default and its own class, ``prediction``, to the nine inputs.
+Scorer = Callable[[DataFrame], DataFrame]
 
 _LOG = logging.getLogger(__name__)
 
 
-def with_keyed_answer(records: DataFrame, model: LogisticModel) -> DataFrame:
+def with_keyed_answer(records: DataFrame, model: Scorer) -> DataFrame:
     """Add ``probability`` to four decimals and ``prediction``, the model's own class before rounding."""
-    log_odds = F.col("_log_odds")
-    answer = {"probability": rounded_probability(sigmoid(log_odds)), "prediction": (log_odds > 0).cast("int")}
-    return records.withColumn("_log_odds", model.log_odds()).withColumns(answer).drop("_log_odds")
+    return model(records).withColumn("probability", rounded_probability(F.col("probability")))
 
 
-def with_unkeyed_answer(records: DataFrame, model: LogisticModel) -> DataFrame:
+def with_unkeyed_answer(records: DataFrame, model: Scorer) -> DataFrame:
     """Add the unrounded ``probability`` and ``prediction``, which is 1 from exactly 0.5 upwards."""
-    return _with_threshold_answer(records, model.log_odds())
+    return model(records).withColumn("prediction", class_at_threshold(F.col("probability")))
 
 
 def is_scorable() -> Column:
@@ -49,6 +54,29 @@ def main_reasons(records: DataFrame, model: LogisticModel, top: int = 3) -> Data
     )
 
 
+def reconcile(requests: DataFrame, records: DataFrame, model: Scorer) -> DataFrame:
+    """Each valid keyed request beside its customer's scoring record: which inputs differ, and whether it matters.
+
+    A request whose customer has no record keeps its row, with nulls for the comparison.
+    """
+    claims = checkpointed(_answered(requests, model, "stated", "request_id"))
+    compared = join_lookup(claims, _answered(records, model, "ledger"), CUSTOMER, "left")
+    stated, ledger = F.col("stated"), F.col("ledger")
+    differing = (
+        F.when(round_half_up(F.abs(stated[name] - ledger[name]), 6) > INPUT_TOLERANCE, name).otherwise("")
+        for name in MODEL_INPUTS
+    )
+    return compared.select(
+        "request_id",
+        CUSTOMER,
+        ledger.isNotNull().alias("in_ledger"),
+        F.when(ledger.isNotNull(), F.array_remove(F.array(*differing), "")).alias("differing_inputs"),
+        stated["probability"].alias("stated_probability"),
+        ledger["probability"].alias("ledger_probability"),
+        (stated["prediction"] != ledger["prediction"]).alias("decision_differs"),
+    )
+
+
 def compare_with_current(records: DataFrame, model_table: DataFrame) -> DataFrame:
     """Per saved model, how its answers for ``records`` differ from the current model's.
 
@@ -85,21 +113,15 @@ def backtest(labelled_records: DataFrame, model_table: DataFrame) -> DataFrame:
     )
 
 
-def _with_threshold_answer(records: DataFrame, log_odds: Column) -> DataFrame:
-    scored = records.withColumn("probability", sigmoid(log_odds))
-    return scored.withColumn("prediction", class_at_threshold(F.col("probability")))
+def _answered(records: DataFrame, model: Scorer, name: str, *keep: str) -> DataFrame:
+    inputs = (F.col(column).cast("double").alias(column) for column in MODEL_INPUTS)
+    answer = F.struct(*inputs, "probability", "prediction").alias(name)
+    return with_keyed_answer(records, model).select(*keep, CUSTOMER, answer)
 
 
 def _newest_first(model_table: DataFrame) -> list[LogisticModel]:
-    """All versions, fetched a page at a time. A version is eleven numbers, whatever the data's size."""
-    models: list[LogisticModel] = []
-    remaining = model_table
-    while True:
-        page = remaining.orderBy(F.desc("model_id")).take(MODELS_PER_PASS)
-        models += map(LogisticModel.from_row, page)
-        if len(page) < MODELS_PER_PASS:
-            return models
-        remaining = model_table.where(F.col("model_id") < models[-1].model_id)
+    """All versions. The table does not grow with the data, and a version is eleven numbers."""
+    return sorted(map(LogisticModel.from_row, model_table.collect()), key=lambda model: -model.model_id)
 
 
 def _per_model(records: DataFrame, models: Sequence[LogisticModel], *aggregates: Column) -> DataFrame:
@@ -117,7 +139,8 @@ def _per_model(records: DataFrame, models: Sequence[LogisticModel], *aggregates:
 
     def one_pass(page: list[dict]) -> DataFrame:
         replayed = with_blank_row(records).select("*", F.inline(F.from_json(F.lit(json.dumps(page)), page_type)))
-        return _with_threshold_answer(replayed, log_odds).groupBy("model_id").agg(*aggregates)
+        answered = with_unkeyed_answer(replayed, lambda rows: rows.withColumn("probability", sigmoid(log_odds)))
+        return answered.groupBy("model_id").agg(*aggregates)
 
     starts = range(0, max(len(sound), 1), MODELS_PER_PASS)
     return union_all(one_pass(sound[start : start + MODELS_PER_PASS]) for start in starts)

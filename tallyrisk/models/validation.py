@@ -3,11 +3,14 @@
 Customers are split by the end of their id, so a customer stays on the same side from run to run.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrisk.functions.probabilities import sigmoid
 from tallyrisk.models.fitting import FitTask, fit_together
+from tallyrisk.models.logistic import LogisticModel
 from tallyrisk.operators.evaluation import ranking_quality
 from tallyrisk.operators.features import customer_features
 from tallyrisk.operators.flags import FEATURE_OF_MODEL_FLAG, WHOLE_WORD_FLAGS
@@ -44,6 +47,13 @@ def held_out_metrics(scored: DataFrame) -> DataFrame:
     return ranking_quality(held_out, []).withColumn("accuracy", accuracy.scalar())
 
 
+def held_out_briers(examples: DataFrame, models: Sequence[LogisticModel]) -> tuple[int, list[float | None]]:
+    """The number of held-out examples, and each model's mean squared error on them; None if there are none."""
+    errors = (F.avg((sigmoid(model.log_odds()) - F.col(LABEL)) ** 2) for model in models)
+    customers, *briers = examples.where(is_held_out()).agg(F.count("*"), *errors).first()
+    return customers, briers
+
+
 def cross_validate_flag_variants(ledger: DataFrame, labels: DataFrame) -> DataFrame:
     """AUC and Brier score per fold of the nine-input model, with substring and with whole-word flags."""
     word_flags = WHOLE_WORD_FLAGS.names
@@ -60,7 +70,8 @@ def cross_validate_flag_variants(ledger: DataFrame, labels: DataFrame) -> DataFr
     log_odds = F.when(F.lit(False), 0.0)
     for (variant, number), fit in zip(runs, fits):
         if fit:
-            log_odds = log_odds.when((F.col("flag_variant") == variant) & (fold == number), fit.model.log_odds())
+            is_tested = (F.col("flag_variant") == variant) & (fold == number)
+            log_odds = log_odds.when(is_tested, fit.finished_model().log_odds())
     each_variant = F.explode(F.lit(list(_INPUTS_OF_VARIANT)))
     tested = examples.withColumn("flag_variant", each_variant).withColumn("probability", sigmoid(log_odds))
     fitted_folds = sorted({number for (_, number), fit in zip(runs, fits) if fit})

@@ -34,6 +34,16 @@ def known_outcomes(labels: DataFrame) -> DataFrame:
     return first_labels(labels).where(has_outcome())
 
 
+def stored_then_delivered(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The ``usable_labels`` of both, with a ``row_ord`` that puts all stored ones first."""
+
+    def placed(rows: DataFrame, source: int, order: str) -> DataFrame:
+        place = F.struct(F.lit(source).alias("source"), F.col(order).alias("place"))
+        return usable_labels(rows).select(place.alias(ROW_ORDER), CUSTOMER, LABEL)
+
+    return placed(stored, 0, ROW_ORDER).union(placed(delivered, 1, "line_id"))
+
+
 def agreed_labels(labels: DataFrame) -> DataFrame:
     """One row per customer whose usable rows all agree, with their first place and their number."""
     return _verdicts(labels).where("agreed").drop("agreed")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyrisk.jobs import training as jobs
 from tallyrisk.models import validation
-from tallyrisk.plans.data_folder import LABELS, LEDGER
+from tallyrisk.plans.data_folder import LABEL_LINES, LABELS, LEDGER, MODELS
 from tallyrisk.runtime import scratch_folder
 
 
@@ -33,3 +33,9 @@ def fit_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_flag_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold AUC and Brier score with substring and with whole-word flags."""
     return validation.cross_validate_flag_variants(LEDGER.read(spark, data_dir), LABELS.read(spark, data_dir))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A model retrained with the delivered labels beside the current one, and which of them is chosen."""
+    inputs = (table.path(data_dir) for table in (LEDGER, LABELS, LABEL_LINES, MODELS))
+    return jobs.retrain_and_promote(spark, *inputs, scratch_folder(spark))

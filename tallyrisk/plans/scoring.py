@@ -42,6 +42,12 @@ def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.score_customers(spark, LEDGER.path(data_dir), MODELS.path(data_dir), scratch_folder(spark))
 
 
+def reconcile_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stated figures of each keyed request differ from the ledger's, and whether the decision does."""
+    inputs = (table.path(data_dir) for table in (REQUESTS, LEDGER, MODELS))
+    return jobs.reconcile_requests(spark, *inputs, scratch_folder(spark))
+
+
 def score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why a customer scores as they do: up to three inputs that put them above the average risk."""
     records = scoring_records(customer_features(LEDGER.read(spark, data_dir))).where(is_scorable())

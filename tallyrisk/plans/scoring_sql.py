@@ -26,6 +26,17 @@ SCORE_CUSTOMERS = f"""
 SELECT customer_id, model_id, {sql.KEYED_ANSWER} FROM {sql.scored(sql.CUSTOMER_INPUTS)} WHERE avg_amount IS NOT NULL
 """
 
+_DIFFERING = ", ".join(f"if(round(abs(s.{name} - l.{name}), 6) > 0.01, '{name}', NULL)" for name in sql.INPUTS)
+
+RECONCILE_REQUESTS = f"""
+SELECT request_id, customer_id, l.p IS NOT NULL AS in_ledger,
+    CASE WHEN l.p IS NOT NULL THEN [name FOR name IN [{_DIFFERING}] IF name IS NOT NULL] END AS differing_inputs,
+    {sql.rounded('s.p')} AS stated_probability, {sql.rounded('l.p')} AS ledger_probability,
+    (s.z > 0) <> (l.z > 0) AS decision_differs
+FROM (FROM {sql.scored(sql.VALID_REQUESTS)} WHERE valid_keyed) AS s
+LEFT JOIN (FROM {sql.scored(sql.CUSTOMER_INPUTS)} WHERE avg_amount IS NOT NULL) AS l USING (customer_id)
+"""
+
 SCORE_REASONS = f"""
 SELECT customer_id, (row_number() OVER (PARTITION BY customer_id ORDER BY effect DESC, input DESC))::INT AS reason_no,
     input, effect AS added_log_odds

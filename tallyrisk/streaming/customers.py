@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyrisk.models.logistic import load_current_model
+from tallyrisk.models.estimators import load_estimator
 from tallyrisk.models.scoring import is_scorable, with_keyed_answer
 from tallyrisk.operators.features import customer_features, scoring_records
 from tallyrisk.operators.history import weekly_sliding_totals
@@ -52,7 +52,7 @@ def stream_customer_scores(
 
     The state holds features, not scores, so a restart may bring a newer model.
     """
-    current, table = load_current_model(spark, model), score_table(spark, output)
+    current, table = load_estimator(spark, model), score_table(spark, output)
 
     def score(batch: int, changed: DataFrame) -> None:
         scored = with_keyed_answer(changed.where(is_scorable()), current)

@@ -5,13 +5,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyrisk.models.logistic import ModelUnavailableError, load_current_model
+from tallyrisk.models.estimators import load_estimator
+from tallyrisk.models.logistic import ModelUnavailableError
 from tallyrisk.models.scoring import with_keyed_answer
 from tallyrisk.operators.evaluation import latest_predictions, mark_correct
 from tallyrisk.operators.labels import first_labels
 from tallyrisk.operators.requests import accepted, rejected, validate
 from tallyrisk.operators.rows import add_up
 from tallyrisk.operators.service import HEALTH_COLUMNS, REPLICA_HOUR, health_figures, health_tallies
+from tallyrisk.operators.skew import possibly_among
 from tallyrisk.runtime import cached, checkpointed, run_together
 from tallyrisk.schemas import CUSTOMER, REQUESTS, SERVICE_LOG
 from tallyrisk.sources.filesystem import child
@@ -34,7 +36,7 @@ def stream_answers(
     logs an error and starts nothing, which leaves the requests for a later run.
     """
     try:
-        current = load_current_model(spark, model)
+        current = load_estimator(spark, model)
     except ModelUnavailableError as error:
         _LOG.error("No request will be scored. %s", error)
         return None
@@ -90,7 +92,12 @@ def stream_prediction_outcomes(
     """Keep each customer's latest served prediction, marked right or wrong against the labels."""
     latest = latest_predictions(read_stream(spark, log, SERVICE_LOG, pace))
     outcomes, table = checkpointed(first_labels(read_labels(spark, labels))), outcome_table(spark, output)
-    return start(latest, lambda batch, changed: table.commit(batch, mark_correct(changed, outcomes)), progress, pace)
+
+    def mark(batch: int, changed: DataFrame) -> None:
+        with cached(changed):
+            table.commit(batch, mark_correct(changed, possibly_among(outcomes, changed.select(CUSTOMER))))
+
+    return start(latest, mark, progress, pace)
 
 
 def outcome_table(spark: SparkSession, output: str) -> StoredTable:

@@ -173,6 +173,11 @@ def test_the_command_line_goes_from_csv_files_to_scores(spark, tmp_path, monkeyp
     assert main(["export-scoring-records", *inputs, f"--output={output}"]) == 0
     score = ["score-unkeyed-requests", f"--requests={output / 'scoring_records'}", model, f"--output={output}"]
     assert main(score) == 1
+    assert main(["score-keyed-requests", *score[1:]]) == 1
+    assert main(["stream-answers", *score[1:], f"--progress={tmp_path / 'progress'}"]) == 1
+    with monkeypatch.context() as patch:
+        patch.setattr("tallyrisk.models.fitting.MAX_PASSES", 1)
+        assert main(["publish-logistic-weights", *inputs, model]) == 1
     assert main(["publish-logistic-weights", *inputs, model]) == 0
     assert main(score) == 0
 

@@ -1,5 +1,6 @@
 """Fitting against NumPy, held-out accuracy, and saved models of each kind."""
 
+import json
 import math
 import sys
 
@@ -8,19 +9,23 @@ import pandas as pd
 import pytest
 from pyspark import cloudpickle
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tallyrisk.jobs import training
+from tallyrisk.jobs.scoring import score_keyed_requests, score_unkeyed_requests
 from tallyrisk.models import scoring
+from tallyrisk.models.descriptions import fit_description_model
 from tallyrisk.models.estimators import apply_pipeline, load_estimator
-from tallyrisk.models.fitting import fit_logistic
+from tallyrisk.models.fitting import NotConvergedError, fit_logistic
 from tallyrisk.models.logistic import LogisticModel, ModelUnavailableError, load_current_model, publish_model
-from tallyrisk.plans import modelling, scoring_sql, shared_sql, training_sets_sql
-from tallyrisk.plans.data_folder import LABELS, LEDGER, MODELS
+from tallyrisk.plans import deliveries_sql, modelling, scoring_sql, shared_sql, training_sets_sql
+from tallyrisk.plans.data_folder import LABEL_LINES, LABELS, LEDGER, MODELS
 from tallyrisk.plans.scoring import backtest_saved_models
 from tallyrisk.schemas import FEATURES, LABEL, MODEL_FLAGS, MODEL_INPUTS
+from tallyrisk.streaming.service import read_answers, stream_answers
 from tests import odd_tables, onnx_graph
 from tests.support import assert_matches_sql, assert_same_rows, connect, frame, ledger_rows, write_parquet
 
@@ -254,3 +259,75 @@ def test_an_unusable_classifier_fails_when_it_is_loaded(spark, tmp_path, name):
         (tmp_path / name).write_bytes(b"made-up bytes that are no model")
     with pytest.raises(ModelUnavailableError):
         load_estimator(spark, str(tmp_path / name))
+
+
+def test_bare_spark_models_are_given_their_vector_and_need_a_probability(spark, tmp_path):
+    examples = VectorAssembler(inputCols=list(MODEL_INPUTS), outputCol="x").transform(records(spark, 1.0, 9.0))
+    examples = examples.withColumn("label", (F.col("txn_count") > 5).cast("int"))
+    model = LogisticRegression(featuresCol="x", probabilityCol="p", regParam=1, maxIter=3).fit(examples)
+    model.save(str(tmp_path / "bare"))
+    expected = float(model.predictProbability(Vectors.dense([8.0] * 9))[1])
+    assert_same_rows(answers_of(spark, tmp_path / "bare", 8.0), [(8.0, expected, 1)])
+
+    LinearSVC(featuresCol="x", maxIter=1).fit(examples).save(str(tmp_path / "margins"))
+    with pytest.raises(ModelUnavailableError, match="no probability"):
+        load_estimator(spark, str(tmp_path / "margins"))
+
+
+def test_each_service_applies_its_own_rules_to_a_pickled_classifier(spark, tmp_path):
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    (tmp_path / "model.pkl").write_bytes(cloudpickle.dumps(CautiousClassifier()))
+    request = dict.fromkeys(MODEL_INPUTS[:4], 3.33333) | {"customer_id": "A"}
+    (tmp_path / "requests.jsonl").write_text(json.dumps(request))
+    inputs = spark, str(tmp_path / "requests.jsonl"), str(tmp_path / "model.pkl")
+    stream_answers(*inputs, str(tmp_path / "stream"), str(tmp_path / "progress")).awaitTermination()
+    assert read_answers(spark, str(tmp_path / "stream")).first()[-2:] == (0.3333, 1)
+    assert score_keyed_requests(*inputs, str(tmp_path / "keyed")).first()[-2:] == (0.3333, 1)
+    assert score_unkeyed_requests(*inputs, str(tmp_path / "unkeyed")).first()[-2:] == pytest.approx((0.333333, 0))
+
+
+def test_every_one_of_very_many_words_reaches_the_description_model(spark):
+    ledger = spark.range(140_000).selectExpr(
+        "string(id % 20) AS customer_id", "translate(string(id), '0123456789', 'abcdefghij') AS description"
+    )
+    outcomes = spark.range(20).selectExpr("string(id) AS customer_id", f"int(id % 2) AS {LABEL}")
+    model = fit_description_model(ledger, outcomes, penalty=0)
+    assert model.stages[-1].coefficients.numNonzeros() > 2**16
+
+
+def test_an_unfinished_fit_is_neither_saved_nor_used(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyrisk.models.fitting.MAX_PASSES", 1)
+    with pytest.raises(NotConvergedError):
+        training.train_default_model(spark, LEDGER.path(small_dir), LABELS.path(small_dir), str(tmp_path / "output"))
+    assert not (tmp_path / "output").exists()
+    with pytest.raises(NotConvergedError):
+        modelling.cross_validate_flag_variants(spark, small_dir)
+
+
+def test_a_challenger_is_published_only_if_it_is_strictly_better(spark, small_dir, tmp_path):
+    def retrain(model) -> dict:
+        inputs = (table.path(small_dir) for table in (LEDGER, LABELS, LABEL_LINES))
+        comparison = training.retrain_and_promote(spark, *inputs, str(model), output)
+        return {row.model_role: row for row in comparison.collect()}
+
+    output, published = str(tmp_path / "output"), str(tmp_path / "output" / "models")
+    first = retrain(write_parquet(tmp_path / "poor.parquet", MODELS.schema, [(4, 9.0, *[0.0] * 9)]))
+    assert (first["challenger"].chosen, first["current"].chosen) == (True, False)
+    assert_same_rows(spark.read.parquet(published), [(4, *first["current"].weights), (5, *first["challenger"].weights)])
+
+    with connect(small_dir) as database:
+        examples = database.sql(
+            f"""FROM {shared_sql.CUSTOMER_INPUTS} JOIN ({deliveries_sql.MERGE_LABEL_DELIVERIES}) USING (customer_id)
+            WHERE avg_amount IS NOT NULL"""
+        ).df()
+    x, y = examples[list(MODEL_INPUTS)].to_numpy(float), examples[LABEL].to_numpy()
+    held_out, weights = examples.customer_id.str.endswith(("0", "5")).to_numpy(), np.array(first["challenger"].weights)
+    errors = np.exp(-np.logaddexp(0, -weights[0] - x @ weights[1:])) - y
+    assert first["challenger"][1:3] == ((~held_out).sum(), held_out.sum())
+    assert first["challenger"].brier == pytest.approx(np.mean(errors[held_out] ** 2))
+
+    informed = fit_logistic(spark.createDataFrame(examples[held_out]), MODEL_INPUTS).model
+    publish_model(spark, published, informed)
+    assert retrain(published)["current"].chosen
+    assert spark.read.parquet(published).count() == 3
+    assert [row.chosen for row in retrain(tmp_path / "absent").values()] == [True]
