@@ -4,8 +4,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyrisk.operators.amounts import PREVIEW_ROWS, preview_outliers
-from tallyrisk.operators.quality import ledger_and_labels, outlier_metrics, quality_metrics
+from tallyrisk.operators.amounts import PREVIEW_ROWS, amount_counts, outlier_bounds, preview_outliers
+from tallyrisk.operators.quality import amount_metrics, ledger_and_labels, outlier_metrics, quality_metrics
+from tallyrisk.operators.rows import union_all
 from tallyrisk.runtime import checkpointed, log_rows, run_together
 from tallyrisk.sources.filesystem import child
 from tallyrisk.sources.readers import read_ledger_and_labels
@@ -28,14 +29,24 @@ def audit_inputs(spark: SparkSession, ledger: str, labels: str, output: str) ->
 
 
 def write_audit(ledger: DataFrame, labels: DataFrame, output: str) -> DataFrame:
-    """``audit_inputs`` for open tables. Findings are logged as warnings and never fail the job."""
-    tables = ledger_and_labels(ledger, labels)
-    metrics, examples = run_together(
-        ledger.sparkSession,
-        lambda: checkpointed(quality_metrics(tables).coalesce(1)),
-        lambda: write_table(preview_outliers(ledger), child(output, "outlier_preview")),
+    """``audit_inputs`` for open tables. Findings are logged as warnings and never fail the job.
+
+    The ledger is read four times: whole for duplicates and nulls, its ids, its amounts, and whole for outliers.
+    """
+    spark, tables = ledger.sparkSession, ledger_and_labels(ledger, labels)
+
+    def audit_amounts() -> list[DataFrame]:
+        counts = checkpointed(amount_counts(ledger))
+        return run_together(
+            spark,
+            lambda: checkpointed(amount_metrics(tables[0].name, counts)),
+            lambda: write_table(preview_outliers(ledger, outlier_bounds(counts)), child(output, "outlier_preview")),
+        )
+
+    (statistics, examples), metrics = run_together(
+        spark, audit_amounts, lambda: checkpointed(quality_metrics(tables).coalesce(1))
     )
-    report = metrics.unionByName(outlier_metrics(tables[0].name, examples))
+    report = union_all([metrics, statistics, outlier_metrics(tables[0].name, examples)])
     report = write_table(report.coalesce(1), child(output, "quality_report"))
     in_order = report.orderBy("table_name", "column_name", "metric")
     for table, column, metric, count, _ in log_rows(_LOG, "Quality report", in_order, _MAX_REPORT_ROWS):

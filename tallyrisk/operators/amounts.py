@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrisk.functions.amounts import amount_value, side_of, sum_pence, to_pence, to_pounds
-from tallyrisk.operators.quantiles import summarize
+from tallyrisk.functions.amounts import amount_value, side_of, to_pence, to_pounds
+from tallyrisk.operators.quantiles import summarize_counts, value_counts
 from tallyrisk.operators.rows import computed_once
 from tallyrisk.schemas import MONEY, ROW_ORDER
 
@@ -38,9 +38,14 @@ def coerce_amounts(ledger: DataFrame) -> DataFrame:
     return valued.drop("pence")
 
 
-def describe_amounts(ledger: DataFrame) -> DataFrame:
-    """One row: ``count``, ``mean``, ``std``, ``min``, the exact quartiles and ``max`` of all amounts."""
-    summary = summarize(with_pence(ledger).select(F.col("pence").alias("value")), [], QUARTILES)
+def amount_counts(ledger: DataFrame) -> DataFrame:
+    """Each distinct amount in pence as ``value``, with its count ``n``. Statistics need no other pass."""
+    return value_counts(with_pence(ledger).select(F.col("pence").alias("value")), [])
+
+
+def describe_amounts(counts: DataFrame) -> DataFrame:
+    """One row: ``count``, ``mean``, ``std``, ``min``, the exact quartiles and ``max`` of the ``amount_counts``."""
+    summary = summarize_counts(counts, [], QUARTILES)
     return summary.withColumns({name: to_pounds(F.col(name)) for name in summary.columns if name != "count"})
 
 
@@ -67,17 +72,20 @@ def estimate_percentiles(
     )
 
 
-def outlier_bounds(ledger: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
-    """Per ``side``, the ``bound`` in pounds that lies ``sigmas`` deviations beyond its mean.
+def outlier_bounds(counts: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
+    """Per ``side`` of the ``amount_counts``, the ``bound`` in pounds that lies ``sigmas`` deviations beyond its mean.
 
     The bound is null for a side with fewer than two amounts, and for the sides ``zero`` and ``missing``.
     """
-    pence, side = F.col("pence"), F.col("side")
+    value, n, side, mean = F.col("value"), F.col("n"), F.col("side"), F.col("mean")
+    sided = counts.withColumn("side", side_of(value))
+    total = F.sum(value.cast("decimal(19,0)") * n).cast("double")
+    means = sided.groupBy("side").agg(F.try_divide(total, F.sum(n)).alias("mean"))
+    deviation = F.when(F.sum(n) > 1, F.sqrt(F.sum(n * (value - mean) * (value - mean)) / (F.sum(n) - 1)))
     outwards = F.when(side == "credit", sigmas).when(side == "debit", -sigmas)
-    mean = F.try_divide(sum_pence(pence).cast("double"), F.count(pence))
     # The last digits of a deviation vary with row order and must not decide about an amount on the bound.
-    bound = F.round(mean + outwards * F.stddev_samp(pence), 8)
-    return with_pence(ledger).groupBy(side_of(pence).alias("side")).agg(to_pounds(bound).alias("bound"))
+    bound = F.round(F.max(mean) + outwards * deviation, 8)
+    return sided.join(F.broadcast(means), "side").groupBy("side").agg(to_pounds(bound).alias("bound"))
 
 
 def beyond_bounds(transactions: DataFrame, bounds: DataFrame) -> DataFrame:
@@ -88,13 +96,11 @@ def beyond_bounds(transactions: DataFrame, bounds: DataFrame) -> DataFrame:
 
 def find_outliers(ledger: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
     """Unusually large credits and debits, each side judged against the whole ledger's rows of that side."""
-    return beyond_bounds(ledger, outlier_bounds(ledger, sigmas))
+    return beyond_bounds(ledger, outlier_bounds(amount_counts(ledger), sigmas))
 
 
-def preview_outliers(
-    ledger: DataFrame, sigmas: float = OUTLIER_SIGMAS, examples: int = PREVIEW_ROWS
-) -> DataFrame:
-    """Each side's earliest outliers in full, with the number that the side has in all.
+def preview_outliers(ledger: DataFrame, bounds: DataFrame, examples: int = PREVIEW_ROWS) -> DataFrame:
+    """Each side's earliest rows beyond the ``outlier_bounds`` in full, with the number that the side has in all.
 
     A side is first cut into shards, each of which passes on only its size and its own earliest rows.
     """
@@ -105,7 +111,7 @@ def preview_outliers(
         "side_outliers": F.sum(F.when(example_no == 1, F.col("shard_size"))).over(side),
     }
     return (
-        find_outliers(ledger, sigmas)
+        beyond_bounds(ledger, bounds)
         .withColumn("shard", F.pmod(F.xxhash64(ROW_ORDER), F.lit(_PREVIEW_SHARDS)))
         .withColumns(in_shard)
         .where(example_no <= examples)

@@ -1,58 +1,54 @@
-"""What customers spend on: by a table of keyword rules, and by what recurs.
+"""What customers spend on: by a table of keyword rules, and by what recurs."""
 
-Cleaned descriptions repeat a great deal, so rules are matched once per distinct text. Matching is an
-equi-join, not a test of every rule on every text, and so takes a rule table of any size.
-"""
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrisk.functions.amounts import mean_pounds, side_of, sum_credits, sum_debits, sum_pence, to_pounds
-from tallyrisk.functions.text import clean_spaced, padded
+from tallyrisk.functions.text import clean_spaced, contains_any, padded
 from tallyrisk.functions.timestamps import month_start
 from tallyrisk.operators.amounts import with_pence
 from tallyrisk.operators.features import customer_rows
 from tallyrisk.operators.history import dated_rows
-from tallyrisk.operators.rows import union_all
+from tallyrisk.operators.rows import computed_once, union_all
 from tallyrisk.operators.skew import broadcast_pieces, join_lookup
 from tallyrisk.runtime import checkpointed
 from tallyrisk.schemas import CUSTOMER
 
-_ANCHOR_LENGTH = 3
+# Up to this many rules are tested on every text. More are looked up, which gives the same result.
+RULES_TESTED_DIRECTLY = 400
 
+_ANCHOR_LENGTH = 3
 
-def text_categories(texts: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per distinct ``clean_text`` and ``category`` that has a matching rule.
 
-    A rule's *anchor* is the first few characters of what it looks for. Every position of a text is joined
-    to the rules anchored there, and only those are compared in full. The rules travel to the texts, so
-    positions are never shuffled. Cleaned text is ASCII, and is cut as bytes because cutting a string costs
-    time in proportion to the position.
-    """
+def with_categories(texts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``categories``: each one, once, that has a rule matching ``clean_text``. Time is linear in the text."""
     keyword = clean_spaced(F.col("keyword"))
-    needle = F.when(F.col("whole_word"), padded(keyword)).otherwise(keyword).cast("binary")
+    needle = F.when(F.col("whole_word"), padded(keyword)).otherwise(keyword)
     needles = rules.where(keyword != "").select("category", needle.alias("needle"))
-    width = needles.agg(F.least(F.min(F.length("needle")), F.lit(_ANCHOR_LENGTH))).first()[0]
+    fetched = needles.take(RULES_TESTED_DIRECTLY + 1)
+    if len(fetched) > RULES_TESTED_DIRECTLY:
+        return _with_looked_up_categories(texts, needles)
 
-    haystack, start = F.col("haystack"), F.col("start")
-    positions = (
-        texts.select("clean_text")
-        .distinct()
-        .withColumn("haystack", padded(F.col("clean_text")).cast("binary"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length(haystack))))
-    )
-    anchored_here = F.substring(haystack, start, width) == F.substring("needle", 1, width)
-    found_here = F.startswith(F.substring(haystack, start, F.length("needle")), F.col("needle"))
-    matches = union_all(positions.join(piece, anchored_here & found_here) for piece in broadcast_pieces(needles))
-    return matches.select("clean_text", "category").distinct()
+    by_category = defaultdict(set)
+    for category, text in fetched:
+        by_category[category].add(text)
+    haystack = F.col("haystack")
+    matches = (F.when(contains_any(haystack, sorted(own)), F.lit(category)) for category, own in by_category.items())
+    categories = F.array_compact(F.array(*matches).cast("array<string>"))
+    searched = texts.withColumn("haystack", padded(F.col("clean_text")))
+    return searched.withColumn("categories", categories).drop("haystack")
 
 
 def category_spend(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     """Rows, debits and credits per customer and category. A row counts once in each category it matches."""
     pence = F.col("pence")
     cleaned = customer_rows(ledger).withColumn("clean_text", clean_spaced(F.col("description")))
+    matched = computed_once(with_categories(cleaned, rules), "categories")
     return (
-        with_pence(join_lookup(cleaned, text_categories(cleaned, rules), "clean_text"))
+        with_pence(matched)
+        .withColumn("category", F.explode("categories"))
         .groupBy(CUSTOMER, "category")
         .agg(
             F.count("*").alias("n_rows"),
@@ -65,7 +61,7 @@ def category_spend(ledger: DataFrame, rules: DataFrame) -> DataFrame:
 def top_unmatched_spend(ledger: DataFrame, rules: DataFrame, top: int = 100) -> DataFrame:
     """The ``top`` cleaned descriptions by spending that no rule covers, ties going to the earlier text."""
     pence = F.col("pence")
-    spend = checkpointed(
+    spend = (
         with_pence(ledger)
         .where(pence < 0)
         .groupBy(clean_spaced(F.col("description")).alias("clean_text"), CUSTOMER)
@@ -73,7 +69,7 @@ def top_unmatched_spend(ledger: DataFrame, rules: DataFrame, top: int = 100) ->
         .groupBy("clean_text")
         .agg(F.sum("debit").alias("debit"), F.sum("n_rows").alias("n_rows"), F.count(CUSTOMER).alias("customers"))
     )
-    unmatched = spend.join(text_categories(spend, rules), "clean_text", "left_anti")
+    unmatched = computed_once(with_categories(spend, rules), "categories").where(F.size("categories") == 0)
     order = ["debit", "clean_text"]
     return (
         unmatched.orderBy(order)
@@ -120,3 +116,26 @@ def recurring_payments(ledger: DataFrame, min_months: int = 3, spread_percent: i
         .where("recurs")
         .drop("recurs")
     )
+
+
+def _with_looked_up_categories(texts: DataFrame, needles: DataFrame) -> DataFrame:
+    """Join every position of each distinct text to the rules that begin like it, and compare only those in full.
+
+    The rules travel to the texts, so positions are never shuffled, and a match carries only its text's digest.
+    Cleaned text is ASCII, and is cut as bytes because cutting a string costs time in proportion to the position.
+    """
+    needles = needles.withColumn("needle", F.col("needle").cast("binary"))
+    width = needles.agg(F.least(F.min(F.length("needle")), F.lit(_ANCHOR_LENGTH))).first()[0]
+    digested = texts.withColumn("digest", F.sha2("clean_text", 256))
+    haystack, start = F.col("haystack"), F.col("start")
+    distinct = digested.select("digest", padded(F.col("clean_text")).cast("binary").alias("haystack")).distinct()
+    positions = distinct.withColumn("start", F.explode(F.sequence(F.lit(1), F.length(haystack))))
+    anchored_here = F.substring(haystack, start, width) == F.substring("needle", 1, width)
+    found_here = F.startswith(F.substring(haystack, start, F.length("needle")), F.col("needle"))
+    matches = union_all(
+        checkpointed(positions.join(piece, anchored_here & found_here).select("digest", "category").distinct())
+        for piece in broadcast_pieces(needles)
+    )
+    found = matches.groupBy("digest").agg(F.collect_set("category").alias("categories"))
+    joined = join_lookup(digested, found, "digest", "left")
+    return joined.withColumn("categories", F.coalesce("categories", F.array())).drop("digest")

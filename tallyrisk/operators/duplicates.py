@@ -1,6 +1,6 @@
 """Repeated records and keys. Text is compared exactly as stored, and nulls equal each other."""
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyrisk.schemas import ROW_ORDER
@@ -34,13 +34,18 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def duplicate_counts(rows: DataFrame, key: str) -> DataFrame:
-    """One row with the surplus copies of whole records and of ``key`` values. Three equal rows count 2."""
-    surplus = F.col("surplus_rows")
-    return repeated_keys(rows, key).agg(
-        F.zeroifnull(F.sum(surplus + 1 - F.col("versions"))).alias("duplicate_rows"),
-        F.zeroifnull(F.sum(surplus)).alias("duplicate_keys"),
+def duplicate_counts(rows: DataFrame, key: str, **conditions: Column) -> DataFrame:
+    """One row with the surplus copies of whole records and of ``key`` values. Three equal rows count 2.
+
+    The rows that meet each of the ``conditions`` are counted in the same pass, under its name.
+    """
+    records = _by_record(rows).agg(F.count("*").alias("_copies"))
+    keys = records.groupBy(key).agg(
+        F.sum(F.col("_copies") - 1).alias("duplicate_rows"),
+        (F.sum("_copies") - 1).alias("duplicate_keys"),
+        *(F.sum(F.when(condition, F.col("_copies"))).alias(name) for name, condition in conditions.items()),
     )
+    return keys.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in keys.columns[1:]))
 
 
 def _by_record(rows: DataFrame) -> GroupedData:

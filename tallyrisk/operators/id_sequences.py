@@ -6,6 +6,7 @@ and the cost follows the number of rows, not the span: one stray id of 10^17 add
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,27 +34,31 @@ class IdSequence:
 
 def contiguity(sequences: Sequence[IdSequence]) -> DataFrame:
     """One row per sequence with its range, its count of missing numbers and an ``outcome``."""
-    distinct_ids = F.zeroifnull(F.sum(F.bit_count("bits")))
-    missing_ids = F.max("greatest") - F.min("least") + 1 - distinct_ids
-    outcome = F.when(missing_ids == 0, "contiguous").when(missing_ids > 0, "gapped").otherwise("no_valid_ids")
-    return union_all(
-        _words(sequence).agg(
+
+    def figures(place: int, sequence: IdSequence) -> Column:
+        ignored, bits, least, greatest = (
+            F.when(F.col("sequence") == place, F.col(name)) for name in ("ignored", "bits", "least", "greatest")
+        )
+        distinct_ids = F.zeroifnull(F.sum(F.bit_count(bits)))
+        return F.struct(
             F.lit(sequence.table_name).alias("table_name"),
             F.lit(sequence.column_name).alias("column_name"),
-            F.zeroifnull(F.sum("ignored")).alias("ignored_rows"),
-            F.min("least").alias("min_id"),
-            F.max("greatest").alias("max_id"),
+            F.zeroifnull(F.sum(ignored)).alias("ignored_rows"),
+            F.min(least).alias("min_id"),
+            F.max(greatest).alias("max_id"),
             distinct_ids.alias("distinct_ids"),
-            missing_ids.alias("missing_ids"),
-            outcome.alias("outcome"),
+            (F.max(greatest) - F.min(least) + 1 - distinct_ids).alias("missing_ids"),
         )
-        for sequence in sequences
-    )
+
+    missing_ids = F.col("missing_ids")
+    outcome = F.when(missing_ids == 0, "contiguous").when(missing_ids > 0, "gapped").otherwise("no_valid_ids")
+    packed = _words(sequences).agg(F.array(*(figures(*entry) for entry in enumerate(sequences))).alias("packed"))
+    return packed.select(F.inline("packed")).withColumn("outcome", outcome)
 
 
 def missing_ranges(sequences: Sequence[IdSequence]) -> DataFrame:
     """One row per maximal run of absent numbers between a sequence's least and greatest."""
-    words = checkpointed(_tagged([_words(sequence) for sequence in sequences]).where(F.col("bits").isNotNull()))
+    words = checkpointed(_words(sequences).where(F.col("bits").isNotNull()))
     words = Running(maxima={"seen_before": "greatest"}).over_integers(words, ["sequence"], "word")
 
     # A gap ends just below a set bit whose lower neighbour is clear, and starts after the set bit before.
@@ -89,11 +94,16 @@ def ranked_numbers(sequences: Sequence[IdSequence]) -> DataFrame:
     return ranked.select(*_names(sequences), "id_number", rank, "n_rows", "spellings")
 
 
-def _words(sequence: IdSequence) -> DataFrame:
+def _words(sequences: Sequence[IdSequence]) -> DataFrame:
+    """The bitmap of each ``sequence``. Neighbouring sequences of one table share a scan."""
+    scans = []
+    for rows, entries in groupby(enumerate(sequences), lambda entry: entry[1].rows):
+        pairs = (F.struct(F.lit(place).alias("sequence"), own.number().alias("number")) for place, own in entries)
+        scans.append(rows.select(F.inline(F.array(*pairs))))
     number = F.col("number")
     return (
-        sequence.rows.select(sequence.number().alias("number"))
-        .groupBy(F.shiftright(number, 6).alias("word"))
+        union_all(scans)
+        .groupBy("sequence", F.shiftright(number, 6).alias("word"))
         .agg(
             F.bit_or(shifted_left(1, number % 64)).alias("bits"),
             F.min(number).alias("least"),

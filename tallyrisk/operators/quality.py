@@ -52,18 +52,24 @@ def profile(tables: Sequence[AuditedTable]) -> DataFrame:
 
 
 def quality_metrics(tables: Sequence[AuditedTable]) -> DataFrame:
-    """Shape, nulls, duplicates, id gaps and amount statistics, as one row per metric.
+    """Shape, nulls, duplicates and id gaps, as one row per metric. Each table is read twice, once only for its ids.
 
-    Counts and ids go in ``whole_value`` and money in ``amount_value``. Checks of ids and amounts apply
-    to the tables that have such columns.
+    Counts and ids go in ``whole_value``, and money goes in ``amount_value``.
     """
-    checks = [check for table in tables for check in _table_checks(table)]
+    checks = [_record_metrics(table) for table in tables]
     if sequences := id_sequences(tables):
         figures = [_whole(F.col("column_name"), name) for name in ("min_id", "max_id", "missing_ids")]
         checks.append(contiguity(sequences).select("table_name", F.inline(F.array(*figures))))
     return union_all(checks)
 
 
+def amount_metrics(table_name: str, counts: DataFrame) -> DataFrame:
+    """The statistics of a table's ``amount_counts``, in the form of ``quality_metrics``."""
+    summary = describe_amounts(counts)
+    statistics = [(_whole if name == "count" else _money)("amount", name) for name in summary.columns]
+    return _as_rows(table_name, summary, statistics)
+
+
 def outlier_metrics(table_name: str, preview: DataFrame) -> DataFrame:
     """The number of outliers on each side of a ``preview_outliers``, in the form of ``quality_metrics``."""
     counts = [
@@ -88,23 +94,17 @@ def _profile(table: AuditedTable) -> DataFrame:
     return _as_rows(table.name, table.rows, columns)
 
 
-def _table_checks(table: AuditedTable) -> list[DataFrame]:
+def _record_metrics(table: AuditedTable) -> DataFrame:
     columns = source_columns(table.rows)
-    shape = [
-        _whole(WHOLE_TABLE, "rows", F.count("*")),
+    nulls = {f"null_{name}": F.col(name).isNull() for name in columns}
+    metrics = [
+        _whole(WHOLE_TABLE, "rows", F.col("all_rows")),
         _whole(WHOLE_TABLE, "columns", F.lit(len(columns))),
-        *(_whole(name, "nulls", F.count("*") - F.count(name)) for name in columns),
-    ]
-    repeats = [_whole(WHOLE_TABLE, "duplicate_rows"), _whole(table.key, "duplicate_keys")]
-    checks = [
-        _as_rows(table.name, table.rows, shape),
-        _as_rows(table.name, duplicate_counts(table.rows, table.key), repeats),
+        *(_whole(name, "nulls", F.col(count)) for name, count in zip(columns, nulls)),
+        _whole(WHOLE_TABLE, "duplicate_rows"),
+        _whole(table.key, "duplicate_keys"),
     ]
-    if "amount" in columns:
-        summary = describe_amounts(table.rows)
-        statistics = [(_whole if name == "count" else _money)("amount", name) for name in summary.columns]
-        checks.append(_as_rows(table.name, summary, statistics))
-    return checks
+    return _as_rows(table.name, duplicate_counts(table.rows, table.key, all_rows=F.lit(True), **nulls), metrics)
 
 
 def _as_rows(table_name: str, source: DataFrame, structs: Sequence[Column]) -> DataFrame:

@@ -39,9 +39,14 @@ def summarize(rows: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]
 
     Nulls are skipped. The input is read once; the rest works on its distinct values.
     """
+    return summarize_counts(value_counts(rows, by), by, quantiles)
+
+
+def summarize_counts(counts: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """``summarize`` for rows that have been reduced to their ``value_counts``."""
     value, n = F.col("value"), F.col("n")
-    exact_value = value.cast("decimal(19,0)") if _holds_integers(rows) else value
-    counts = value_counts(rows, by).withColumn("subtotal", exact_value * n)
+    exact_value = value.cast("decimal(19,0)") if _holds_integers(counts) else value
+    counts = counts.withColumn("subtotal", exact_value * n)
     mean = F.try_divide(F.col("grand_total").cast("double"), F.col("total"))
     squares = F.when(F.min(value) == F.max(value), 0.0).otherwise(F.sum(n * (value - mean) * (value - mean)))
     return (

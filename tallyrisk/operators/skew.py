@@ -20,6 +20,11 @@ _BYTES_PER_HASHED_ROW = 48
 _BITMAP_WORDS = 2**21
 
 
+def key_counts(rows: DataFrame, key: str) -> DataFrame:
+    """Each value of ``key`` but null, with its number of rows."""
+    return rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).count()
+
+
 def hot_keys(counts: DataFrame) -> dict:
     """The keys with too many rows for one task, each with the number of tasks that it should get.
 
@@ -46,7 +51,7 @@ def hot_key_test(rows: DataFrame, key: str) -> Column | None:
 
     Callers use it to choose how a key is processed, never whether.
     """
-    hot = hot_keys(_key_counts(rows, key))
+    hot = hot_keys(key_counts(rows, key))
     return F.col(key).isin(list(hot)) if hot else None
 
 
@@ -73,7 +78,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     lookup = checkpointed(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, hot_keys(_key_counts(rows, key)), how)
+    return salted_join(rows, lookup, key, hot_keys(key_counts(rows, key)), how)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: dict, how: str = "inner") -> DataFrame:
@@ -103,10 +108,6 @@ def possibly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
-def _key_counts(rows: DataFrame, key: str) -> DataFrame:
-    return rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).count()
-
-
 def _size_in_broadcasts(rows: DataFrame) -> float:
     as_text = (F.col(name).cast("string") for name in rows.columns)
     row_bytes = F.octet_length(F.concat_ws("", *as_text)) + _BYTES_PER_HASHED_ROW

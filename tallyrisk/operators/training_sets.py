@@ -3,16 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyrisk.functions.numbers import whole_quotient
 from tallyrisk.functions.text import clean_spaced
 from tallyrisk.operators.duplicates import distinct_records
 from tallyrisk.operators.features import cash_flow_columns, customer_features, customer_rows, tally
 from tallyrisk.operators.flags import WHOLE_WORD_FLAGS
 from tallyrisk.operators.labels import agreed_labels, first_labels, has_outcome
-from tallyrisk.operators.skew import hot_key_test, join_lookup
+from tallyrisk.operators.running import Running
+from tallyrisk.operators.skew import hot_keys, key_counts, salted_join
 from tallyrisk.runtime import checkpointed
 from tallyrisk.schemas import CUSTOMER, LABEL, MODEL_NUMBERS, ROW_ORDER
 
-_TEXT_PART_BITS = 20
+PART_CHARS = 2**20
+
+_ROW_BLOCK_BITS = 20
 
 
 def training_set(ledger: DataFrame, labels: DataFrame, label_order: str = ROW_ORDER) -> DataFrame:
@@ -35,11 +39,12 @@ def basic_training_set(ledger: DataFrame, labels: DataFrame, with_text: bool = T
     more, pass ``with_text=False`` and take the text from ``description_parts``.
     """
     flags = WHOLE_WORD_FLAGS.names
-    features = tally(ledger, WHOLE_WORD_FLAGS).select(CUSTOMER, *cash_flow_columns(), *flags)
+    tallies = tally(ledger, WHOLE_WORD_FLAGS, extra=[F.count("*").alias("n_rows")])
+    features = checkpointed(tallies.select(CUSTOMER, *cash_flow_columns(), *flags, "n_rows"))
     if with_text:
-        texts = joined_descriptions(ledger)
-        features = features.join(texts, CUSTOMER).select(CUSTOMER, *MODEL_NUMBERS, "all_desc", *flags)
-    return with_every_label(features, labels)
+        features = features.join(joined_descriptions(ledger, features.select(CUSTOMER, "n_rows")), CUSTOMER)
+    text = ["all_desc"] if with_text else []
+    return with_every_label(features.select(CUSTOMER, *MODEL_NUMBERS, *text, *flags), labels)
 
 
 def with_every_label(features: DataFrame, labels: DataFrame, how: str = "left") -> DataFrame:
@@ -47,14 +52,11 @@ def with_every_label(features: DataFrame, labels: DataFrame, how: str = "left")
 
     ``left`` keeps unlabelled customers, and ``inner`` does not.
     """
-    # Sorting reads its input twice, first for a sample, and the features are too costly to repeat.
-    features = checkpointed(features)
-    hot = hot_key_test(labels, CUSTOMER)
-    if hot is None:
-        labelled = features.join(labels, CUSTOMER, how)
-    else:
-        ordinary = features.where(~hot).join(labels.where(~hot), CUSTOMER, how)
-        labelled = ordinary.unionByName(join_lookup(labels.where(hot), features.where(hot), CUSTOMER))
+    hot = hot_keys(key_counts(labels, CUSTOMER))
+    is_hot = F.col(CUSTOMER).isin(list(hot))
+    labelled = features.where(~is_hot).join(labels.where(~is_hot), CUSTOMER, how)
+    if hot:
+        labelled = labelled.unionByName(salted_join(labels.where(is_hot), features.where(is_hot), CUSTOMER, hot))
     return labelled.orderBy(CUSTOMER, ROW_ORDER).select(*features.columns, LABEL)
 
 
@@ -63,29 +65,29 @@ def model_examples(training: DataFrame) -> DataFrame:
     return training.where(has_outcome() & F.col("avg_transaction_amount").isNotNull())
 
 
-def description_parts(ledger: DataFrame) -> DataFrame:
-    """Each customer's cleaned descriptions in file order, as consecutive parts of at most 2^20 rows.
+def description_parts(ledger: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
+    """Each customer's cleaned descriptions in file order, in parts of about ``part_chars`` characters.
 
-    ``row_ord`` is the place of a part's first row. Joining the parts in that order gives ``all_desc``.
+    A part holds the descriptions that begin within one such length of the whole, so most customers have one.
+    ``row_ord`` is the place of its first row. Joining the parts in that order, by spaces, gives ``all_desc``.
     """
-    return (
-        _cleaned_descriptions(ledger)
-        .groupBy(CUSTOMER, F.shiftright(ROW_ORDER, _TEXT_PART_BITS).alias("part"))
-        .agg(F.min(ROW_ORDER).alias(ROW_ORDER), _join_in_file_order().alias("text"))
-        .drop("part")
-    )
+    sized = _cleaned_descriptions(ledger).withColumn("chars", F.length("text") + 1)
+    placed = Running(sums={"chars_before": "chars"}).over_ranges(sized, [CUSTOMER], [ROW_ORDER])
+    return _joined_by(placed, whole_quotient(F.col("chars_before"), part_chars))
 
 
-def joined_descriptions(ledger: DataFrame) -> DataFrame:
+def joined_descriptions(ledger: DataFrame, row_counts: DataFrame | None = None) -> DataFrame:
     """``all_desc``: each customer's cleaned descriptions in file order, with one space between.
 
     A busy customer's rows are sorted and joined in parts across many tasks, and one task only puts the
-    finished parts together.
+    finished parts together. Pass the customers' ``row_counts`` if they are known already.
     """
-    busy = hot_key_test(ledger, CUSTOMER)
-    pieces = _cleaned_descriptions(ledger if busy is None else ledger.where(~busy))
-    if busy is not None:
-        pieces = pieces.unionByName(description_parts(ledger.where(busy)))
+    busy = hot_keys(row_counts or key_counts(ledger, CUSTOMER))
+    pieces = _cleaned_descriptions(ledger)
+    if busy:
+        is_busy = F.col(CUSTOMER).isin(list(busy))
+        blocks = pieces.withColumn("block", F.when(is_busy, F.shiftright(ROW_ORDER, _ROW_BLOCK_BITS)))
+        pieces = _joined_by(blocks.repartition(CUSTOMER, "block"), F.col("block"))
     # Joining text makes it no smaller, so a partial aggregate before the shuffle would be wasted.
     return pieces.repartition(CUSTOMER).groupBy(CUSTOMER).agg(_join_in_file_order().alias("all_desc"))
 
@@ -94,5 +96,10 @@ def _cleaned_descriptions(ledger: DataFrame) -> DataFrame:
     return customer_rows(ledger).select(CUSTOMER, ROW_ORDER, clean_spaced(F.col("description")).alias("text"))
 
 
+def _joined_by(descriptions: DataFrame, part: Column) -> DataFrame:
+    parts = descriptions.groupBy(CUSTOMER, part.alias("part"))
+    return parts.agg(F.min(ROW_ORDER).alias(ROW_ORDER), _join_in_file_order().alias("text")).drop("part")
+
+
 def _join_in_file_order() -> Column:
     return F.concat_ws(" ", F.sort_array(F.collect_list(F.struct(ROW_ORDER, "text")))["text"])

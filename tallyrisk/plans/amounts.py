@@ -15,7 +15,7 @@ def coerce_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of all amounts."""
     names = {"count": "n_amounts"} | {name: f"{name}_amount" for name in ("mean", "std", "min", "max")}
-    return amounts.describe_amounts(LEDGER.read(spark, data_dir)).withColumnsRenamed(names)
+    return amounts.describe_amounts(amounts.amount_counts(LEDGER.read(spark, data_dir))).withColumnsRenamed(names)
 
 
 def amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,4 +31,5 @@ def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many outliers each side has, and its first five in full."""
-    return amounts.preview_outliers(LEDGER.read(spark, data_dir))
+    ledger = LEDGER.read(spark, data_dir)
+    return amounts.preview_outliers(ledger, amounts.outlier_bounds(amounts.amount_counts(ledger)))

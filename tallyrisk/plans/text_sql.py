@@ -78,6 +78,8 @@ HAVING months >= 3 AND date_diff('month', min(month), max(month)) = months - 1
 """
 
 DESCRIPTION_PARTS = f"""
-SELECT customer_id, min(row_ord) AS row_ord, string_agg({_SPACED}, ' ' ORDER BY row_ord) AS text
-FROM bank_transactions WHERE customer_id IS NOT NULL GROUP BY customer_id, row_ord >> 20
+SELECT customer_id, min(row_ord) AS row_ord, string_agg(cleaned, ' ' ORDER BY row_ord) AS text
+FROM (SELECT *, sum(length(cleaned) + 1) OVER (PARTITION BY customer_id ORDER BY row_ord) AS chars_so_far
+      FROM (SELECT customer_id, row_ord, {_SPACED} AS cleaned FROM bank_transactions WHERE customer_id IS NOT NULL))
+GROUP BY customer_id, (chars_so_far - length(cleaned) - 1) // 1048576
 """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyrisk.operators.amounts import beyond_bounds, outlier_bounds
+from tallyrisk.operators.amounts import amount_counts, beyond_bounds, outlier_bounds
 from tallyrisk.operators.deliveries import LEDGER_FEED, file_account
 from tallyrisk.operators.rows import add_up
 from tallyrisk.runtime import cached, run_together
@@ -73,7 +73,7 @@ def stream_outlier_alerts(
     if exists(spark, child(bounds_path, "_SUCCESS")):
         bounds = spark.read.parquet(bounds_path)
     else:
-        bounds = write_table(outlier_bounds(read_ledger(spark, ledger)), bounds_path)
+        bounds = write_table(outlier_bounds(amount_counts(read_ledger(spark, ledger))), bounds_path)
 
     def alert(batch: int, lines: DataFrame) -> None:
         outliers = beyond_bounds(LEDGER_FEED.accepted(lines), bounds)

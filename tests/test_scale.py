@@ -6,12 +6,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyrisk.jobs.audit import write_audit
 from tallyrisk.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, hot_key_test, join_lookup
+from tallyrisk.operators.training_sets import description_parts, joined_descriptions
 from tallyrisk.plans.catalog import named_queries
-from tallyrisk.plans.data_folder import training_rows
+from tallyrisk.plans.data_folder import LABELS, LEDGER, training_rows
 from tallyrisk.runtime import shared_folder
+from tallyrisk.sources import filesystem
 from tallyrisk.sources.stored_table import BUCKETS_SETTING, StoredTable
-from tests.support import assert_matches_sql, assert_same_rows, definition_of, settings
+from tests.support import assert_matches_sql, assert_same_rows, definition_of, lose_executors, records_read, settings
 
 QUERIES = named_queries()
 AUTO_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
@@ -83,8 +86,8 @@ def test_a_lookup_too_large_to_broadcast_is_joined_with_the_hot_key_salted(spark
     rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 > 0, -1, nullif(id, 0)) AS key", "1 AS _salt")
     lookup = spark.range(-1, 1000).selectExpr("id AS key", "id * 2 AS value")
     with settings(spark, {BROADCAST_BYTES_SETTING: 1, AUTO_BROADCAST: -1}):
-        joined = join_lookup(rows, lookup, "key", how)
-        assert_same_rows(*(result.groupBy(joined.columns).count() for result in (joined, rows.join(lookup, "key", how))))
+        joined, plain = join_lookup(rows, lookup, "key", how), rows.join(lookup, "key", how)
+        assert_same_rows(joined.groupBy(joined.columns).count(), plain.groupBy(plain.columns).count())
         assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 60_000
 
 
@@ -94,15 +97,6 @@ def test_a_checkpoint_joins_back_to_its_source_without_adaptive_execution(spark,
         assert_matches_sql(query(spark, odd_dir), definition_of(query), odd_dir)
 
 
-def lose_executors(spark) -> None:
-    """Make Spark forget all shuffle output and cached blocks, as it does when executors are lost."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cache_id in list(context.getPersistentRDDs()):
-        environment.blockManager().master().removeRdd(cache_id, True)
-
-
 @pytest.mark.parametrize("name", ["service_outages", "category_spend", "default_rate_by_decile"])
 def test_results_behind_a_lineage_cut_survive_the_loss_of_all_executors(spark, odd_dir, name):
     result = QUERIES[name](spark, odd_dir)
@@ -143,3 +137,52 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(cluster)
     cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared"
     assert shared_folder(cluster) == "hdfs:///shared"
+
+
+def test_the_audit_reads_the_ledger_four_times(spark, small_dir, tmp_path):
+    copies = LEDGER.read(spark, small_dir).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(30)))).drop("copy")
+    copies.write.parquet(str(tmp_path / "ledger"))
+    ledger, labels = spark.read.parquet(str(tmp_path / "ledger")), LABELS.read(spark, small_dir)
+    assert records_read(spark, lambda: write_audit(ledger, labels, str(tmp_path / "output"))) // ledger.count() == 4
+
+
+@pytest.mark.parametrize("name, scans", [("category_spend", 1), ("unmatched_spend_top", 1), ("training_set_basic", 2)])
+def test_how_often_a_query_reads_the_ledger(spark, small_dir, name, scans):
+    read = records_read(spark, lambda: QUERIES[name](spark, small_dir).collect())
+    assert read // LEDGER.read(spark, small_dir).count() == scans
+
+
+def test_description_parts_are_cut_by_length_and_rejoin_to_the_whole(spark, odd_dir):
+    ledger, parts = LEDGER.read(spark, odd_dir), {}
+    for customer, _, text in description_parts(ledger, part_chars=300).orderBy("row_ord").collect():
+        parts.setdefault(customer, []).append(text)
+    wholes = dict(joined_descriptions(ledger).collect())
+    longest = ledger.agg(F.max(F.length("description"))).first()[0]
+    assert {customer: " ".join(own) for customer, own in parts.items()} == wholes
+    assert all(len(text) < 300 + longest for own in parts.values() for text in own)
+    assert {len(parts[customer]) for customer, whole in wholes.items() if len(whole) < 300} == {1}
+    assert max(map(len, parts.values())) > 1
+
+
+def test_small_commits_to_a_large_table_cost_the_same_and_rewrite_nothing(spark, tmp_path, monkeypatch):
+    table, touched, locate = StoredTable(spark, str(tmp_path), ["id"], compact_after=1), [], filesystem._locate
+    table.commit(0, spark.range(100_000))
+    table.commit(1, spark.range(1))
+    monkeypatch.setattr(filesystem, "_locate", lambda session, path: touched[-1].append(path) or locate(session, path))
+    for version in range(2, 7):
+        touched.append([])
+        table.commit(version, spark.range(1, numPartitions=1))
+        assert all(path.endswith(f"changes/batch={version}") for path in touched[-1])
+    assert table.superseded_folders() == []
+    table.commit(7, spark.range(60_000))
+    assert len(table.superseded_folders()) == 8
+
+
+@pytest.mark.parametrize("buckets", [0, 2])
+def test_a_lookup_by_key_skips_most_of_a_snapshot(spark, tmp_path, buckets):
+    with settings(spark, {BUCKETS_SETTING: buckets}):
+        table = StoredTable(spark, str(tmp_path), ["id"], looked_up=True)
+        table.commit(0, spark.range(1_000_000))
+    wanted = spark.range(5, 1_000_000, 999_990)
+    assert_same_rows(table.read(wanted), wanted)
+    assert records_read(spark, table.read(wanted).collect) < 150_000
