@@ -91,5 +91,6 @@ def test_each_stage_of_the_pipeline_takes_out_what_was_planted_for_it(spark, tmp
 
 def test_the_pipeline_on_awkward_and_empty_tables(spark, awkward_corpus, empty_corpus):
     first_pieces = corpus_pipeline.run(spark, awkward_corpus).where("piece = 0").select("doc_id")
-    assert_same_rows(first_pieces, zip([None, 10, 10, 12, *range(110, 116)]))
+    # Two texts have the id 10, and one of them opens with a benchmark item.
+    assert_same_rows(first_pieces, zip([None, 10, 12, *range(110, 116)]))
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
