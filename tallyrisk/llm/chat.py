@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tallyrisk.llm.expressions import let, literal, text_of
 from tallyrisk.llm.frames import with_lookup
+from tallyrisk.operators.running import Running
+from tallyrisk.operators.skew import join_lookup
+from tallyrisk.runtime import checkpointed
 
 START = "start"
 
@@ -132,6 +135,7 @@ def format_conversations(
     part = F.coalesce(F.floor(number / turns_per_part), F.lit(_LAST_PART))
     said = (text_of(name).alias(name) for name in ("role", "text"))
     rows = turns.select("conv_id", part.alias("part"), number.alias("turn"), *said)
+    rows = _without_crowded_parts(rows, turns_per_part)
     parts = with_lookup(_parts(rows, "role", "text"), "whole", _key(), _runs_across_parts(rows, template))
     emitted = F.transform("turns", lambda turn: template.segments(turn["role"], turn["text"]))
     formatted = parts.select(
@@ -151,6 +155,20 @@ def format_conversations(
     return formatted.withColumns(outputs).drop("run")
 
 
+def _without_crowded_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Where null or repeated turn numbers would overfill a part, number that conversation's turns afresh."""
+    sizes = rows.groupBy("conv_id", "part").count()
+    crowded = checkpointed(sizes.where(F.col("count") > 2 * turns_per_part).select(_key().alias("key")).distinct())
+    if crowded.isEmpty():
+        return rows
+    keyed = rows.withColumn("key", _key())
+    hot, ordinary = (join_lookup(keyed, crowded, "key", how) for how in ("left_semi", "left_anti"))
+    counted = hot.withColumns({"one": F.lit(1), "origin": F.spark_partition_id()})
+    placed = Running(sums={"place": "one"}).over_ranges(counted, ["key"], ["part", "turn", "role", "text", "origin"])
+    renumbered = placed.withColumns({"turn": F.col("place"), "part": F.floor(F.col("place") / turns_per_part)})
+    return ordinary.select(rows.columns).union(renumbered.select(rows.columns))
+
+
 def _parts(rows: DataFrame, *fields: str) -> DataFrame:
     return rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct("turn", *fields))).alias("turns"))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from tallyrisk.llm.decontamination import Benchmark
 from tallyrisk.llm.ngram_model import NgramRatio
 from tallyrisk.llm.packing import token_pieces
 from tallyrisk.llm.tokens import Vocabulary
@@ -26,6 +27,11 @@ BENCHMARK = _table("benchmark", item_id=LongType, text=StringType)
 CONVERSATIONS = _table("conversations", conv_id=LongType, turn=LongType, role=StringType, text=StringType)
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> Benchmark:
+    """The folder's benchmark with the usual rule. Its ids keep the type that they are stored in."""
+    return Benchmark(spark.read.parquet(BENCHMARK.path(data_dir)))
+
+
 def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that some label calls good, and none calls poor or toxic."""
     is_trusted = (F.min("quality") == 1) & (F.zeroifnull(F.max("toxic")) == 0)

@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from tallyrisk.llm.boilerplate import remove_boilerplate
 from tallyrisk.llm.chat import ChatTemplate, format_conversations
 from tallyrisk.llm.corpus import (
-    BENCHMARK,
     DOCUMENTS,
     LABELS,
     PAGES,
     SEQUENCE_TOKENS,
     TOKENIZER_FILE,
+    read_benchmark,
     training_pieces,
     trust_model,
 )
-from tallyrisk.llm.decontamination import Benchmark, find_contamination
+from tallyrisk.llm.decontamination import find_contamination
 from tallyrisk.llm.extraction import extract_main_text
 from tallyrisk.llm.packing import pack_pieces
 from tallyrisk.llm.quality import judge_quality
@@ -81,7 +81,7 @@ def repeat_removals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages of the benchmark, and of which items."""
-    found = find_contamination(DOCUMENTS.read(spark, data_dir), Benchmark(BENCHMARK.read(spark, data_dir)))
+    found = find_contamination(DOCUMENTS.read(spark, data_dir), read_benchmark(spark, data_dir))
     items = F.concat_ws(",", F.sort_array(F.col("item_ids").cast("array<string>")))
     return found.select(
         "doc_id",

@@ -71,6 +71,15 @@ def test_digests_with_nulls_ties_repeats_and_several_parts(spark, conv_id):
     assert digest[:5] == (conv_id, 6, sha256(transcript), 10, sha256("bb😀</turn>"))
 
 
+def test_parts_stay_small_when_turn_numbers_are_null_or_repeated(spark):
+    ordered = [(1, 0, "user", f"{n:02}") for n in range(20)] + [(1, None, "assistant", "same")] * 20
+    formatted = format_conversations(turns(spark, [*ordered[::-1], (2, 0, "user", "")]), turns_per_part=4)
+    parts = formatted.where("conv_id = 1").sort("part").select(ChatTemplate().parse(F.col("text"))).collect()
+    assert [len(part) for (part,) in parts] == [4] * 10
+    assert [turn for (part,) in parts for turn in part] == [row[2:] for row in ordered]
+    assert formatted.where("conv_id = 2").count() == 1
+
+
 @pytest.mark.parametrize("fault", [{"turn_end": "###"}, {"escape": "/"}, {"role_end": "."}, {"transitions": {}}])
 def test_a_template_that_could_not_be_read_back_is_refused(fault):
     with pytest.raises(ValueError, match="needs"):
