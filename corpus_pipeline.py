@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyrisk.llm import corpus
 from tallyrisk.llm.boilerplate import remove_boilerplate
-from tallyrisk.llm.decontamination import Benchmark, drop_contaminated
+from tallyrisk.llm.decontamination import drop_contaminated
 from tallyrisk.llm.packing import assemble_sequences, pack_pieces
 from tallyrisk.llm.quality import drop_low_quality
 from tallyrisk.llm.simhash import drop_near_duplicates
@@ -45,7 +45,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a twentieth or more of their words in benchmark passages. Null and empty texts stay."""
-    return drop_contaminated(docs, Benchmark(corpus.BENCHMARK.read(spark, sf_dir)))
+    return drop_contaminated(docs, corpus.read_benchmark(spark, sf_dir))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
