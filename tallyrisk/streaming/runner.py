@@ -20,6 +20,7 @@ from tallyrisk.sources.readers import with_booking_time
 BatchHandler = Callable[[int, DataFrame], object]
 
 _LINES_PER_BATCH = 2**40
+_COPY_GROUPS = 1024
 _STARTING = threading.Lock()
 
 # Rows count however late they come, so no watermark ever clears the state. RocksDB keeps it on disk
@@ -77,6 +78,17 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     )
 
 
+def first_arrivals_by_digest(stream: DataFrame) -> DataFrame:
+    """``first_arrivals`` for rows that may be long. The state keeps only their SHA-256.
+
+    Copies are first dropped within salted groups, so only a few of any row's meet in one task.
+    """
+    texts = (F.col(name).cast("string") for name in stream.columns)
+    spelt_out = F.concat(*(F.coalesce(F.concat(F.octet_length(text), F.lit(":"), text), F.lit("-")) for text in texts))
+    marks = {"_digest": F.unhex(F.sha2(spelt_out, 256)), "_salt": F.spark_partition_id() % _COPY_GROUPS}
+    return stream.withColumns(marks).dropDuplicates(list(marks)).dropDuplicates(["_digest"]).drop(*marks)
+
+
 def start(stream: DataFrame, handle: BatchHandler, progress: str, pace: Pace) -> StreamingQuery:
     """Pass each micro-batch's number and its new or changed rows to ``handle``.
 

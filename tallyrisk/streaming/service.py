@@ -94,8 +94,8 @@ def stream_prediction_outcomes(
     outcomes, table = checkpointed(first_labels(read_labels(spark, labels))), outcome_table(spark, output)
 
     def mark(batch: int, changed: DataFrame) -> None:
-        with cached(changed):
-            table.commit(batch, mark_correct(changed, possibly_among(outcomes, changed.select(CUSTOMER))))
+        changed = checkpointed(changed)
+        table.commit(batch, mark_correct(changed, possibly_among(outcomes, changed.select(CUSTOMER))))
 
     return start(latest, mark, progress, pace)
 

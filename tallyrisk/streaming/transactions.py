@@ -13,7 +13,7 @@ from tallyrisk.sources.filesystem import child, exists
 from tallyrisk.sources.readers import delivery_lines, read_ledger
 from tallyrisk.sources.stored_table import BATCH, BatchFolders
 from tallyrisk.sources.writers import write_table
-from tallyrisk.streaming.runner import DRAIN, Pace, first_arrivals, read_ledger_stream, start, start_on_lines
+from tallyrisk.streaming.runner import DRAIN, Pace, first_arrivals_by_digest, read_ledger_stream, start, start_on_lines
 
 
 def stream_ingest(
@@ -54,7 +54,7 @@ def read_ingest_account(spark: SparkSession, output: str) -> DataFrame:
 def stream_dedupe(spark: SparkSession, ledger: str, output: str, progress: str, pace: Pace = DRAIN) -> StreamingQuery:
     """Append each record to ``distinct_transactions`` once, however late a copy of it comes."""
     table = BatchFolders(spark, child(output, "distinct_transactions"))
-    return start(first_arrivals(read_ledger_stream(spark, ledger, pace)), table.write, progress, pace)
+    return start(first_arrivals_by_digest(read_ledger_stream(spark, ledger, pace)), table.write, progress, pace)
 
 
 def read_distinct_transactions(spark: SparkSession, output: str) -> DataFrame:

@@ -7,11 +7,12 @@ import pytest
 
 from tallyrisk.plans import streams_sql
 from tallyrisk.plans.data_folder import LABELS, LEDGER, LEDGER_LINES, MODELS, REQUESTS, SERVICE_LOG
+from tallyrisk.sources.csv_files import MULTI_LINE_SETTING
 from tallyrisk.sources.stored_table import BatchFolders
 from tallyrisk.streaming import customers, service, transactions
 from tallyrisk.streaming.runner import Pace
 from tests import odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, write_parquet
+from tests.support import assert_matches_sql, assert_same_rows, settings, write_parquet
 
 
 def rows_of(table):
@@ -106,7 +107,8 @@ def test_streams_take_csv_ledgers_and_json_requests(spark, odd_dir, tmp_path):
     numbers = '"txn_count": 1, "total_debit": 0, "total_credit": 0, "avg_amount": 0'
     requests.write_text(f'{{}}\n{{"customer_id": "A", {numbers}}}\n')
 
-    customers.stream_customer_features(spark, str(ledger), output, str(tmp_path / "one")).awaitTermination()
+    with settings(spark, {MULTI_LINE_SETTING: "true"}):
+        customers.stream_customer_features(spark, str(ledger), output, str(tmp_path / "one")).awaitTermination()
     service.stream_answers(spark, str(requests), MODELS.path(odd_dir), output, str(tmp_path / "two")).awaitTermination()
     assert_same_rows(customers.feature_table(spark, output).read().select("total_debit", "has_rent"), [(-4.0, 1)])
     assert_same_rows(service.read_answers(spark, output).select("request_id", "customer_id"), [(2, "A")])
