@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyrisk.functions.numbers import whole_quotient
 from tallyrisk.operators.labels import has_outcome, outcome_counts
 from tallyrisk.operators.rows import with_summary
+from tallyrisk.operators.running import Running
 from tallyrisk.schemas import CUSTOMER, LABEL
 
 HISTOGRAM_BINS = 20
@@ -126,8 +127,15 @@ def scatter_sample(training: DataFrame, per_label: int = 1000, seed: int = 0) ->
     """
     points = scatter_points(training).where(has_outcome())
     sizes = points.groupBy(LABEL).agg(F.count("*").alias("label_customers"))
-    draw = F.row_number().over(Window.partitionBy(LABEL).orderBy(F.xxhash64(CUSTOMER, F.lit(seed)), CUSTOMER))
-    drawn = points.withColumn("draw", draw).where(F.col("draw") <= per_label)
+    lot = F.xxhash64(CUSTOMER, F.lit(seed))
+    draw = F.row_number().over(Window.partitionBy(LABEL).orderBy(lot, CUSTOMER))
+    if per_label <= int(training.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        drawn = points.withColumn("draw", draw).where(F.col("draw") <= per_label)
+    else:
+        # Spark applies no larger limit before the shuffle, so the window would sort each label in one task.
+        lots = points.withColumns({"lot": lot, "one": F.lit(1)})
+        ranked = Running(sums={"earlier": "one"}).over_ranges(lots, [LABEL], ["lot", CUSTOMER])
+        drawn = ranked.where(F.col("earlier") < per_label)
     return drawn.join(F.broadcast(sizes), LABEL).select(*points.columns, "label_customers")
 
 

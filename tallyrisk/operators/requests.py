@@ -114,11 +114,12 @@ def _if_admissible(number: Column, must_be_whole: bool) -> Column:
 
 def _validate(requests: DataFrame) -> DataFrame:
     names, tokens = F.col("_names"), F.col("_tokens")
-    fields = F.coalesce(
-        json_fields.sole_object(F.col("_envelope")), json_fields.oversized_object(F.col("payload"), EXPECTED_FIELDS)
-    )
-    parsed = requests.withColumn("_envelope", json_fields.parse_enveloped(F.col("payload"))).withColumns(
-        {"_names": json_fields.names_last_first(fields), "_tokens": json_fields.tokens_last_first(fields)}
+    payload, fields = F.col("payload"), F.col("_fields")
+    readings = json_fields.sole_object(F.col("_envelope")), json_fields.oversized_object(payload, EXPECTED_FIELDS)
+    parsed = (
+        requests.withColumn("_envelope", json_fields.parse_enveloped(payload))
+        .withColumn("_fields", F.coalesce(*readings))
+        .withColumns({"_names": json_fields.names_last_first(fields), "_tokens": json_fields.tokens_last_first(fields)})
     )
     sent = {name: json_fields.token_of(names, tokens, json_fields.marked(name)) for name in EXPECTED_FIELDS}
     values = {name: json_fields.token_number(F.col(name), name in MODEL_FLAGS) for name in MODEL_INPUTS}
@@ -133,4 +134,4 @@ def _validate(requests: DataFrame) -> DataFrame:
         "valid_unkeyed": inputs_valid,
         "bad_fields": F.when(names.isNull(), F.array(F.lit("payload"))).otherwise(F.array_remove(faulty, "")),
     }
-    return parsed.withColumns(admissible).withColumns(verdict).drop("_envelope")
+    return parsed.withColumns(admissible).withColumns(verdict).drop("_envelope", "_fields")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyrisk.jobs.audit import write_audit
+from tallyrisk.operators.distributions import scatter_sample
 from tallyrisk.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, hot_key_test, join_lookup
 from tallyrisk.operators.training_sets import description_parts, joined_descriptions
 from tallyrisk.plans.catalog import named_queries
@@ -127,7 +128,9 @@ def test_branches_of_a_plan_share_one_scan(spark, small_dir, name):
 
 def test_a_filter_on_the_verdict_does_not_parse_the_payload_again(spark, small_dir):
     plan = QUERIES["feature_vectors"](spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == 1
+    # The second parse is reached only by long payloads that the first has refused.
+    assert plan.count("from_json") == 2
+    assert len(re.findall(r"WHEN \(octet_length\(payload#\d+\) >= \d+\) THEN \S*from_json", plan)) == 1
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://master:7077"])
@@ -186,3 +189,10 @@ def test_a_lookup_by_key_skips_most_of_a_snapshot(spark, tmp_path, buckets):
     wanted = spark.range(5, 1_000_000, 999_990)
     assert_same_rows(table.read(wanted), wanted)
     assert records_read(spark, table.read(wanted).collect) < 150_000
+
+
+def test_a_sample_too_large_for_a_window_is_the_same_sample(spark, small_dir):
+    training = training_rows(spark, small_dir)
+    expected = scatter_sample(training, per_label=10).collect()
+    with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": 5}):
+        assert_same_rows(scatter_sample(training, per_label=10), expected)
