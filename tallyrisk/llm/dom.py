@@ -1,7 +1,6 @@
 """A page's visible elements as a tree, built with the standard library's tolerant HTML tokenizer."""
 
 import re
-from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -14,12 +13,15 @@ PARAGRAPHS = HEADINGS | set(
 CONTAINERS = frozenset("article aside body center dialog div footer form header main menu nav section td".split())
 BLOCKS = PARAGRAPHS | CONTAINERS
 
+_FORMATTING = frozenset("b big code em font i s small span strike strong tt u".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
     "audio button canvas datalist iframe noembed noframes noscript object script select style svg template "
     "textarea title video".split()
 )
 _STYLED_AWAY = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert a number of thousands of digits.
+_OVERLONG_NUMBER = re.compile("&#[0-9]{100,}")
 # For each start tag, the open blocks that it ends. Any block ends a paragraph or heading.
 _ENDED_BY = {
     "li": {"li"},
@@ -48,7 +50,7 @@ def parse_page(html: str) -> list[Element]:
     """The elements that a reader would see, in page order, beginning with a body that holds them all."""
     builder = _TreeBuilder()
     # Browsers read these sections as comments, whereas the tokenizer gives up on those it does not know.
-    builder.feed(html.replace("<![", "<! ["))
+    builder.feed(_OVERLONG_NUMBER.sub("&#65533", html.replace("<![", "<! [")))
     # What is left now is text, or markup that the end of the page has cut off.
     if not re.match("<[a-zA-Z/!?]", builder.rawdata):
         builder.close()
@@ -61,7 +63,8 @@ class _TreeBuilder(HTMLParser):
         self.elements = [Element("body", "", None, 0)]
         self._current = self.elements[0]
         self._open_blocks = ["body"]
-        self._open_tags = Counter()
+        # For each kind of open element, how many blocks were open around each one.
+        self._open_tags: dict[str, list[int]] = {}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
@@ -82,13 +85,15 @@ class _TreeBuilder(HTMLParser):
             self._current.children.append(element)
         if tag not in _VOID:
             self._current = element
-            self._open_tags[tag] += 1
+            self._open_tags.setdefault(tag, []).append(len(self._open_blocks))
             if tag in BLOCKS:
                 self._open_blocks.append(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in self._open_tags:
-            self._close(tag)
+            # Mere formatting that began outside the current block cannot end it.
+            if tag not in _FORMATTING or self._open_tags[tag][-1] == len(self._open_blocks):
+                self._close(tag)
         elif tag == "p":
             self.handle_startendtag(tag, [])
 
@@ -100,7 +105,7 @@ class _TreeBuilder(HTMLParser):
         closed = None
         while closed != tag:
             closed, self._current = self._current.tag, self._current.parent
-            self._open_tags[closed] -= 1
+            self._open_tags[closed].pop()
             if not self._open_tags[closed]:
                 del self._open_tags[closed]
             if closed in BLOCKS:

@@ -5,6 +5,8 @@ import math
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallyrisk.llm.corpus import PAGES
 from tallyrisk.llm.extraction import Counts, extract_main_text, main_text
@@ -14,6 +16,8 @@ from tests.support import frame
 A, B, C, OTHER = (" ".join(prose(size, size).split()) for size in (90, 60, 70, 400))
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 STORY = f"<h1>Title</h1><p>{A}<p>Yes.<p>{B}</p><p>{C}</p>"
+SOUP = [form % tag for tag in "a b p li td h1 br nav form main script".split() for form in ("<%s>", "</%s>", "<%s/>")]
+SOUP += [*'<>&"', "<!--", "<![", "<?", "&#", "<div class", "<div hidden>", '<div id="ad">', "text"]
 
 LAYOUTS = {
     "marked": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article><footer>{OTHER}</footer>",
@@ -51,6 +55,8 @@ def test_the_article_and_nothing_else(layout):
         ("</div></b>stray <![odd[ x ]]>ends</p>1 < 2 &amp", "stray ends\n\n1 < 2 &"),
         ('<p>cut off<a href="/x', "cut off"),
         ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
+        ("<b><p>one</b> block</p>", "one block"),
+        pytest.param(f"a &#{'9' * 5000}; b", "a \N{REPLACEMENT CHARACTER} b", id="endless reference"),
         ("plain text", "plain text"),
         (f"<nav>{LINKS}</nav>", ""),
         (LINKS, ""),
@@ -60,6 +66,13 @@ def test_small_and_broken_pages(source, text):
     assert main_text(source) == text
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from(SOUP) | st.text(max_size=4), max_size=40).map("".join))
+def test_any_soup_of_tags_gives_trimmed_blocks(source):
+    text = main_text(source)
+    assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))
+
+
 def test_density_worked_by_hand():
     expected = 100 / 4 * math.log(100 / 20 * 4 / 2) / math.log(math.log(100 / 80 * 20 + 0.1 * 100 + math.e))
     assert Counts(chars=100, link_chars=20, tags=4, link_tags=2).density(0.1) == pytest.approx(expected)
