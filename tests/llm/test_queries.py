@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from tallyrisk.llm import corpus, queries
+from tallyrisk.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from tallyrisk.runtime import materialized
 from tests.llm.samples import (
     TABLES,
@@ -16,7 +17,7 @@ from tests.llm.samples import (
     with_clashing_columns,
     write_corpus,
 )
-from tests.support import assert_matches_sql, assert_same_rows, definition_of, lose_executors
+from tests.support import assert_matches_sql, assert_same_rows, definition_of, lose_executors, settings
 
 
 def conversation_digests(spark, data_dir):
@@ -48,6 +49,16 @@ def test_every_awkward_document_gets_a_row_that_survives_lost_executors(spark, a
     assert_same_rows(result, rows)
 
 
+@pytest.mark.parametrize("query", [queries.simhash_groups, queries.repeat_removals])
+def test_results_are_the_same_when_copies_are_hot_and_nothing_fits_a_broadcast(spark, tmp_path, query):
+    texts = [prose(150, 0)] * 30 + [f"{prose(3, seed)} {prose(600, 1)}" for seed in range(20)] + [prose(150, 2)]
+    folder = write_corpus(tmp_path, documents=[document(*entry) for entry in enumerate(texts)])
+    expected = query(spark, folder).collect()
+    as_if_large = {BROADCAST_BYTES_SETTING: 1, HOT_KEY_ROWS_SETTING: 5, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, as_if_large):
+        assert_same_rows(query(spark, folder), expected)
+
+
 @pytest.mark.parametrize("query", [*PER_DOCUMENT, queries.packed_pieces, queries.page_texts, conversation_digests])
 def test_empty_tables_give_empty_results(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
