@@ -237,6 +237,15 @@ def test_a_pickled_classifier_gives_its_own_class(spark, tmp_path):
     assert_same_rows(answers_of(spark, tmp_path / "model.pkl", 1.0, 3.0), [(1.0, 0.1, 0), (3.0, 0.3, 1)])
 
 
+def test_a_joblib_file_is_handed_to_joblib(spark, tmp_path):
+    # A made-up stand-in for the joblib package, whose files are reversed pickles.
+    (tmp_path / "joblib.py").write_text("import pickle\ndef load(file): return pickle.loads(file.read()[::-1])")
+    spark.sparkContext.addPyFile(str(tmp_path / "joblib.py"))
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    (tmp_path / "model.joblib").write_bytes(cloudpickle.dumps(CautiousClassifier())[::-1])
+    assert_same_rows(answers_of(spark, tmp_path / "model.joblib", 3.0), [(3.0, 0.3, 1)])
+
+
 def test_an_onnx_classifier(spark, tmp_path):
     pytest.importorskip("onnxruntime")
     weights = np.c_[np.zeros(9), list(ONLY_COUNT_MATTERS.values())]
