@@ -82,7 +82,7 @@ def joined_descriptions(ledger: DataFrame, row_counts: DataFrame | None = None)
     A busy customer's rows are sorted and joined in parts across many tasks, and one task only puts the
     finished parts together. Pass the customers' ``row_counts`` if they are known already.
     """
-    busy = hot_keys(row_counts or key_counts(ledger, CUSTOMER))
+    busy = hot_keys(key_counts(ledger, CUSTOMER) if row_counts is None else row_counts)
     pieces = _cleaned_descriptions(ledger)
     if busy:
         is_busy = F.col(CUSTOMER).isin(list(busy))

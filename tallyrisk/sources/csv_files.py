@@ -62,7 +62,7 @@ def header_columns(spark: SparkSession, path: str) -> list[str]:
 
 
 def _header(spark: SparkSession, path: str, names: Sequence[str]) -> str:
-    header = "".join(spark.read.csv(path, **_WHOLE_LINES).columns) if exists(spark, path) else ",".join(names)
+    header = "".join(spark.read.csv(path, **_WHOLE_LINES).columns[:1]) if exists(spark, path) else ",".join(names)
     if lacking := [name for name in names if name not in _columns(header)]:
         raise ValueError(f"The header of {path} lacks {lacking}")
     return header
@@ -73,8 +73,8 @@ def _columns(header: str) -> list[str]:
 
 
 def _lines(reader: DataFrameReader | DataStreamReader, path: str, header: str) -> DataFrame:
-    scan = reader.schema(StructType().add(header, "string")).csv(path, **_WHOLE_LINES)
-    return with_split(scan).toDF("value", *SPLIT_COLUMNS)
+    scan = with_split(reader.schema(StructType().add(header, "string")).csv(path, **_WHOLE_LINES))
+    return scan.toDF("value", *scan.columns[1:]).select("value", *SPLIT_COLUMNS)
 
 
 def _records_across_lines(spark: SparkSession, path: str) -> DataFrame:

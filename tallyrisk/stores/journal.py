@@ -98,7 +98,7 @@ class Journal:
     def record(self, version: int, delivery: Delivery | None = None, **outputs: DataFrame) -> None:
         """Write what is applied of a delivery, and the rows set aside, ahead of committing ``version``."""
         if delivery:
-            opened = delivery.listing or self._spark.createDataFrame([], FILE_LISTING)
+            opened = self._no_files() if delivery.listing is None else delivery.listing
             outputs |= {"applied_files": delivery.contents, "applied_lines": delivery.fresh, "opened_files": opened}
         run_together(
             self._spark, *(partial(self._folders(name).write, version, rows) for name, rows in outputs.items())
@@ -123,5 +123,8 @@ class Journal:
         latest = first_per_key(join_lookup(lines, names, "file_name", "left_semi"), LINE_PLACE, [F.desc(BATCH)])
         return latest.select(*LINE_PLACE, F.col("csv_line").alias("applied_line"))
 
+    def _no_files(self) -> DataFrame:
+        return self._spark.range(0, numPartitions=1).to(FILE_LISTING)
+
     def _folders(self, name: str) -> BatchFolders:
         return BatchFolders(self._spark, child(self._root, name))

@@ -40,7 +40,7 @@ class LabelStore:
         if delivery is None:
             return
         labels = checkpointed(LABEL_FEED.accepted(delivery.fresh))
-        if delivery.withdrawn:
+        if delivery.withdrawn is not None:
             counted, same_claim = usable_labels(LABEL_FEED.accepted(delivery.withdrawn)), [*LINE_PLACE, CUSTOMER, LABEL]
             if lost := counted.join(labels, same_claim, "left_anti").first():
                 raise RewrittenFileError(lost["file_name"])

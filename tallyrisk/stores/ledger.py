@@ -55,7 +55,7 @@ class LedgerStore:
         without_id = records.where(F.col(_KEY).isNull()).select(
             *fresh.columns, F.lit("no_transaction_id").alias("reason")
         )
-        if delivery.withdrawn:
+        if delivery.withdrawn is not None:
             records = checkpointed(LEDGER_FEED.accepted(delivery.offered))
             withdrawn = LEDGER_FEED.accepted(delivery.withdrawn).dropna(subset=_KEY)
             if lost := withdrawn.join(records, [_KEY, "file_name" if from_files else "line_id"], "left_anti").first():

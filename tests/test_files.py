@@ -54,6 +54,12 @@ def test_a_plain_file_is_read_by_several_tasks(spark, tmp_path):
     assert ledger.where(F.col("description") == 'a 5" nail').count() == 100
 
 
+def test_files_may_lie_in_folders_named_like_partitions(spark, tmp_path):
+    (tmp_path / "day=1").mkdir()
+    (tmp_path / "day=1" / "part.csv").write_text("a,b\n1,2")
+    assert read_csv(spark, str(tmp_path), ["b"], "place").collect() == [(1, "2")]
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_records_that_span_lines_and_splits(spark, tmp_path, many_partitions, line_end):
     chance = random.Random(0)
