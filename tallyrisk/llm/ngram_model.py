@@ -26,8 +26,8 @@ class NgramRatio:
         per bucket. A bucket with little evidence thus has a ratio near 1, however the tables' sizes compare.
         If either table has no tokens, all ratios are 1.
         """
-        if buckets < 1 or smoothing <= 0:
-            raise ValueError("The buckets and the smoothing must be positive.")
+        if buckets < 1 or buckets.bit_count() > 1 or smoothing <= 0:
+            raise ValueError("The buckets must be a power of two, and the smoothing positive.")
         in_target, in_raw = (_bucket_counts(rows, text, buckets) for rows in (target, raw))
         expected = in_raw * (in_target.sum() / in_raw.sum()) if in_raw.any() else in_target
         return cls(np.log((in_target + smoothing) / (expected + smoothing)).round(5))
@@ -37,16 +37,13 @@ class NgramRatio:
         # Spark folds this to one array constant. A literal list would be sent element by element.
         table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
 
-        def weighed(hashes: Column) -> Column:
-            def weight(token: Column, place: Column) -> Column:
-                unigram, bigram = _buckets(F.get(hashes, place - 1), token, len(self.log_ratios))
-                return table[unigram] + F.coalesce(table[bigram], F.lit(0.0))
+        def weighed(unigrams: Column) -> Column:
+            pairs = F.greatest(F.size(unigrams) - 1, F.lit(0))
+            bigrams = F.zip_with(F.slice(unigrams, 1, pairs), F.slice(unigrams, 2, pairs), _pair_bucket)
+            total = F.aggregate(F.concat(unigrams, bigrams), F.lit(0.0), lambda so_far, at: so_far + table[at])
+            return F.struct((F.size(unigrams).cast("long") + pairs).alias("n_grams"), total.alias("log_ratio"))
 
-            total = F.aggregate(F.transform(hashes, weight), F.lit(0.0), lambda so_far, more: so_far + more)
-            n_grams = F.greatest(2 * F.size(hashes).cast("long") - 1, F.lit(0))
-            return F.struct(n_grams.alias("n_grams"), total.alias("log_ratio"))
-
-        return let(F.transform(_tokens(text), lambda token: F.xxhash64(token)), weighed)
+        return let(F.transform(_tokens(text), lambda token: _bucket(token, len(self.log_ratios))), weighed)
 
 
 def _tokens(text: Column) -> Column:
@@ -54,18 +51,22 @@ def _tokens(text: Column) -> Column:
     return words_of(F.regexp_replace(text, f"[{literal(string.punctuation)}]+", " $0 "))
 
 
-def _buckets(previous: Column, token: Column, buckets: int) -> list[Column]:
-    """From the hashes of two tokens, the buckets of the second and of the pair. That is null without a first."""
-    pair = F.shiftrightunsigned(previous, 20).bitwiseXOR(token)
-    return [F.pmod(value, F.lit(buckets)).cast("int") for value in (token, pair)]
+def _bucket(token: Column, buckets: int) -> Column:
+    return F.hash(token).bitwiseAND(buckets - 1)
+
+
+def _pair_bucket(first: Column, second: Column) -> Column:
+    """From the buckets of its two tokens. The shift makes their order count."""
+    return F.shiftright(first, 1).bitwiseXOR(second)
 
 
 def _bucket_counts(rows: DataFrame, text: str, buckets: int) -> np.ndarray:
     # These steps compile to one loop. The outer generator keeps Spark from splitting every text twice.
     split = rows.select(_tokens(text_of(text)).alias("tokens"))
     tokens = split.select("tokens", F.posexplode_outer("tokens").alias("place", "token")).where("token IS NOT NULL")
-    previous = F.when(F.col("place") > 0, F.xxhash64(F.get("tokens", F.col("place") - 1)))
-    found = tokens.select(F.explode(F.array(*_buckets(previous, F.xxhash64("token"), buckets))).alias("bucket"))
+    own = _bucket(F.col("token"), buckets)
+    pair = F.when(F.col("place") > 0, _pair_bucket(_bucket(F.get("tokens", F.col("place") - 1), buckets), own))
+    found = tokens.select(F.explode(F.array(own, pair)).alias("bucket"))
     counts = np.zeros(buckets)
     for bucket, count in found.dropna().groupBy("bucket").count().collect():
         counts[bucket] = count
