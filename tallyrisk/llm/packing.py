@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tallyrisk.functions.numbers import whole_quotient
 from tallyrisk.llm.batches import cut_bytes, flat_bytes, places_within, small_batches
 from tallyrisk.llm.expressions import text_of
+from tallyrisk.llm.merges import ID_BYTES
 from tallyrisk.llm.packing_plan import Pattern, plan_sequences
-from tallyrisk.llm.tokens import ID_BYTES, Encoder, Vocabulary
+from tallyrisk.llm.tokens import Encoder, Vocabulary
 from tallyrisk.operators.running import Running
 from tallyrisk.runtime import materialized
 

@@ -22,14 +22,17 @@ from tokenizers import Tokenizer
 
 from tallyrisk.llm.batches import cut_bytes, flat_bytes, small_batches
 from tallyrisk.llm.expressions import text_of
+from tallyrisk.llm.merges import ID_BYTES, Merges, spelt, unspelt
 
-ID_BYTES = 4
-
-_REMEMBERED_WORDS = 400_000
+# Merging in bulk takes a round per byte, so longer words are left to the library, one by one.
+_LONGEST_PLAIN_WORD = 32
 # These are letters in every version of Unicode, so a run of them is one pre-token.
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x220))))
-_LATIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
-_IS_ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_PLAIN_WORD = rf"\A ?[{_LATIN_LETTERS}]{{1,{_LONGEST_PLAIN_WORD}}}\z"
+# Whether two bytes, the earlier one first, end with one of those letters.
+_ENDS_LETTER = np.zeros((256, 256), bool)
+_ENDS_LETTER[:, list(string.ascii_letters.encode())] = True
+_ENDS_LETTER[*zip(*(letter.encode() for letter in _LATIN_LETTERS if not letter.isascii()))] = True
 # Every character that any version of Unicode calls white space.
 _WHITE_SPACE = [chr(code) for code in range(0x3001) if chr(code).isspace()]
 _WHITE_SPACE += ["\N{MONGOLIAN VOWEL SEPARATOR}", "\N{ZERO WIDTH SPACE}"]
@@ -90,54 +93,65 @@ class Encoder:
         self._around_specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         marks = set(string.punctuation) - set("".join(self._special_ids))
         self._is_mark = np.isin(np.arange(256), list(map(ord, marks)))
-        self._byte_level = {ord(letter): self._pre_tokenize(letter)[0][0] for letter in f" {_LATIN_LETTERS}"}
-        self._remembered: dict[bytes, bytes] = {}
+
+        model = json.loads(tokenizer.to_str())["model"]
+        self._merges = Merges(model["vocab"], model["merges"])
+        entries = [entry for entry in self._whole_tokens if entry not in self._special_ids]
+        self._whole_bytes = pa.array(map(unspelt, entries), pa.large_binary())
+        self._whole_ids = pa.array([_packed([self._whole_tokens[entry]]) for entry in entries], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as little-endian unsigned 32-bit numbers in one binary value."""
         data, text_borders = flat_bytes(texts)
         word_borders = self._word_borders(data, text_borders)
         words = cut_bytes(data, word_borders).dictionary_encode()
-        known = self._remembered.get
-        distinct = [known(word) or self._encode_word(word) for word in words.dictionary.to_numpy(zero_copy_only=False)]
-        ids, id_borders = flat_bytes(pa.array(distinct, pa.large_binary()).take(words.indices))
+        ids, id_borders = flat_bytes(self._encode_words(words.dictionary).take(words.indices))
         return cut_bytes(ids, id_borders[np.searchsorted(word_borders, text_borders)])
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Most words are plainly one pre-token. Those are looked up, or else merged, all together."""
+        is_plain = pc.match_substring_regex(words.view(pa.large_string()), _PLAIN_WORD)
+        for special in self._special_ids:
+            is_plain = pc.and_not(is_plain, pc.match_substring(words, special))
+        ids = self._whole_ids.take(pc.index_in(words, self._whole_bytes))
+        needs_merges, is_other = pc.and_(is_plain, ids.is_null()), pc.invert(is_plain)
+        ids = pc.replace_with_mask(ids, needs_merges, self._merges.apply(words.filter(needs_merges)))
+        others = pa.array(map(self._encode_word, words.filter(is_other).to_pylist()), pa.large_binary())
+        return pc.replace_with_mask(ids, is_other, others)
+
     def _encode_word(self, word: bytes) -> bytes:
         ids = []
         for part in self._around_specials.split(word.decode(errors="replace")):
             if part in self._special_ids:
                 ids.append(self._special_ids[part])
                 continue
-            for pre_token in self._pre_tokens(part):
+            for pre_token, _ in self._pre_tokenize(part):
                 if pre_token in self._whole_tokens:
                     ids.append(self._whole_tokens[pre_token])
                 else:
                     ids += [token.id for token in self._merge(pre_token)]
-        encoded = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self._remembered) < _REMEMBERED_WORDS and len(word) <= 32:
-            self._remembered[word] = encoded
-        return encoded
-
-    def _pre_tokens(self, part: str) -> list[str]:
-        if _LATIN_WORD.fullmatch(part):
-            return [part.translate(self._byte_level)]
-        return [pre_token for pre_token, _ in self._pre_tokenize(part)]
+        return _packed(ids)
 
     def _word_borders(self, data: np.ndarray, text_borders: np.ndarray) -> np.ndarray:
         """Places that no pre-token crosses: before a space after other than white space, or a mark after a letter."""
         is_border = np.zeros(len(data) + 1, bool)
         spaces, marks = np.flatnonzero(data == ord(" ")), np.flatnonzero(self._is_mark[data])
         is_border[spaces] = ~_MAY_END_WHITE_SPACE[data[spaces - 1]]
-        is_border[marks] = _IS_ASCII_LETTER[data[marks - 1]]
+        is_border[marks] = _ENDS_LETTER[data.take(marks - 2, mode="wrap"), data[marks - 1]]
         is_border[text_borders] = True
         return np.flatnonzero(is_border)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def _require_byte_level_bpe(definition: dict) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     needs = {
         "a BPE model without dropout": model.get("type", "BPE") == "BPE" and not model.get("dropout"),
+        "no marks on word parts": not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")),
+        "a token for every byte": all(spelt(bytes([byte])) in model["vocab"] for byte in range(256)),
         "no normalizer": definition["normalizer"] is None,
         "the byte-level pre-tokenizer": splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True),
         "no added prefix space": not splitter.get("add_prefix_space"),

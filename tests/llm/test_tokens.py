@@ -4,14 +4,17 @@ import json
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyrisk.llm.corpus import DOCUMENTS
+from tallyrisk.llm.merges import spelt
 from tallyrisk.llm.tokens import Encoder, Vocabulary, count_tokens
 from tests.llm.samples import AWKWARD_TEXTS, assert_clashing_columns_survive, texts_frame, with_clashing_columns
 
-FRAGMENTS = [*" \n\t\x85\xa0\u3000\x1c'Éªр7,&|", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\x85\xa0\u3000\x1c'Éª×р7,&|", "  ", "'s", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -38,19 +41,26 @@ def test_counts_of_awkward_texts(spark, vocabulary, library_ids):
 
 def test_a_vocabulary_string_that_the_merges_never_reach_takes_no_shortcut(vocabulary):
     definition = json.loads(vocabulary.definition) | {"added_tokens": []}
-    entries = ["a", "b", "c", "bc", "ab", "abc"]
-    definition["model"] |= {"vocab": dict(zip(entries, range(6))), "merges": [["b", "c"], ["a", "b"], ["ab", "c"]]}
+    entries = [*spelt(bytes(range(256))), "bc", "ab", "abc"]
+    definition["model"] |= {"vocab": dict(zip(entries, range(259))), "merges": [["b", "c"], ["a", "b"], ["ab", "c"]]}
     tiny = Vocabulary.prove(json.dumps(definition))
     assert set(entries) - set(tiny.whole_tokens) == {"abc"}
-    assert ids_of(Encoder(tiny), ["abc", "ab"]) == [[0, 3], [4]]
+    assert ids_of(Encoder(tiny), ["abc", "ab"]) == [[ord("a"), 256], [257]]
 
 
 def test_only_the_other_pre_tokens_are_merged(vocabulary):
     encoder, merged = Encoder(vocabulary), []
-    merge = encoder._merge
-    encoder._merge = lambda pre_token: merged.append(pre_token) or merge(pre_token)
-    ids_of(encoder, ["Xqzvw and the house, and the garden."])
-    assert merged == ["Xqzvw"]
+    one_by_one, in_bulk = encoder._merge, encoder._merges.apply
+    encoder._merge = lambda pre_token: merged.append(pre_token.encode()) or one_by_one(pre_token)
+    encoder._merges.apply = lambda pre_tokens: merged.extend(pre_tokens.to_pylist()) or in_bulk(pre_tokens)
+    ids_of(encoder, ["Xqzvw and the house, and the garden.\n987654321"])
+    assert merged == [b"Xqzvw", b"987654321"]
+
+
+def test_a_corpus_and_runs_of_letters_get_the_ids_of_the_library(encoder, library_ids, small_dir):
+    texts = pq.read_table(DOCUMENTS.path(small_dir))["text"].to_pylist()
+    texts += [unit * times for unit in ("a", "ab", "é", " a") for times in range(40)]
+    assert ids_of(encoder, texts) == list(map(library_ids, texts))
 
 
 def test_other_kinds_of_tokenizer_are_refused():
