@@ -100,31 +100,20 @@ def conversation_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate
     """
     formatted = format_conversations(turns, template).withColumn("turns", template.parse(F.col("text")))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    verdict = ["valid", "complete", "first_bad_turn"]
-    parts = formatted.withColumns(
-        {
-            "n_turns": F.size("turns").cast("long"),
-            "transcript": F.concat_ws("", lines),
-            "learned": template.learned_text(F.col("segments")),
-            "formatted_chars": F.length("text").cast("long"),
-        }
-    )
-    rejoined = (
-        parts.where("n_parts > 1")
-        .groupBy("conv_id", *verdict)
-        .agg(
-            *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
-            *(_in_part_order(name).alias(name) for name in ("transcript", "learned")),
-        )
-    )
-    return rejoined.union(parts.where("n_parts = 1").select(rejoined.columns)).select(
-        "conv_id",
-        "n_turns",
-        F.sha2("transcript", 256).alias("turns_sha256"),
-        F.length("learned").cast("long").alias("loss_chars"),
-        F.sha2("learned", 256).alias("loss_sha256"),
-        "formatted_chars",
-        *verdict,
+    texts = {"turns_sha256": F.concat_ws("", lines), "loss_sha256": template.learned_text(F.col("segments"))}
+    counts = {"n_turns": F.size("turns"), "loss_chars": F.length("loss_sha256"), "formatted_chars": F.length("text")}
+    is_whole, verdict = F.col("n_parts") == 1, ["valid", "complete", "first_bad_turn"]
+
+    def digested_if(condition: Column) -> dict[str, Column]:
+        return {name: F.when(condition, F.sha2(name, 256)).otherwise(F.col(name)) for name in texts}
+
+    return (
+        formatted.withColumns(texts)
+        .withColumns(counts | digested_if(is_whole))
+        .groupBy("conv_id", "n_parts", *verdict)
+        .agg(*(F.sum(name).alias(name) for name in counts), *(_in_part_order(name).alias(name) for name in texts))
+        .withColumns(digested_if(~is_whole))
+        .select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", *verdict)
     )
 
 
