@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyrisk.operators.amounts import PREVIEW_ROWS, amount_counts, outlier_bounds, preview_outliers
+from tallyrisk.operators.amounts import PREVIEW_ROWS, amount_counts, bounds_from_counts, preview_outliers
 from tallyrisk.operators.quality import amount_metrics, ledger_and_labels, outlier_metrics, quality_metrics
 from tallyrisk.operators.rows import union_all
 from tallyrisk.runtime import checkpointed, log_rows, run_together
@@ -35,12 +35,15 @@ def write_audit(ledger: DataFrame, labels: DataFrame, output: str) -> DataFrame:
     """
     spark, tables = ledger.sparkSession, ledger_and_labels(ledger, labels)
 
+    def write_examples(counts: DataFrame) -> DataFrame:
+        written = write_table(preview_outliers(ledger, bounds_from_counts(counts)), child(output, "outlier_preview"))
+        log_rows(_LOG, "First outliers of each side", written.orderBy("side", "example_no"), 2 * PREVIEW_ROWS)
+        return written
+
     def audit_amounts() -> list[DataFrame]:
         counts = checkpointed(amount_counts(ledger))
         return run_together(
-            spark,
-            lambda: checkpointed(amount_metrics(tables[0].name, counts)),
-            lambda: write_table(preview_outliers(ledger, outlier_bounds(counts)), child(output, "outlier_preview")),
+            spark, lambda: checkpointed(amount_metrics(tables[0].name, counts)), lambda: write_examples(counts)
         )
 
     (statistics, examples), metrics = run_together(
@@ -52,5 +55,4 @@ def write_audit(ledger: DataFrame, labels: DataFrame, output: str) -> DataFrame:
     for table, column, metric, count, _ in log_rows(_LOG, "Quality report", in_order, _MAX_REPORT_ROWS):
         if count and metric in _WARNINGS:
             _LOG.warning("%s.%s: %d %s", table, column, count, _WARNINGS[metric])
-    log_rows(_LOG, "First outliers of each side", examples.orderBy("side", "example_no"), 2 * PREVIEW_ROWS)
     return report

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrisk.functions.amounts import amount_value, side_of, to_pence, to_pounds
+from tallyrisk.functions.amounts import amount_value, side_of, sum_pence, to_pence, to_pounds
 from tallyrisk.operators.quantiles import summarize_counts, value_counts
 from tallyrisk.operators.rows import computed_once
 from tallyrisk.schemas import MONEY, ROW_ORDER
@@ -72,20 +72,24 @@ def estimate_percentiles(
     )
 
 
-def outlier_bounds(counts: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
-    """Per ``side`` of the ``amount_counts``, the ``bound`` in pounds that lies ``sigmas`` deviations beyond its mean.
+def outlier_bounds(ledger: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
+    """Per ``side``, the ``bound`` in pounds that lies ``sigmas`` deviations beyond its mean.
 
     The bound is null for a side with fewer than two amounts, and for the sides ``zero`` and ``missing``.
     """
-    value, n, side, mean = F.col("value"), F.col("n"), F.col("side"), F.col("mean")
+    pence = F.col("pence")
+    mean = F.try_divide(sum_pence(pence).cast("double"), F.count(pence))
+    return with_pence(ledger).groupBy(side_of(pence).alias("side")).agg(_bound(mean, F.stddev_samp(pence), sigmas))
+
+
+def bounds_from_counts(counts: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
+    """The ``outlier_bounds`` of a ledger whose ``amount_counts`` are at hand."""
+    value, n, mean = F.col("value"), F.col("n"), F.col("mean")
     sided = counts.withColumn("side", side_of(value))
     total = F.sum(value.cast("decimal(19,0)") * n).cast("double")
     means = sided.groupBy("side").agg(F.try_divide(total, F.sum(n)).alias("mean"))
     deviation = F.when(F.sum(n) > 1, F.sqrt(F.sum(n * (value - mean) * (value - mean)) / (F.sum(n) - 1)))
-    outwards = F.when(side == "credit", sigmas).when(side == "debit", -sigmas)
-    # The last digits of a deviation vary with row order and must not decide about an amount on the bound.
-    bound = F.round(F.max(mean) + outwards * deviation, 8)
-    return sided.join(F.broadcast(means), "side").groupBy("side").agg(to_pounds(bound).alias("bound"))
+    return sided.join(F.broadcast(means), "side").groupBy("side").agg(_bound(F.max(mean), deviation, sigmas))
 
 
 def beyond_bounds(transactions: DataFrame, bounds: DataFrame) -> DataFrame:
@@ -96,7 +100,7 @@ def beyond_bounds(transactions: DataFrame, bounds: DataFrame) -> DataFrame:
 
 def find_outliers(ledger: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
     """Unusually large credits and debits, each side judged against the whole ledger's rows of that side."""
-    return beyond_bounds(ledger, outlier_bounds(amount_counts(ledger), sigmas))
+    return beyond_bounds(ledger, outlier_bounds(ledger, sigmas))
 
 
 def preview_outliers(ledger: DataFrame, bounds: DataFrame, examples: int = PREVIEW_ROWS) -> DataFrame:
@@ -119,3 +123,9 @@ def preview_outliers(ledger: DataFrame, bounds: DataFrame, examples: int = PREVI
         .where(example_no <= examples)
         .select("side", "example_no", "side_outliers", *ledger.columns)
     )
+
+
+def _bound(mean: Column, deviation: Column, sigmas: float) -> Column:
+    outwards = F.when(F.col("side") == "credit", sigmas).when(F.col("side") == "debit", -sigmas)
+    # The last digits of a deviation vary with row order and must not decide about an amount on the bound.
+    return to_pounds(F.round(mean + outwards * deviation, 8)).alias("bound")

@@ -86,8 +86,8 @@ def joined_descriptions(ledger: DataFrame, row_counts: DataFrame | None = None)
     pieces = _cleaned_descriptions(ledger)
     if busy:
         is_busy = F.col(CUSTOMER).isin(list(busy))
-        blocks = pieces.withColumn("block", F.when(is_busy, F.shiftright(ROW_ORDER, _ROW_BLOCK_BITS)))
-        pieces = _joined_by(blocks.repartition(CUSTOMER, "block"), F.col("block"))
+        parts = _joined_by(pieces.where(is_busy), F.shiftright(ROW_ORDER, _ROW_BLOCK_BITS))
+        pieces = pieces.where(~is_busy).unionByName(parts)
     # Joining text makes it no smaller, so a partial aggregate before the shuffle would be wasted.
     return pieces.repartition(CUSTOMER).groupBy(CUSTOMER).agg(_join_in_file_order().alias("all_desc"))
 

@@ -32,4 +32,4 @@ def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many outliers each side has, and its first five in full."""
     ledger = LEDGER.read(spark, data_dir)
-    return amounts.preview_outliers(ledger, amounts.outlier_bounds(amounts.amount_counts(ledger)))
+    return amounts.preview_outliers(ledger, amounts.outlier_bounds(ledger))
