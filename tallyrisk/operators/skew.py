@@ -81,13 +81,29 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return salted_join(rows, lookup, key, hot_keys(key_counts(rows, key)), how)
 
 
+def join_rare_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left ``join_lookup`` for wide rows of which few have a partner.
+
+    If the lookup does not fit a broadcast, only the rows that are ``possibly_among`` its keys are shuffled. The
+    others are read once more and get their nulls where they lie.
+    """
+    lookup = checkpointed(lookup)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, "left")
+    keys = lookup.select(F.col(key).cast(rows.schema[key].dataType))
+    candidates, others = (_through_bitmap(rows, keys, how) for how in ("left_semi", "left_anti"))
+    joined = salted_join(candidates, lookup, key, hot_keys(key_counts(candidates, key)), "left")
+    return joined.union(others.join(lookup.limit(0), key, "left"))
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: dict, how: str = "inner") -> DataFrame:
     """A shuffled join that spreads the rows of the given ``hot_keys`` and repeats only their lookup rows."""
     if not hot:
         return rows.join(lookup, key, how)
     salt = unused_name("salt", rows, lookup)
-    key_type = rows.schema[key].dataType.simpleString()
-    spread = F.broadcast(rows.sparkSession.createDataFrame(list(hot.items()), f"`{key}` {key_type}, {salt} int"))
+    # As literals, since a DataFrame made from a Python list would need Python workers to be read.
+    listed = rows.sparkSession.range(1).select(F.inline(F.arrays_zip(F.lit(list(hot)), F.lit(list(hot.values())))))
+    spread = F.broadcast(listed.toDF(key, salt).withColumn(key, F.col(key).cast(rows.schema[key].dataType)))
     tasks = F.coalesce(F.col(salt), F.lit(1))
     # A hot key fills many input partitions, even if its rows are all equal, and a retried task keeps its number.
     salted = rows.join(spread, key, "left").withColumn(salt, F.spark_partition_id() % tasks)
@@ -101,11 +117,15 @@ def possibly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     The keys are hashed into a bitmap of at most 2^21 words, so the broadcast is bounded however many they
     are. A million keys let 1% of the other rows through.
     """
+    return _through_bitmap(rows, keys, "left_semi")
+
+
+def _through_bitmap(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     slot = F.pmod(F.xxhash64(*keys.columns), F.lit(64 * _BITMAP_WORDS))
     word, bit = F.shiftright(slot, 6), shifted_left(1, slot % 64)
-    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    number, bits = unused_name("word", rows), unused_name("bits", rows)
+    bitmap = keys.groupBy(word.alias(number)).agg(F.bit_or(bit).alias(bits))
+    return rows.join(F.broadcast(bitmap), (word == F.col(number)) & (F.col(bits).bitwiseAND(bit) != 0), how)
 
 
 def _size_in_broadcasts(rows: DataFrame) -> float:

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from tallyrisk.jobs.audit import write_audit
 from tallyrisk.operators.distributions import scatter_sample
-from tallyrisk.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, hot_key_test, join_lookup
+from tallyrisk.operators.skew import (
+    BROADCAST_BYTES_SETTING,
+    HOT_KEY_ROWS_SETTING,
+    hot_key_test,
+    join_lookup,
+    join_rare_lookup,
+)
 from tallyrisk.operators.training_sets import description_parts, joined_descriptions
 from tallyrisk.plans.catalog import named_queries
 from tallyrisk.plans.data_folder import LABELS, LEDGER, training_rows
@@ -92,6 +98,19 @@ def test_a_lookup_too_large_to_broadcast_is_joined_with_the_hot_key_salted(spark
         assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 60_000
 
 
+@pytest.mark.parametrize("key", ["number", "binary(string(number))"])
+def test_rows_without_a_partner_in_a_rare_lookup_stay_where_they_are(spark, many_partitions, monkeypatch, key):
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", "no-such-python")
+    numbers = spark.range(9000, numPartitions=4).selectExpr("if(id % 3 = 1, -1, nullif(id, 0)) AS number", "id AS _word")
+    rows = numbers.selectExpr("_word", f"{key} AS key")
+    lookup = spark.range(-1, 100).toDF("number").selectExpr(f"{key} AS key", "number * 2 AS value")
+    with settings(spark, {BROADCAST_BYTES_SETTING: 1, HOT_KEY_ROWS_SETTING: 500, AUTO_BROADCAST: -1}):
+        joined = join_rare_lookup(rows, lookup, "key").withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in joined], rows.join(lookup, "key", "left"))
+    assert len({(row["_word"] // 2250, row.task) for row in joined if row.value is None}) == 4
+    assert len({row.task for row in joined if row.value == -2}) > 1
+
+
 def test_a_checkpoint_joins_back_to_its_source_without_adaptive_execution(spark, odd_dir):
     query = QUERIES["cleanse_labels"]
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
