@@ -1,9 +1,11 @@
 """Finding passages of a benchmark in training documents, and removing them or their documents.
 
 The benchmark's word windows are broadcast as a hash set. Each document's windows are looked up while it is
-scanned, and a hit counts only if the words themselves agree. Only the hits are shuffled.
+scanned, and a hit counts only if the words themselves agree. Only the hits are shuffled and, if they are too
+many to broadcast, the documents that may have one.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +24,7 @@ from tallyrisk.llm.expressions import (
     text_of,
     words_of,
 )
-from tallyrisk.llm.frames import with_costly, with_lookup
+from tallyrisk.llm.frames import with_rare_lookup
 from tallyrisk.operators.rows import union_all, unused_name
 from tallyrisk.operators.skew import broadcast_pieces
 from tallyrisk.runtime import materialized
@@ -31,6 +33,7 @@ from tallyrisk.runtime import materialized
 _SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 _BETWEEN_WORDS = f"[{literal(_SEPARATORS)}]*"
 _WORD = f"[^{literal(_SEPARATORS)}]+"
+_HIT_FIELDS = ("spans", "n_hit", "item_ids")
 
 
 @dataclass(frozen=True)
@@ -69,7 +72,8 @@ def find_contamination(documents: DataFrame, benchmark: Benchmark, text: str = "
     decides, so ids may be null or repeated. The outputs replace input columns of the same names.
     """
     hits, n_words = unused_name("hits", documents), unused_name("n_words", documents)
-    found = with_costly(_with_hits(documents, hits, benchmark, text), n_words, _word_count(text_of(text)))
+    # Counted before the join, so that no text is shuffled for a caller who does not ask for it.
+    found = _with_hits(documents.withColumn(n_words, _word_count(text_of(text))), hits, benchmark, text)
     n_hit = F.zeroifnull(F.col(hits)["n_hit"])
     outputs = {
         "n_words": F.col(n_words),
@@ -85,7 +89,7 @@ def drop_contaminated(documents: DataFrame, benchmark: Benchmark, text: str = "t
     """The rows that ``find_contamination`` does not call contaminated, unchanged."""
     hits = unused_name("hits", documents)
     contaminated = benchmark.contaminates(F.zeroifnull(F.col(hits)["n_hit"]), _word_count(text_of(text)))
-    return _with_hits(documents, hits, benchmark, text).where(~contaminated).drop(hits)
+    return _with_hits(documents, hits, benchmark, text, ["n_hit"]).where(~contaminated).drop(hits)
 
 
 def remove_benchmark_passages(documents: DataFrame, benchmark: Benchmark, text: str = "text") -> DataFrame:
@@ -102,11 +106,13 @@ def remove_benchmark_passages(documents: DataFrame, benchmark: Benchmark, text:
     opening = F.regexp_extract(text, f"\\A{_BETWEEN_WORDS}", 0)
     rest = let(F.regexp_extract_all(text, F.lit(_WORD + _BETWEEN_WORDS), 0), unhit)
     cleaned = F.when(F.col(hits).isNull(), F.col(text)).otherwise(F.concat_ws("", opening, rest))
-    return _with_hits(documents, hits, benchmark, text).withColumn(text, cleaned).drop(hits)
+    return _with_hits(documents, hits, benchmark, text, ["spans"]).withColumn(text, cleaned).drop(hits)
 
 
-def _with_hits(documents: DataFrame, name: str, benchmark: Benchmark, text: str) -> DataFrame:
-    """Add a struct of ``spans``, ``n_hit`` and ``item_ids``; null without a hit.
+def _with_hits(
+    documents: DataFrame, name: str, benchmark: Benchmark, text: str, fields: Sequence[str] = _HIT_FIELDS
+) -> DataFrame:
+    """Add a struct of the wanted ``fields``; null without a hit.
 
     A benchmark that is too large for one broadcast takes one scan of the documents for each piece of it.
     """
@@ -119,8 +125,8 @@ def _with_hits(documents: DataFrame, name: str, benchmark: Benchmark, text: str)
         merged_spans(F.transform(F.array_distinct(F.flatten(places)), lambda at: span(at, at + 1))).alias("spans"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
-    hits = per_text.select("text_key", F.struct("spans", covered_length(F.col("spans")).alias("n_hit"), "item_ids"))
-    return with_lookup(documents, name, text_key(text_of(text)), hits)
+    hits = per_text.withColumn("n_hit", covered_length(F.col("spans"))).select("text_key", F.struct(*fields))
+    return with_rare_lookup(documents, name, text_key(text_of(text)), hits)
 
 
 def _matches(texts: DataFrame, windows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrisk.operators.rows import unused_name
-from tallyrisk.operators.skew import join_lookup
+from tallyrisk.operators.skew import join_lookup, join_rare_lookup
 
 
 def with_costly(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -25,3 +25,9 @@ def with_lookup(rows: DataFrame, name: str, key: Column, lookup: DataFrame) -> D
     """
     key_name = unused_name("key", rows)
     return join_lookup(rows.withColumn(key_name, key), lookup.toDF(key_name, name), key_name, "left").drop(key_name)
+
+
+def with_rare_lookup(rows: DataFrame, name: str, key: Column, lookup: DataFrame) -> DataFrame:
+    """``with_lookup`` where most rows have no value. Even if the lookup is too large to broadcast, few of those move."""
+    key_name = unused_name("key", rows)
+    return join_rare_lookup(rows.withColumn(key_name, key), lookup.toDF(key_name, name), key_name).drop(key_name)

@@ -14,6 +14,7 @@ TABLES = (corpus.DOCUMENTS, corpus.LABELS, corpus.PAGES, corpus.BENCHMARK, corpu
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo é ñu".split()
 # Names that the operators use for working columns, and one that needs quoting.
 _CLASHING = "_key _verdict _hits _spans _banned _kept _salt _block _leading words row place rank one key a.b".split()
+_CLASHING += ["_word", "_bits", "_n_words"]
 
 
 def prose(n_words: int, seed: int) -> str:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyrisk.llm.decontamination import Benchmark, drop_contaminated, find_contamination, remove_benchmark_passages
-from tallyrisk.operators.skew import BROADCAST_BYTES_SETTING
+from tallyrisk.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from tests.llm import plain
 from tests.llm.samples import AWKWARD_TEXTS, assert_clashing_columns_survive, texts_frame, with_clashing_columns
 from tests.support import frame, settings
@@ -49,6 +49,17 @@ def test_a_twentieth_of_the_words_contaminates(spark, items):
     assert sorted(kept, key=str) == [(1, below, "mine"), (1, below, "mine"), (None, None, "mine")]
 
 
+def test_hot_hits_that_fit_no_broadcast_are_dropped_without_python_workers(spark, monkeypatch):
+    item = Benchmark(spark.range(1).selectExpr("id AS item_id", "'q8 q9' AS text"))
+    text = "CASE id % 3 WHEN 0 THEN 'q8 q9' WHEN 1 THEN 'q8 q9 ' || id ELSE nullif('q8 ' || id, 'q8 2') END AS text"
+    documents = with_clashing_columns(spark.range(300).selectExpr("id AS doc_id", text))
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", "no-such-python")
+    with settings(spark, {BROADCAST_BYTES_SETTING: 600, HOT_KEY_ROWS_SETTING: 20}):
+        kept = drop_contaminated(documents, item).collect()
+    assert sorted(row.doc_id for row in kept) == list(range(2, 300, 3))
+    assert_clashing_columns_survive(kept)
+
+
 def test_a_hash_collision_is_not_a_hit(spark, items, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda *columns: F.pmod(F.hash(*columns), F.lit(2)))
     found = find_contamination(texts_frame(spark, [question(30, 90), "q8 q9"]), items)
