@@ -1,8 +1,9 @@
-"""Token counts for byte-level BPE, with a shortcut for pre-tokens that are a whole token.
+"""Token counts, with a shortcut for pre-tokens that are a whole token.
 
 Being in the vocabulary does not make a string one token: the merges may take another way and never reach
 it. So each vocabulary string is merged once, ahead of the job, and those that come out as themselves are
-kept. Tasks look pre-tokens up in that table, and run the merges only on the rest.
+kept. Tasks look pre-tokens up in that table, and run the merges only on the rest. Plain byte-level BPE is
+encoded here, a batch at a time; ``other_tokenizers.py`` has the same shortcut for the other kinds.
 """
 
 import json
@@ -10,7 +11,7 @@ import os
 import re
 import string
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,7 @@ from tokenizers import Tokenizer
 from tallyrisk.llm.batches import cut_bytes, flat_bytes, small_batches
 from tallyrisk.llm.expressions import text_of
 from tallyrisk.llm.merges import ID_BYTES, Merges, spelt, unspelt
+from tallyrisk.llm.other_tokenizers import WholeTokens
 
 # Merging in bulk takes a round per byte, so longer words are left to the library, one by one.
 _LONGEST_PLAIN_WORD = 32
@@ -61,20 +63,25 @@ class Vocabulary:
         entries = tokenizer.get_vocab(with_added_tokens=False).items()
         return cls(definition, {entry: id_ for entry, id_ in entries if [part.id for part in merge(entry)] == [id_]})
 
+    def counter(self) -> Callable[[pa.Array], pa.Array]:
+        """A function, for one task, that gives the number of tokens of each text."""
+        encoder = Encoder(self)
+        return lambda texts: pc.divide(pc.binary_length(encoder.encode(texts)), ID_BYTES)
 
-def count_tokens(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+
+def count_tokens(documents: DataFrame, vocabulary: Vocabulary | WholeTokens, text: str = "text") -> DataFrame:
     """Add ``n_bytes`` (UTF-8) and ``n_tokens`` to every row, without a shuffle.
 
     The count is what the tokenizer gives for the whole text, with no tokens added. A special token's string
-    inside a text is that one token. A null or empty text has 0 of both, and repeated rows stay. The two
-    outputs replace input columns of the same names.
+    inside a text is that one token for a JSON definition, and ordinary text for the other kinds. A null or empty
+    text has 0 of both, and repeated rows stay. The two outputs replace input columns of the same names.
     """
 
     @F.arrow_udf("long")
     def token_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary)
+        count = vocabulary.counter()
         for batch in small_batches((pa.record_batch({"text": texts}) for texts in batches), "text"):
-            yield pc.divide(pc.binary_length(encoder.encode(batch["text"])), ID_BYTES)
+            yield count(batch["text"])
 
     whole = text_of(text)
     return documents.withColumns({"n_bytes": F.octet_length(whole).cast("long"), "n_tokens": token_counts(whole)})
