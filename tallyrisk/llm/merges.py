@@ -1,8 +1,8 @@
 """Byte-pair merges applied to many short pre-tokens at once."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tallyrisk.llm.batches import cut_bytes, flat_bytes
 
@@ -30,14 +30,16 @@ class Merges:
 
     def __init__(self, ids: dict[str, int], pairs: list[list[str]]):
         self._byte_ids = np.array([ids[spelt(bytes([byte]))] for byte in range(256)], np.int64)
-        self._pairs = pa.array([ids[left] << 32 | ids[right] for left, right in pairs], pa.int64())
+        # An index keeps its hash table from one lookup to the next.
+        self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in pairs], np.int64)
         self._merged_ids = np.array([ids[left + right] for left, right in pairs], np.int64)
+        self._byte_pair_ranks = self._ranks(self._byte_ids.repeat(256), np.tile(self._byte_ids, 256)).reshape(256, 256)
 
     def apply(self, pre_tokens: pa.Array) -> pa.Array:
         """The packed ids of each pre-token. A round merges the first pair of lowest rank in every one that has any."""
         data, borders = flat_bytes(pre_tokens)
         ids, places, sizes = self._byte_ids[data], np.arange(len(data)), np.diff(borders)
-        ranks, final_ids = np.append(self._ranks(ids[:-1], ids[1:]), 0), np.full(len(data), -1)
+        ranks, final_ids = np.append(self._byte_pair_ranks[data[:-1], data[1:]], 0), np.full(len(data), -1)
         while len(sizes):
             ends = np.cumsum(sizes)
             ranks[ends - 1] = len(self._pairs)
@@ -56,5 +58,5 @@ class Merges:
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, or one beyond the last if it never merges."""
-        found = pc.index_in(pa.array(left << 32 | right), self._pairs)
-        return found.fill_null(len(self._pairs)).to_numpy().astype(np.int64)
+        found = self._pairs.get_indexer(left << 32 | right)
+        return np.where(found < 0, len(self._pairs), found)

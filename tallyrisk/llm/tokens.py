@@ -100,6 +100,9 @@ class Encoder:
         self._around_specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         marks = set(string.punctuation) - set("".join(self._special_ids))
         self._is_mark = np.isin(np.arange(256), list(map(ord, marks)))
+        first_bytes = {letter.encode()[0] for letter in _LATIN_LETTERS if "\n" not in "".join(self._special_ids)}
+        first_bytes -= {other.encode()[0] for other in (*_WHITE_SPACE, *self._special_ids)}
+        self._opens_word = np.isin(np.arange(256), list(first_bytes))
 
         model = json.loads(tokenizer.to_str())["model"]
         self._merges = Merges(model["vocab"], model["merges"])
@@ -140,12 +143,19 @@ class Encoder:
         return _packed(ids)
 
     def _word_borders(self, data: np.ndarray, text_borders: np.ndarray) -> np.ndarray:
-        """Places that no pre-token crosses: before a space after other than white space, or a mark after a letter."""
+        """Places that no pre-token crosses.
+
+        They lie before a space after other than white space, before a mark after a letter, and on both sides of
+        a line break that a word follows, which is always a pre-token of its own.
+        """
         is_border = np.zeros(len(data) + 1, bool)
         spaces, marks = np.flatnonzero(data == ord(" ")), np.flatnonzero(self._is_mark[data])
         is_border[spaces] = ~_MAY_END_WHITE_SPACE[data[spaces - 1]]
         is_border[marks] = _ENDS_LETTER[data.take(marks - 2, mode="wrap"), data[marks - 1]]
         is_border[text_borders] = True
+        breaks = np.flatnonzero(data[:-1] == ord("\n"))
+        breaks = breaks[self._opens_word[data[breaks + 1]] & ~is_border[breaks + 1]]
+        is_border[breaks] = is_border[breaks + 1] = True
         return np.flatnonzero(is_border)
 
 

@@ -1,6 +1,7 @@
 """Token counts equal the tokenizer library's."""
 
 import json
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,11 @@ def test_any_texts_get_the_ids_of_the_library(encoder, library_ids, texts):
     assert ids_of(encoder, texts) == list(map(library_ids, texts))
 
 
+def test_line_breaks_in_every_setting_get_the_ids_of_the_library(encoder, library_ids):
+    texts = list(map("".join, product(["\n", "\r", " ", "a", "é", "×", "'", "s", "\xa0", "<|endoftext|>"], repeat=4)))
+    assert ids_of(encoder, texts) == list(map(library_ids, texts))
+
+
 def test_counts_of_awkward_texts(spark, vocabulary, library_ids):
     rows = count_tokens(with_clashing_columns(texts_frame(spark, AWKWARD_TEXTS)), vocabulary).sort("doc_id").collect()
     expected = [(len((text or "").encode()), len(library_ids(text))) for text in AWKWARD_TEXTS]
