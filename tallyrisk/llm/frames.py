@@ -28,6 +28,6 @@ def with_lookup(rows: DataFrame, name: str, key: Column, lookup: DataFrame) -> D
 
 
 def with_rare_lookup(rows: DataFrame, name: str, key: Column, lookup: DataFrame) -> DataFrame:
-    """``with_lookup`` where most rows have no value. Even if the lookup is too large to broadcast, few of those move."""
+    """``with_lookup`` where most rows have no value. Few of those move, even if the lookup fits no broadcast."""
     key_name = unused_name("key", rows)
     return join_rare_lookup(rows.withColumn(key_name, key), lookup.toDF(key_name, name), key_name).drop(key_name)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyrisk.llm.components import component_roots
 from tallyrisk.llm.covering import spanning_links
 from tallyrisk.llm.expressions import ascii_lower, let, shingles, text_key, text_of, words_of
-from tallyrisk.llm.frames import with_costly, with_lookup
+from tallyrisk.llm.frames import with_costly, with_rare_lookup
 from tallyrisk.operators.rows import unused_name
 from tallyrisk.operators.skew import join_lookup
 from tallyrisk.runtime import materialized
@@ -69,11 +69,13 @@ def drop_near_duplicates(
     """
     grouped = _with_leaders(_fingerprints(documents, simhash, id_, text), simhash).where("leader IS NOT NULL")
     leads = F.col("row_key") == F.col("leader.row_key")
-    leading_rows = materialized(grouped.groupBy("row_key").agg(F.count_if(leads).alias("leading")))
+    counted = grouped.groupBy("row_key").agg(F.count_if(leads).alias("leading"))
+    # A row that leads its group, and has no twin, stays like any other and needs no entry.
+    leading_rows = materialized(counted.where("leading != 1"))
 
     key, leading = unused_name("row_key", documents), unused_name("leading", documents)
-    marked = with_lookup(documents, leading, _row_key(id_, text), leading_rows)
-    kept = marked.where(F.coalesce(leading, F.lit(1)) == 1)
+    marked = with_rare_lookup(documents, leading, _row_key(id_, text), leading_rows)
+    kept = marked.where(F.col(leading).isNull())
     if not leading_rows.where("leading > 1").isEmpty():
         repeated = marked.where(F.col(leading) > 1).withColumn(key, _row_key(id_, text))
         kept = kept.union(repeated.dropDuplicates([key]).drop(key))

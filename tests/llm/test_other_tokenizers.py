@@ -21,7 +21,7 @@ from tests.llm.samples import AWKWARD_TEXTS, texts_frame
 
 # The pattern that the rank files were made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-FRAGMENTS = [*" \n\t\x00\x1c\x85\xa0　́▁'Éİª×р語😀7,&|", "  ", "'s", "the", "</w>", "<s>", "<0x41>"]
+FRAGMENTS = [*" \n\t\x00\x1c\x85\xa0\u3000\u0301▁'Éİª×р語😀7,&|", "  ", "'s", "the", "</w>", "<s>", "<0x41>"]
 FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"]
 
 

@@ -59,6 +59,17 @@ def test_results_are_the_same_when_copies_are_hot_and_nothing_fits_a_broadcast(s
         assert_same_rows(query(spark, folder), expected)
 
 
+def test_one_of_each_group_stays_when_the_duplicates_fit_no_broadcast(spark, tmp_path):
+    kept = [document(0, prose(150, 0)), document(50, prose(150, 1)), document(None, prose(150, 2)), document(60, None)]
+    copies = [document(doc_id, prose(150, 0)) for doc_id in range(1, 30)] + [kept[1]] * 10
+    folder = write_corpus(tmp_path, documents=copies + kept)
+    documents = with_clashing_columns(corpus.DOCUMENTS.read(spark, folder))
+    with settings(spark, {BROADCAST_BYTES_SETTING: 600, HOT_KEY_ROWS_SETTING: 5}):
+        rows = corpus_pipeline.deduplicate_documents(spark, documents, folder).collect()
+    assert_same_rows([row[:5] for row in rows], kept)
+    assert_clashing_columns_survive(rows)
+
+
 @pytest.mark.parametrize("query", [*PER_DOCUMENT, queries.packed_pieces, queries.page_texts, conversation_digests])
 def test_empty_tables_give_empty_results(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
