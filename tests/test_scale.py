@@ -101,8 +101,8 @@ def test_a_lookup_too_large_to_broadcast_is_joined_with_the_hot_key_salted(spark
 @pytest.mark.parametrize("key", ["number", "binary(string(number))"])
 def test_rows_without_a_partner_in_a_rare_lookup_stay_where_they_are(spark, many_partitions, monkeypatch, key):
     monkeypatch.setattr(spark.sparkContext, "pythonExec", "no-such-python")
-    numbers = spark.range(9000, numPartitions=4).selectExpr("if(id % 3 = 1, -1, nullif(id, 0)) AS number", "id AS _word")
-    rows = numbers.selectExpr("_word", f"{key} AS key")
+    numbers = spark.range(9000, numPartitions=4).selectExpr("id", "if(id % 3 = 1, -1, nullif(id, 0)) AS number")
+    rows = numbers.selectExpr("id AS _word", f"{key} AS key")
     lookup = spark.range(-1, 100).toDF("number").selectExpr(f"{key} AS key", "number * 2 AS value")
     with settings(spark, {BROADCAST_BYTES_SETTING: 1, HOT_KEY_ROWS_SETTING: 500, AUTO_BROADCAST: -1}):
         joined = join_rare_lookup(rows, lookup, "key").withColumn("task", F.spark_partition_id()).collect()
