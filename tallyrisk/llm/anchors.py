@@ -12,14 +12,15 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyrisk.llm.batches import flat_bytes
+from tallyrisk.llm.batches import places_within, small_batches
+from tallyrisk.llm.units import JoinedTexts, Symbols
 
 _STRETCH = np.dtype([("anchor", np.int64), ("start", np.int32), ("size", np.int32), ("sightings", np.int32)])
 _WINDOWS_AT_ONCE = 2**15
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def stretches(data: Column, window: int, choices: int) -> Column:
+def stretches(data: Column, unit: type[Symbols], window: int, choices: int) -> Column:
     """An array of ``anchor``, ``start``, ``size`` and ``sightings`` that puts each window in exactly one stretch.
 
     An anchor is chosen among a window's first ``choices`` places, and a stretch has at most that many windows.
@@ -28,39 +29,65 @@ def stretches(data: Column, window: int, choices: int) -> Column:
 
     @F.arrow_udf("array<struct<anchor: long, start: int, size: int, sightings: int>>")
     def find_stretches(values: pa.Array) -> pa.Array:
-        everything, borders = flat_bytes(values)
-        found, ends = [np.zeros(0, _STRETCH)], [0]
-        for start, end in zip(borders.tolist(), borders[1:].tolist()):
-            own = list(_stretches(everything[start:end], window, choices))
-            found += own
-            ends.append(ends[-1] + sum(map(len, own)))
-        rows = np.frombuffer(b"".join(found), _STRETCH)
+        found, counts = [np.zeros(0, _STRETCH)], [0]
+        for batch in small_batches([pa.record_batch({"data": values})], "data"):
+            owners, own = _stretches(JoinedTexts(batch["data"].to_pylist(), unit, window), window, choices)
+            found.append(own)
+            counts += np.bincount(owners, minlength=len(batch)).tolist()
+        rows, ends = np.concatenate(found), np.cumsum(counts)
         fields = [np.ascontiguousarray(rows[name]) for name in _STRETCH.names]
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, _STRETCH.names))
 
     return find_stretches(data)
 
 
-def _stretches(data: np.ndarray, window: int, choices: int) -> Iterator[np.ndarray]:
-    for first in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
-        symbols = data[first : first + _WINDOWS_AT_ONCE + window - 1].astype(np.uint64)
-        hashes = _mixed(_sliding(symbols, window - choices + 1, _mixed), np.uint64(1))
-        anchors = _sliding(hashes, choices, np.minimum)
+def window_hashes(text: Symbols, window: int) -> np.ndarray:
+    """A hash of each whole window of a text that has at least one."""
+    return np.concatenate([_sliding(symbols, window, _mixed) for _, symbols in _pieces(text, window)])
+
+
+def _pieces(text: Symbols, window: int, ahead: int = 0) -> Iterator[tuple[int, np.ndarray]]:
+    """The first place and the hashed symbols of each block of windows, with up to ``ahead`` more symbols."""
+    for first in range(0, len(text) - window + 1, _WINDOWS_AT_ONCE):
+        yield first, text.hashes(slice(first, first + _WINDOWS_AT_ONCE + window - 1 + ahead))
+
+
+def _stretches(texts: JoinedTexts, window: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each stretch's text, and the stretches. Equal texts are cut alike, wherever they stand."""
+    runs = np.concatenate([np.zeros(0, _STRETCH), *_runs(texts, window, choices)])
+    runs = runs[_changes(runs["anchor"], texts.is_window[runs["start"]])]
+    runs["size"] = np.diff(runs["start"], append=len(texts.symbols))
+    parts = -(-runs["size"] // choices) * texts.is_window[runs["start"]]
 
-        changes = [0, *((anchors[1:] != anchors[:-1]).nonzero()[0] + 1).tolist(), len(anchors)]
-        borders = np.array([*(at for run in zip(changes, changes[1:]) for at in range(*run, choices)), len(anchors)])
-        starts = borders[:-1]
+    found, skipped = runs.repeat(parts), choices * places_within(parts)
+    firsts, sizes = found["start"] + skipped, np.minimum(found["size"] - skipped, choices)
+    owners, starts, ends = texts.locate(firsts, firsts + sizes)
+    found["start"], found["size"] = starts, ends - starts
+    return owners, found
+
+
+def _runs(texts: JoinedTexts, window: int, choices: int) -> Iterator[np.ndarray]:
+    """For each block, the places where a run of one anchor starts or the windows of a text end."""
+    for first, symbols in _pieces(texts.symbols, window, choices):
+        hashes = _mixed(_sliding(symbols, window - choices + 1, _mixed), np.uint64(1))
+        anchors = _sliding(hashes, choices, np.minimum)[:_WINDOWS_AT_ONCE]
+        starts = _changes(anchors, texts.is_window[first : first + len(anchors)])
         padded = np.concatenate([hashes, np.zeros(choices, np.uint64)])
         nearby = sliding_window_view(padded, 2 * choices - 1)[starts]
 
-        found = np.empty(len(starts), _STRETCH)
+        found = np.zeros(len(starts), _STRETCH)
         found["anchor"] = anchors[starts].view(np.int64)
         found["start"] = first + starts
-        found["size"] = borders[1:] - starts + window - 1
         found["sightings"] = np.count_nonzero(nearby == anchors[starts, None], axis=1)
         yield found
 
 
+def _changes(anchors: np.ndarray, is_window: np.ndarray) -> np.ndarray:
+    is_new = np.ones(len(anchors), bool)
+    is_new[1:] = (anchors[1:] != anchors[:-1]) | (is_window[1:] != is_window[:-1])
+    return is_new.nonzero()[0]
+
+
 def _sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
     """Combine each ``width`` consecutive values, by doubling the width that is covered. The halves may overlap."""
     covered = 1

@@ -14,11 +14,11 @@ from tallyrisk.llm.suffix_queue import Arrivals, RecentMinima, SuffixQueue, Work
 
 
 def sort_suffixes(data: np.ndarray, space: Workspace) -> tuple[np.ndarray, np.ndarray]:
-    """The starts of the suffixes of some bytes in order, and each one's common prefix with the one before it."""
+    """The starts of the suffixes of some small codes in order, and each one's common prefix with the one before it."""
     symbols = space.zeros(len(data) + 1, np.int32 if len(data) < 2**30 else np.int64)
     for block in space.blocks(len(data)):
         symbols[block] = data[block].astype(symbols.dtype) + 1
-    suffixes, prefixes = _sorted(symbols, 257, space)
+    suffixes, prefixes = _sorted(symbols, int(symbols.max()) + 1, space)
     return suffixes[1:], prefixes[1:]
 
 

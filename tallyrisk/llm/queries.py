@@ -19,12 +19,14 @@ from tallyrisk.llm.decontamination import find_contamination
 from tallyrisk.llm.extraction import extract_main_text
 from tallyrisk.llm.packing import pack_pieces
 from tallyrisk.llm.quality import judge_quality
-from tallyrisk.llm.repeats import remove_repeats
+from tallyrisk.llm.repeats import RepeatSearch, remove_repeats
 from tallyrisk.llm.resampling import importance_resample
 from tallyrisk.llm.simhash import near_duplicate_groups
 from tallyrisk.llm.tokens import Vocabulary, count_tokens
+from tallyrisk.llm.units import Words
 
 TOKEN_LIMIT = 512
+LONG_PASSAGES = RepeatSearch(window=51, unit=Words)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,13 +71,18 @@ def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_removals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated 400-byte strings, and a digest of the rest."""
-    return remove_repeats(DOCUMENTS.read(spark, data_dir)).select(
+    """How much of each document lies in repeated 400-byte strings, and a digest of the rest.
+
+    A repeated passage of over 50 words may have fewer bytes than that, and then stays. ``n_repeated_passage_bytes``
+    counts the bytes in all repeated passages of over 50 words, removed or not.
+    """
+    return remove_repeats(DOCUMENTS.read(spark, data_dir), report=LONG_PASSAGES).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.col("n_reported").alias("n_repeated_passage_bytes"),
     )
 
 

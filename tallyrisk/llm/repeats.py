@@ -2,9 +2,10 @@
 
 One suffix array cannot span a cluster, so the corpus is sharded by content: equal windows have equal anchors
 (``anchors.py``), and all excerpts with one anchor go to one shard. An anchor that is seen once cannot be in a
-repeat, which leaves most text unsorted and unshuffled. Each shard is sorted by induction
-(``induced_sort.py``), and its common-prefix array shows which windows recur. Hashes only decide where bytes
-meet, so the result is exact.
+repeat, which leaves most text unsorted and unshuffled. Nor can a window whose hash is alone in its shard. The
+rest of each shard is sorted by induction (``induced_sort.py``), and its common-prefix array shows which windows
+recur. Hashes only decide where bytes meet and rule out unique ones, so the result is exact. A window may be
+counted in words instead of bytes (``units.py``).
 """
 
 import logging
@@ -18,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrisk.llm.anchors import stretches
+from tallyrisk.llm.anchors import stretches, window_hashes
+from tallyrisk.llm.batches import places_within
 from tallyrisk.llm.expressions import covered_length, gaps_between, let, merged_spans, no_spans, span, text_key, text_of
 from tallyrisk.llm.frames import with_lookup
 from tallyrisk.llm.induced_sort import sort_suffixes
 from tallyrisk.llm.suffix_queue import Workspace
+from tallyrisk.llm.units import Bytes, JoinedTexts, Symbols
 from tallyrisk.operators.rows import union_all, unused_name
 from tallyrisk.operators.skew import join_lookup
 from tallyrisk.runtime import PARTITIONS_SETTING, materialized, shared_folder
@@ -31,14 +34,15 @@ from tallyrisk.sources.filesystem import qualified
 # How many places an anchor is chosen from, at first and each time that too much text shares one. With a single
 # choice the anchor is the whole window's hash, so that its excerpts are all equal and collapse to one.
 _ANCHOR_CHOICES = (256, 16, 1)
-_BETWEEN_EXCERPTS = b"\xff"
 
 _LOG = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class RepeatSearch:
-    """A repeat is a string of ``window`` bytes that starts at two places. The rest never changes the result.
+    """A repeat is a string of ``window`` symbols, ``Bytes`` or ``Words`` by ``unit``, that starts at two places.
+
+    The other fields never change the result.
 
     A shard is about ``shard_bytes``, and an anchor with more distinct text than that is split. The queues of a
     shard are files in ``spill_folder``, a path that every executor has mounted. By default that is the session's
@@ -48,40 +52,57 @@ class RepeatSearch:
     window: int = 400
     shard_bytes: int = 2 * 2**20
     spill_folder: str | None = None
+    unit: type[Symbols] = Bytes
 
 
-def remove_repeats(documents: DataFrame, search: RepeatSearch = RepeatSearch(), text: str = "text") -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, search: RepeatSearch = RepeatSearch(), text: str = "text", report: RepeatSearch | None = None
+) -> DataFrame:
     """Every row, without the bytes of its text that any repeat covers. No occurrence is spared.
 
     Adds ``n_bytes`` (before), ``n_removed``, ``removed_spans`` (maximal runs of UTF-8 bytes) and ``kept_bytes``,
     in place of any input columns of those names. The text becomes ``kept_bytes`` less the remains of any
     character that a cut went through. A repeat may overlap itself, but never crosses documents. A null text
     stays null and has no bytes. Repeated rows repeat each other, and ids play no part.
+
+    ``report`` is a second search of the given texts, which removes nothing. It adds ``n_reported`` and
+    ``reported_spans``: the bytes that it would remove, whether or not ``search`` does.
     """
-    if search.window < 1 or search.shard_bytes < search.window:
+    searches = {"removed": search} | ({"reported": report} if report else {})
+    if any(each.window < 1 or each.shard_bytes < each.window for each in searches.values()):
         raise ValueError("The window must be positive, and no larger than a shard.")
     found = unused_name("spans", documents)
     data = text_of(text).cast("binary")
     texts = documents.select(text_key(data).alias("text_key"), data.alias("data"))
-    marked = with_lookup(documents, found, text_key(data), _repeated_spans(texts, search))
+    marked = with_lookup(documents, found, text_key(data), _spans_by_text(texts, searches))
 
-    spans = F.coalesce(found, no_spans())
+    spans = F.coalesce(F.col(found)["removed"], no_spans())
     gaps = let(data, lambda whole: _cut(whole, gaps_between(spans, F.length(whole))))
     readable = F.transform(gaps, _without_broken_ends)
     outputs = {
-        text: F.when(F.col(found).isNull(), F.col(text)).otherwise(F.concat_ws("", readable)),
+        text: F.when(F.size(spans) == 0, F.col(text)).otherwise(F.concat_ws("", readable)),
         "n_bytes": F.octet_length(text_of(text)).cast("long"),
         "n_removed": covered_length(spans),
         "removed_spans": spans,
         "kept_bytes": F.concat_ws("", gaps).cast("binary"),
     }
+    if report:
+        reported = F.coalesce(F.col(found)["reported"], no_spans())
+        outputs |= {"n_reported": covered_length(reported), "reported_spans": reported}
     return marked.withColumns(outputs).drop(found)
 
 
+def _spans_by_text(texts: DataFrame, searches: dict[str, RepeatSearch]) -> DataFrame:
+    """The ``text_key`` of each text that holds a repeat, and a struct with the merged spans of each search."""
+    spans = union_all(_repeated_spans(texts, search).toDF("text_key", name) for name, search in searches.items())
+    merged = (merged_spans(F.collect_set(name)).alias(name) for name in searches)
+    return spans.groupBy("text_key").agg(F.struct(*merged))
+
+
 def _repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
-    """The ``text_key`` and merged spans of each text that holds a repeat."""
+    """The ``text_key`` and ``span`` of each run of repeated windows."""
     choices, *finer = (min(number, (2 * search.window + 2) // 3) for number in _ANCHOR_CHOICES)
-    occurrences, found = _candidate_excerpts(texts, search.window, choices), []
+    occurrences, found = _candidate_excerpts(texts, search, choices), []
     while True:
         excerpts = _distinct_excerpts(occurrences)
         is_crowded = (F.col("anchor_bytes") > search.shard_bytes) & F.lit(bool(finer))
@@ -92,24 +113,24 @@ def _repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
         if crowded.isEmpty():
             break
         _LOG.info("Splitting the anchors that have more than %d bytes of distinct text", search.shard_bytes)
-        occurrences = _split(occurrences, crowded, search.window, finer.pop(0))
-    spans = union_all(part.toDF("text_key", "span") for part in found)
-    return spans.groupBy("text_key").agg(merged_spans(F.collect_set("span")))
+        occurrences = _split(occurrences, crowded, search, finer.pop(0))
+    return union_all(part.toDF("text_key", "span") for part in found)
 
 
-def _candidate_excerpts(texts: DataFrame, window: int, choices: int) -> DataFrame:
+def _candidate_excerpts(texts: DataFrame, search: RepeatSearch, choices: int) -> DataFrame:
     """The bytes of each stretch whose anchor is seen more than once, a row for each row of ``texts`` with it."""
-    anchored = materialized(texts.select("text_key", F.inline(stretches(F.col("data"), window, choices))))
+    found = stretches(F.col("data"), search.unit, search.window, choices)
+    anchored = materialized(texts.select("text_key", F.inline(found)))
     recurring = _with_recurring_anchor(anchored)
     wanted = recurring.groupBy("text_key").agg(F.collect_set(F.struct("anchor", "start", "size")))
     placed = with_lookup(texts, "wanted", F.col("text_key"), wanted).select("text_key", "data", F.inline("wanted"))
     return _occurrences(placed, F.col("start"), F.substring("data", F.col("start") + 1, F.col("size")))
 
 
-def _split(occurrences: DataFrame, crowded: DataFrame, window: int, choices: int) -> DataFrame:
+def _split(occurrences: DataFrame, crowded: DataFrame, search: RepeatSearch, choices: int) -> DataFrame:
     """Cut the occurrences of ``crowded`` excerpts into shorter stretches, whose anchors are longer."""
     coarse = join_lookup(occurrences, crowded.select("anchor").distinct(), "anchor", "left_semi")
-    finer = F.inline(stretches(F.col("excerpt"), window, choices))
+    finer = F.inline(stretches(F.col("excerpt"), search.unit, search.window, choices))
     placed = coarse.select("text_key", "excerpt", F.col("start").alias("base"), finer)
     cut = F.substring("excerpt", F.col("start") + 1, F.col("size"))
     pieces = materialized(placed.withColumns({"excerpt": cut, "start": F.col("base") + F.col("start")}))
@@ -140,7 +161,7 @@ def _repeats_within(excerpts: DataFrame, search: RepeatSearch) -> DataFrame:
 
     def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, search.shard_bytes):
-            yield _repeated_runs(shard, search.window, space)
+            yield _repeated_runs(shard, search.unit, search.window, space)
 
     # Where all excerpts of an anchor are copies of one, every window recurs and there is nothing to sort.
     is_settled = (F.col("copies") > 1) & (F.col("size") == F.col("anchor_bytes"))
@@ -164,35 +185,63 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[lis
         yield shard
 
 
-def _repeated_runs(shard: list[dict], window: int, space: Workspace) -> pa.RecordBatch:
-    data = np.frombuffer(b"".join(row["excerpt"] + _BETWEEN_EXCERPTS for row in shard), np.uint8)
-    starts = np.cumsum([0, *(len(row["excerpt"]) + 1 for row in shard)])
-    copies = space.zeros(len(data), np.int8)
-    for start, row in zip(starts.tolist(), shard):
-        copies[start : start + len(row["excerpt"]) - window + 1] = min(row["copies"], 2)
+def _repeated_runs(shard: list[dict], unit: type[Symbols], window: int, space: Workspace) -> pa.RecordBatch:
+    excerpts = JoinedTexts([row["excerpt"] for row in shard], unit, window)
+    is_repeated = excerpts.is_window & excerpts.for_each_symbol([row["copies"] > 1 for row in shard])
+    is_candidate = _with_recurring_hash(window_hashes(excerpts.symbols, window), excerpts.is_window)
+
+    # As with whole excerpts, one of several equal runs of candidates is sorted for all.
+    codes, seen = excerpts.symbols.codes(), {}
+    for first, end in _true_runs(is_candidate).tolist():
+        earlier = seen.setdefault(codes[first : end + window - 1].tobytes(), first)
+        if earlier < first:
+            is_repeated[first:end] = is_repeated[earlier : earlier + end - first] = True
+            is_candidate[first:end] = False
 
-    # Equal windows are neighbours in the suffix array, once those that run out of their excerpt are set aside.
-    suffixes, prefixes = sort_suffixes(data, space)
+    # Equal windows are neighbours in the suffix array, once the suffixes that start no candidate are set aside.
+    covered = _covered_places(is_candidate, window)
+    suffixes, prefixes = sort_suffixes(codes[covered], space)
     last_suffix, last_group, groups_so_far = 0, -1, 0
-    for block in space.blocks(len(data)):
-        groups = groups_so_far + np.cumsum(prefixes[block] < window)
-        groups_so_far, is_window = groups[-1], copies[suffixes[block]] > 0
-        windows, groups = np.append(last_suffix, suffixes[block][is_window]), np.append(last_group, groups[is_window])
+    for block in space.blocks(len(covered)):
+        places, groups = covered[suffixes[block]], groups_so_far + np.cumsum(prefixes[block] < window)
+        groups_so_far, is_window = groups[-1], is_candidate[places]
+        windows, groups = np.append(last_suffix, places[is_window]), np.append(last_group, groups[is_window])
         twins = np.flatnonzero(groups[:-1] == groups[1:])
-        copies[windows[twins]] = copies[windows[twins + 1]] = 2
+        is_repeated[windows[twins]] = is_repeated[windows[twins + 1]] = True
         last_suffix, last_group = windows[-1], groups[-1]
 
-    firsts, ends = np.flatnonzero(np.diff(copies > 1, prepend=False)).reshape(-1, 2).T
-    owners = np.searchsorted(starts, firsts, side="right") - 1
+    owners, firsts, ends = excerpts.locate(*_true_runs(is_repeated).T)
     return pa.record_batch(
         {
             "excerpt_key": pa.array([shard[owner]["excerpt_key"] for owner in owners], pa.binary()),
-            "first": (firsts - starts[owners]).astype(np.int32),
-            "end": (ends - starts[owners] + window - 1).astype(np.int32),
+            "first": firsts.astype(np.int32),
+            "end": ends.astype(np.int32),
         }
     )
 
 
+def _with_recurring_hash(hashes: np.ndarray, is_window: np.ndarray) -> np.ndarray:
+    """For each place, whether it starts a window that has the hash of another."""
+    places = np.flatnonzero(is_window)
+    places = places[hashes[places].argsort()]
+    twins = np.flatnonzero(np.diff(hashes[places]) == 0)
+    recurs = np.zeros_like(is_window)
+    recurs[places[twins]] = recurs[places[twins + 1]] = True
+    return recurs
+
+
+def _true_runs(flags: np.ndarray) -> np.ndarray:
+    """The first place and the end of each run of true flags. The last flag is false."""
+    return np.flatnonzero(np.diff(flags, prepend=False)).reshape(-1, 2)
+
+
+def _covered_places(is_window: np.ndarray, window: int) -> np.ndarray:
+    """The places that lie in any of the windows, in order."""
+    firsts = np.flatnonzero(is_window)
+    sizes = np.minimum(np.diff(firsts, append=len(is_window)), window)
+    return firsts.repeat(sizes) + places_within(sizes)
+
+
 def _mounted_shared_folder(spark: SparkSession) -> str | None:
     location = urlsplit(qualified(spark, shared_folder(spark)))
     return location.path if location.scheme == "file" else None

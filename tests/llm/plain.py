@@ -61,6 +61,26 @@ def without_repeats(texts: list[str | None], window: int) -> list[tuple[bytes, l
     return results
 
 
+def repeated_passages(texts: list[str | None], window: int) -> list[list[tuple[int, int]]]:
+    """Each text's runs of bytes that lie in ``window`` consecutive words which also stand elsewhere."""
+
+    def passages(data: bytes) -> list[tuple[tuple, int, int]]:
+        found = list(re.finditer(rb"[^\x20\x09-\x0D]+", data))
+        windows = (found[start : start + window] for start in range(len(found) - window + 1))
+        return [(tuple(word[0] for word in own), own[0].start(), own[-1].end()) for own in windows]
+
+    encoded = [(text or "").encode() for text in texts]
+    seen = Counter(passage for data in encoded for passage, _, _ in passages(data))
+    results = []
+    for data in encoded:
+        repeated = bytearray(len(data))
+        for passage, start, end in passages(data):
+            if seen[passage] > 1:
+                repeated[start:end] = b"\x01" * (end - start)
+        results.append(runs(repeated))
+    return results
+
+
 def benchmark_hits(text: str | None, items: list[tuple], width: int = 13) -> tuple[int, list[tuple], list]:
     """A text's number of words, its runs of hit words, and the ids of the items that hit them."""
 

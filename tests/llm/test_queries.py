@@ -1,5 +1,6 @@
 """The named corpus queries and the pipeline, on ordinary, awkward and empty tables."""
 
+import hashlib
 import zlib
 
 import numpy as np
@@ -59,6 +60,19 @@ def test_results_are_the_same_when_copies_are_hot_and_nothing_fits_a_broadcast(s
         assert_same_rows(query(spark, folder), expected)
 
 
+def test_a_repeated_passage_of_over_50_words_is_reported_even_if_too_short_to_remove(spark, tmp_path):
+    sizes = {"a": 51, "b": 50, "longword": 51}
+    passage, too_few, long = (" ".join(f"{stem}{place}" for place in range(size)) for stem, size in sizes.items())
+    texts = [f"one {passage} two", f"three {passage}", f"four {too_few}", f"{too_few} five", long, long, prose(900, 0)]
+    folder = write_corpus(tmp_path, documents=[document(*entry) for entry in enumerate(texts)])
+    result = queries.repeat_removals(spark, folder)
+    rows = result.sort("doc_id").collect()
+    assert result.columns[:5] == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    assert [row.n_removed for row in rows] == [0, 0, 0, 0, 550, 550, 0]
+    assert rows[0].kept_sha256 == hashlib.sha256(texts[0].encode()).hexdigest()
+    assert [row.n_repeated_passage_bytes for row in rows] == [193, 193, 0, 0, 550, 550, 0]
+
+
 def test_one_of_each_group_stays_when_the_duplicates_fit_no_broadcast(spark, tmp_path):
     kept = [document(0, prose(150, 0)), document(50, prose(150, 1)), document(None, prose(150, 2)), document(60, None)]
     copies = [document(doc_id, prose(150, 0)) for doc_id in range(1, 30)] + [kept[1]] * 10

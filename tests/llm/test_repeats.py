@@ -4,15 +4,18 @@ import logging
 import os
 import random
 import tracemalloc
+import zlib
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyrisk.llm.anchors import stretches
 from tallyrisk.llm.induced_sort import sort_suffixes
 from tallyrisk.llm.repeats import RepeatSearch, remove_repeats
 from tallyrisk.llm.suffix_queue import Workspace
+from tallyrisk.llm.units import Bytes, Words
 from tests.llm import plain
 from tests.llm.samples import AWKWARD_TEXTS, assert_clashing_columns_survive, prose, texts_frame, with_clashing_columns
 
@@ -75,3 +78,44 @@ def test_a_passage_too_common_for_one_shard_is_split(spark, caplog):
     with caplog.at_level(logging.INFO, "tallyrisk.llm.repeats"):
         assert_matches_brute_force(spark, texts + texts[:3], RepeatSearch(shard_bytes=1500))
     assert caplog.text.count("Splitting") == 2
+
+
+@pytest.mark.parametrize("unit", [Bytes, Words])
+def test_equal_texts_are_cut_alike_wherever_they_stand_in_a_batch(spark, unit):
+    texts = texts_frame(spark, [prose(700, 0), "", "la " * 900, "short"] * 800).coalesce(1)
+    cuts = texts.select("text", stretches(texts.text.cast("binary"), unit, 51, 34).alias("found")).distinct()
+    assert sorted(bool(row.found) for row in cuts.collect()) == [False, False, True, True]
+
+
+def test_different_words_with_one_hash_are_no_repeat(spark):
+    assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo")
+    texts = texts_frame(spark, ["a plumless b", "a buckeroo b", "c plumless d", "c plumless d"])
+    rows = remove_repeats(texts, RepeatSearch(3, unit=Words)).sort("doc_id").collect()
+    assert [row.n_removed for row in rows] == [0, 0, 12, 12]
+
+
+@pytest.mark.parametrize("window", [1, 3, 12])
+def test_repeats_counted_in_words_are_removed_whatever_the_white_space(spark, window):
+    chance = random.Random(window)
+    words, spaces = ["a", "A", "ab", "é日", "a\N{NO-BREAK SPACE}b", "\x00", "\x1f"], [*" \t\n\v\f\r", " \r\n"]
+    parts = [chance.choices(words, k=chance.randint(1, 20)) for _ in range(25)] + [["a", "ab"] * 15, ["a"] * 20]
+    rows = [sum(chance.choices(parts, k=chance.randint(0, 4)), [f"unique{number}"]) for number in range(30)]
+    texts = ["".join(chance.choice(spaces) + word for word in row)[chance.randint(0, 12) :] for row in rows]
+    found = remove_repeats(texts_frame(spark, texts), RepeatSearch(window, unit=Words)).sort("doc_id").collect()
+    assert [row.removed_spans for row in found] == plain.repeated_passages(texts, window)
+    assert all(row.n_bytes == row.n_removed + len(row.text.encode()) for row in found)
+
+
+def test_a_report_finds_common_and_distant_passages_and_removes_nothing(spark, caplog):
+    passage, long = prose(55, 0), prose(34_000, 200)
+    texts = [f"{prose(40, seed % 50)} {seed % 7} {passage} {seed % 5} {prose(40, seed)}" for seed in range(1, 120)]
+    texts += [long, "\n".join(long.split()[32_740:32_840]), "so " * 51, "no " * 52, *AWKWARD_TEXTS]
+    documents = with_clashing_columns(texts_frame(spark, texts))
+    with caplog.at_level(logging.INFO, "tallyrisk.llm.repeats"):
+        rows = remove_repeats(documents, report=RepeatSearch(51, 1500, unit=Words)).sort("doc_id").collect()
+    assert caplog.text.count("Splitting") == 2
+    assert [row.reported_spans for row in rows] == plain.repeated_passages(texts, 51)
+    assert all(row.n_reported == sum(end - start for start, end in row.reported_spans) for row in rows)
+    assert [(row.kept_bytes, row.removed_spans) for row in rows] == plain.without_repeats(texts, 400)
+    assert [row.text for row in rows] == [t and row.kept_bytes.decode(errors="ignore") for t, row in zip(texts, rows)]
+    assert_clashing_columns_survive(rows)
